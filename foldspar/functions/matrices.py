@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -11,6 +12,26 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark caches and hands over without touching its cells."""
+    row = pa.binary(matrix.shape[1] * matrix.itemsize)
+    cells = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row, len(matrix), [None, cells]).cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array, dtype: DTypeLike) -> np.ndarray:
+    """Undo ``pack_rows`` on a non-empty column."""
+    rows = packed.cast(pa.binary(len(packed[0].as_buffer())))
+    size = rows.type.byte_width
+    cells = rows.buffers()[1].slice(rows.offset * size, len(rows) * size)
+    return np.frombuffer(cells, dtype).reshape(len(rows), -1)
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow at either end."""
     decay = np.exp(-np.abs(margin))

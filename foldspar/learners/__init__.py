@@ -1 +1,5 @@
-"""Distributed binary classifiers and the cross-validated search over them."""
+"""Binary classifiers that are fitted by Spark jobs.
+
+A learner is a function ``(examples, fits) -> models``. It is given all the fits of a search at
+once, every candidate on every fold, so that they can share each pass over the rows.
+"""

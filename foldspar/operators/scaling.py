@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import double_literal, quoted
-from foldspar.operators.joins import split_back, stack
+from foldspar.operators.joins import stack
 from foldspar.operators.profile import column_moments, melt, moments
 from foldspar.session import small_frame
 
@@ -78,23 +78,10 @@ class Scaler:
         flags = F.expr(f"array({', '.join(scale.is_outside() for scale in self.scales)})")
         return F.size(F.filter(flags, lambda outside: outside))
 
-    def widen(self, frame: DataFrame) -> DataFrame:
-        """Add both scaled copies of every feature as columns, then fill all their nulls with 0."""
-        raw = {scale.name: quoted(scale.name) for scale in self.scales}
+    def copies(self) -> dict[str, str]:
+        """Name and SQL text of the min-max copy of every feature, then of every z-score copy."""
         minmax = {MINMAX_PREFIX + scale.name: scale.minmax() for scale in self.scales}
-        zscore = {ZSCORE_PREFIX + scale.name: scale.zscore() for scale in self.scales}
-        return frame.selectExpr(
-            *(quoted(name) for name in frame.columns if name not in raw),
-            *(f"coalesce({x}, 0D) AS {quoted(name)}" for name, x in (raw | minmax | zscore).items()),
-        )
-
-
-def scale_together(
-    train: DataFrame, test: DataFrame, features: Sequence[str], label: str
-) -> tuple[DataFrame, DataFrame]:
-    """Widen both tables by scaled copies fitted on all their rows; no row is lost."""
-    stacked = stack(train, test)
-    return split_back(Scaler.fit(stacked, features).widen(stacked), label)
+        return minmax | {ZSCORE_PREFIX + scale.name: scale.zscore() for scale in self.scales}
 
 
 def statistics_by_scope(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:

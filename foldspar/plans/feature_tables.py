@@ -1,66 +1,25 @@
-"""Turn raw training and test tables into feature tables with the same columns."""
+"""Turn raw training and test tables into stored feature tables with the same columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from foldspar.functions.columns import quoted
-from foldspar.operators.encoding import OneHotEncoder
-from foldspar.operators.scaling import scale_together
+from foldspar.operators.joins import split_back, stack
+from foldspar.operators.preparation import Preparation
 from foldspar.session import concurrently
 
 
-@dataclass(frozen=True)
-class FeatureTables:
-    """Both tables hold the key and the ``features``; only ``train`` holds the label."""
-
-    train: DataFrame
-    test: DataFrame
-    features: list[str]
-
-    def write(self, folder: str) -> FeatureTables:
-        """Store the tables as ``train`` and ``test`` in the folder, and return the stored ones."""
-        spark = self.train.sparkSession
-
-        def store(name: str) -> DataFrame:
-            table, location = getattr(self, name), f"{folder.rstrip('/')}/{name}"
-            table.write.parquet(location, mode="overwrite")
-            return spark.read.schema(table.schema).parquet(location)
-
-        return FeatureTables(*concurrently(spark, store, ("train", "test")), self.features)
-
-
-def scaled_tables(
-    train: DataFrame, test: DataFrame, key: str, label: str, features: Sequence[str]
-) -> FeatureTables:
-    """Each feature raw, min-max scaled and z-scored, with the scaling fitted on both tables."""
-    columns = [quoted(name) for name in features]
-    train, test = scale_together(
-        train.select(quoted(key), quoted(label), *columns),
-        test.select(quoted(key), *columns),
-        features,
-        label,
-    )
-    return FeatureTables(train, test, test.columns[1:])
-
-
-def encoded_tables(
-    train: DataFrame,
-    test: DataFrame,
-    key: str,
-    label: str,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-) -> FeatureTables:
-    """The ``numbers`` with null as 0, and indicators of the training values of ``categories``."""
-    encoder = OneHotEncoder.fit(train, categories)
-    features = [*numbers, *encoder.names]
+def write_feature_tables(
+    train: DataFrame, test: DataFrame, key: str, label: str, preparation: Preparation, folder: str
+) -> list[DataFrame]:
+    """Store ``train`` and ``test`` in the folder, and return them as stored; no row is lost."""
+    spark = train.sparkSession
+    prepared = preparation.apply(stack(train, test), keep=["source", key, label])
+    tables = dict(zip(("train", "test"), split_back(prepared, label)))
 
-    def encode(table: DataFrame, *kept: str) -> DataFrame:
-        encoded = encoder.transform(table).select(*map(quoted, [*kept, *features]))
-        return encoded.fillna(0, [quoted(name) for name in numbers])
+    def store(name: str) -> DataFrame:
+        location = f"{folder.rstrip('/')}/{name}"
+        tables[name].write.parquet(location, mode="overwrite")
+        return spark.read.schema(tables[name].schema).parquet(location)
 
-    return FeatureTables(encode(train, key, label), encode(test, key), features)
+    return concurrently(spark, store, tables)

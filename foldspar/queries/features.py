@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from foldspar.functions.columns import quoted, value_array
 from foldspar.operators import encoding, scaling, splits
 from foldspar.operators.joins import stack
+from foldspar.operators.preparation import Preparation
 from foldspar.operators.row_statistics import summarize_rows
-from foldspar.plans import feature_tables
+from foldspar.plans.feature_tables import write_feature_tables
 from foldspar.queries.schema import (
     PASSENGER_CATEGORIES,
     PASSENGER_KEY,
@@ -58,11 +59,12 @@ scaled_cells AS (
 
 def scaled_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write feature tables with raw, min-max and z-score columns, and return them as arrays."""
-    tables = feature_tables.scaled_tables(
-        *_both(spark, sf_dir, "wide"), WIDE_KEY, WIDE_LABEL, WIDE_FEATURES
-    ).write(run_folder(spark, "scaled-features"))
+    train, test = _both(spark, sf_dir, "wide")
+    preparation = Preparation.fit(train, WIDE_FEATURES, scale_on=stack(train, test))
+    folder = run_folder(spark, "scaled-features")
+    tables = write_feature_tables(train, test, WIDE_KEY, WIDE_LABEL, preparation, folder)
     blocks = {"raw": "", "tc1": scaling.MINMAX_PREFIX, "tc2": scaling.ZSCORE_PREFIX}
-    return stack(tables.train, tables.test).select(
+    return stack(*tables).select(
         "source",
         WIDE_KEY,
         WIDE_LABEL,
@@ -143,15 +145,12 @@ FROM counts"""
 
 def passenger_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one-hot encoded passenger tables, and return them with the indicators as an array."""
-    tables = feature_tables.encoded_tables(
-        *_both(spark, sf_dir, "passenger"),
-        PASSENGER_KEY,
-        PASSENGER_LABEL,
-        PASSENGER_NUMBERS,
-        PASSENGER_CATEGORIES,
-    ).write(run_folder(spark, "passenger-features"))
-    indicators = F.array(*map(quoted, tables.features[len(PASSENGER_NUMBERS) :]))
-    return stack(tables.train, tables.test).select(
+    train, test = _both(spark, sf_dir, "passenger")
+    preparation = Preparation.fit(train, PASSENGER_NUMBERS, PASSENGER_CATEGORIES)
+    folder = run_folder(spark, "passenger-features")
+    tables = write_feature_tables(train, test, PASSENGER_KEY, PASSENGER_LABEL, preparation, folder)
+    indicators = F.array(*map(quoted, preparation.encoder.names))
+    return stack(*tables).select(
         "source",
         PASSENGER_KEY,
         PASSENGER_LABEL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldspar.learners.families import FAMILIES
+from foldspar.learners.families import BOOSTER_FAMILIES, CLASSIC_FAMILIES
 from foldspar.operators import search_records, training_logs
 from foldspar.sources.tables import load
 
@@ -92,7 +92,8 @@ FROM candidates"""
 
 def search_winners(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The winning family and candidate of every recorded search."""
-    return search_records.winners(load(spark, sf_dir, "fold_scores"), tie_order=list(FAMILIES))
+    tie_order = (*CLASSIC_FAMILIES, *BOOSTER_FAMILIES)
+    return search_records.winners(load(spark, sf_dir, "fold_scores"), tie_order)
 
 
 SEARCH_WINNERS_SQL = f"""
