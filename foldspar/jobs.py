@@ -34,7 +34,7 @@ JOBS = {
     "profile": Job("describe the training table", TrainingSettings, _profile),
     "select": Job("choose a family on a hold-out", TrainingSettings, model_selection.select_model),
     "search": Job("choose by cross-validation", TrainingSettings, parameter_search.search_parameters),
-    "study": Job("run boosted-tree trials in turn", TrainingSettings, study.run_study),
+    "study": Job("run boosted-tree trials", TrainingSettings, study.run_study),
     "fit": Job("fit and save one fixed model", TrainingSettings, single_model.fit_beside_holdout),
     "score": Job("apply a saved model", TrainingSettings, single_model.score_with_saved_model),
 }

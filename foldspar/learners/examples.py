@@ -29,15 +29,13 @@ class Examples:
 
     @classmethod
     def of(cls, table: DataFrame, key: str, label: str, features: Sequence[str]) -> Examples:
-        """A table's rows, all in fold 0, with null features as 0. They are read only once."""
-        target = F.col(quoted(label)).cast("double")
-        rows = materialize(
-            table.select(
-                F.col(quoted(key)).alias("key"),
-                F.when(target.isin(0, 1), target.cast("int")).alias("label"),
-                F.lit(0).alias("fold"),
-                feature_array(features).alias("features"),
-            )
+        """A table's rows, all in fold 0, with null features as 0."""
+        target = F.col(quoted(label)).try_cast("double")
+        rows = table.select(
+            F.col(quoted(key)).alias("key"),
+            F.when(target.isin(0, 1), target.cast("int")).alias("label"),
+            F.lit(0).alias("fold"),
+            feature_array(features).alias("features"),
         )
         counts = _count(rows)
         if not counts:
@@ -67,13 +65,17 @@ class Examples:
         sizes = self.class_counts(held_fold)
         return sizes.sum() / (2 * sizes)
 
+    def stored(self) -> Examples:
+        """The same rows, prepared once for a job that reads them many times."""
+        return Examples(materialize(self.frame), self.width, self.counts)
+
     def holding_out(self, held_out: Column) -> Examples:
         """The same rows, in fold 1 where the condition holds and in fold 0 elsewhere."""
         rows = self.frame.withColumn("fold", held_out.cast("int"))
         return Examples(rows, self.width, _count(rows))
 
     def refolded(self, deal: Callable[[DataFrame], DataFrame]) -> Examples:
-        """The same rows, with the ``fold`` that ``deal`` adds to them."""
+        """The same rows, stored with the ``fold`` that ``deal`` adds to them."""
         rows = materialize(deal(self.frame.drop("fold")))
         return Examples(rows, self.width, _count(rows))
 

@@ -3,18 +3,19 @@
 A pass is one Spark job. The current state of the models is broadcast, every task sums gradients or
 histograms over its shard of the rows, and Spark adds up the sums by key. Rows are dealt to shards
 by a hash of their key, so no class or fold can crowd a task, and a lost shard is recomputed from
-the checkpointed examples.
+the examples.
 """
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldspar.functions.draws import ticket
 from foldspar.functions.matrices import as_matrix, pack_rows, unpack_rows
@@ -32,9 +34,11 @@ SHARD_BYTES_SETTING = "spark.foldspar.shardBytes"
 _SHARD_BYTES = 128 * 2**20
 _SMALLEST_SHARD_BYTES = 4 * 2**20
 _WORKING_BYTES_PER_ROW = 64
+_SMALLEST_LANE_BYTES = 2**20
 _MOST_LANES = 64
 _FAN_IN = 16
-_SUMS = "work int, part int, shard int, sums binary"
+_KEYS = ("work", "part", "shard")
+_SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")
 _owners = itertools.count()
 
 
@@ -83,12 +87,16 @@ class Shards:
 
     def conclusions(self, works: Sequence[Work]) -> list[list]:
         """Make a pass. Sums are added up and concluded in tasks, and never reach the application."""
+
+        def conclude(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            work, part, shard, sums = _total(parts)
+            yield _row(work, part, shard, shared.value[work].conclude(part, sums))
+
         with self._shared(works) as shared:
             if self.count == 1:
                 done = self._measured(shared, conclude=True)
             else:
-                done = self._merged(shared).groupBy("work", "part")
-                done = done.applyInArrow(lambda parts: _concluded(shared.value, parts), _SUMS)
+                done = self._merged(shared).groupBy("work", "part").applyInArrow(conclude, _SUMS)
             found = sorted(done.collect())
         results = [[] for _ in works]
         for row in found:
@@ -152,7 +160,8 @@ def sharded(
         math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))),
         min(cores // works, math.ceil(size / _SMALLEST_SHARD_BYTES)),
     )
-    lanes = min(max(cores // count, 1), works, _MOST_LANES)
+    worthwhile = math.ceil(works * size / count / _SMALLEST_LANE_BYTES)
+    lanes = min(max(cores // count, 1), works, worthwhile, _MOST_LANES)
 
     pack = F.arrow_udf(lambda features: pack_rows(encode(as_matrix(features))), "binary")
     rows = (
@@ -178,6 +187,7 @@ def sharded(
 def _measure(
     works: Broadcast, dtype: np.dtype, lanes: int, conclude: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _freeze_imports()
     batches = list(batches)
     if not batches:
         return
@@ -194,21 +204,25 @@ def _measure(
             yield _row(at, part, number, work.conclude(part, sums) if conclude else sums)
 
 
-def _added(parts: pa.Table) -> pa.Table:
-    return pa.table(_row(*_total(parts)))
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task; scanning its modules can outlast a short pass."""
+    gc.freeze()
 
 
-def _concluded(works: Sequence[Work], parts: pa.Table) -> pa.Table:
-    work, part, shard, sums = _total(parts)
-    return pa.table(_row(work, part, shard, works[work].conclude(part, sums)))
+def _added(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _row(*_total(parts))
 
 
-def _total(parts: pa.Table) -> tuple[int, int, int, np.ndarray]:
-    keys = (parts[name][0].as_py() for name in ("work", "part", "shard"))
-    return *keys, sum(pickle.loads(sums.as_buffer()) for sums in parts["sums"])
+def _total(parts: Iterator[pa.RecordBatch]) -> tuple[int, int, int, np.ndarray]:
+    total = 0
+    for batch in parts:
+        for sums in batch["sums"]:
+            total += pickle.loads(sums.as_buffer())
+    return *(batch[name][0].as_py() for name in _KEYS), total
 
 
 def _row(work: int, part: int, shard: int, content: Any) -> pa.RecordBatch:
     keys = [pa.array([key], pa.int32()) for key in (work, part, shard)]
     sums = pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL)], pa.binary())
-    return pa.record_batch([*keys, sums], names=["work", "part", "shard", "sums"])
+    return pa.record_batch([*keys, sums], names=_SUMS.names)

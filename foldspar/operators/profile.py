@@ -184,8 +184,10 @@ def histogram(counts: DataFrame, group: str, bins: int = 10) -> DataFrame:
     padding = F.when(low == high, 0.5).otherwise(0.0)
     ranged = counts.withColumns({"low": low - padding, "high": high + padding})
 
-    low, span = F.col("low"), F.col("high") - F.col("low")
-    place = F.least(F.floor(bins * (value - low) / span), F.lit(bins - 1))
+    def edge(at: Column | int) -> Column:
+        return F.col("low") + at * (F.col("high") - F.col("low")) / bins
+
+    place = sum(((value >= edge(at)).cast("int") for at in range(1, bins)), F.lit(0))
     filled = [F.sum(F.when(F.col("place") == at, F.col("n")).otherwise(0)) for at in range(bins)]
     return (
         ranged.withColumn("place", place)
@@ -195,8 +197,8 @@ def histogram(counts: DataFrame, group: str, bins: int = 10) -> DataFrame:
         .select(
             group,
             "bin",
-            (low + F.col("bin") * span / bins).alias("lower_edge"),
-            (low + (F.col("bin") + 1) * span / bins).alias("upper_edge"),
+            edge(F.col("bin")).alias("lower_edge"),
+            edge(F.col("bin") + 1).alias("upper_edge"),
             "value_count",
         )
     )

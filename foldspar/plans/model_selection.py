@@ -58,7 +58,7 @@ def select_model(spark: SparkSession, settings: TrainingSettings) -> Selection:
     workspace, selection, examples = Workspace(spark, settings), Selection(), None
     if settings.searches:
         preparation = workspace.fit_preparation()
-        examples = workspace.examples(preparation)
+        examples = workspace.examples(preparation).stored()
         split = hold_out(examples, settings.holdout_share, settings.seed)
         winner, selection.leaderboard = _compete(workspace, split)
         selection.holdout, selection.holdout_score = scored(winner.model, split), winner.score
@@ -89,7 +89,7 @@ def _compete(workspace: Workspace, split: Examples) -> tuple[_Entry, DataFrame]:
         return _Entry(found, model, counts, score or 0.0, time.perf_counter() - began)
 
     families = settings.families or CLASSIC_FAMILIES
-    entries = concurrently(spark, enter, families, settings.families_at_once)
+    entries = concurrently(spark, enter, families, settings.at_once)
     winner = max(entries, key=lambda entry: entry.score)
     rows = [
         (family, entry.search.best.params_json, entry.search.best_score, *entry.counts)

@@ -61,7 +61,7 @@ def _search_families(workspace: Workspace, examples: Examples) -> tuple[Search,
         workspace.spark,
         lambda candidates: search(examples, candidates, settings.metric, settings.report_auc),
         lineup,
-        settings.families_at_once,
+        settings.at_once,
     )
     winner = max(searches, key=lambda found: found.best_score)
     summary = [

@@ -1,7 +1,12 @@
-"""A study: boosted-tree trials, one after another, each judged on a random half of its own."""
+"""A study: a series of boosted-tree trials, each judged on a random half of its own.
+
+Trials start in order. Their picks are seeded draws, so up to ``at_once`` of them may overlap
+without changing any result.
+"""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +18,7 @@ from foldspar.learners.examples import Examples, Model
 from foldspar.learners.search import Candidate, scored
 from foldspar.operators.evaluation import confusion_counts
 from foldspar.plans.workspace import HELD_OUT, Workspace, hold_out
-from foldspar.session import small_frame
+from foldspar.session import concurrently, small_frame
 from foldspar.settings import TrainingSettings
 
 FAMILY = "symmetric"
@@ -41,24 +46,30 @@ def run_study(
     settings: TrainingSettings,
     fit: Callable[[Candidate, Examples], Model] = fit_with_stop_rule,
 ) -> DataFrame:
-    """One row per trial, of which there are ``draws``; the log is written anew after each.
+    """One row per trial, of which there are ``draws``; the log is written as they finish.
 
     The ``loss`` is 1 less the mean of both classes' recalls. ``is_best`` marks the first lowest.
     """
     workspace = Workspace(spark, settings)
-    examples = workspace.examples(workspace.fit_preparation())
+    examples = workspace.examples(workspace.fit_preparation()).stored()
     picks = spaces.draw(settings.space(FAMILY) or SPACE, settings.draws, settings.seed)
     candidates = [Candidate(FAMILY, params, settings.seed + at) for at, params in enumerate(picks)]
     workspace.report_idle_parameters(candidates)
 
-    log = []
-    for trial, candidate in enumerate(candidates):
+    finished, log_lock = [], threading.Lock()
+
+    def run_trial(trial: int) -> dict:
+        candidate = candidates[trial]
         halves = hold_out(examples, 0.5, candidate.seed, "trial")
         counts = confusion_counts(scored(fit(candidate, halves.only(0)), halves.only(HELD_OUT)))
         judged = counts.withColumn("loss", 1 - label_metric("roc_auc")).first()
-        log.append({"trial": trial, "params": candidate.params_json, **judged.asDict()})
-        workspace.reports.note("trials", log)
+        entry = {"trial": trial, "params": candidate.params_json, **judged.asDict()}
+        with log_lock:
+            finished.append(entry)
+            workspace.reports.note("trials", finished)
+        return entry
 
+    log = concurrently(spark, run_trial, range(len(candidates)), settings.at_once)
     judged_trials = [entry for entry in log if entry["loss"] is not None]
     best = min(judged_trials, key=lambda entry: entry["loss"], default=None)
     workspace.reports.note("best_params", best and picks[best["trial"]])

@@ -87,7 +87,7 @@ class TrainingSettings(Settings):
     metric: str = "f1"
     output: str = "label"
     families: list | None = None
-    families_at_once: int = 6
+    at_once: int = 6
     spaces: dict = field(default_factory=dict)
     draws: int = 10
     folds: int = 3
@@ -100,7 +100,7 @@ class TrainingSettings(Settings):
         super().__post_init__()
         for name, choices in (("mode", MODES), ("metric", SELECTABLE_METRICS), ("output", OUTPUTS)):
             self._check(name, getattr(self, name) in choices, f"one of {choices}")
-        for name, least in (("draws", 1), ("families_at_once", 1), ("seed", 0)):
+        for name, least in (("draws", 1), ("at_once", 1), ("seed", 0)):
             self._check(name, getattr(self, name) >= least, f"at least {least}")
         for name in ("holdout_share", "report_share"):
             share = getattr(self, name)

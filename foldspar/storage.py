@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,7 +80,11 @@ def literal_pattern(location: str) -> str:
 
 def make_folder(spark: SparkSession, location: str) -> None:
     files, path = _locate(spark, location)
-    if not files.mkdirs(path):
+    try:
+        is_made = files.mkdirs(path)
+    except Py4JJavaError as problem:
+        raise OSError(f"cannot create the folder {location}: {problem.java_exception}") from problem
+    if not is_made:
         raise OSError(f"cannot create the folder {location}")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from foldspar.learners.examples import Examples
 from foldspar.queries.schema import WIDE_FEATURES
 
 
@@ -34,6 +35,14 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()), key=_order)
 
 
+def examples_of(spark, x, label, fold=None):
+    """Examples from a feature matrix, keyed by row number."""
+    names = [f"x{at}" for at in range(x.shape[1])]
+    table = pa.table({"id": np.arange(len(x)), "y": label.astype(int), **dict(zip(names, x.T))})
+    examples = Examples.of(spark.createDataFrame(table), "id", "y", names)
+    return examples if fold is None else examples.holding_out(fold)
+
+
 def read_wide(folder, name="wide_train"):
     """A wide table indexed by id, with null features as 0."""
     table = pd.read_parquet(f"{folder}/{name}.parquet").set_index("id_code")
