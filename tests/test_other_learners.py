@@ -13,8 +13,9 @@ from foldspar.learners.examples import Fit
 from foldspar.learners.families import FAMILIES
 from foldspar.learners.perceptron import ACTIVATIONS, fit_perceptrons
 from foldspar.learners.predictor import Predictor
+from foldspar.learners.rectifier import RectifierNetwork
 from foldspar.learners.search import Candidate, fold_accuracies, search, stratified
-from foldspar.learners.shards import SHARD_BYTES_SETTING, Shard, Work, sharded
+from foldspar.learners.shards import SHARD_BYTES_SETTING, Shard, sharded
 from foldspar.learners.solvers import SOLVERS
 from foldspar.operators.preparation import Preparation
 from tests.support import auc, examples_of
@@ -79,18 +80,15 @@ def test_row_draws_are_uniform_and_independent_between_seeds():
 
 
 def test_a_pass_recovers_from_the_loss_of_all_cached_rows(spark, configure):
-    class Sums(Work):
-        def measure(self, shard):
-            yield np.array([shard.x.sum(), shard.memo.sum(), shard.label.sum()])
-
     configure(SHARD_BYTES_SETTING, 8_000)
+    network = RectifierNetwork(np.eye(3), np.ones((3, 2)))
     with sharded(examples_of(spark, X, Y), np.asarray, works=1) as shards:
-        shards.remember(np.square)
-        (before,) = shards.totals([Sums()])
+        (before,) = shards.totals([network])
         spark.catalog.clearCache()
-        (after,) = shards.totals([Sums()])
+        (after,) = shards.totals([network])
     assert shards.count == 3
-    assert before == approx([X.sum(), (X**2).sum(), Y.sum()]) and after == approx(before)
+    assert before[0] == approx(((X.clip(0).sum(axis=1)[:, None] - np.eye(2)[Y]) ** 2).sum())
+    assert after == approx(before)
 
 
 @pytest.mark.parametrize(
