@@ -2,14 +2,13 @@
 
 A pass is one Spark job. The current state of the models is broadcast, every task sums gradients or
 histograms over its shard of the rows, and Spark adds up the sums by key. Rows are dealt to shards
-by a hash of their key, so no class or fold can crowd a task, and a lost shard is recomputed from
-the examples.
+by a hash of their key, so no class or fold can crowd a task, and a lost shard is read again
+from its checkpoint.
 """
 
 from __future__ import annotations
 
 import gc
-import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -29,6 +28,7 @@ from foldspar.functions.draws import ticket
 from foldspar.functions.matrices import as_matrix, pack_rows, unpack_rows
 from foldspar.learners.examples import Examples
 from foldspar.session import ship_package
+from foldspar.storage import materialize
 
 SHARD_BYTES_SETTING = "spark.foldspar.shardBytes"
 _SHARD_BYTES = 128 * 2**20
@@ -39,7 +39,6 @@ _MOST_LANES = 64
 _FAN_IN = 16
 _KEYS = ("work", "part", "shard")
 _SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")
-_owners = itertools.count()
 
 
 @dataclass(frozen=True)
@@ -174,10 +173,8 @@ def sharded(
         )
         .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
         .repartitionById(count * lanes, F.col("shard") * lanes + F.col("lane"))
-        # Spark shares the cache of equal plans, so one learner would release another's rows.
-        .withColumn("owner", F.lit(next(_owners)))
     )
-    shards = Shards(rows, encoded.dtype, count, lanes)
+    shards = Shards(materialize(rows), encoded.dtype, count, lanes)
     try:
         yield shards
     finally:

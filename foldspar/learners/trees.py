@@ -102,12 +102,8 @@ class Tree:
         places, step = is_open.cumsum() - 1, max(_CHUNK_CELLS // columns.shape[1], 1)
         for chunk in (active[start : start + step] for start in range(0, len(active), step)):
             place = places[leaf[chunk]]
-            if columns.shape[1] == bins.shape[1]:
-                cells = bins.take(rows[chunk], axis=0)
-            else:
-                cells = bins.take(columns.take(place, axis=0) + rows[chunk, None] * bins.shape[1])
             slots = first_bins.take(place, axis=0)
-            slots += cells
+            slots += self._cells(bins, rows[chunk], columns, place)
             np.add.at(histogram, slots.ravel(), both[chunk].repeat(columns.shape[1]))
         return sums
 
@@ -150,6 +146,16 @@ class Tree:
         nodes["left"][parents] = children["left"][:, 0]
         return replace(self, nodes=np.concatenate([nodes, children.ravel()]))
 
+    def _cells(
+        self, bins: np.ndarray, rows: np.ndarray, columns: np.ndarray, place: np.ndarray
+    ) -> np.ndarray:
+        """Each row's bins in the columns of its leaf."""
+        width = bins.shape[1]
+        if self.growth.columns_per == "node":
+            return bins.take(columns.take(place, axis=0) + width * rows[:, None])
+        cells = bins.take(rows, axis=0)
+        return cells if columns.shape[1] == width else cells[:, columns[0]]
+
     def _best_splits(self, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
         """Column, border, gain (minus infinity for no split) and both sides' sums, per leaf."""
         rules, leaves = self.growth, np.arange(len(histogram))
