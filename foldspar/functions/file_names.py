@@ -41,6 +41,6 @@ def target_table(path: Column) -> Column:
 
 
 def write_mode(path: Column) -> Column:
-    """``append`` for a later part (``-1`` .. ``-9`` but no ``-0`` in the name), else ``replace``."""
+    """``append`` for a later part (``-1`` .. ``-9`` but no ``-0``), else ``replace``."""
     stem = csv_stem(path)
     return F.when(stem.rlike("-[1-9]") & ~stem.contains("-0"), "append").otherwise("replace")

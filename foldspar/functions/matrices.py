@@ -18,7 +18,7 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark caches and hands over without touching its cells."""
+    """Each row as one binary value, which Spark caches and hands over in one piece."""
     row = pa.binary(matrix.shape[1] * matrix.itemsize)
     cells = pa.py_buffer(np.ascontiguousarray(matrix))
     return pa.Array.from_buffers(row, len(matrix), [None, cells]).cast(pa.binary())

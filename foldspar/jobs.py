@@ -8,7 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldspar.plans import model_selection, parameter_search, profiling, single_model, study, uploads
+from foldspar.plans import profiling, single_model, study, uploads
+from foldspar.plans.model_selection import select_model
+from foldspar.plans.parameter_search import search_parameters
 from foldspar.plans.workspace import Workspace
 from foldspar.settings import Settings, TrainingSettings, UploadSettings
 
@@ -23,7 +25,7 @@ class Job:
 def _profile(spark: SparkSession, settings: TrainingSettings) -> DataFrame:
     workspace = Workspace(spark, settings)
     key, label = settings.id_column, settings.target
-    return profiling.profile_table(workspace.train, key, label, workspace.reports)
+    return profiling.profile_table(workspace.inferred_train, key, label, workspace.reports)
 
 
 JOBS = {
@@ -32,8 +34,8 @@ JOBS = {
     "load": Job("copy, then load the training files", UploadSettings, uploads.load_folder),
     "load-each": Job("load each file as its own table", UploadSettings, uploads.load_each_file),
     "profile": Job("describe the training table", TrainingSettings, _profile),
-    "select": Job("choose a family on a hold-out", TrainingSettings, model_selection.select_model),
-    "search": Job("choose by cross-validation", TrainingSettings, parameter_search.search_parameters),
+    "select": Job("choose a family on a hold-out", TrainingSettings, select_model),
+    "search": Job("choose by cross-validation", TrainingSettings, search_parameters),
     "study": Job("run boosted-tree trials", TrainingSettings, study.run_study),
     "fit": Job("fit and save one fixed model", TrainingSettings, single_model.fit_beside_holdout),
     "score": Job("apply a saved model", TrainingSettings, single_model.score_with_saved_model),

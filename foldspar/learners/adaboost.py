@@ -134,7 +134,7 @@ class _Run:
 
 def _boost(examples: Examples, fits: Sequence[Fit], bins: Bins) -> list[_Run]:
     runs = [_Run(AdaBoostParams(**fit.params)) for fit in fits]
-    with sharded(examples, bins.encode, len(fits)) as shards:
+    with sharded(examples, bins.encode, works=len(fits), memo_columns=len(fits)) as shards:
         votes = Margins(shards, [run.stumps for run in runs])
         while active := [at for at, run in enumerate(runs) if not run.is_done]:
             works = [

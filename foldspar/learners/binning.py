@@ -22,14 +22,14 @@ class Bins:
 
     @classmethod
     def fit(cls, examples: Examples) -> Bins:
-        """Place the borders at quantiles of a random draw of rows; a rare value gets its own bin.
+        """Place the borders at quantiles of a random draw of rows, or at all values if few.
 
         The draw only decides where trees may split. All rows take part in choosing the splits.
         """
         drawn = is_drawn(F.col("key"), min(_ROWS_FOR_BORDERS / examples.size, 1), 0, "borders")
-        values = F.col("values")
-        levels = F.sequence(F.lit(0), F.lit(BINS - 2))
-        quantiles = F.transform(levels, lambda at: values[F.floor(at * F.size(values) / (BINS - 1))])
+        values, cuts = F.col("values"), BINS - 1
+        levels = F.sequence(F.lit(0), F.lit(cuts - 1))
+        quantiles = F.transform(levels, lambda at: values[F.floor(at * F.size(values) / cuts)])
         few = F.size(F.array_distinct(values)) < BINS
         found = (
             examples.frame.where(drawn)

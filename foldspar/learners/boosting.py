@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
@@ -34,7 +35,7 @@ _LEAST_CURVATURE = 1e-12
 
 
 @dataclass(frozen=True)
-class BoostingParams:
+class BoostingParams(ABC):
     """What all styles share.
 
     A ``stop_rule`` watches the loss on the fit's held fold and cuts the model back to its best
@@ -54,9 +55,9 @@ class BoostingParams:
         if self.stop_rule not in (None, *STOP_RULES):
             raise ValueError(f"stop_rule must be one of {STOP_RULES}, not {self.stop_rule!r}")
 
+    @abstractmethod
     def growth(self, width: int, position: int) -> Growth:
         """The rules for the tree at a position in the model."""
-        raise NotImplementedError
 
     def sampling(self, shard: Shard, seed: int) -> np.ndarray | float:
         """The weight of each row in choosing one tree's splits."""
@@ -184,7 +185,7 @@ def fit_boosted_trees(
     bins = Bins.fit(examples)
     runs = [_Run(_Objective.of(style(**fit.params), examples, fit)) for fit in fits]
     levels = sum(run.objective.params.depth for run in runs)
-    with sharded(examples, bins.encode, works=levels) as shards:
+    with sharded(examples, bins.encode, works=levels, memo_columns=len(fits)) as shards:
         margins = Margins(shards, [run.finished for run in runs])
         while active := [at for at, run in enumerate(runs) if not run.is_done]:
             shares = math.ceil(shards.lanes / len(active))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -93,12 +94,12 @@ class Fit:
     seed: int = 0
 
 
-class Model:
+class Model(ABC):
     """A fitted classifier. Its size is bounded by its parameters, whatever the number of rows."""
 
+    @abstractmethod
     def probability(self, x: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of a feature matrix."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)

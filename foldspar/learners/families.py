@@ -13,7 +13,7 @@ from foldspar.learners.examples import Learner
 
 @dataclass(frozen=True)
 class Family:
-    """``params`` is the dataclass of its parameters; an ``exhaustive`` search tries the whole grid."""
+    """``params`` is the dataclass of its parameters; ``exhaustive`` asks for a grid search."""
 
     learner: Learner
     params: type

@@ -31,7 +31,7 @@ class LogisticParams:
 
 @dataclass(frozen=True)
 class SvmParams:
-    """The kernel ``exp(-gamma * squared distance)`` is approximated with so many ``frequencies``."""
+    """The kernel ``exp(-gamma * squared distance)`` is approximated by random ``frequencies``."""
 
     C: float = 1.0
     gamma: float = 0.001
@@ -66,8 +66,9 @@ class RadialSvm(Model):
 
 def fit_logistic(examples: Examples, fits: Sequence[Fit]) -> list[Linear]:
     def fit_one(fit: Fit) -> Linear:
+        params = LogisticParams(**fit.params)
         estimator = LogisticRegression(family="binomial", maxIter=1000, tol=1e-9)
-        return _fit_plane(estimator, examples, fit, LogisticParams(**fit.params).C, F.col("features"))
+        return _fit_plane(estimator, examples, fit, params.C, F.col("features"))
 
     return concurrently(examples.frame.sparkSession, fit_one, fits, _FITS_AT_ONCE)
 
@@ -90,8 +91,9 @@ def fit_svms(examples: Examples, fits: Sequence[Fit]) -> list[RadialSvm]:
 
 def random_frequencies(width: int, count: int, gamma: float, seed: int) -> np.ndarray:
     """Orthogonal random features (Yu et al., 2016), which vary less than independent ones."""
-    random, blocks = np.random.default_rng(seed), math.ceil(count / width)
-    rotations = [np.linalg.qr(random.normal(size=(width, min(width, count)))).Q for _ in range(blocks)]
+    random = np.random.default_rng(seed)
+    blocks = random.normal(size=(math.ceil(count / width), width, min(width, count)))
+    rotations = np.linalg.qr(blocks).Q
     return np.hstack(rotations)[:, :count] * np.sqrt(2 * gamma * random.chisquare(width, count))
 
 
@@ -109,5 +111,6 @@ def _fit_plane(
         "label", weights[F.col("label")].alias("weight"), array_to_vector(x).alias("features")
     )
     penalty = 1 / (c * float(examples.class_counts(fit.held_fold).sum()))
-    model = estimator.setParams(regParam=penalty, standardization=False, weightCol="weight").fit(rows)
+    estimator.setParams(regParam=penalty, standardization=False, weightCol="weight")
+    model = estimator.fit(rows)
     return Linear(model.coefficients.toArray(), model.intercept)

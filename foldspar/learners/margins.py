@@ -43,16 +43,16 @@ class Margins:
         """The current margins of the models that are still being fitted."""
         if any(map(self._is_stale, models)):
             self._remembered = [len(trees) for trees in self._finished]
-            ensembles = [
-                Ensemble.of(trees if at in models else []) for at, trees in enumerate(self._finished)
-            ]
-            self._shards.remember(partial(_totals, ensembles))
-        return [Margin(at, Ensemble.of(self._finished[at][self._remembered[at] :])) for at in models]
+            needed = (trees if at in models else [] for at, trees in enumerate(self._finished))
+            self._shards.remember(partial(_totals, [Ensemble.of(trees) for trees in needed]))
+        return [Margin(model, Ensemble.of(self._recent(model))) for model in models]
+
+    def _recent(self, model: int) -> list[Tree]:
+        return self._finished[model][self._remembered[model] :]
 
     def _is_stale(self, model: int) -> bool:
         """Whether adding the recent trees in each pass has cost as much as summing all anew."""
-        trees = len(self._finished[model])
-        recent = trees - self._remembered[model]
+        trees, recent = len(self._finished[model]), len(self._recent(model))
         return recent >= _LEAST_RECENT_TREES and recent**2 >= 2 * trees
 
 

@@ -35,7 +35,7 @@ _CHUNK_ROWS = 1024
 
 @dataclass(frozen=True)
 class PerceptronParams:
-    """``alpha`` is the L2 penalty. Stochastic solvers step through ``batches`` mini-batches in turn."""
+    """``alpha`` is the L2 penalty. Stochastic solvers cycle through ``batches`` mini-batches."""
 
     activation: str = "relu"
     hidden_layers: str = "100"
@@ -217,7 +217,7 @@ class _Validation(Work):
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         sums = np.zeros((len(self.bank.weights), 3))
         for rows in _chunks(shard.fold == self.fold):
-            outputs = self.bank.forward(shard.x[rows])[-1]
+            outputs = self.bank.forward(shard.x[rows].astype(float))[-1]
             margin = outputs[:, 1] - outputs[:, 0]
             sums += _figures(margin, shard.label[rows], np.ones(margin.shape, bool))
         yield sums

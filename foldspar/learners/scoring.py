@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import as_lists, as_matrix
-from foldspar.learners.examples import Model
+from foldspar.learners.examples import Examples, Model
+from foldspar.operators.joins import union_all
 from foldspar.session import ship_package
 
+BROADCAST_BYTES = 256 * 2**20
+
 
 def applied(
     spark: SparkSession,
@@ -40,3 +44,20 @@ def out_of_fold(spark: SparkSession, models: Mapping[int, Sequence[Model]]) -> C
         return as_lists(scores)
 
     return F.arrow_udf(probabilities, "array<double>")("features", "fold")
+
+
+def candidate_scores(examples: Examples, models: Mapping[int, Sequence[Model]]) -> DataFrame:
+    """``fold``, ``label``, ``candidate`` and out-of-fold ``score``, given each fold's models.
+
+    All candidates share one scan if their models fit one broadcast; otherwise they take several.
+    """
+    sizes = [len(pickle.dumps(candidate)) for candidate in zip(*models.values())]
+    step = max(BROADCAST_BYTES // max(sizes), 1)
+
+    def scores_from(first: int) -> DataFrame:
+        group = {fold: own[first : first + step] for fold, own in models.items()}
+        scores = F.posexplode(out_of_fold(examples.frame.sparkSession, group))
+        rows = examples.frame.select("fold", "label", scores.alias("candidate", "score"))
+        return rows.withColumn("candidate", F.col("candidate") + first)
+
+    return union_all(map(scores_from, range(0, len(sizes), step)))

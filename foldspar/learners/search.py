@@ -50,12 +50,11 @@ class Candidate:
 class Search:
     """A finished search of one family.
 
-    ``results`` has a row per ``candidate`` and ``fold``: the confusion counts, the fold's ``score``,
-    and the candidate's ``params``, ``mean_score``, ``std_score`` and ``score_rank``. Where the
-    probabilities were ranked, it also has their ``auc`` and ``gini``.
+    ``results`` has a row per ``candidate`` and ``fold``: the confusion counts, the fold's
+    ``score``, and the candidate's ``params``, ``mean_score``, ``std_score`` and ``score_rank``.
+    Where the probabilities were ranked, it also has their ``auc`` and ``gini``.
     """
 
-    candidates: list[Candidate]
     results: DataFrame
     best: Candidate
     best_score: float
@@ -63,7 +62,7 @@ class Search:
     seconds: float
 
     def out_of_fold(self, examples: Examples) -> DataFrame:
-        """The searched examples, with the ``score`` of the best candidate's fit that held them out."""
+        """The examples, each with its ``score`` by the best candidate's fit that held it out."""
         models = {fold: [model] for fold, model in self.fold_models.items()}
         scores = scoring.out_of_fold(examples.frame.sparkSession, models)
         return examples.frame.withColumn("score", scores[0]).drop("features")
@@ -84,8 +83,7 @@ def search(
     fitted = fit_models(FAMILIES[family].learner, examples, fits)
     models = {fold: fitted[at :: len(folds)] for at, fold in enumerate(folds)}
 
-    scores = F.posexplode(scoring.out_of_fold(spark, models)).alias("candidate", "score")
-    judged = _judge_folds(examples.frame.select("fold", "label", scores), metric, with_auc)
+    judged = _judge_folds(scoring.candidate_scores(examples, models), metric, with_auc)
     names = [(at, family, own.params_json) for at, own in enumerate(candidates)]
     listing = small_frame(spark, names, "candidate int, family string, params string")
     candidate = Window.partitionBy("family", "candidate")
@@ -100,7 +98,6 @@ def search(
     )
     top = results.orderBy("score_rank", "candidate").first()
     return Search(
-        list(candidates),
         results,
         candidates[top.candidate],
         top.mean_score,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -59,12 +60,12 @@ class Shard:
         return ((mixed >> 12) + 0.5) / 2**52
 
 
-class Work:
+class Work(ABC):
     """One thing to be measured over all rows in a pass."""
 
+    @abstractmethod
     def measure(self, shard: Shard) -> Iterable[np.ndarray]:
         """Vectors of sums over the shard's rows, the same in number and length for any shard."""
-        raise NotImplementedError
 
     def conclude(self, part: int, sums: np.ndarray) -> Any:
         """What follows from one of those vectors, once it is summed over all shards."""
@@ -85,7 +86,7 @@ class Shards:
         self.lanes = lanes
 
     def conclusions(self, works: Sequence[Work]) -> list[list]:
-        """Make a pass. Sums are added up and concluded in tasks, and never reach the application."""
+        """Make a pass. Sums are added up and concluded in tasks; only conclusions return."""
 
         def conclude(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             work, part, shard, sums = _total(parts)
@@ -147,17 +148,27 @@ class Shards:
 
 @contextmanager
 def sharded(
-    examples: Examples, encode: Callable[[np.ndarray], np.ndarray], works: int
+    examples: Examples,
+    encode: Callable[[np.ndarray], np.ndarray],
+    works: int,
+    ample_rows: int = 20_000,
+    memo_columns: int = 0,
 ) -> Iterator[Shards]:
-    """Cache the examples, their features encoded, for passes that each do about so many ``works``."""
+    """Cache the examples, their features encoded, for passes that each do about so many ``works``.
+
+    A table too small to fill the cores is cut into shards of ``ample_rows``, enough to outweigh the
+    sums that each sends. It is cut finer only if there are too few works to share out instead.
+    Shards leave room for the ``memo_columns`` that they will be asked to remember.
+    """
     spark = examples.frame.sparkSession
     ship_package(spark)
     encoded = encode(np.zeros((1, examples.width)))
-    size = examples.size * (encoded.nbytes + _WORKING_BYTES_PER_ROW)
+    size = examples.size * (encoded.nbytes + 8 * memo_columns + _WORKING_BYTES_PER_ROW)
     cores = spark.sparkContext.defaultParallelism
+    wanted = max(examples.size // ample_rows, cores // works)
     count = max(
         math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))),
-        min(cores // works, math.ceil(size / _SMALLEST_SHARD_BYTES)),
+        min(wanted, cores, math.ceil(size / _SMALLEST_SHARD_BYTES)),
     )
     worthwhile = math.ceil(works * size / count / _SMALLEST_LANE_BYTES)
     lanes = min(max(cores // count, 1), works, worthwhile, _MOST_LANES)

@@ -62,10 +62,10 @@ def draw(space: Space, count: int, seed: int) -> list[dict[str, Any]]:
         return grid(space)
     random, drawn = np.random.default_rng(seed), {}
     while len(drawn) < count:
-        columns = [
-            [_at(own, level) for level in (random.permutation(count) + random.random(count)) / count]
-            for own in space.values()
-        ]
+        columns = []
+        for values in space.values():
+            levels = (random.permutation(count) + random.random(count)) / count
+            columns.append([_at(values, level) for level in levels])
         drawn.update(dict.fromkeys(zip(*columns)))
     return [dict(zip(space, values)) for values in itertools.islice(drawn, count)]
 

@@ -40,8 +40,8 @@ class Preparation:
         )
 
     @property
-    def inputs(self) -> list[str]:
-        return [*self.numbers, *(self.encoder.columns if self.encoder else ())]
+    def categories(self) -> tuple[str, ...]:
+        return self.encoder.columns if self.encoder else ()
 
     @property
     def features(self) -> list[str]:
@@ -49,11 +49,10 @@ class Preparation:
 
     def apply(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the features, in one projection."""
-        require_columns(table, [*keep, *self.inputs])
+        require_columns(table, [*keep, *self.numbers, *self.categories])
         numeric = self._numeric_features()
-        categories = self.encoder.columns if self.encoder else ()
         prepared = table.selectExpr(
-            *map(quoted, [*keep, *categories]),
+            *map(quoted, [*keep, *self.categories]),
             *(f"coalesce({value}, 0D) AS {quoted(name)}" for name, value in numeric.items()),
         )
         return self.encoder.transform(prepared) if self.encoder else prepared
@@ -64,6 +63,5 @@ class Preparation:
 
 
 def require_columns(table: DataFrame, names: Sequence[str]) -> None:
-    present = set(table.columns)
-    if missing := [name for name in names if name not in present]:
+    if missing := sorted(set(names) - set(table.columns)):
         raise ValueError(f"the table lacks the columns {missing}")

@@ -20,6 +20,8 @@ from foldspar.session import small_frame
 # Prefixes of the min-max and the z-score copy of a feature.
 MINMAX_PREFIX, ZSCORE_PREFIX = "tc1_", "tc2_"
 
+_SCOPES = ("train", "test", "all")
+
 
 @dataclass(frozen=True)
 class FeatureScale:
@@ -107,7 +109,7 @@ def statistics_by_scope(train: DataFrame, test: DataFrame, features: Sequence[st
     )
     wanted = small_frame(
         train.sparkSession,
-        [(*feature, scope) for feature in enumerate(features) for scope in ("train", "test", "all")],
+        [(*feature, scope) for feature in enumerate(features) for scope in _SCOPES],
         "slot int, feature string, scope string",
     )
     return (

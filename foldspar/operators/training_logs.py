@@ -32,7 +32,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         return (F.col("log_file") == log) & matches(text, "\t".join(fields))
 
     def field(present: Column, position: int, spark_type: str) -> Column:
-        return F.when(present, F.split_part(text, F.lit("\t"), F.lit(position)).try_cast(spark_type))
+        part = F.split_part(text, F.lit("\t"), F.lit(position))
+        return F.when(present, part.try_cast(spark_type))
 
     learn, test = is_record(LEARN_LOG, _COUNT, NUMBER), is_record(TEST_LOG, _COUNT, NUMBER)
     timing = is_record(TIME_LOG, _COUNT, _COUNT, _COUNT)

@@ -45,34 +45,34 @@ class Workspace:
         self.reports = Reports(spark, settings.reports_location)
 
     @cached_property
-    def train(self) -> DataFrame:
-        """Ids in CSV files are read as text, so that they are written back unchanged."""
+    def inferred_train(self) -> DataFrame:
+        """The whole training table; the types of a CSV file's columns are inferred."""
         key = self.settings.id_column
         table = read_table(self.spark, self.settings.training_location, {key: StringType()})
         require_columns(table, [key, self.settings.target])
         return table
 
-    def test(self, numbers: Sequence[str]) -> DataFrame:
-        declared = {self.settings.id_column: StringType()} | dict.fromkeys(numbers, DoubleType())
-        return read_table(self.spark, self.settings.test_location, declared)
-
     def fit_preparation(self) -> Preparation:
         """Unless the settings list the ``numbers``, they are all numeric columns without a role."""
         settings = self.settings
         if settings.describe_input:
-            summarize_table(self.train, settings.id_column, self.reports)
-        numbers = settings.numbers
+            summarize_table(self.inferred_train, settings.id_column, self.reports)
+        numbers, categories = settings.numbers, settings.categories
         if numbers is None:
-            roles = [settings.id_column, settings.target, *settings.categories]
-            numbers = numeric_columns(self.train, without=roles)
-        if not numbers and not settings.categories:
+            roles = [settings.id_column, settings.target, *categories]
+            numbers = numeric_columns(self.inferred_train, without=roles)
+        if not numbers and not categories:
             raise SettingsError(f"{settings.training_location} has no feature columns")
-        both = stack(self.train, self.test(numbers)) if settings.scaled_copies else None
-        return Preparation.fit(self.train, numbers, settings.categories, scale_on=both)
+        train, both = self._read(settings.training_location, numbers, categories), None
+        if settings.scaled_copies:
+            both = stack(train, self._read(settings.test_location, numbers, categories))
+        return Preparation.fit(train, numbers, categories, scale_on=both)
 
     def examples(self, preparation: Preparation) -> Examples:
         key, target = self.settings.id_column, self.settings.target
-        prepared = preparation.apply(self.train, keep=[key, target])
+        location = self.settings.training_location
+        train = self._read(location, preparation.numbers, preparation.categories)
+        prepared = preparation.apply(train, keep=[key, target])
         return Examples.of(prepared, key, target, preparation.features)
 
     def save(self, predictor: Predictor) -> None:
@@ -97,8 +97,8 @@ class Workspace:
 
     def submit(self, predictor: Predictor) -> DataFrame:
         """Write the prediction file, and return the test rows' scores and predictions."""
-        settings = self.settings
-        test = self.test(predictor.preparation.numbers)
+        settings, preparation = self.settings, predictor.preparation
+        test = self._read(settings.test_location, preparation.numbers, preparation.categories)
         predictions = storage.materialize(predictor.predict(test, settings.id_column))
         lines = predictions.select("key", "prediction" if settings.output == "label" else "score")
         write_csv(lines.toDF(settings.id_column, settings.target), settings.submission_location)
@@ -111,3 +111,11 @@ class Workspace:
             if (reasons := FAMILIES[candidate.family].idle_parameters(candidate.params))
         ]
         self.reports.note("idle_parameters", idle)
+
+    def _read(self, location: str, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+        """In CSV files, ids and categories are text, so that both files spell them alike."""
+        declared = dict.fromkeys([self.settings.id_column, *categories], StringType())
+        declared |= dict.fromkeys(numbers, DoubleType())
+        table = read_table(self.spark, location, declared, infer=False)
+        require_columns(table, list(declared))
+        return table

@@ -78,7 +78,8 @@ def scaled_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 SCALED_FEATURE_TABLES_SQL = f"""
 WITH {SCALED_CELLS_SQL}
 SELECT source, id_code, target, list(coalesce(x, 0) ORDER BY slot) AS raw,
-       list(coalesce(minmax, 0) ORDER BY slot) AS tc1, list(coalesce(zscore, 0) ORDER BY slot) AS tc2
+       list(coalesce(minmax, 0) ORDER BY slot) AS tc1,
+       list(coalesce(zscore, 0) ORDER BY slot) AS tc2
 FROM scaled_cells WHERE scope = 'all' GROUP BY source, id_code, target"""
 
 

@@ -47,8 +47,8 @@ STREAM_NAIVE_BAYES_SCORING_SQL = f"""
 WITH {WIDE_CELLS_SQL},
 evidence AS (
     SELECT id_code, sum((2 * model.target - 1) * ln(prior)) AS prior_odds,
-           sum((1 - 2 * model.target) * (ln(variance) + (coalesce(x, 0) - mean) ** 2 / variance)) / 2
-               AS odds,
+           sum((1 - 2 * model.target) * (ln(variance) + (coalesce(x, 0) - mean) ** 2 / variance))
+               / 2 AS odds,
            CASE WHEN count(*) = 1 THEN max(model.target) END AS only_class
     FROM wide_cells JOIN ({NAIVE_BAYES_STATISTICS_SQL}) model USING (feature)
     WHERE source = 'test' GROUP BY id_code, feature
@@ -96,9 +96,10 @@ def stream_signal_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_SIGNAL_SEGMENTS_SQL = """
 SELECT file_id, floor((line_no - 1) / 150000)::BIGINT AS segment_no, count(*) AS row_count,
-       count(*) = 150000 AS is_full, count(acoustic_data) AS value_count, avg(acoustic_data) AS mean,
-       stddev_samp(acoustic_data) AS std, min(acoustic_data) AS min_value,
-       max(acoustic_data) AS max_value, arg_max(time_to_failure, line_no) AS last_time_to_failure
+       count(*) = 150000 AS is_full, count(acoustic_data) AS value_count,
+       avg(acoustic_data) AS mean, stddev_samp(acoustic_data) AS std,
+       min(acoustic_data) AS min_value, max(acoustic_data) AS max_value,
+       arg_max(time_to_failure, line_no) AS last_time_to_failure
 FROM (SELECT DISTINCT * FROM acoustic_signal) GROUP BY file_id, segment_no"""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import tomllib
+from collections import Counter
 from dataclasses import MISSING, dataclass, field, fields
 from datetime import UTC, datetime
 from typing import Any, Self, get_type_hints
@@ -35,7 +36,8 @@ class Settings:
         if unknown := set(written) - {setting.name for setting in fields(cls)}:
             raise SettingsError(f"unknown settings in {location}: {sorted(unknown)}")
         for setting in fields(cls):
-            if setting.default is setting.default_factory is MISSING and setting.name not in written:
+            is_required = setting.default is MISSING and setting.default_factory is MISSING
+            if is_required and setting.name not in written:
                 raise SettingsError(f"{location} lacks the setting {setting.name}")
         return cls(**written)
 
@@ -107,10 +109,9 @@ class TrainingSettings(Settings):
             self._check(name, share is None or 0 < share < 1, "between 0 and 1")
         self._check("folds", 2 <= self.folds <= MAX_FOLDS, f"from 2 to {MAX_FOLDS}")
         self._check("run_date", re.fullmatch("[0-9]{8}", str(self.run_date)), "a date as yyyymmdd")
-        self._check("target", self.target != self.id_column, "another column than id_column")
-        for name in ("numbers", "categories"):
-            roles = {self.id_column, self.target}
-            self._check(name, roles.isdisjoint(getattr(self, name) or ()), "free of id and target")
+        roles = Counter([self.id_column, self.target, *(self.numbers or ()), *self.categories])
+        if repeated := [column for column, count in roles.items() if count > 1]:
+            raise SettingsError(f"the columns {repeated} have more than one role")
         for name in ("families", "spaces"):
             known = set(getattr(self, name) or ()) <= set(FAMILIES)
             self._check(name, known, f"of the families {list(FAMILIES)}")
@@ -125,6 +126,10 @@ class TrainingSettings(Settings):
     def predicts(self) -> bool:
         return self.mode != "random_search"
 
+    @property
+    def dated_name(self) -> str:
+        return f"{self.name}_{self.run_date}"
+
     @property
     def training_location(self) -> str:
         return self.training_file or self.below_home("data/train.csv")
@@ -135,15 +140,15 @@ class TrainingSettings(Settings):
 
     @property
     def model_location(self) -> str:
-        return self.model_folder or self.below_home(f"model/{self.name}_{self.run_date}")
+        return self.model_folder or self.below_home(f"model/{self.dated_name}")
 
     @property
     def submission_location(self) -> str:
-        return self.submission_file or self.below_home(f"submission/{self.name}_{self.run_date}.csv")
+        return self.submission_file or self.below_home(f"submission/{self.dated_name}.csv")
 
     @property
     def reports_location(self) -> str:
-        return self.below_home(f"reports/{self.name}_{self.run_date}")
+        return self.below_home(f"reports/{self.dated_name}")
 
     def below_home(self, path: str) -> str:
         return f"{self.home_folder.rstrip('/')}/{path}"
@@ -174,7 +179,7 @@ def _parse(location: str, text: str) -> dict:
         try:
             import yaml
         except ImportError as missing:
-            raise SettingsError("install PyYAML, or write the settings as TOML or JSON") from missing
+            raise SettingsError("YAML settings need PyYAML; TOML and JSON do not") from missing
         parse, malformed = yaml.safe_load, yaml.YAMLError
     try:
         written = parse(text)

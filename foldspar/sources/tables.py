@@ -29,18 +29,16 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, location: str, declared: Mapping[str, DataType] | None = None
+    spark: SparkSession, location: str, declared: Mapping[str, DataType], infer: bool = True
 ) -> DataFrame:
     """A CSV table if the location ends in ``.csv`` or ``.csv.gz``, otherwise a Parquet table.
 
-    CSV columns take their type from ``declared``; the types of the others are inferred.
+    CSV columns take their type from ``declared``; the others stay text unless ``infer`` is set,
+    which takes a pass over the file.
     """
     if not location.rstrip("/").lower().endswith((".csv", ".csv.gz")):
         return spark.read.parquet(location)
-    declared = declared or {}
-    fields = spark.read.csv(location, **CSV_OPTIONS).schema
-    if not set(fields.names) <= set(declared):
-        fields = spark.read.csv(location, inferSchema=True, **CSV_OPTIONS).schema
+    fields = spark.read.csv(location, inferSchema=infer, **CSV_OPTIONS).schema
     schema = [StructField(field.name, declared.get(field.name, field.dataType)) for field in fields]
     return spark.read.csv(location, schema=StructType(schema), mode="FAILFAST", **CSV_OPTIONS)
 

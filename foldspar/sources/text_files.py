@@ -49,7 +49,7 @@ def store_files(lines: DataFrame, prefix: str) -> None:
 
 
 def read_stored(spark: SparkSession, prefix: str, folder: str, wanted: Column) -> DataFrame:
-    """The lines of the objects whose ``file_name`` is ``wanted``, under their paths in ``folder``."""
+    """The lines of the objects whose ``file_name`` is ``wanted``, with paths in ``folder``."""
     text = _stored_text(spark, prefix).where(wanted)
     file_path = F.concat(F.lit(folder.rstrip("/") + "/"), "file_name")
     piece = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")

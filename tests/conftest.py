@@ -7,12 +7,8 @@ from foldspar.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
+def spark():
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -65,8 +65,8 @@ UPLOADS = {
 
 # Lines by run and log file.
 LOGS = {
-    (1, "learn_error.tsv"): ["iter\tLogloss", "0\t0.6", "1\tnan", "1 0.5", "2\t.4", "0\t0.7", "3\t"],
-    (1, "test_error.tsv"): ["0\t0.5", "1\t0.4", "2\t0.4", "48\t0.45", "49\t0.4", "50\t0.1", "60\t1"],
+    (1, "learn_error.tsv"): ["iter\tLogloss", "0\t0.6", "1\tnan", "1 .5", "2\t.4", "0\t.7", "3\t"],
+    (1, "test_error.tsv"): ["0\t0.5", "1\t0.4", "2\t0.4", "48\t.45", "49\t.4", "50\t.1", "60\t1"],
     (1, "time_left.tsv"): ["0\t10\t90", "1\t20", "2\t30\t1234567890", "7\t70\t0"],
     (1, "meta.tsv"): ["name\tx", "iterCount\t100", "iterCount\t3", "iterCount\tmany"],
     (2, "test_error.tsv"): ["5\t0.5", "100\t0.4", "100\t4e-1\r", ""],
@@ -153,7 +153,8 @@ def _signal():
     lines = [-70, 0, 1, 2, 63, 64, 65_535, 65_536, 150_000, 150_001, 2**40]
     readings = [-32768, 32767, 0, None, 5, 5, -1, 6553, None, 3, 3]
     rows = [(1, n, v, None if v == 3 else 1 / (100 + n)) for n, v in zip(lines, readings)]
-    rows += [(2, 1, None, None), (2, 5, None, 2.0), (10, 7, 4, 1.0), (10, 8, 4, None), (0, 1, 9, 0.0)]
+    rows += [(2, 1, None, None), (2, 5, None, 2.0)]
+    rows += [(10, 7, 4, 1.0), (10, 8, 4, None), (0, 1, 9, 0.0)]
     return _table("file_id:l line_no:l acoustic_data:h time_to_failure:d", rows)
 
 
@@ -169,7 +170,8 @@ def _upload_lines():
 def _predictions(random):
     rows = [("cv_a.csv", f"tr_{n}", round(random.random(), 1), n) for n in range(30)]
     rows += [("cv_a.csv", "tr_0", None, 99), ("cv_a.csv", "tr_5", 1.5, 99)]
-    rows += [("cv_a.csv", "tr_6", 0.9, -99), ("cv_a.csv", "TR_7", 1.0, 0), ("cv_a.csv", "tr_7 ", 0, 0)]
+    rows += [("cv_a.csv", "tr_6", 0.9, -99)]
+    rows += [("cv_a.csv", "TR_7", 1.0, 0), ("cv_a.csv", "tr_7 ", 0, 0)]
     rows += [("cv_hard.csv", f"tr_{n}", float(n % 3 == 0), 23.99) for n in range(20)]
     rows += [(f"cv_flat{twin}.csv", f"tr_{n}", 0.5, 0) for n in range(9) for twin in "aB"]
     rows += [("cv_zeros.csv", f"tr_{n}", 0.1 * n, 0) for n in (2, 3, 7)]

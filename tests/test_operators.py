@@ -46,7 +46,8 @@ def test_exact_quartiles_equal_those_of_pandas(rows):
 
 def test_approximate_quartiles_keep_their_rank_bound(rows):
     nothing = rows.withColumn("nothing", F.lit(None).cast("double"))
-    found = {r.column_name: r for r in profile.describe_approx(nothing, nothing.columns[1:]).collect()}
+    described = profile.describe_approx(nothing, [*NUMERIC, "nothing"])
+    found = {row.column_name: row for row in described.collect()}
     assert found["nothing"].value_count == 0 and found["nothing"].p50 is None
     for name in NUMERIC:
         values = ROWS[name].dropna()
@@ -58,7 +59,7 @@ def test_approximate_quartiles_keep_their_rank_bound(rows):
 
 def test_both_aucs_on_crowded_tied_and_one_class_scores(spark):
     label, noisy = ROWS.label[:4000], (ROWS.label + ROWS["tail"].clip(-9, 9))[:4000]
-    shapes = {"spread": noisy, "crowded": 0.5 + noisy * 1e-12, "few": noisy > 0.5, "flat": 0 * noisy}
+    shapes = {"spread": noisy, "crowded": 0.5 + noisy / 1e12, "few": noisy > 0.5, "flat": 0 * noisy}
     files = [pd.DataFrame({"file": n, "label": label, "score": 1.0 * s}) for n, s in shapes.items()]
     files.append(pd.DataFrame({"file": "ones", "label": [1, 1], "score": [0.1, 0.9]}))
     scored = spark.createDataFrame(pa.table(pd.concat(files, ignore_index=True)))

@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
-from foldspar.learners import linear, spaces
+from foldspar.learners import linear, scoring, spaces
 from foldspar.learners.examples import Fit
 from foldspar.learners.families import FAMILIES
 from foldspar.learners.perceptron import ACTIVATIONS, fit_perceptrons
@@ -110,7 +110,9 @@ def test_a_saved_model_gives_the_same_scores(spark, tmp_path, family, params):
     assert (loaded.model.probability(X) == model.probability(X)).all()
 
 
-def test_the_earliest_of_equal_candidates_wins(spark):
+@pytest.mark.parametrize("broadcast_bytes", [scoring.BROADCAST_BYTES, 0])
+def test_the_earliest_of_equal_candidates_wins(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", broadcast_bytes)
     examples = stratified(examples_of(spark, X, X[:, 0] > 0), folds=2)
     lineup = [{"min_child_weight": 1000}, {"min_child_weight": 2}, {"min_child_weight": 1}]
     candidates = [Candidate("levelwise", {"trees": 1, "depth": 1, **own}) for own in lineup]

@@ -64,9 +64,10 @@ def test_prediction_upsert(check_in_instalments):
 
 
 def test_daily_metrics(spark, odd_dir, check_in_instalments):
+    labelled = load(spark, odd_dir, "wide_train")
     check_in_instalments(
         "prediction_rows",
-        lambda rows, folder: monitors.daily_metrics(rows, load(spark, odd_dir, "wide_train"), folder),
+        lambda rows, folder: monitors.daily_metrics(rows, labelled, folder),
         streams.STREAM_RUNNING_METRICS_SQL,
     )
 

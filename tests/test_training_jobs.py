@@ -91,8 +91,8 @@ def test_selection_stops_after_the_search_and_resumes_on_a_later_day(home, setti
     searching = settings(**lineup, test_file="/nowhere/test.csv", describe_input=True)
     assert main(["select", searching, "--mode", "random_search"]) == 0
     assert not (home / "submission").exists()
-    leaderboard = report(home, "leaderboard")
-    assert [(row["holdout_score"], row["is_winner"]) for row in leaderboard] == [(1, True), (1, False)]
+    places = [(row["holdout_score"], row["is_winner"]) for row in report(home, "leaderboard")]
+    assert places == [(1, True), (1, False)]
     assert report(home, "quality")["f1"] == 1 and report(home, "shape")["rows"] == 120
 
     assert main(["select", settings(run_date="20240401", mode="simple_ml")]) == 0
@@ -151,7 +151,7 @@ def test_profile_writes_its_side_reports(home, settings):
         ({"holdout_share": 1.0}, "between 0 and 1"),
         ({"run_date": "today"}, "yyyymmdd"),
         ({"families": ["knn"]}, "families must be of the families"),
-        ({"numbers": ["Survived"]}, "free of id and target"),
+        ({"numbers": ["Survived"]}, "more than one role"),
         ({"fold": 3}, "unknown settings"),
         ({"spaces": {"forest": {"tres": 5}}}, "forest has the parameters"),
         ({"spaces": {"forest": {"trees": []}}}, "no value to draw"),
