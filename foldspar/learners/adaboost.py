@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 
 from foldspar.functions.matrices import sigmoid
-from foldspar.learners.binning import Bins
 from foldspar.learners.examples import Examples, Fit, Model
 from foldspar.learners.margins import Margin, Margins
 from foldspar.learners.shards import Shard, Work, sharded
@@ -56,8 +55,7 @@ class BoostedStumps(Model):
 
 
 def fit_adaboost(examples: Examples, fits: Sequence[Fit]) -> list[BoostedStumps]:
-    bins = Bins.fit(examples)
-    return [BoostedStumps(Ensemble.of(run.stumps, bins)) for run in _boost(examples, fits, bins)]
+    return [BoostedStumps(Ensemble.of(run.stumps, examples.bins)) for run in _boost(examples, fits)]
 
 
 def discrete_rounds(examples: Examples, rounds: int) -> list[Round]:
@@ -65,12 +63,11 @@ def discrete_rounds(examples: Examples, rounds: int) -> list[Round]:
 
     It ends early after a faultless round, or when no stump is better than chance.
     """
-    bins = Bins.fit(examples)
-    (run,) = _boost(examples, [Fit({"variant": "discrete", "rounds": rounds})], bins)
+    (run,) = _boost(examples, [Fit({"variant": "discrete", "rounds": rounds})])
     found = []
     for stump, error, accuracy in zip(run.stumps, run.errors, run.accuracies[1:], strict=True):
         root, sides = stump.nodes[0], _sides(stump)
-        border = bins.borders[root["feature"], root["border"] if len(sides) == 2 else 0]
+        border = examples.bins.borders[root["feature"], root["border"] if len(sides) == 2 else 0]
         left, right = (int(vote > 0) for vote in sides["value"][[0, -1]])
         found.append(
             Round(int(root["feature"]), float(border), left, right, error, _alpha(error), accuracy)
@@ -132,9 +129,9 @@ class _Run:
         self.errors.append(error)
 
 
-def _boost(examples: Examples, fits: Sequence[Fit], bins: Bins) -> list[_Run]:
+def _boost(examples: Examples, fits: Sequence[Fit]) -> list[_Run]:
     runs = [_Run(AdaBoostParams(**fit.params)) for fit in fits]
-    with sharded(examples, bins.encode, works=len(fits), memo_columns=len(fits)) as shards:
+    with sharded(examples, examples.bins.encode, len(fits), memo_columns=len(fits)) as shards:
         votes = Margins(shards, [run.stumps for run in runs])
         while active := [at for at, run in enumerate(runs) if not run.is_done]:
             works = [

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.draws import is_drawn
-from foldspar.learners.examples import Examples
-
 BINS = 32
-_ROWS_FOR_BORDERS = 10_000
+
+# Spark starts to sort its input once a task holds sketches for more than 128 groups.
+_GROUPS = 100
 
 
 @dataclass(frozen=True)
@@ -21,27 +21,22 @@ class Bins:
     borders: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Examples) -> Bins:
-        """Place the borders at quantiles of a random draw of rows, or at all values if few.
-
-        The draw only decides where trees may split. All rows take part in choosing the splits.
-        """
-        drawn = is_drawn(F.col("key"), min(_ROWS_FOR_BORDERS / examples.size, 1), 0, "borders")
-        values, cuts = F.col("values"), BINS - 1
-        levels = F.sequence(F.lit(0), F.lit(cuts - 1))
-        quantiles = F.transform(levels, lambda at: values[F.floor(at * F.size(values) / cuts)])
-        few = F.size(F.array_distinct(values)) < BINS
-        found = (
-            examples.frame.where(drawn)
-            .select(F.posexplode("features").alias("slot", "value"))
-            .repartition("slot")
-            .groupBy("slot")
-            .agg(F.sort_array(F.collect_list("value")).alias("values"))
-            .select("slot", F.array_distinct(F.when(few, values).otherwise(quantiles)))
+    def fit(cls, rows: DataFrame, width: int) -> Bins:
+        """Sketch the quantiles of all ``features`` in one scan; each group takes several."""
+        levels, offsets = [at / (BINS - 1) for at in range(BINS - 1)], range(0, width, _GROUPS)
+        groups = F.explode(F.lit(list(range(min(width, _GROUPS))))).alias("group")
+        values = (F.get("features", F.col("group") + at).alias(f"value_{at}") for at in offsets)
+        sketched = (
+            rows.select("features", groups)
+            .select("group", *values)
+            .groupBy("group")
+            .agg(*(F.percentile_approx(f"value_{at}", levels, 16 * BINS) for at in offsets))
         )
-        borders = np.full((examples.width, BINS), np.inf)
-        for slot, own in found.collect():
-            borders[slot, : len(own)] = own
+        borders = np.full((width, BINS), np.inf)
+        for group, *quantiles in sketched.collect():
+            for feature, own in zip(range(group, width, _GROUPS), quantiles):
+                distinct = np.unique(own)
+                borders[feature, : len(distinct)] = distinct
         return cls(borders)
 
     def encode(self, x: np.ndarray) -> np.ndarray:

@@ -182,7 +182,7 @@ class BoostedTrees(Model):
 def fit_boosted_trees(
     style: type[BoostingParams], examples: Examples, fits: Sequence[Fit]
 ) -> list[BoostedTrees]:
-    bins = Bins.fit(examples)
+    bins = examples.bins
     runs = [_Run(_Objective.of(style(**fit.params), examples, fit)) for fit in fits]
     levels = sum(run.objective.params.depth for run in runs)
     with sharded(examples, bins.encode, works=levels, memo_columns=len(fits)) as shards:

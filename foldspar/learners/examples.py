@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import feature_array, quoted
+from foldspar.learners.binning import Bins
 from foldspar.storage import materialize
 
 NO_FOLD = -1
@@ -54,6 +56,11 @@ class Examples:
         """The folds that have rows."""
         return sorted({fold for fold, _ in self.counts})
 
+    @cached_property
+    def bins(self) -> Bins:
+        """Found when a tree learner first asks, and then shared by its search and its refit."""
+        return Bins.fit(self.frame, self.width)
+
     def class_counts(self, held_fold: int = NO_FOLD) -> np.ndarray:
         """Rows of class 0 and of class 1 outside the fold."""
         sizes = np.zeros(2)

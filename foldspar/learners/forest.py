@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from foldspar.learners.binning import Bins
 from foldspar.learners.examples import Examples, Fit, Model
 from foldspar.learners.shards import Shard, Work, sharded
 from foldspar.learners.trees import MAX_LEAVES, Ensemble, Growth, Targets, Tree, tree_seed
@@ -45,7 +44,7 @@ class Forest(Model):
 
 
 def fit_forests(examples: Examples, fits: Sequence[Fit]) -> list[Forest]:
-    bins = Bins.fit(examples)
+    bins = examples.bins
     bagged = [tree for at, fit in enumerate(fits) for tree in _plant(examples, at, fit)]
     with sharded(examples, bins.encode, len(bagged), _AMPLE_ROWS) as shards:
         while growing := [at for at, work in enumerate(bagged) if work.tree.is_open]:

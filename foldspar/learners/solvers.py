@@ -10,9 +10,11 @@ from collections import deque
 
 import numpy as np
 
+_LONGEST_GRADIENT = 3.0
+
 
 class Momentum:
-    """Stochastic gradient descent with momentum."""
+    """Stochastic gradient descent with momentum; gradients are clipped, so it cannot blow up."""
 
     is_stochastic = True
     default_rate = 0.1
@@ -23,7 +25,8 @@ class Momentum:
         self._velocity = np.zeros_like(weights)
 
     def step(self, loss: np.ndarray, gradient: np.ndarray) -> None:
-        self._velocity = 0.9 * self._velocity + gradient
+        excess = np.maximum(np.sqrt(_dot(gradient, gradient)) / _LONGEST_GRADIENT, 1)
+        self._velocity = 0.9 * self._velocity + gradient / excess
         self.weights = self.trial = self.weights - self.rate * self._velocity
 
 
@@ -63,8 +66,9 @@ class Lbfgs:
         self._memory = deque(maxlen=6)
 
     def step(self, loss: np.ndarray, gradient: np.ndarray) -> None:
-        moved, changed = self.trial - self.weights, gradient - self._gradient
+        moved = self.trial - self.weights
         accepted = loss[:, None] <= self._loss + 1e-4 * _dot(moved, self._gradient)
+        changed = np.where(accepted, gradient - self._gradient, 0)
         curvature = _dot(moved, changed)
         usable = accepted & (curvature > 1e-10)
         self._memory.append((moved, changed, usable / np.where(usable, curvature, 1)))

@@ -7,7 +7,7 @@ from pytest import approx
 
 from foldspar.functions.matrices import sigmoid
 from foldspar.learners.adaboost import discrete_rounds
-from foldspar.learners.binning import BINS, Bins
+from foldspar.learners.binning import BINS
 from foldspar.learners.families import FAMILIES
 from foldspar.learners.search import Candidate
 from foldspar.learners.shards import SHARD_BYTES_SETTING
@@ -155,9 +155,10 @@ def test_adaboost_ends_when_no_stump_beats_chance(spark):
 
 def test_bins_keep_rare_values_apart_and_spread_many_evenly(spark):
     x = np.column_stack([np.arange(620.0), np.arange(620) > 0, np.arange(620) == 5, np.zeros(620)])
-    bins = Bins.fit(examples_of(spark, x, np.zeros(620))).encode(x)
+    bins = examples_of(spark, x, np.zeros(620)).bins.encode(x)
     assert [len(set(column)) for column in bins.T] == [BINS, 2, 2, 1]
-    assert np.bincount(bins[:, 0]).max() == 20
+    rank_error = 620 / (16 * BINS) + 1
+    assert np.bincount(bins[:, 0]).cumsum() == approx(20 * np.arange(BINS), abs=rank_error)
 
 
 @pytest.mark.parametrize("label", [0, 1])
