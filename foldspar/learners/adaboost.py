@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldspar.functions.matrices import sigmoid
-from foldspar.learners.examples import Examples, Fit, Model
+from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.margins import Margin, Margins
 from foldspar.learners.shards import Shard, Work, sharded
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree
@@ -29,6 +29,7 @@ class AdaBoostParams:
     rounds: int = 50
 
     def __post_init__(self) -> None:
+        require_positive(self, "rounds")
         if self.variant not in VARIANTS:
             raise ValueError(f"variant must be one of {VARIANTS}, not {self.variant!r}")
 

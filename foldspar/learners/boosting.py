@@ -20,7 +20,7 @@ import numpy as np
 
 from foldspar.functions.matrices import sigmoid
 from foldspar.learners.binning import Bins
-from foldspar.learners.examples import Examples, Fit, Model
+from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.margins import Margin, Margins
 from foldspar.learners.shards import Shard, Work, sharded
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree, tree_seed
@@ -52,6 +52,7 @@ class BoostingParams(ABC):
     second_order: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
+        require_positive(self, "trees", "learning_rate", "depth", "stop_wait")
         if self.stop_rule not in (None, *STOP_RULES):
             raise ValueError(f"stop_rule must be one of {STOP_RULES}, not {self.stop_rule!r}")
 

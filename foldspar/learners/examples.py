@@ -101,6 +101,12 @@ class Fit:
     seed: int = 0
 
 
+def require_positive(params: object, *names: str) -> None:
+    for name in names:
+        if not getattr(params, name) > 0:
+            raise ValueError(f"{name} must be above 0, not {getattr(params, name)}")
+
+
 class Model(ABC):
     """A fitted classifier. Its size is bounded by its parameters, whatever the number of rows."""
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from foldspar.learners.examples import Examples, Fit, Model
+from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.shards import Shard, Work, sharded
 from foldspar.learners.trees import MAX_LEAVES, Ensemble, Growth, Targets, Tree, tree_seed
 
@@ -34,6 +34,9 @@ class ForestParams:
     depth: int = 30
     leaves: int = MAX_LEAVES
 
+    def __post_init__(self) -> None:
+        require_positive(self, "trees", "depth", "leaves")
+
 
 @dataclass(frozen=True)
 class Forest(Model):

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import as_lists, as_matrix, sigmoid
-from foldspar.learners.examples import Examples, Fit, Model
+from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.session import concurrently, ship_package
 
 # MLlib caches its own copy of the rows for each fit.
@@ -28,6 +28,9 @@ _FITS_AT_ONCE = 4
 class LogisticParams:
     C: float = 1.0
 
+    def __post_init__(self) -> None:
+        require_positive(self, "C")
+
 
 @dataclass(frozen=True)
 class SvmParams:
@@ -37,6 +40,9 @@ class SvmParams:
     gamma: float = 0.001
     frequencies: int = 256
 
+    def __post_init__(self) -> None:
+        require_positive(self, "C", "gamma", "frequencies")
+
 
 @dataclass(frozen=True)
 class Linear(Model):

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import sigmoid
-from foldspar.learners.examples import NO_FOLD, Examples, Fit, Model
+from foldspar.learners.examples import NO_FOLD, Examples, Fit, Model, require_positive
 from foldspar.learners.shards import Shard, Work, sharded
 from foldspar.learners.solvers import SOLVERS
 from foldspar.operators.profile import moments
@@ -46,6 +46,7 @@ class PerceptronParams:
     batches: int = 4
 
     def __post_init__(self) -> None:
+        require_positive(self, "batches")
         if self.activation not in ACTIVATIONS or self.solver not in SOLVERS:
             raise ValueError(f"unknown activation or solver: {self.activation}, {self.solver}")
 

@@ -48,6 +48,8 @@ def parse_space(written: Mapping[str, Any]) -> Space:
 
 def grid(space: Space) -> list[dict[str, Any]]:
     """Every combination of a finite space."""
+    if any(isinstance(values, LogRange) for values in space.values()):
+        raise ValueError("a grid search cannot take a log range")
     return [dict(zip(space, values)) for values in itertools.product(*space.values())]
 
 

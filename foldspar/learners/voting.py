@@ -24,6 +24,10 @@ MEMBERS = {
 class VotingParams(LogisticParams, ForestParams):
     """The parameters of the members together."""
 
+    def __post_init__(self) -> None:
+        LogisticParams.__post_init__(self)
+        ForestParams.__post_init__(self)
+
 
 @dataclass(frozen=True)
 class SoftVote(Model):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from foldspar.operators.joins import split_back, stack
 from foldspar.operators.preparation import Preparation
 from foldspar.session import concurrently
+from foldspar.sources.outputs import replacing
 
 
 def write_feature_tables(
@@ -19,7 +20,7 @@ def write_feature_tables(
 
     def store(name: str) -> DataFrame:
         location = f"{folder.rstrip('/')}/{name}"
-        tables[name].write.parquet(location, mode="overwrite")
+        replacing(tables[name], location).parquet(location)
         return spark.read.schema(tables[name].schema).parquet(location)
 
     return concurrently(spark, store, tables)

@@ -16,6 +16,7 @@ from foldspar.operators.load_plan import mark_survivors, plan_uploads
 from foldspar.settings import UploadSettings
 from foldspar.sources import text_files
 from foldspar.sources.datasets import Dataset
+from foldspar.sources.outputs import replacing
 from foldspar.storage import materialize
 
 
@@ -87,7 +88,7 @@ def load_each_file(spark: SparkSession, settings: UploadSettings) -> DataFrame:
 def load_by_name(lines: DataFrame, schema: str, quarantine: str) -> DataFrame:
     """The files' sound lines as one table, matched by header; the others go to ``quarantine``."""
     files = csv_files.scan(lines)
-    files.rejected.write.parquet(quarantine, mode="overwrite")
+    replacing(files.rejected, quarantine).parquet(quarantine)
     return csv_files.typed_by_name(files, schema)
 
 
@@ -98,11 +99,14 @@ def load_declared(
 
     Returns both as they are stored.
     """
-    judged = csv_files.typed_by_position(csv_files.scan(lines), schema)
+    judged = csv_files.typed_by_position(csv_files.scan(lines), schema).persist()
     accepted = judged.where(F.col("problem").isNull()).drop("content", "problem")
     rejected = judged.where(F.col("problem").isNotNull()).select(*csv_files.REJECTED_COLUMNS)
-    accepted.write.parquet(table, mode="overwrite")
-    rejected.write.parquet(quarantine, mode="overwrite")
+    try:
+        replacing(accepted, table).parquet(table)
+        replacing(rejected, quarantine).parquet(quarantine)
+    finally:
+        judged.unpersist()
     spark = lines.sparkSession
     return spark.read.parquet(table), spark.read.parquet(quarantine)
 

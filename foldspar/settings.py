@@ -116,7 +116,7 @@ class TrainingSettings(Settings):
             known = set(getattr(self, name) or ()) <= set(FAMILIES)
             self._check(name, known, f"of the families {list(FAMILIES)}")
         for family in self.spaces:
-            self.space(family)
+            self._check_space(family)
 
     @property
     def searches(self) -> bool:
@@ -155,20 +155,23 @@ class TrainingSettings(Settings):
 
     def space(self, family: str) -> Space | None:
         """The search space written for the family, if any."""
-        if family not in self.spaces:
-            return None
+        return parse_space(self.spaces[family]) if family in self.spaces else None
+
+    def candidates(self, family: str) -> list[Candidate]:
+        drawn = FAMILIES[family].candidates(self.draws, self.seed, self.space(family))
+        return [Candidate(family, params, self.seed) for params in drawn]
+
+    def _check_space(self, family: str) -> None:
+        self._check("spaces", isinstance(self.spaces[family], dict), "parameters by family")
         known = FAMILIES[family].parameter_names
         if unknown := set(self.spaces[family]) - set(known):
             raise SettingsError(f"{family} has the parameters {known}, not {sorted(unknown)}")
         try:
-            return parse_space(self.spaces[family])
+            for candidate in self.candidates(family):
+                FAMILIES[family].params(**candidate.params)
         except (TypeError, ValueError) as problem:
             raise SettingsError(f"in the space of {family}: {problem}") from problem
 
-    def candidates(self, family: str) -> list[Candidate]:
-        drawn = FAMILIES[family].candidates(self.draws, self.seed, self.space(family))
-        return [Candidate(family, params, self.seed) for params in drawn]
-
 
 def _parse(location: str, text: str) -> dict:
     if location.endswith(".json"):

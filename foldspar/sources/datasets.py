@@ -15,6 +15,7 @@ from foldspar.functions.columns import distinct_names, quoted
 from foldspar.operators.csv_files import REJECTED_COLUMNS
 from foldspar.operators.joins import attach, union_all
 from foldspar.session import concurrently, small_frame
+from foldspar.sources.outputs import replacing
 
 # Spark types by warehouse type name.
 SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
@@ -79,9 +80,8 @@ class Dataset:
         with storage.staging_folder(self._spark) as staging:
             staged = self._stage(lines, tables, f"{staging}/lines")
             rejected = staged.where(F.col("layout") == _REJECTED_LAYOUT)
-            rejected.select("table_name", *REJECTED_COLUMNS).write.parquet(
-                self._rejected, mode="overwrite"
-            )
+            rejected = rejected.select("table_name", *REJECTED_COLUMNS)
+            replacing(rejected, self._rejected).parquet(self._rejected)
             layouts = _list_layouts(tables, staged)
             concurrently(self._spark, lambda layout: self._write(staged, layout), layouts)
         found = columns.join(self._read_back(layouts), ["table_name", "ordinal"], "left")
@@ -111,8 +111,8 @@ class Dataset:
             .parquet(self._tables, mode="overwrite", partitionBy="table_name")
         )
         for table in layout.empty_tables:
-            no_rows = small_frame(self._spark, [], layout.schema)
-            no_rows.write.parquet(table_folder(self._tables, table), mode="overwrite")
+            folder = table_folder(self._tables, table)
+            replacing(small_frame(self._spark, [], layout.schema), folder).parquet(folder)
 
     def _read_back(self, layouts: Sequence[Layout]) -> DataFrame:
         def cells(layout: Layout) -> DataFrame:

@@ -6,17 +6,28 @@ import json
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from foldspar import storage
 from foldspar.sources.tables import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
+# How the names begin that Spark gives to the pieces and markers of an output.
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+
+
+def replacing(frame: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at the location, but refuses to harm other files."""
+    names = storage.child_names(frame.sparkSession, location)
+    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
+        raise FileExistsError(f"{location} holds {foreign[0]}, which is no earlier output")
+    return frame.write.mode("overwrite")
+
 
 def write_csv(frame: DataFrame, location: str) -> None:
     """Replace the output at a location by a folder of CSV pieces, each with the header."""
-    frame.write.csv(location, mode="overwrite", **CSV_OPTIONS)
+    replacing(frame, location).csv(location, **CSV_OPTIONS)
     log.info("wrote %s", location)
 
 
@@ -45,5 +56,6 @@ class Reports:
 
     def table(self, name: str, frame: DataFrame) -> None:
         """A table of any size, as the folder ``NAME`` of JSON lines."""
-        frame.write.json(f"{self.folder}/{name}", mode="overwrite", ignoreNullFields=False)
+        location = f"{self.folder}/{name}"
+        replacing(frame, location).json(location, ignoreNullFields=False)
         log.info("%s: written to %s", name, self.folder)

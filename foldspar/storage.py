@@ -105,7 +105,7 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     files, path = _locate(spark, location)
     if not files.exists(path):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"there is no file {location}")
     with closing(files.open(path)) as stream:
         return bytes(stream.readAllBytes())
 

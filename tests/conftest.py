@@ -4,6 +4,11 @@ from pathlib import Path
 import pytest
 
 from foldspar.session import build_session
+from tests.odd_tables import odd_tables, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--model-tables", help="run the model queries on this folder of tables")
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +30,11 @@ def sf_dir(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(odd_tables(), tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of one test."""

@@ -75,8 +75,8 @@ LOGS = {
 }
 
 
-def write_odd_tables(folder):
-    for name, table in odd_tables().items():
+def write_tables(tables, folder):
+    for name, table in tables.items():
         pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -94,6 +94,28 @@ def odd_tables():
     return unique | {name: _with_copies(table, random) for name, table in repeated.items()}
 
 
+def learnable_tables():
+    """The odd tables, with enough further training rows to learn their labels from."""
+    random, tables = np.random.default_rng(8), odd_tables()
+    target = (np.arange(1000) % 8 == 0).astype(np.int32)
+    x = random.normal(size=(len(target), len(WIDE_FEATURES)))
+    x[:, 100:110] += 1.2 * target[:, None]
+    x *= random.uniform(0.3, 3, len(WIDE_FEATURES))
+    x[random.random(x.shape) < 0.02] = np.nan
+    x[:, 0], x[:, 1], x[5], x[6] = 0.1, np.nan, np.nan, np.nan
+    x[9] = x[10]
+    columns = {name: pa.array(own, from_pandas=True) for name, own in zip(WIDE_FEATURES, x.T)}
+    wide = pa.table({"id_code": [f"tr_{n}" for n in range(len(x))], "target": target, **columns})
+
+    odd = tables["passenger_train"]
+    more = odd.take(random.integers(0, len(odd), 2000)).to_pydict()
+    more["passenger_id"] = np.arange(100, 2100)
+    more["survived"] = np.array(more["survived"]) ^ (random.random(2000) < 0.15)
+    more["age"] = random.uniform(0, 80, 2000)
+    passengers = pa.concat_tables([odd, pa.table(more, odd.schema)])
+    return tables | {"wide_train": wide, "passenger_train": passengers}
+
+
 def _table(columns, rows):
     fields = [column.split(":") for column in columns.split()]
     return pa.table({n: pa.array(v, _TYPES[kind]) for (n, kind), v in zip(fields, zip(*rows))})

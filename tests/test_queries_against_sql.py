@@ -6,7 +6,6 @@ import pkgutil
 import pytest
 
 import foldspar.queries
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_table, run_sql
 
 MODULES = [
@@ -21,11 +20,6 @@ TWINS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize(("query", "sql"), TWINS)
 def test_on_odd_rows(spark, odd_dir, many_partitions, query, sql):
     assert_same_table(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))

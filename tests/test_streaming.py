@@ -10,15 +10,9 @@ from foldspar.queries.schema import STREAM_SCHEMAS, WIDE_FEATURES
 from foldspar.sources.tables import load, stream_table
 from foldspar.streaming import monitors, runtime, scoring, segments
 from foldspar.streaming.uploads import StreamedTables
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_table, rows_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture
 def check_in_instalments(spark, odd_dir, tmp_path, configure):
     """Restarts a job for each third of a table; its second batch is made to look unfinished."""

@@ -12,6 +12,7 @@ from foldspar.__main__ import main
 from foldspar.jobs import run_job
 from foldspar.operators import training_logs
 from foldspar.settings import SettingsError, TrainingSettings
+from foldspar.sources.outputs import write_csv
 from foldspar.sources.text_files import read_lines
 
 QUICK = {"trees": 4, "learning_rate": 0.5, "depth": [1, 2]}
@@ -134,6 +135,12 @@ def test_overlapping_trials_give_what_trials_in_turn_give(spark, home, settings)
     assert report(home, "best_params") == best
 
 
+def test_an_output_never_replaces_a_folder_of_other_files(spark, home):
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        write_csv(spark.range(1), str(home / "data"))
+    assert (home / "data/train.csv").exists()
+
+
 def test_profile_writes_its_side_reports(home, settings):
     assert main(["profile", settings()]) == 0
     written = {path.stem for path in home.glob("reports/*/[a-z]*")}
@@ -155,6 +162,8 @@ def test_profile_writes_its_side_reports(home, settings):
         ({"fold": 3}, "unknown settings"),
         ({"spaces": {"forest": {"tres": 5}}}, "forest has the parameters"),
         ({"spaces": {"forest": {"trees": []}}}, "no value to draw"),
+        ({"spaces": {"voting": {"trees": 0}}}, "trees must be above 0"),
+        ({"spaces": {"mlp": {"solver": "newton"}}}, "unknown activation or solver"),
     ],
 )
 def test_faulty_settings_are_refused(spark, settings, changes, complaint):
