@@ -185,8 +185,9 @@ def fit_boosted_trees(
 ) -> list[BoostedTrees]:
     bins = examples.bins
     runs = [_Run(_Objective.of(style(**fit.params), examples, fit)) for fit in fits]
-    levels = sum(run.objective.params.depth for run in runs)
-    with sharded(examples, bins.encode, works=levels, memo_columns=len(fits)) as shards:
+    shapes = [run.objective.params.growth(examples.width, 0) for run in runs]
+    levels, leaves = sum(own.depth for own in shapes), max(own.most_leaves for own in shapes)
+    with sharded(examples, bins.encode, levels, leaves, memo_columns=len(fits)) as shards:
         margins = Margins(shards, [run.finished for run in runs])
         while active := [at for at, run in enumerate(runs) if not run.is_done]:
             shares = math.ceil(shards.lanes / len(active))

@@ -17,9 +17,6 @@ from foldspar.learners.trees import MAX_LEAVES, Ensemble, Growth, Targets, Tree,
 
 _TREES_PER_PASS = 512
 
-# Deep trees have large histograms, which only a large shard outweighs.
-_AMPLE_ROWS = 400_000
-
 # How often a bootstrap draws a row follows the Poisson distribution with mean 1.
 _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 
@@ -49,7 +46,8 @@ class Forest(Model):
 def fit_forests(examples: Examples, fits: Sequence[Fit]) -> list[Forest]:
     bins = examples.bins
     bagged = [tree for at, fit in enumerate(fits) for tree in _plant(examples, at, fit)]
-    with sharded(examples, bins.encode, len(bagged), _AMPLE_ROWS) as shards:
+    leaves = max(work.tree.growth.most_leaves for work in bagged)
+    with sharded(examples, bins.encode, len(bagged), leaves) as shards:
         while growing := [at for at, work in enumerate(bagged) if work.tree.is_open]:
             growing = growing[:_TREES_PER_PASS]
             for at, (tree,) in zip(growing, shards.conclusions([bagged[at] for at in growing])):

@@ -21,7 +21,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,7 @@ SHARD_BYTES_SETTING = "spark.foldspar.shardBytes"
 _SHARD_BYTES = 128 * 2**20
 _SMALLEST_SHARD_BYTES = 4 * 2**20
 _WORKING_BYTES_PER_ROW = 64
+_AMPLE_ROWS, _AMPLE_ROWS_PER_LEAF = 20_000, 200
 _SMALLEST_LANE_BYTES = 2**20
 _MOST_LANES = 64
 _FAN_IN = 16
@@ -97,7 +98,7 @@ class Shards:
                 done = self._measured(shared, conclude=True)
             else:
                 done = self._merged(shared).groupBy("work", "part").applyInArrow(conclude, _SUMS)
-            found = sorted(done.collect())
+            found = _collect(done, was_shuffled=self.count > 1)
         results = [[] for _ in works]
         for row in found:
             results[row.work].append(pickle.loads(row.sums))
@@ -106,7 +107,7 @@ class Shards:
     def totals(self, works: Sequence[Work]) -> list[np.ndarray]:
         """Make a pass for works that measure one model-sized vector each, such as a gradient."""
         with self._shared(works) as shared:
-            found = sorted(self._merged(shared).collect())
+            found = _collect(self._merged(shared), was_shuffled=self.count > _FAN_IN)
         totals = [0] * len(works)
         for row in found:
             totals[row.work] += pickle.loads(row.sums)
@@ -151,27 +152,17 @@ def sharded(
     examples: Examples,
     encode: Callable[[np.ndarray], np.ndarray],
     works: int,
-    ample_rows: int = 20_000,
+    leaves: int = 1,
     memo_columns: int = 0,
 ) -> Iterator[Shards]:
     """Cache the examples, their features encoded, for passes that each do about so many ``works``.
 
-    A table too small to fill the cores is cut into shards of ``ample_rows``, enough to outweigh the
-    sums that each sends. It is cut finer only if there are too few works to share out instead.
-    Shards leave room for the ``memo_columns`` that they will be asked to remember.
+    The shards are sized for trees of that many ``leaves``, and for remembering ``memo_columns``.
     """
-    spark = examples.frame.sparkSession
-    ship_package(spark)
+    ship_package(examples.frame.sparkSession)
     encoded = encode(np.zeros((1, examples.width)))
-    size = examples.size * (encoded.nbytes + 8 * memo_columns + _WORKING_BYTES_PER_ROW)
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(examples.size // ample_rows, cores // works)
-    count = max(
-        math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))),
-        min(wanted, cores, math.ceil(size / _SMALLEST_SHARD_BYTES)),
-    )
-    worthwhile = math.ceil(works * size / count / _SMALLEST_LANE_BYTES)
-    lanes = min(max(cores // count, 1), works, worthwhile, _MOST_LANES)
+    row_bytes = encoded.nbytes + 8 * memo_columns + _WORKING_BYTES_PER_ROW
+    count, lanes = _layout(examples, row_bytes, works, leaves)
 
     pack = F.arrow_udf(lambda features: pack_rows(encode(as_matrix(features))), "binary")
     rows = (
@@ -192,6 +183,35 @@ def sharded(
         shards.release()
 
 
+def _layout(examples: Examples, row_bytes: int, works: int, leaves: int) -> tuple[int, int]:
+    """The numbers of shards and lanes.
+
+    A table too small to fill the cores is cut into shards whose rows still outweigh the sums they
+    send, which grow with a tree's leaves. Lanes fill the spare cores, and finer shards the rest.
+    """
+    spark, size = examples.frame.sparkSession, examples.size * row_bytes
+    cores = spark.sparkContext.defaultParallelism
+    fewest = math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES))))
+    finest = math.ceil(size / _SMALLEST_SHARD_BYTES)
+    ample = examples.size // max(_AMPLE_ROWS, _AMPLE_ROWS_PER_LEAF * leaves)
+
+    worthwhile = math.ceil(works * size / _SMALLEST_LANE_BYTES)
+    spare = max(cores // max(fewest, ample), 1)
+    lanes = min(spare, works, worthwhile, _MOST_LANES)
+    return max(fewest, min(cores // lanes, finest)), lanes
+
+
+def _collect(results: DataFrame, was_shuffled: bool) -> list[Row]:
+    """Shuffle files are freed at once; left to garbage collection, they pile up over the passes."""
+    if not was_shuffled:
+        return sorted(results.collect())
+    rows = results.rdd
+    try:
+        return sorted(rows.collect())
+    finally:
+        rows.cleanShuffleDependencies()
+
+
 def _measure(
     works: Broadcast, dtype: np.dtype, lanes: int, conclude: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,10 @@ class Growth:
     rate: float = 1.0
     noise: float = 0.0
 
+    @property
+    def most_leaves(self) -> int:
+        return min(self.leaves, 2**self.depth)
+
 
 class Targets(NamedTuple):
     """For each row that a tree is grown on: its position in the shard, its leaf, what it brings."""
