@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -29,6 +30,7 @@ class Examples:
     frame: DataFrame
     width: int
     counts: Mapping[tuple[int, int], int]
+    _binning: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def of(cls, table: DataFrame, key: str, label: str, features: Sequence[str]) -> Examples:
@@ -56,9 +58,14 @@ class Examples:
         """The folds that have rows."""
         return sorted({fold for fold, _ in self.counts})
 
-    @cached_property
+    @property
     def bins(self) -> Bins:
-        """Found when a tree learner first asks, and then shared by its search and its refit."""
+        """Found when a tree learner first asks, and then shared by all searches and refits."""
+        with self._binning:
+            return self._bins
+
+    @cached_property
+    def _bins(self) -> Bins:
         return Bins.fit(self.frame, self.width)
 
     def class_counts(self, held_fold: int = NO_FOLD) -> np.ndarray:

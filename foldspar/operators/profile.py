@@ -154,6 +154,13 @@ def overview(frame: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(frame: DataFrame, key: str, count: int = 5) -> DataFrame:
+    """The rows with the lowest keys. The keys are found first, so the wide scan can skip blocks."""
+    column = F.col(quoted(key))
+    last = frame.select(column).orderBy(column).limit(count).agg(F.max(column)).first()[0]
+    return frame.where(column.isNull() | (column <= F.lit(last))).orderBy(column).limit(count)
+
+
 def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and rank (most frequent first) of each column's non-null values."""
     texts = frame.select(*(F.col(quoted(name)).cast("string").alias(name) for name in columns))

@@ -6,8 +6,10 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from foldspar.functions.scores import label_metric
+from foldspar.learners import scoring
 from foldspar.learners.examples import Examples, Model
 from foldspar.learners.families import CLASSIC_FAMILIES
 from foldspar.learners.predictor import Predictor
@@ -45,12 +47,10 @@ class Selection:
 
 @dataclass(frozen=True)
 class _Entry:
-    """A family's best candidate, fitted on all tuning rows and judged on the hold-out."""
+    """A family's best candidate, fitted on all tuning rows."""
 
     search: Search
     model: Model
-    counts: list[int]
-    score: float
     seconds: float
 
 
@@ -60,8 +60,9 @@ def select_model(spark: SparkSession, settings: TrainingSettings) -> Selection:
         preparation = workspace.fit_preparation()
         examples = workspace.examples(preparation).stored()
         split = hold_out(examples, settings.holdout_share, settings.seed)
-        winner, selection.leaderboard = _compete(workspace, split)
-        selection.holdout, selection.holdout_score = scored(winner.model, split), winner.score
+        entries = _tune(workspace, split)
+        winner, selection.holdout_score, selection.leaderboard = _judge(workspace, entries, split)
+        selection.holdout = scored(winner.model, split)
         workspace.save(Predictor(winner.search.best, preparation, winner.model))
         if settings.report_share:
             checked = _check_quality(workspace, winner.search.best, examples)
@@ -73,33 +74,42 @@ def select_model(spark: SparkSession, settings: TrainingSettings) -> Selection:
     return selection
 
 
-def _compete(workspace: Workspace, split: Examples) -> tuple[_Entry, DataFrame]:
-    """Held-out rows never enter the tuning. A tie goes to the family that is listed first."""
-    spark, settings = workspace.spark, workspace.settings
-    if not split.only(0).size:
-        raise SettingsError(f"a holdout_share of {settings.holdout_share} leaves no row to fit")
+def _tune(workspace: Workspace, split: Examples) -> list[_Entry]:
+    """Search every family on the same folds; held-out rows never enter them."""
+    settings = workspace.settings
+    if split.folds != [0, HELD_OUT]:
+        raise SettingsError(f"{split.size} rows are too few to hold out {settings.holdout_share}")
     tuning = stratified(split.only(0), settings.folds)
 
     def enter(family: str) -> _Entry:
         began = time.perf_counter()
         found = search(tuning, settings.candidates(family), settings.metric, settings.report_auc)
-        model = found.best.fit(tuning)
-        held_out = evaluation.confusion_counts(scored(model, split.only(HELD_OUT)))
-        *counts, score = held_out.select("*", label_metric(settings.metric)).first()
-        return _Entry(found, model, counts, score or 0.0, time.perf_counter() - began)
+        return _Entry(found, found.best.fit(tuning), time.perf_counter() - began)
 
     families = settings.families or CLASSIC_FAMILIES
-    entries = concurrently(spark, enter, families, settings.at_once)
-    winner = max(entries, key=lambda entry: entry.score)
+    entries = concurrently(workspace.spark, enter, families, settings.at_once)
+    workspace.reports.table("search_results", union_all(entry.search.results for entry in entries))
+    return entries
+
+
+def _judge(
+    workspace: Workspace, entries: list[_Entry], split: Examples
+) -> tuple[_Entry, float, DataFrame]:
+    """The winner, its score and the leaderboard, from one scan; the first listed wins a tie."""
+    models = {HELD_OUT: [entry.model for entry in entries]}
+    scores = scoring.candidate_scores(split.only(HELD_OUT), models)
+    metric = F.coalesce(label_metric(workspace.settings.metric), F.lit(0.0))
+    counts = evaluation.confusion_counts(scores, ["candidate"]).withColumn("score", metric)
+    results = sorted(counts.collect())
+    best = max(results, key=lambda result: result.score)
     rows = [
-        (family, entry.search.best.params_json, entry.search.best_score, *entry.counts)
-        + (entry.score, entry is winner, entry.seconds)
-        for family, entry in zip(families, entries)
+        (entry.search.best.family, entry.search.best.params_json, entry.search.best_score)
+        + (result.tp, result.fp, result.fn, result.tn, result.score, result is best, entry.seconds)
+        for entry, result in zip(entries, results, strict=True)
     ]
-    leaderboard = small_frame(spark, rows, _LEADERBOARD)
+    leaderboard = small_frame(workspace.spark, rows, _LEADERBOARD)
     workspace.reports.note("leaderboard", [row.asDict() for row in leaderboard.collect()])
-    workspace.reports.table("search_results", union_all(entry.search.results for entry in entries))
-    return winner, leaderboard
+    return entries[best.candidate], best.score, leaderboard
 
 
 def _check_quality(

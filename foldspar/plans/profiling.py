@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import numeric_columns, quoted
+from foldspar.functions.columns import numeric_columns
 from foldspar.operators import correlation, profile
 from foldspar.session import concurrently
 from foldspar.sources.outputs import Reports
 from foldspar.storage import materialize
 
-FIRST_ROWS = 5
-
 
 def summarize_table(table: DataFrame, key: str, reports: Reports) -> DataFrame:
     """Report shape, columns and the statistics of the numeric columns, and return the latter."""
@@ -33,7 +31,7 @@ def profile_table(table: DataFrame, key: str, label: str, reports: Reports) -> D
         return summary
 
     def first_rows() -> None:
-        reports.table("first_rows", table.orderBy(quoted(key)).limit(FIRST_ROWS))
+        reports.table("first_rows", profile.first_rows(table, key))
 
     def class_shares() -> None:
         reports.table("class_shares", profile.value_shares(table, [label]))

@@ -57,6 +57,10 @@ def test_approximate_quartiles_keep_their_rank_bound(rows):
             assert (values <= found[name][quartile]).sum() >= (level - 0.001) * len(values) - 1
 
 
+def test_first_rows_follow_the_text_order_of_the_key(rows):
+    assert [row.id for row in profile.first_rows(rows, "id").collect()] == sorted(ROWS.id)[:5]
+
+
 def test_both_aucs_on_crowded_tied_and_one_class_scores(spark):
     label, noisy = ROWS.label[:4000], (ROWS.label + ROWS["tail"].clip(-9, 9))[:4000]
     shapes = {"spread": noisy, "crowded": 0.5 + noisy / 1e12, "few": noisy > 0.5, "flat": 0 * noisy}
