@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import pickle
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
@@ -11,7 +12,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ from foldspar import storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+BROADCAST_BYTES = 256 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -64,6 +67,14 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def checked_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value to all tasks, unless it is larger than ``BROADCAST_BYTES``."""
+    size = len(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+    if size > BROADCAST_BYTES:
+        raise ValueError(f"{size} bytes are too many to broadcast; the limit is {BROADCAST_BYTES}")
+    return spark.sparkContext.broadcast(value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

@@ -73,6 +73,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toUri().getPath()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, so that it means the same on every machine."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def literal_pattern(location: str) -> str:
     """The location as a pattern that matches nothing else; Spark's readers take patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
