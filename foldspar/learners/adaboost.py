@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import numpy as np
 from foldspar.functions.matrices import sigmoid
 from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.margins import Margin, Margins
-from foldspar.learners.shards import Shard, Work, sharded
+from foldspar.learners.shards import Shard, Work, binned
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree
 
 VARIANTS = ("discrete", "real")
@@ -82,21 +83,22 @@ class _NextStump(Work):
 
     vote: Margin
     held_fold: int
-    width: int
+    root: Tree
+
+    @property
+    def sums_bytes(self) -> int:
+        return self.root.sums_bytes + 16
 
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         rows = np.flatnonzero(shard.fold != self.held_fold)
         vote, label = self.vote.on(shard)[rows], shard.label[rows]
         weight = np.exp(vote * (0.5 - label))
         targets = Targets(rows, np.zeros_like(rows), weight * label, weight, weight)
-        yield self._root().measure(shard.x, targets)
+        yield self.root.measure(shard.x, targets)
         yield np.array([np.sum((vote > 0) == label), len(rows)])
 
     def conclude(self, part: int, sums: np.ndarray) -> Tree | float:
-        return float(sums[0] / sums[1]) if part else self._root().grown(sums, self.width)
-
-    def _root(self) -> Tree:
-        return Tree(Growth(depth=1, columns=self.width), seed=0)
+        return float(sums[0] / sums[1]) if part else self.root.grown(sums, self.root.growth.columns)
 
 
 @dataclass
@@ -132,14 +134,15 @@ class _Run:
 
 def _boost(examples: Examples, fits: Sequence[Fit]) -> list[_Run]:
     runs = [_Run(AdaBoostParams(**fit.params)) for fit in fits]
-    with sharded(examples, examples.bins.encode, len(fits), memo_columns=len(fits)) as shards:
-        votes = Margins(shards, [run.stumps for run in runs])
+    root = Tree.planted(Growth(depth=1, columns=examples.width, bins=examples.bin_count), seed=0)
+    stumps = [run.stumps for run in runs]
+    with binned(examples) as shards, closing(Margins(shards, stumps)) as votes:
         while active := [at for at, run in enumerate(runs) if not run.is_done]:
             works = [
-                _NextStump(vote, fits[at].held_fold, examples.width)
+                _NextStump(vote, fits[at].held_fold, root)
                 for at, vote in zip(active, votes.of(active))
             ]
-            for at, (stump, accuracy) in zip(active, shards.conclusions(works)):
+            for at, (stump, accuracy) in zip(active, votes.shards.conclusions(works)):
                 runs[at].advance(stump, accuracy)
     return runs
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 32
+MOST_BINS = 255
 
 # Spark starts to sort its input once a task holds sketches for more than 128 groups.
 _GROUPS = 100
@@ -21,18 +22,18 @@ class Bins:
     borders: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int) -> Bins:
+    def fit(cls, rows: DataFrame, width: int, count: int = BINS) -> Bins:
         """Sketch the quantiles of all ``features`` in one scan; each group takes several."""
-        levels, offsets = [at / (BINS - 1) for at in range(BINS - 1)], range(0, width, _GROUPS)
+        levels, offsets = [at / (count - 1) for at in range(count - 1)], range(0, width, _GROUPS)
         groups = F.explode(F.lit(list(range(min(width, _GROUPS))))).alias("group")
         values = (F.get("features", F.col("group") + at).alias(f"value_{at}") for at in offsets)
         sketched = (
             rows.select("features", groups)
             .select("group", *values)
             .groupBy("group")
-            .agg(*(F.percentile_approx(f"value_{at}", levels, 16 * BINS) for at in offsets))
+            .agg(*(F.percentile_approx(f"value_{at}", levels, 16 * count) for at in offsets))
         )
-        borders = np.full((width, BINS), np.inf)
+        borders = np.full((width, count), np.inf)
         for group, *quantiles in sketched.collect():
             for feature, own in zip(range(group, width, _GROUPS), quantiles):
                 distinct = np.unique(own)

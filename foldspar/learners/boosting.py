@@ -3,7 +3,7 @@
 Growing one tree after another takes a pass per tree and level. Here a new tree is planted in every
 pass while the ones before it are still growing, and it fits the residuals that they leave so far.
 A tree's leaf values are settled on all fitting rows once every earlier tree is finished, so they
-are exact Newton steps. A model then takes about one pass per tree, whatever its depth.
+are exact Newton steps, cut off at ``largest_step``. A model then takes about one pass per tree.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from typing import ClassVar
 
 import numpy as np
@@ -22,7 +24,7 @@ from foldspar.functions.matrices import sigmoid
 from foldspar.learners.binning import Bins
 from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.margins import Margin, Margins
-from foldspar.learners.shards import Shard, Work, sharded
+from foldspar.learners.shards import Shard, Work, binned
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree, tree_seed
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,8 @@ STOP_RULES = ("threshold", "wait")
 # The share by which the held-out loss must exceed its best for the ``threshold`` rule to stop.
 _STOP_THRESHOLD = 0.01
 _LEAST_CURVATURE = 1e-12
+# Up to this temperature, powers of exponential draws in units of 8 stay within double precision.
+_HIGHEST_TEMPERATURE, _DRAW_UNIT = 400, 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,9 @@ class BoostingParams(ABC):
     A ``stop_rule`` watches the loss on the fit's held fold and cuts the model back to its best
     iteration. ``wait`` stops ``stop_wait`` iterations after the best; ``threshold`` also needs the
     loss to have risen by 1%.
+
+    No leaf moves the log-odds by more than ``largest_step``. Where a class is rare, a plain Newton
+    step can overshoot so far that the loss never recovers.
     """
 
     trees: int = 100
@@ -48,11 +55,14 @@ class BoostingParams(ABC):
     depth: int = 3
     stop_rule: str | None = None
     stop_wait: int = 20
+    largest_step: float = 2.0
 
     second_order: ClassVar[bool] = True
+    # Whether the weights of ``sampling`` are scaled so that those drawn have a mean of 1.
+    rescales: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
-        require_positive(self, "trees", "learning_rate", "depth", "stop_wait")
+        require_positive(self, "trees", "learning_rate", "depth", "stop_wait", "largest_step")
         if self.stop_rule not in (None, *STOP_RULES):
             raise ValueError(f"stop_rule must be one of {STOP_RULES}, not {self.stop_rule!r}")
 
@@ -122,6 +132,13 @@ class SymmetricParams(BoostingParams):
     column_share: float = 1.0
     l2: float = 3.0
 
+    rescales: ClassVar[bool] = True
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not 0 <= self.bagging_temperature <= _HIGHEST_TEMPERATURE:
+            raise ValueError(f"bagging_temperature must be from 0 to {_HIGHEST_TEMPERATURE}")
+
     def growth(self, width: int, position: int) -> Growth:
         return Growth(
             self.depth,
@@ -135,9 +152,8 @@ class SymmetricParams(BoostingParams):
         )
 
     def sampling(self, shard: Shard, seed: int) -> np.ndarray | float:
-        """Exponential draws raised to the temperature, scaled to a mean of 1."""
-        heat = self.bagging_temperature
-        return np.exp(heat * np.log(-np.log(shard.uniform(seed))) - math.lgamma(heat + 1))
+        """Exponential draws raised to the temperature."""
+        return (-np.log(shard.uniform(seed)) / _DRAW_UNIT) ** self.bagging_temperature
 
 
 @dataclass(frozen=True)
@@ -183,21 +199,41 @@ class BoostedTrees(Model):
 def fit_boosted_trees(
     style: type[BoostingParams], examples: Examples, fits: Sequence[Fit]
 ) -> list[BoostedTrees]:
-    bins = examples.bins
     runs = [_Run(_Objective.of(style(**fit.params), examples, fit)) for fit in fits]
-    shapes = [run.objective.params.growth(examples.width, 0) for run in runs]
-    levels, leaves = sum(own.depth for own in shapes), max(own.most_leaves for own in shapes)
-    with sharded(examples, bins.encode, levels, leaves, memo_columns=len(fits)) as shards:
-        margins = Margins(shards, [run.finished for run in runs])
-        while active := [at for at, run in enumerate(runs) if not run.is_done]:
-            shares = math.ceil(shards.lanes / len(active))
+    _boost(examples, runs, lambda: [at for at, run in enumerate(runs) if not run.is_done])
+    return [run.model(examples.bins, run.kept) for run in runs]
+
+
+def fit_to_watched_length(style: type[BoostingParams], examples: Examples, fit: Fit) -> BoostedTrees:
+    """A model of all examples, with as many trees as the fit's stop rule keeps.
+
+    The fit itself, which leaves out the fold that its rule watches, only finds that number. The two
+    grow in the same passes.
+    """
+    params = style(**fit.params)
+    watcher = _Run(_Objective.of(params, examples, fit))
+    whole = _Run(_Objective.of(replace(params, stop_rule=None), examples, Fit(seed=fit.seed)))
+
+    def active() -> list[int]:
+        has_enough = whole.is_done or (watcher.is_done and len(whole.finished) >= watcher.kept)
+        return [at for at, is_done in enumerate((watcher.is_done, has_enough)) if not is_done]
+
+    _boost(examples, [watcher, whole], active)
+    return whole.model(examples.bins, watcher.kept)
+
+
+def _boost(examples: Examples, runs: Sequence[_Run], active: Callable[[], list[int]]) -> None:
+    finished = [run.finished for run in runs]
+    with binned(examples) as shards, closing(Margins(shards, finished)) as margins:
+        while going := active():
+            shares = math.ceil(shards.lanes / len(going))
             steps = [
-                runs[at].steps(margin, shares) for at, margin in zip(active, margins.of(active))
+                runs[at].steps(margin, shares, shards.budget)
+                for at, margin in zip(going, margins.of(going))
             ]
-            results = iter(shards.conclusions([step for own in steps for step in own]))
-            for at, own in zip(active, steps):
+            results = iter(margins.shards.conclusions([step for own in steps for step in own]))
+            for at, own in zip(going, steps):
                 runs[at].advance([result for _ in own for result in next(results)])
-    return [run.model(bins) for run in runs]
 
 
 @dataclass(frozen=True)
@@ -208,6 +244,8 @@ class _Objective:
     held_fold: int
     seed: int
     width: int
+    bins: int
+    rows: float
     start: float
 
     @classmethod
@@ -216,12 +254,21 @@ class _Objective:
         if params.stop_rule and zeros + ones == examples.size:
             log.warning("stop_rule and stop_wait have no effect: no rows are held out to watch")
             params = replace(params, stop_rule=None)
-        return cls(params, fit.held_fold, fit.seed, examples.width, math.log(ones / zeros))
+        shape = examples.width, examples.bin_count, zeros + ones
+        return cls(params, fit.held_fold, fit.seed, *shape, math.log(ones / zeros))
+
+    def planted(self, position: int) -> Tree:
+        growth = self.params.growth(self.width, position)
+        growth = replace(growth, largest_value=self.params.largest_step, bins=self.bins)
+        return Tree.planted(growth, tree_seed(self.seed, position))
 
 
 @dataclass(frozen=True)
 class _Step(Work):
-    """Grows the ``growing`` trees from ``first`` on; the losses come last if they are wanted."""
+    """Grows the ``growing`` trees from ``first`` on; the losses come last if they are wanted.
+
+    A tree's sums are followed by the total of its rows' weights.
+    """
 
     objective: _Objective
     margin: Margin
@@ -229,6 +276,10 @@ class _Step(Work):
     first: int
     wants_losses: bool
 
+    @property
+    def sums_bytes(self) -> int:
+        return sum(tree.sums_bytes + 8 for tree in self.growing[self.first :]) + 32
+
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         params, held = self.objective.params, shard.fold == self.objective.held_fold
         settled = self.objective.start + self.margin.on(shard)
@@ -241,9 +292,8 @@ class _Step(Work):
                 weight, p = np.broadcast_to(sampling, held.shape)[rows], sigmoid(margin)
                 curvature = weight * np.maximum(p * (1 - p), _LEAST_CURVATURE)
                 mass = curvature if params.second_order else weight
-                yield tree.measure(
-                    shard.x, Targets(rows, leaf, weight * (label - p), curvature, mass)
-                )
+                targets = Targets(rows, leaf, weight * (label - p), curvature, mass)
+                yield np.append(tree.measure(shard.x, targets), weight.sum())
             margin = margin + tree.nodes["value"].take(leaf)
         if self.wants_losses:
             losses = np.logaddexp(0, np.where(shard.label, -settled, settled))
@@ -252,7 +302,12 @@ class _Step(Work):
     def conclude(self, part: int, sums: np.ndarray) -> Tree | np.ndarray:
         if self.first + part == len(self.growing):
             return sums[:2] / sums[2:]
-        return self.growing[self.first + part].grown(sums, self.objective.width)
+        tree, sums, weight = self.growing[self.first + part], sums[:-1], sums[-1]
+        if self.objective.params.rescales and weight:
+            pull, curvature, mass, _, cells = tree.unpack(sums)
+            for weighted in (pull, curvature, mass, cells.view(float)):
+                weighted /= weight / self.objective.rows
+        return tree.grown(sums, self.objective.width)
 
 
 @dataclass
@@ -276,23 +331,24 @@ class _Run:
     def _wants_losses(self) -> bool:
         return bool(self.objective.params.stop_rule) and len(self.history) < len(self.finished)
 
-    def steps(self, margin: Margin, shares: int) -> list[_Step]:
-        """Plant the next tree, and cut this pass's work into at most ``shares`` pieces."""
-        objective, position = self.objective, len(self.finished) + len(self.growing)
-        if position < objective.params.trees:
-            growth = objective.params.growth(objective.width, position)
-            self.growing.append(Tree(growth, tree_seed(objective.seed, position)))
-        count = len(self.growing)
-        size = max(math.ceil(count / shares), 1)
+    @property
+    def kept(self) -> int:
+        return self.best + 1 if self.history else len(self.finished)
+
+    def steps(self, margin: Margin, shares: int, budget: int) -> list[_Step]:
+        """Plant the next tree, and cut this pass's work into ``shares``, or more to fit the budget."""
+        position = len(self.finished) + len(self.growing)
+        if position < self.objective.params.trees:
+            self.growing.append(self.objective.planted(position))
+        count, firsts, load = len(self.growing), [0], 0
+        for at, size in enumerate(tree.sums_bytes + 64 for tree in self.growing):
+            if at and (at - firsts[-1] >= count / shares or load + size > budget):
+                firsts.append(at)
+                load = 0
+            load += size
         return [
-            _Step(
-                objective,
-                margin,
-                self.growing[: first + size],
-                first,
-                wants_losses=self._wants_losses and first + size >= count,
-            )
-            for first in range(0, max(count, 1), size)
+            _Step(self.objective, margin, self.growing[:end], first, self._wants_losses and end == count)
+            for first, end in pairwise([*firsts, count])
         ]
 
     def advance(self, results: list) -> None:
@@ -303,10 +359,9 @@ class _Run:
         if oldest_was_settled:
             self.finished.append(self.growing.pop(0))
 
-    def model(self, bins: Bins) -> BoostedTrees:
-        kept = self.finished[: self.best + 1] if self.history else self.finished
+    def model(self, bins: Bins, trees: int) -> BoostedTrees:
         history = np.array(self.history).reshape(-1, 3)
-        return BoostedTrees(self.objective.start, Ensemble.of(kept, bins), history)
+        return BoostedTrees(self.objective.start, Ensemble.of(self.finished[:trees], bins), history)
 
     def _record(self, learn_loss: float, test_loss: float) -> None:
         params, iteration = self.objective.params, len(self.history)
@@ -319,4 +374,4 @@ class _Run:
 
 
 def _column_count(share: float, width: int) -> int:
-    return max(round(share * width), 1)
+    return min(max(round(share * width), 1), width)

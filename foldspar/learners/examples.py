@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from threading import Lock
 from typing import Any
@@ -14,27 +15,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import feature_array, quoted
-from foldspar.learners.binning import Bins
+from foldspar.learners.binning import BINS, MOST_BINS, Bins
 from foldspar.storage import materialize
 
 NO_FOLD = -1
 
 
+class Shared:
+    """A resource that is opened when first asked for, and closed when its last user leaves."""
+
+    def __init__(self) -> None:
+        self._lock, self._exit = Lock(), ExitStack()
+        self._users, self._value = 0, None
+
+    @contextmanager
+    def used(self) -> Iterator[Shared]:
+        with self._lock:
+            self._users += 1
+        try:
+            yield self
+        finally:
+            with self._lock:
+                self._users -= 1
+                if not self._users:
+                    self._value = None
+                    self._exit.close()
+
+    def get(self, opening: Callable[[], AbstractContextManager]) -> Any:
+        with self._lock:
+            self._value = self._value or self._exit.enter_context(opening())
+            return self._value
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows of ``key``, ``label`` (0 or 1), ``fold`` and ``features``, an array of ``width`` values.
 
-    ``counts`` has the number of rows by fold and label.
+    ``counts`` has the number of rows by fold and label. Trees split each feature into ``bin_count``
+    quantile bins.
     """
 
     frame: DataFrame
     width: int
     counts: Mapping[tuple[int, int], int]
-    _binning: Lock = field(default_factory=Lock, repr=False, compare=False)
+    bin_count: int = BINS
+    _binning: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+    _shards: Shared = field(default_factory=Shared, init=False, repr=False, compare=False)
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, label: str, features: Sequence[str]) -> Examples:
+    def of(
+        cls, table: DataFrame, key: str, label: str, features: Sequence[str], bin_count: int = BINS
+    ) -> Examples:
         """A table's rows, all in fold 0, with null features as 0."""
+        if not 2 <= bin_count <= MOST_BINS:
+            raise ValueError(f"there must be 2 to {MOST_BINS} bins, not {bin_count}")
         target = F.col(quoted(label)).try_cast("double")
         rows = table.select(
             F.col(quoted(key)).alias("key"),
@@ -47,7 +81,7 @@ class Examples:
             raise ValueError("there are no rows to learn from")
         if any(found is None for _, found in counts):
             raise ValueError(f"{label} must be 0 or 1 in every row")
-        return cls(rows, len(features), counts)
+        return cls(rows, len(features), counts, bin_count)
 
     @property
     def size(self) -> int:
@@ -66,7 +100,11 @@ class Examples:
 
     @cached_property
     def _bins(self) -> Bins:
-        return Bins.fit(self.frame, self.width)
+        return Bins.fit(self.frame, self.width, self.bin_count)
+
+    def sharing(self) -> AbstractContextManager[Shared]:
+        """Within the block, the rows are binned and cached at most once for all tree learners."""
+        return self._shards.used()
 
     def class_counts(self, held_fold: int = NO_FOLD) -> np.ndarray:
         """Rows of class 0 and of class 1 outside the fold."""
@@ -82,21 +120,21 @@ class Examples:
 
     def stored(self) -> Examples:
         """The same rows, prepared once for a job that reads them many times."""
-        return Examples(materialize(self.frame), self.width, self.counts)
+        return replace(self, frame=materialize(self.frame))
 
     def holding_out(self, held_out: Column) -> Examples:
         """The same rows, in fold 1 where the condition holds and in fold 0 elsewhere."""
         rows = self.frame.withColumn("fold", held_out.cast("int"))
-        return Examples(rows, self.width, _count(rows))
+        return replace(self, frame=rows, counts=_count(rows))
 
     def refolded(self, deal: Callable[[DataFrame], DataFrame]) -> Examples:
         """The same rows, stored with the ``fold`` that ``deal`` adds to them."""
         rows = materialize(deal(self.frame.drop("fold")))
-        return Examples(rows, self.width, _count(rows))
+        return replace(self, frame=rows, counts=_count(rows))
 
     def only(self, fold: int) -> Examples:
         counts = {group: count for group, count in self.counts.items() if group[0] == fold}
-        return Examples(self.frame.where(F.col("fold") == fold), self.width, counts)
+        return replace(self, frame=self.frame.where(F.col("fold") == fold), counts=counts)
 
 
 @dataclass(frozen=True)
@@ -115,7 +153,7 @@ def require_positive(params: object, *names: str) -> None:
 
 
 class Model(ABC):
-    """A fitted classifier. Its size is bounded by its parameters, whatever the number of rows."""
+    """A fitted classifier."""
 
     @abstractmethod
     def probability(self, x: np.ndarray) -> np.ndarray:

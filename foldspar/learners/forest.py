@@ -1,6 +1,6 @@
 """Random forests in which both classes weigh the same in total.
 
-The trees of all forests grow side by side, one level per pass.
+The trees of all forests grow side by side, a level at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from foldspar.learners.examples import Examples, Fit, Model, require_positive
-from foldspar.learners.shards import Shard, Work, sharded
-from foldspar.learners.trees import MAX_LEAVES, Ensemble, Growth, Targets, Tree, tree_seed
+from foldspar.learners.shards import Shard, Work, binned
+from foldspar.learners.trees import Ensemble, Growth, Targets, Tree, tree_seed
 
-_TREES_PER_PASS = 512
+# Small trees are measured in groups, as long as a group cannot get more nodes than this.
+_TREES_PER_GROUP, _NODES_PER_GROUP = 16, 2**19
+_ROUNDING = 1e-14
 
 # How often a bootstrap draws a row follows the Poisson distribution with mean 1.
 _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
@@ -23,16 +25,19 @@ _DRAWS_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``features_per_split`` defaults to the square root of the number of features."""
+    """``features_per_split`` defaults to the square root of the number of features.
+
+    A tree stops only at its ``depth``, at small or pure nodes, and at ``leaves`` if that is set.
+    """
 
     trees: int = 100
     features_per_split: int | None = None
     min_split_rows: int = 2
     depth: int = 30
-    leaves: int = MAX_LEAVES
+    leaves: int | None = None
 
     def __post_init__(self) -> None:
-        require_positive(self, "trees", "depth", "leaves")
+        require_positive(self, "trees", "depth", *["leaves"] * (self.leaves is not None))
 
 
 @dataclass(frozen=True)
@@ -44,50 +49,65 @@ class Forest(Model):
 
 
 def fit_forests(examples: Examples, fits: Sequence[Fit]) -> list[Forest]:
-    bins = examples.bins
-    bagged = [tree for at, fit in enumerate(fits) for tree in _plant(examples, at, fit)]
-    leaves = max(work.tree.growth.most_leaves for work in bagged)
-    with sharded(examples, bins.encode, len(bagged), leaves) as shards:
-        while growing := [at for at, work in enumerate(bagged) if work.tree.is_open]:
-            growing = growing[:_TREES_PER_PASS]
-            for at, (tree,) in zip(growing, shards.conclusions([bagged[at] for at in growing])):
-                bagged[at] = replace(bagged[at], tree=tree)
+    bagged = [group for at, fit in enumerate(fits) for group in _plant(examples, at, fit)]
+    with binned(examples) as shards:
+        while growing := [at for at, work in enumerate(bagged) if work.trees.is_open]:
+            for at, (trees,) in zip(growing, shards.conclusions([bagged[at] for at in growing])):
+                bagged[at] = replace(bagged[at], trees=trees)
     return [
-        Forest(Ensemble.of([work.tree for work in bagged if work.forest == at], bins))
+        Forest(Ensemble.of([work.trees for work in bagged if work.forest == at], examples.bins))
         for at in range(len(fits))
     ]
 
 
 @dataclass(frozen=True)
-class _BaggedTree(Work):
-    tree: Tree
+class _BaggedTrees(Work):
+    """Tasks count draws, which is exact and compact; the classes are weighed once all are in."""
+
+    trees: Tree
+    count: int
     forest: int
     held_fold: int
     class_weights: np.ndarray
     width: int
 
+    @property
+    def sums_bytes(self) -> int:
+        return self.trees.sums_bytes
+
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
-        draws = _DRAWS_CDF.searchsorted(shard.uniform(self.tree.seed))
-        rows = np.flatnonzero((draws > 0) & (shard.fold != self.held_fold))
-        label = shard.label[rows]
-        weight = draws[rows] * self.class_weights[label]
-        leaf = self.tree.leaf_of(shard.x, rows)
-        yield self.tree.measure(shard.x, Targets(rows, leaf, weight * label, weight, weight))
+        chances = np.stack([shard.uniform(self.trees.seed + root) for root in range(self.count)])
+        roots, rows = np.nonzero((chances > _DRAWS_CDF[0]) & (shard.fold != self.held_fold))
+        which, leaf = self.trees.at_frontier(shard.x, rows, roots)
+        rows = rows[which]
+        draws = _DRAWS_CDF.searchsorted(chances[roots[which], rows]).astype(float)
+        yield self.trees.measure(shard.x, Targets(rows, leaf, draws * shard.label[rows], draws, draws))
 
     def conclude(self, part: int, sums: np.ndarray) -> Tree:
-        return self.tree.grown(sums, self.width)
+        (zero, one), (pull, curvature, mass, _, cells) = self.class_weights, self.trees.unpack(sums)
+        for ones, both in ((pull, mass), (cells.real, cells.imag)):
+            both[:] = zero * (both - ones) + one * ones
+            ones *= one
+        curvature[:] = mass
+        grown = self.trees.grown(sums, self.width)
+        grown.nodes["open"] &= np.abs(grown.nodes["value"] - 0.5) < 0.5 - _ROUNDING
+        return grown
 
 
-def _plant(examples: Examples, forest: int, fit: Fit) -> Iterator[_BaggedTree]:
+def _plant(examples: Examples, forest: int, fit: Fit) -> Iterator[_BaggedTrees]:
     params = ForestParams(**fit.params)
     growth = Growth(
         depth=params.depth,
-        columns=params.features_per_split or math.isqrt(examples.width),
+        columns=min(params.features_per_split or math.isqrt(examples.width), examples.width),
         columns_per="node",
         leaves=params.leaves,
         split_rows=params.min_split_rows,
+        bins=examples.bin_count,
     )
+    most_nodes = 2 * min(2**params.depth, params.leaves or examples.size)
+    together = min(max(_NODES_PER_GROUP // most_nodes, 1), _TREES_PER_GROUP)
     weights = examples.balanced_weights(fit.held_fold)
-    for position in range(params.trees):
-        tree = Tree(growth, tree_seed(fit.seed, position))
-        yield _BaggedTree(tree, forest, fit.held_fold, weights, examples.width)
+    for position in range(0, params.trees, together):
+        count = min(together, params.trees - position)
+        trees = Tree.planted(growth, tree_seed(fit.seed, position), count)
+        yield _BaggedTrees(trees, count, forest, fit.held_fold, weights, examples.width)

@@ -1,8 +1,8 @@
 """The running sum of a boosted model's trees on every training row.
 
-Writing each row's sum back after every tree would rewrite the cached table hundreds of times.
-The shards instead remember the sums as of some earlier pass, and tasks add the few trees since.
-What they remember is computed straight from the plain rows, so lineage never grows.
+Writing each row's sum back after every tree would rewrite the cached table hundreds of times. So
+the sums are checkpointed only now and then. In between, a cached copy adds the trees since that
+checkpoint, and tasks add the few that are newer still. Older trees are never scored again.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 
 from foldspar.learners.shards import Shard, Shards
 from foldspar.learners.trees import Ensemble, Tree
+from foldspar.session import BROADCAST_BYTES
 
-_LEAST_RECENT_TREES = 16
+_TREES_PER_COPY, _TREES_PER_CHECKPOINT = 16, 64
 
 
 @dataclass(frozen=True)
@@ -32,28 +34,46 @@ class Margin:
 
 
 class Margins:
-    """Follows the lists of finished trees of several models, which their learner appends to."""
+    """Follows the lists of finished trees of several models, which their learner appends to.
 
-    def __init__(self, shards: Shards, finished: Sequence[list[Tree]]):
-        self._shards = shards
+    ``shards`` are the rows with the sums to which the latest margins refer.
+    """
+
+    def __init__(self, plain: Shards, finished: Sequence[list[Tree]]):
+        self.shards = self._durable = self._plain = plain
         self._finished = finished
-        self._remembered = [0] * len(finished)
+        self._in_copy = self._in_checkpoint = [0] * len(finished)
+        self._addend: Broadcast | None = None
 
     def of(self, models: Sequence[int]) -> list[Margin]:
         """The current margins of the models that are still being fitted."""
-        if any(map(self._is_stale, models)):
-            self._remembered = [len(trees) for trees in self._finished]
-            needed = (trees if at in models else [] for at, trees in enumerate(self._finished))
-            self._shards.remember(partial(_totals, [Ensemble.of(trees) for trees in needed]))
-        return [Margin(model, Ensemble.of(self._recent(model))) for model in models]
-
-    def _recent(self, model: int) -> list[Tree]:
-        return self._finished[model][self._remembered[model] :]
-
-    def _is_stale(self, model: int) -> bool:
-        """Whether adding the recent trees in each pass has cost as much as summing all anew."""
-        trees, recent = len(self._finished[model]), len(self._recent(model))
-        return recent >= _LEAST_RECENT_TREES and recent**2 >= 2 * trees
+        unsaved = self._since(self._in_checkpoint)
+        size = sum(tree.nodes.nbytes for trees in unsaved for tree in trees)
+        durably = max(map(len, unsaved)) >= _TREES_PER_CHECKPOINT or size > BROADCAST_BYTES // 4
+        if durably or max(map(len, self._since(self._in_copy))) >= _TREES_PER_COPY:
+            self._remember(unsaved, durably)
+        recent = self._since(self._in_copy)
+        return [Margin(model, Ensemble.of(recent[model])) for model in models]
+
+    def close(self) -> None:
+        self._release(keep=self._plain)
+
+    def _since(self, counts: Sequence[int]) -> list[list[Tree]]:
+        return [trees[count:] for trees, count in zip(self._finished, counts)]
+
+    def _remember(self, unsaved: list[list[Tree]], durably: bool) -> None:
+        addend = self._plain.broadcast(partial(_totals, [Ensemble.of(own) for own in unsaved]))
+        shards = self._durable.remembering(addend, durably)
+        self._release(keep=self._plain if durably else self._durable)
+        self.shards, self._addend, self._in_copy = shards, addend, list(map(len, self._finished))
+        if durably:
+            self._durable, self._in_checkpoint = shards, self._in_copy
+
+    def _release(self, keep: Shards) -> None:
+        for shards in {self.shards, self._durable} - {self._plain, keep}:
+            shards.release()
+        if self._addend:
+            self._addend.destroy()
 
 
 def _totals(ensembles: Sequence[Ensemble], bins: np.ndarray) -> np.ndarray:

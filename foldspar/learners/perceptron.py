@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -35,18 +35,25 @@ _CHUNK_ROWS = 1024
 
 @dataclass(frozen=True)
 class PerceptronParams:
-    """``alpha`` is the L2 penalty. Stochastic solvers cycle through ``batches`` mini-batches."""
+    """``alpha`` is the L2 penalty. Stochastic solvers cycle through ``batches`` mini-batches.
+
+    A network has settled once ``patience`` epochs in a row have each failed to lower its loss by
+    ``tolerance``. It stops then, or after ``epochs``, or after ``steps`` updates if that is set.
+    """
 
     activation: str = "relu"
     hidden_layers: str = "100"
     alpha: float = 0.0001
     solver: str = "adam"
     learning_rate: float | None = None
-    steps: int = 48
     batches: int = 4
+    tolerance: float = 0.0001
+    patience: int = 10
+    epochs: int = 200
+    steps: int | None = None
 
     def __post_init__(self) -> None:
-        require_positive(self, "batches")
+        require_positive(self, "batches", "patience", "epochs")
         if self.activation not in ACTIVATIONS or self.solver not in SOLVERS:
             raise ValueError(f"unknown activation or solver: {self.activation}, {self.solver}")
 
@@ -59,15 +66,28 @@ class Standardizer:
     factor: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Examples, held_fold: int = NO_FOLD) -> Standardizer:
+    def per_fold(cls, examples: Examples, held_folds: Iterable[int]) -> dict[int, Standardizer]:
+        """For each held fold, the scaling of the rows outside it, pooled from one scan."""
         found = (
-            examples.frame.where(F.col("fold") != held_fold)
-            .select(F.posexplode("features").alias("slot", "value"))
-            .groupBy("slot")
+            examples.frame.select("fold", F.posexplode("features").alias("slot", "value"))
+            .groupBy("fold", "slot")
             .agg(*moments("value", sample=False))
         )
-        _, mean, std = np.array(sorted(found.select("slot", "mean", "std").collect())).T
-        return cls(mean, np.divide(1, std, out=np.zeros_like(std), where=std > 0))
+        parts = np.array(sorted(found.collect())).reshape(-1, examples.width, len(found.columns))
+
+        def pooled(own: np.ndarray) -> Standardizer:
+            _, _, count, means, stds, low, high = np.moveaxis(own, -1, 0)
+            mean = np.average(means, 0, count)
+            std = np.sqrt(np.average(stds**2 + (means - mean) ** 2, 0, count))
+            varies = (low.min(axis=0) < high.max(axis=0)) & (std > 0)
+            return cls(mean, np.divide(1, std, out=np.zeros_like(std), where=varies))
+
+        return {fold: pooled(parts[parts[:, 0, 0] != fold]) for fold in {NO_FOLD, *held_folds}}
+
+    def after(self, other: Standardizer) -> tuple[np.ndarray, np.ndarray]:
+        """The factor and shift that turn inputs scaled over more rows into inputs scaled by this."""
+        ratio = np.divide(self.factor, other.factor, out=0 * self.factor, where=other.factor > 0)
+        return ratio, (other.mean - self.mean) * self.factor
 
     def encode(self, x: np.ndarray) -> np.ndarray:
         return ((x - self.mean) * self.factor).astype(np.float32)
@@ -126,17 +146,16 @@ class Perceptron(Model):
 
 
 def fit_perceptrons(examples: Examples, fits: Sequence[Fit]) -> list[Perceptron]:
-    inputs, members = Standardizer.fit(examples), defaultdict(list)
+    scalings, members = Standardizer.per_fold(examples, (f.held_fold for f in fits)), defaultdict(list)
     for at, fit in enumerate(fits):
         members[replace(PerceptronParams(**fit.params), alpha=0)].append(at)
-    trainers = [_Trainer(examples, [fits[at] for at in own]) for own in members.values()]
-    with sharded(examples, inputs.encode, len(trainers)) as shards:
-        for step in range(max(params.steps for params in members)):
-            active = [trainer for trainer in trainers if step < trainer.params.steps]
-            for trainer, sums in zip(active, shards.totals([t.work(step) for t in active])):
-                trainer.advance(sums)
+    trainers = [_Trainer(examples, [fits[at] for at in own], scalings) for own in members.values()]
+    with sharded(examples, scalings[NO_FOLD].encode) as shards:
+        while active := [trainer for trainer in trainers if not trainer.is_done]:
+            for trainer, sums in zip(active, shards.totals([own.work() for own in active])):
+                trainer.watch(trainer.advance(sums))
     models = {
-        at: Perceptron(inputs, trainer.network(row))
+        at: trainer.model(row)
         for trainer, own in zip(trainers, members.values())
         for row, at in enumerate(own)
     }
@@ -161,22 +180,22 @@ def train_by_epochs(
     The learning rate is multiplied by ``decay`` after each epoch. Returns the network as it was in
     the first epoch with the best validation accuracy, all phases, and that epoch's validation.
     """
-    inputs, trainer = Standardizer.fit(examples, fit.held_fold), _Trainer(examples, [fit])
-    history, best, kept = [], None, None
-    with sharded(examples, inputs.encode, works=1) as shards:
+    scalings = Standardizer.per_fold(examples, [fit.held_fold])
+    trainer, history, best, kept = _Trainer(examples, [fit], scalings), [], None, None
+    with sharded(examples, scalings[NO_FOLD].encode) as shards:
         for epoch in range(epochs):
             trained = sum(
-                trainer.advance(*shards.totals([trainer.work(batch)]))
-                for batch in range(trainer.batches)
+                trainer.advance(*shards.totals([trainer.work()])) for _ in range(trainer.batches)
             )
             trainer.solver.rate *= decay
-            (validated,) = shards.totals([_Validation(trainer.network(0), fit.held_fold)])
+            bank = trainer.for_shards(trainer.solver.weights)
+            (validated,) = shards.totals([_Validation(bank, fit.held_fold)])
             for phase, figures in (("train", trained), ("val", validated)):
                 rows, loss, correct = figures.ravel().tolist()
                 history.append(Phase(epoch, phase, int(rows), loss / max(rows, 1), int(correct)))
             if best is None or history[-1].correct_count > best.correct_count:
-                best, kept = history[-1], trainer.network(0)
-    return Perceptron(inputs, kept), history, best
+                best, kept = history[-1], trainer.model(0)
+    return kept, history, best
 
 
 @dataclass(frozen=True)
@@ -188,6 +207,10 @@ class _Gradient(Work):
     batch: int
     batches: int
 
+    @property
+    def sums_bytes(self) -> int:
+        return 8 * (self.bank.weights.size + 3 * len(self.bank.weights))
+
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         networks, length = self.bank.weights.shape
         sums, slope = np.zeros((networks, 3 + length)), ACTIVATIONS[self.bank.activation][1]
@@ -215,6 +238,10 @@ class _Validation(Work):
     bank: Bank
     fold: int
 
+    @property
+    def sums_bytes(self) -> int:
+        return 8 * 3 * len(self.bank.weights)
+
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         sums = np.zeros((len(self.bank.weights), 3))
         for rows in _chunks(shard.fold == self.fold):
@@ -225,12 +252,19 @@ class _Validation(Work):
 
 
 class _Trainer:
-    """A bank while it is being fitted. Its fits differ only in penalty, held fold and seed."""
+    """A bank while it is being fitted. Its fits differ only in penalty, held fold and seed.
 
-    def __init__(self, examples: Examples, fits: Sequence[Fit]):
+    Each network's inputs are scaled without its held fold. The shards are scaled once, over all
+    rows, and the difference is folded into the first layer on the way to the tasks and back.
+    """
+
+    def __init__(self, examples: Examples, fits: Sequence[Fit], scalings: dict[int, Standardizer]):
         self.params = PerceptronParams(**fits[0].params)
         self._bank = Bank.untrained(self.params, examples.width, [fit.seed for fit in fits])
         self._held_folds = np.array([fit.held_fold for fit in fits])
+        self._inputs = [scalings[fit.held_fold] for fit in fits]
+        changes = np.array([own.after(scalings[NO_FOLD]) for own in self._inputs], np.float32)
+        self._ratio, self._shift = changes[:, :1], changes[:, 1:]
         self.solver = SOLVERS[self.params.solver](self._bank.weights, self.params.learning_rate)
         self.batches = self.params.batches if self.solver.is_stochastic else 1
         self._penalty = np.zeros_like(self._bank.weights)
@@ -239,20 +273,51 @@ class _Trainer:
             for matrices, _ in self._bank.layers(self._penalty):
                 matrices[network] = PerceptronParams(**fit.params).alpha / rows
 
-    def work(self, step: int) -> _Gradient:
-        bank = replace(self._bank, weights=self.solver.trial)
-        return _Gradient(bank, self._held_folds, step % self.batches, self.batches)
+        self._steps, self._epoch = 0, np.zeros((len(fits), 3))
+        self._lowest, self._idle = np.full(len(fits), np.inf), np.zeros(len(fits), int)
+        self._settled: dict[int, Perceptron] = {}
+
+    @property
+    def is_done(self) -> bool:
+        is_spent = self._steps in (self.params.steps, self.params.epochs * self.batches)
+        return is_spent or len(self._settled) == len(self._inputs)
+
+    def for_shards(self, weights: np.ndarray) -> Bank:
+        bank = replace(self._bank, weights=weights.copy())
+        matrices, biases = bank.layers()[0]
+        biases += (matrices * self._shift).sum(axis=2)
+        matrices *= self._ratio
+        return bank
+
+    def work(self) -> _Gradient:
+        bank = self.for_shards(self.solver.trial)
+        return _Gradient(bank, self._held_folds, self._steps % self.batches, self.batches)
 
     def advance(self, sums: np.ndarray) -> np.ndarray:
         """Take one step; returns each network's rows, summed loss and right answers before it."""
         rows, weights = np.maximum(sums[:, :1], 1), self.solver.trial
-        shrinkage = self._penalty * weights
+        gradient, shrinkage = (sums[:, 3:] / rows).astype(np.float32), self._penalty * weights
+        matrices, biases = self._bank.layers(gradient)[0]
+        matrices[:] = matrices * self._ratio + biases[..., None] * self._shift
         loss = sums[:, 1] / rows[:, 0] + (shrinkage * weights).sum(axis=1) / 2
-        self.solver.step(loss, (sums[:, 3:] / rows).astype(np.float32) + shrinkage)
+        self.solver.step(loss, gradient + shrinkage)
+        self._steps += 1
         return sums[:, :3]
 
-    def network(self, row: int) -> Bank:
-        return replace(self._bank, weights=self.solver.weights[row : row + 1].copy())
+    def watch(self, figures: np.ndarray) -> None:
+        """Apply the stop rule to a step's figures. A settled network keeps its weights of then."""
+        self._epoch += figures
+        if self._steps % self.batches:
+            return
+        loss = self._epoch[:, 1] / np.maximum(self._epoch[:, 0], 1)
+        self._idle = np.where(loss < self._lowest - self.params.tolerance, 0, self._idle + 1)
+        self._lowest, self._epoch = np.fmin(self._lowest, loss), np.zeros_like(self._epoch)
+        for row in np.flatnonzero(self._idle == self.params.patience).tolist():
+            self._settled[row] = self.model(row)
+
+    def model(self, row: int) -> Perceptron:
+        bank = replace(self._bank, weights=self.solver.weights[row : row + 1].copy())
+        return self._settled.get(row) or Perceptron(self._inputs[row], bank)
 
 
 def _chunks(wanted: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,21 +1,27 @@
-"""Fitted models as column expressions. Scoring is a projection: no join and no shuffle."""
+"""Fitted models as column expressions. Scoring is a projection: no join and no shuffle.
+
+Models are measured before they are broadcast. The trees of large ones travel and are scored in groups.
+"""
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields, replace
+from types import MethodType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import as_lists, as_matrix
 from foldspar.learners.examples import Examples, Model
+from foldspar.learners.trees import Ensemble
 from foldspar.operators.joins import union_all
-from foldspar.session import ship_package
-
-BROADCAST_BYTES = 256 * 2**20
+from foldspar.session import BROADCAST_BYTES, checked_broadcast, ship_package
 
 
 def applied(
@@ -24,15 +30,13 @@ def applied(
     features: Column | str = "features",
 ) -> Column:
     """A model's method, such as its ``probability``, on an array of features."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(method)
+    shared = _shared(spark, method)
     return F.arrow_udf(lambda x: pa.array(shared.value(as_matrix(x))), "double")(features)
 
 
 def out_of_fold(spark: SparkSession, models: Mapping[int, Sequence[Model]]) -> Column:
     """On examples, the probabilities that the models of the row's ``fold`` give, as an array."""
-    ship_package(spark)
-    shared, count = spark.sparkContext.broadcast(dict(models)), max(map(len, models.values()))
+    shared, count = _shared(spark, dict(models)), max(map(len, models.values()))
 
     def probabilities(features, folds):
         x, fold = as_matrix(features), folds.to_numpy()
@@ -61,3 +65,55 @@ def candidate_scores(examples: Examples, models: Mapping[int, Sequence[Model]])
         return rows.withColumn("candidate", F.col("candidate") + first)
 
     return union_all(map(scores_from, range(0, len(sizes), step)))
+
+
+@dataclass(frozen=True)
+class _GroupedTrees:
+    """Stands in for an ensemble whose groups of trees are broadcasts of their own."""
+
+    groups: list[Broadcast]
+    trees: int
+
+    def __len__(self) -> int:
+        return self.trees
+
+    def total(self, x: np.ndarray) -> np.ndarray:
+        return sum((group.value.total(x) for group in self.groups), np.zeros(len(x)))
+
+
+@dataclass(frozen=True)
+class _Shared:
+    """A function that holds this names all the broadcasts, so Spark gives its tasks every one."""
+
+    outline: Broadcast
+    groups: list[Broadcast]
+
+    @property
+    def value(self) -> Any:
+        return self.outline.value
+
+
+def _shared(spark: SparkSession, models: Any) -> _Shared:
+    """Broadcast a model, one of its methods, or a collection of them."""
+    ship_package(spark)
+    sent = []
+
+    def grouped(part: Any) -> Any:
+        match part:
+            case Ensemble():
+                groups = [checked_broadcast(spark, own) for own in part.groups(BROADCAST_BYTES // 4)]
+                sent.extend(groups)
+                return _GroupedTrees(groups, len(part))
+            case Model():
+                return replace(part, **{own.name: grouped(getattr(part, own.name)) for own in fields(part)})
+            case MethodType():
+                return MethodType(part.__func__, grouped(part.__self__))
+            case dict():
+                return {key: grouped(own) for key, own in part.items()}
+            case list() | tuple():
+                return type(part)(map(grouped, part))
+        return part
+
+    if len(pickle.dumps(models)) > BROADCAST_BYTES:
+        models = grouped(models)
+    return _Shared(checked_broadcast(spark, models), sent)

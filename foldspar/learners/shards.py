@@ -1,9 +1,12 @@
 """Training rows cached across the cluster, and the pass that iterative learners make over them.
 
-A pass is one Spark job. The current state of the models is broadcast, every task sums gradients or
-histograms over its shard of the rows, and Spark adds up the sums by key. Rows are dealt to shards
-by a hash of their key, so no class or fold can crowd a task, and a lost shard is read again
-from its checkpoint.
+A pass is one Spark query. The current state of the models is broadcast, every task sums gradients
+or histograms over the blocks of its shard, and the shards' sums are added up by key. There are
+always several shards. Rows are dealt to them by a hash of their key, so no class or fold can crowd
+a task, and a lost shard is read again from its checkpoint.
+
+Passes are budgeted in bytes: work that would make a task emit more than ``spark.foldspar.sumsBytes``,
+or overfill the broadcast, waits for a further pass.
 """
 
 from __future__ import annotations
@@ -14,38 +17,45 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, field
+from functools import cache, cached_property, partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldspar.functions.draws import ticket
 from foldspar.functions.matrices import as_matrix, pack_rows, unpack_rows
 from foldspar.learners.examples import Examples
-from foldspar.session import ship_package
+from foldspar.operators.joins import union_all
+from foldspar.session import BROADCAST_BYTES, checked_broadcast, freeing_shuffles, ship_package
 from foldspar.storage import materialize
 
 SHARD_BYTES_SETTING = "spark.foldspar.shardBytes"
-_SHARD_BYTES = 128 * 2**20
-_SMALLEST_SHARD_BYTES = 4 * 2**20
+SUMS_BYTES_SETTING = "spark.foldspar.sumsBytes"
+_DEFAULTS = {SHARD_BYTES_SETTING: 2**30, SUMS_BYTES_SETTING: 64 * 2**20}
+
+_BLOCK_BYTES = 32 * 2**20
 _WORKING_BYTES_PER_ROW = 64
-_AMPLE_ROWS, _AMPLE_ROWS_PER_LEAF = 20_000, 200
-_SMALLEST_LANE_BYTES = 2**20
-_MOST_LANES = 64
+_FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
+_MOST_LANES = 16
 _FAN_IN = 16
-_KEYS = ("work", "part", "shard")
+# Once no more than this is left of a pass's sums, they are added up without another shuffle.
+_GATHERED_BYTES = 8 * 2**20
+
+_KEYS = ("work", "part", "task")
 _SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")
+_ROW_FACTS = {"label": np.int32, "fold": np.int32, "ticket": np.int64}
+_BLOCKS = "x binary, label binary, fold binary, ticket binary, memo binary"
 
 
 @dataclass(frozen=True)
 class Shard:
-    """The rows of one task. ``memo`` is what ``Shards.remember`` last stored for them."""
+    """A block of a shard's rows. ``memo`` is what ``Shards.remembering`` has added up for them."""
 
     x: np.ndarray
     label: np.ndarray
@@ -64,172 +74,206 @@ class Shard:
 class Work(ABC):
     """One thing to be measured over all rows in a pass."""
 
+    @property
+    @abstractmethod
+    def sums_bytes(self) -> int:
+        """The size of all that ``measure`` gives."""
+
     @abstractmethod
     def measure(self, shard: Shard) -> Iterable[np.ndarray]:
-        """Vectors of sums over the shard's rows, the same in number and length for any shard."""
+        """Arrays of sums over some rows, the same in number and shape for any rows."""
 
     def conclude(self, part: int, sums: np.ndarray) -> Any:
-        """What follows from one of those vectors, once it is summed over all shards."""
+        """What follows from one of those arrays, once it is summed over all rows."""
         return sums
 
 
+@dataclass
+class _Pass:
+    """Pickled works by their number, and which of them each lane does."""
+
+    lanes: list[list[int]]
+    loads: list[int]
+    works: dict[int, bytes] = field(default_factory=dict)
+    state_bytes: int = 0
+
+
 class Shards:
-    """The cached rows, in ``count`` shards of bounded size.
+    """The cached rows, in ``count`` shards of one task each.
 
-    Where there are fewer shards than cores, each is cached ``lanes`` times and the lanes share out
-    the work of a pass.
+    Where there are more cores than shards, ``lanes`` tasks read each shard and share out the work.
     """
 
-    def __init__(self, rows: DataFrame, dtype: np.dtype, count: int, lanes: int):
-        self._plain = self._rows = rows.persist()
-        self._dtype = dtype
+    def __init__(self, blocks: DataFrame, dtype: np.dtype, count: int):
+        self._blocks, self._dtype, self._spark = blocks.persist(), dtype, blocks.sparkSession
+        self._cores = self._spark.sparkContext.defaultParallelism
         self.count = count
-        self.lanes = lanes
-
-    def conclusions(self, works: Sequence[Work]) -> list[list]:
-        """Make a pass. Sums are added up and concluded in tasks; only conclusions return."""
+        self.lanes = min(max(self._cores // count, 1), _MOST_LANES)
+        self.budget = _setting(blocks, SUMS_BYTES_SETTING)
 
-        def conclude(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            work, part, shard, sums = _total(parts)
-            yield _row(work, part, shard, shared.value[work].conclude(part, sums))
-
-        with self._shared(works) as shared:
-            if self.count == 1:
-                done = self._measured(shared, conclude=True)
-            else:
-                done = self._merged(shared).groupBy("work", "part").applyInArrow(conclude, _SUMS)
-            found = _collect(done, was_shuffled=self.count > 1)
+    def conclusions(self, works: Sequence[Work], gathered: int = _GATHERED_BYTES) -> list[list]:
+        """What each work concludes from each of its sums, in as many passes as the budget needs."""
         results = [[] for _ in works]
-        for row in found:
-            results[row.work].append(pickle.loads(row.sums))
+        for plan in self._passes(works):
+            for work, _, conclusion in sorted(self._run(plan, gathered), key=lambda own: own[:2]):
+                results[work].append(conclusion)
         return results
 
     def totals(self, works: Sequence[Work]) -> list[np.ndarray]:
-        """Make a pass for works that measure one model-sized vector each, such as a gradient."""
-        with self._shared(works) as shared:
-            found = _collect(self._merged(shared), was_shuffled=self.count > _FAN_IN)
-        totals = [0] * len(works)
-        for row in found:
-            totals[row.work] += pickle.loads(row.sums)
-        return totals
-
-    def remember(self, compute: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Cache ``compute(x)``, a matrix of doubles, with the rows in place of the last one."""
-        shared, dtype = self._plain.sparkSession.sparkContext.broadcast(compute), self._dtype
-        memo = F.arrow_udf(lambda x: pack_rows(shared.value(unpack_rows(x, dtype))), "binary")
-        if self._rows is not self._plain:
-            self._rows.unpersist()
-        self._rows = self._plain.withColumn("memo", memo("x")).persist()
+        """The sums of works that measure one model-sized array each, such as a gradient."""
+        return [sums for (sums,) in self.conclusions(works, gathered=self.budget)]
 
-    def release(self) -> None:
-        self._rows.unpersist()
-        self._plain.unpersist()
+    def remembering(self, addend: Broadcast, durably: bool) -> Shards:
+        """The same rows, with a broadcast function of their ``x`` added to their ``memo``."""
+        blocks = self._blocks.mapInArrow(partial(_add_to_memo, addend, self._dtype), _BLOCKS)
+        return Shards(materialize(blocks) if durably else blocks, self._dtype, self.count)
+
+    def broadcast(self, value: object) -> Broadcast:
+        return checked_broadcast(self._spark, value)
 
-    @contextmanager
-    def _shared(self, works: Sequence[Work]) -> Iterator[Broadcast]:
-        shared = self._rows.sparkSession.sparkContext.broadcast(list(works))
+    def release(self) -> None:
+        self._blocks.unpersist()
+
+    def _passes(self, works: Sequence[Work]) -> Iterator[_Pass]:
+        """Largest first, each to the emptiest lane; a work beyond the budget has a lane to itself."""
+        plan = None
+        for size, at in sorted(((work.sums_bytes, at) for at, work in enumerate(works)), reverse=True):
+            state = pickle.dumps(works[at], pickle.HIGHEST_PROTOCOL)
+            if plan and (
+                0 < min(plan.loads) > self.budget - size
+                or plan.state_bytes + len(state) > BROADCAST_BYTES // 4
+            ):
+                yield plan
+                plan = None
+            plan = plan or _Pass([[] for _ in range(self.lanes)], [0] * self.lanes)
+            lane = plan.loads.index(min(plan.loads))
+            plan.lanes[lane].append(at)
+            plan.loads[lane] += size
+            plan.works[at] = state
+            plan.state_bytes += len(state)
+        if plan:
+            yield plan
+
+    def _run(self, plan: _Pass, gathered: int) -> list[tuple[int, int, Any]]:
+        shared, lanes = self.broadcast(plan), sum(map(bool, plan.lanes))
         try:
-            yield shared
+            sums = self._in_lanes(lanes).mapInArrow(partial(_measure, shared, self._dtype), _SUMS)
+            tasks = self.count * lanes
+            while tasks > _FAN_IN * lanes:
+                tasks = math.ceil(tasks / _FAN_IN)
+                groups = sums.repartitionById(tasks, F.expr(f"int(task DIV {_FAN_IN})"))
+                sums = groups.mapInArrow(lambda parts: _emitted(_added(_sums_in(parts))), _SUMS)
+            if math.ceil(tasks / lanes) * sum(plan.loads) <= gathered:
+                parts = ((row.work, row.part, _unpacked(row.sums)) for row in sums.collect())
+                return list(_concluded(plan, _added(parts)))
+            keys = sums.repartitionById(min(self._cores, tasks * _FAN_IN, 2 * len(plan.works)), self._key)
+            found = keys.mapInArrow(partial(_conclude, shared), _SUMS).collect()
+            return [(row.work, row.part, pickle.loads(row.sums)) for row in found]
         finally:
             shared.destroy()
 
-    def _measured(self, works: Broadcast, conclude: bool = False) -> DataFrame:
-        measure = partial(_measure, works, self._dtype, self.lanes, conclude)
-        return self._rows.mapInArrow(measure, _SUMS)
-
-    def _merged(self, works: Broadcast) -> DataFrame:
-        """The shards' sums, added in groups until at most ``_FAN_IN`` of each key are left."""
-        sums, left = self._measured(works), self.count
-        while left > _FAN_IN:
-            groups = sums.withColumn("shard", F.expr(f"int(shard DIV {_FAN_IN})"))
-            sums = groups.groupBy("work", "part", "shard").applyInArrow(_added, _SUMS)
-            left = math.ceil(left / _FAN_IN)
-        return sums
+    @cached_property
+    def _key(self):
+        return F.col("work") + F.col("part")
+
+    @cached_property
+    def _in_lanes(self) -> Callable[[int], DataFrame]:
+        blocks = self._blocks
+        return cache(lambda n: union_all(blocks.withColumn("lane", F.lit(at)) for at in range(n)))
 
 
 @contextmanager
-def sharded(
-    examples: Examples,
-    encode: Callable[[np.ndarray], np.ndarray],
-    works: int,
-    leaves: int = 1,
-    memo_columns: int = 0,
-) -> Iterator[Shards]:
-    """Cache the examples, their features encoded, for passes that each do about so many ``works``.
-
-    The shards are sized for trees of that many ``leaves``, and for remembering ``memo_columns``.
-    """
-    ship_package(examples.frame.sparkSession)
+def sharded(examples: Examples, encode: Callable[[np.ndarray], np.ndarray]) -> Iterator[Shards]:
+    """Cache the examples, their features encoded, until the block ends."""
+    spark = examples.frame.sparkSession
+    ship_package(spark)
     encoded = encode(np.zeros((1, examples.width)))
-    row_bytes = encoded.nbytes + 8 * memo_columns + _WORKING_BYTES_PER_ROW
-    count, lanes = _layout(examples, row_bytes, works, leaves)
-
+    row_bytes = encoded.nbytes + _WORKING_BYTES_PER_ROW
+    count = max(
+        math.ceil(examples.size * row_bytes / _setting(examples.frame, SHARD_BYTES_SETTING)),
+        min(examples.size // _AMPLE_ROWS, spark.sparkContext.defaultParallelism),
+        _FEWEST_SHARDS,
+    )
     pack = F.arrow_udf(lambda features: pack_rows(encode(as_matrix(features))), "binary")
-    rows = (
-        examples.frame.select(
-            pack("features").alias("x"),
-            "label",
-            "fold",
-            ticket(F.col("key"), 0, "learning").alias("ticket"),
-            F.pmod(ticket(F.col("key"), 0, "shard"), F.lit(count)).cast("int").alias("shard"),
-        )
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        .repartitionById(count * lanes, F.col("shard") * lanes + F.col("lane"))
+    rows = examples.frame.select(
+        pack("features").alias("x"),
+        "label",
+        "fold",
+        ticket(F.col("key"), 0, "learning").alias("ticket"),
+        F.pmod(ticket(F.col("key"), 0, "shard"), F.lit(count)).cast("int").alias("shard"),
     )
-    shards = Shards(materialize(rows), encoded.dtype, count, lanes)
+    in_blocks = partial(_in_blocks, math.ceil(_BLOCK_BYTES / row_bytes))
+    blocks = materialize(rows.repartitionById(count, "shard").mapInArrow(in_blocks, _BLOCKS))
+    shards = Shards(blocks, encoded.dtype, count)
     try:
-        yield shards
+        with freeing_shuffles(spark):
+            yield shards
     finally:
         shards.release()
 
 
-def _layout(examples: Examples, row_bytes: int, works: int, leaves: int) -> tuple[int, int]:
-    """The numbers of shards and lanes.
-
-    A table too small to fill the cores is cut into shards whose rows still outweigh the sums they
-    send, which grow with a tree's leaves. Lanes fill the spare cores, and finer shards the rest.
-    """
-    spark, size = examples.frame.sparkSession, examples.size * row_bytes
-    cores = spark.sparkContext.defaultParallelism
-    fewest = math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES))))
-    finest = math.ceil(size / _SMALLEST_SHARD_BYTES)
-    ample = examples.size // max(_AMPLE_ROWS, _AMPLE_ROWS_PER_LEAF * leaves)
-
-    worthwhile = math.ceil(works * size / _SMALLEST_LANE_BYTES)
-    spare = max(cores // max(fewest, ample), 1)
-    lanes = min(spare, works, worthwhile, _MOST_LANES)
-    return max(fewest, min(cores // lanes, finest)), lanes
-
-
-def _collect(results: DataFrame, was_shuffled: bool) -> list[Row]:
-    """Shuffle files are freed at once; left to garbage collection, they pile up over the passes."""
-    if not was_shuffled:
-        return sorted(results.collect())
-    rows = results.rdd
-    try:
-        return sorted(rows.collect())
-    finally:
-        rows.cleanShuffleDependencies()
+@contextmanager
+def binned(examples: Examples) -> Iterator[Shards]:
+    """The shards of bin numbers, which all tree learners of the same examples share."""
+    with examples.sharing() as shared:
+        yield shared.get(lambda: sharded(examples, examples.bins.encode))
+
+
+def _setting(frame: DataFrame, name: str) -> int:
+    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
+def _in_blocks(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        run = [first]
+        while sum(map(len, run)) < block_rows and (batch := next(batches, None)) is not None:
+            run.append(batch)
+        rows = pa.concat_batches(run)
+        columns = {"x": unpack_rows(rows["x"], np.uint8)}
+        columns |= {name: rows[name].to_numpy().astype(kind) for name, kind in _ROW_FACTS.items()}
+        for at in range(0, len(rows), block_rows):
+            block = {name: [own[at : at + block_rows].tobytes()] for name, own in columns.items()}
+            yield pa.record_batch(block | {"memo": [b""]})
+
+
+def _blocks_in(
+    batches: Iterator[pa.RecordBatch], dtype: np.dtype
+) -> Iterator[tuple[pa.RecordBatch, Shard]]:
+    for batch in batches:
+        for at in range(len(batch)):
+            kinds = {"x": dtype, **_ROW_FACTS, "memo": float}
+            x, *facts, memo = (np.frombuffer(batch[own][at].as_buffer(), kinds[own]) for own in kinds)
+            shape = len(facts[0]), -1
+            block = Shard(x.reshape(shape), *facts, memo.reshape(shape) if len(memo) else None)
+            yield batch.slice(at, 1), block
+
+
+def _add_to_memo(
+    addend: Broadcast, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row, block in _blocks_in(batches, dtype):
+        memo = addend.value(block.x) + (0.0 if block.memo is None else block.memo)
+        yield row.drop_columns("memo").append_column("memo", pa.array([memo.tobytes()]))
 
 
 def _measure(
-    works: Broadcast, dtype: np.dtype, lanes: int, conclude: bool, batches: Iterator[pa.RecordBatch]
+    plan: Broadcast, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """All blocks of the task are added up before anything leaves it."""
     _freeze_imports()
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.concat_batches(batches)
-    shard = Shard(
-        unpack_rows(rows["x"], dtype),
-        *(rows[name].to_numpy() for name in ("label", "fold", "ticket")),
-        unpack_rows(rows["memo"], float) if "memo" in rows.schema.names else None,
+    work = cache(lambda at: pickle.loads(plan.value.works[at]))
+    measured = (
+        (at, part, sums)
+        for row, block in _blocks_in(batches, dtype)
+        for at in plan.value.lanes[row["lane"][0].as_py()]
+        for part, sums in enumerate(work(at).measure(block))
     )
-    number, lane = rows["shard"][0].as_py(), rows["lane"][0].as_py()
-    for at in range(lane, len(works.value), lanes):
-        work = works.value[at]
-        for part, sums in enumerate(work.measure(shard)):
-            yield _row(at, part, number, work.conclude(part, sums) if conclude else sums)
+    return _emitted(_added(measured))
+
+
+def _conclude(plan: Broadcast, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _freeze_imports()
+    return _batched(_concluded(plan.value, _added(_sums_in(parts))))
 
 
 @cache
@@ -238,19 +282,54 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def _added(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _row(*_total(parts))
+def _added(parts: Iterable[tuple[int, int, np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
+    totals = {}
+    for work, part, sums in parts:
+        if (work, part) in totals:
+            totals[work, part] += sums
+        else:
+            totals[work, part] = sums
+    return totals
+
+
+def _concluded(
+    plan: _Pass, totals: dict[tuple[int, int], np.ndarray]
+) -> Iterator[tuple[int, int, Any]]:
+    work = cache(lambda at: pickle.loads(plan.works[at]))
+    return ((at, part, work(at).conclude(part, sums)) for (at, part), sums in totals.items())
+
+
+def _emitted(totals: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    return _batched((*key, _packed(sums)) for key, sums in totals.items())
+
+
+def _sums_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    for batch in batches:
+        sums = (_unpacked(own.as_buffer()) for own in batch["sums"])
+        yield from zip(batch["work"].to_pylist(), batch["part"].to_pylist(), sums)
+
+
+def _batched(rows: Iterable[tuple[int, int, Any]]) -> Iterator[pa.RecordBatch]:
+    task = TaskContext.get().partitionId()
+    rows = [(*key, task, pickle.dumps(content, pickle.HIGHEST_PROTOCOL)) for *key, content in rows]
+    if rows:
+        *keys, contents = zip(*rows)
+        columns = [*(pa.array(own, pa.int32()) for own in keys), pa.array(contents, pa.binary())]
+        yield pa.record_batch(columns, names=_SUMS.names)
 
 
-def _total(parts: Iterator[pa.RecordBatch]) -> tuple[int, int, int, np.ndarray]:
-    total = 0
-    for batch in parts:
-        for sums in batch["sums"]:
-            total += pickle.loads(sums.as_buffer())
-    return *(batch[name][0].as_py() for name in _KEYS), total
+def _packed(sums: np.ndarray) -> tuple:
+    """Sums without their zeros, and as 16-bit counts if that loses nothing."""
+    is_filled = sums.ravel() != 0
+    values = sums.take(np.flatnonzero(is_filled))
+    if 0 <= values.min(initial=0) and values.max(initial=0) < 2**16:
+        counts = values.astype(np.uint16)
+        values = counts if np.array_equal(counts, values) else values
+    return sums.shape, np.packbits(is_filled), values
 
 
-def _row(work: int, part: int, shard: int, content: Any) -> pa.RecordBatch:
-    keys = [pa.array([key], pa.int32()) for key in (work, part, shard)]
-    sums = pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL)], pa.binary())
-    return pa.record_batch([*keys, sums], names=_SUMS.names)
+def _unpacked(content: bytes) -> np.ndarray:
+    shape, is_filled, values = pickle.loads(content)
+    sums = np.zeros(shape)
+    sums.ravel()[np.flatnonzero(np.unpackbits(is_filled).view(bool))] = values
+    return sums

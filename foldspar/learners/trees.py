@@ -8,16 +8,18 @@ curvature. All of these are sums over rows, so tasks measure them and Spark adds
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from foldspar.learners.binning import BINS, Bins
+from foldspar.learners.binning import BINS, MOST_BINS, Bins
 
-# Bounds the size of a model, and so of every broadcast and histogram, on tables of any length.
-MAX_LEAVES = 4096
+# A level with more histogram cells than this grows in several steps. No leaf is ever given up.
+CELLS_PER_STEP = 2**20
 
 # A row goes to ``left`` if its bin is at most ``border``, else to the node after that one. A leaf
 # is its own ``left``. A leaf is ``open`` while it may still be split.
@@ -28,12 +30,13 @@ _NODE = np.dtype(
         ("gain", "f4"),
         ("feature", "i4"),
         ("left", "i4"),
+        ("root", "i2"),
         ("depth", "i2"),
         ("border", "u1"),
         ("open", "?"),
     ]
 )
-_ROOT = (0.0, 0.0, 0.0, 0, 0, 0, BINS - 1, True)
+_ROOT = (0.0, 0.0, 0.0, 0, 0, 0, 0, MOST_BINS, True)
 _CHUNK_CELLS = 2**15
 _ROUNDING = 1e-10
 
@@ -44,24 +47,23 @@ class Growth:
 
     ``order`` is ``level`` (each open leaf takes its best split), ``best`` (only the leaf with the
     highest gain does) or ``symmetric`` (all take the same). A split is sought among ``columns``
-    features, drawn anew for each ``tree``, ``level`` or ``node``.
+    features, drawn anew for each ``tree``, ``level`` or ``node``. Only ``depth`` and, if it is
+    set, ``leaves`` limit the size. No leaf's value lies further from 0 than ``largest_value``.
     """
 
     depth: int
     columns: int
     columns_per: str = "tree"
     order: str = "level"
-    leaves: int = MAX_LEAVES
+    leaves: int | None = None
     split_rows: int = 2
     child_mass: float = 0.0
     least_gain: float = 0.0
     l2: float = 0.0
     rate: float = 1.0
     noise: float = 0.0
-
-    @property
-    def most_leaves(self) -> int:
-        return min(self.leaves, 2**self.depth)
+    largest_value: float = math.inf
+    bins: int = BINS
 
 
 class Targets(NamedTuple):
@@ -74,36 +76,82 @@ class Targets(NamedTuple):
     mass: np.ndarray
 
 
+class Measured(NamedTuple):
+    """Views of a step's sums: four totals per node, and pull plus ``1j`` times mass in each cell."""
+
+    pull: np.ndarray
+    curvature: np.ndarray
+    mass: np.ndarray
+    count: np.ndarray
+    histogram: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tree:
+    """A tree, or several that grow by the same rules; then the first nodes are their roots."""
+
     growth: Growth
     seed: int
-    nodes: np.ndarray = field(default_factory=lambda: np.array([_ROOT], _NODE))
+    nodes: np.ndarray
+
+    @classmethod
+    def planted(cls, growth: Growth, seed: int, roots: int = 1) -> Tree:
+        nodes = np.array([_ROOT], _NODE).repeat(roots)
+        nodes["root"] = nodes["left"] = np.arange(roots)
+        return cls(growth, seed, nodes)
 
     @property
     def is_open(self) -> bool:
         return bool(self.nodes["open"].any())
 
+    @property
+    def frontier(self) -> np.ndarray:
+        """The open leaves that the next step measures. Leaves that compete must go together."""
+        rules, leaves = self.growth, np.flatnonzero(self.nodes["open"])
+        at_once = max(CELLS_PER_STEP // (rules.columns * rules.bins), 1)
+        return leaves[:at_once] if rules.order == "level" else leaves
+
+    @property
+    def sums_bytes(self) -> int:
+        cells = len(self.frontier) * self.growth.columns * self.growth.bins
+        return 8 * (4 * len(self.nodes) + 2 * cells)
+
     def leaf_of(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        splits = (self.nodes[name] for name in ("feature", "border", "left"))
         at = np.zeros(len(rows), np.intp)
-        return _descend(bins, rows, at, *splits, self.nodes["depth"].max())
+        return _descend(bins, rows, at, *self._splits(), self.nodes["depth"].max())
+
+    def at_frontier(
+        self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the rows, each starting at its own root, reach the frontier, and at which leaf."""
+        splits, depth = self._splits(), int(self.nodes["depth"].max())
+        inner = np.flatnonzero(splits[2] != np.arange(len(self.nodes)))
+        leads, left = np.zeros(len(self.nodes), bool), splits[2][inner]
+        leads[self.frontier] = True
+        for _ in range(depth):
+            leads[inner] = leads[left] | leads[left + 1]
+        which, at = np.arange(len(rows)), roots
+        for done in range(0, max(depth, 1), 3):
+            at = _descend(bins, rows[which], at, *splits, min(depth - done, 3))
+            going_on = np.flatnonzero(leads[at])
+            which, at = which[going_on], at[going_on]
+        return which, at
 
     def measure(self, bins: np.ndarray, targets: Targets) -> np.ndarray:
-        """One vector: four totals per node, then pull and mass by open leaf, column and bin."""
+        """The vector of a step's sums, with one cell per frontier leaf, column and bin."""
         rows, leaf, pull, curvature, mass = targets
-        is_open, size = self.nodes["open"], len(self.nodes)
-        columns = self._columns(bins.shape[1])
-        sums = np.zeros(4 * size + 2 * columns.size * BINS)
-        for at, values in enumerate((pull, curvature, mass, mass > 0)):
-            sums[at * size : (at + 1) * size] = np.bincount(leaf, values, size)
+        columns, sums = self._columns(bins.shape[1]), np.zeros(self.sums_bytes // 8)
+        *totals, histogram = self.unpack(sums)
+        for total, values in zip(totals, (pull, curvature, mass, mass > 0)):
+            total[:] = np.bincount(leaf, values, len(total))
 
         # Pull and mass are added as one complex number, leaf by leaf to stay in the CPU cache.
-        histogram, both = sums[4 * size :].view(complex), pull + 1j * mass
-        first_bins = np.arange(columns.size).reshape(columns.shape) * BINS
-        active = np.flatnonzero(is_open[leaf] & (mass > 0))
-        active = active[leaf[active].astype(np.uint16).argsort(kind="stable")]
-        places, step = is_open.cumsum() - 1, max(_CHUNK_CELLS // columns.shape[1], 1)
+        places, both = np.full(len(self.nodes), -1), pull + 1j * mass
+        places[self.frontier] = np.arange(len(columns))
+        first_bins = np.arange(columns.size).reshape(columns.shape) * self.growth.bins
+        active = np.flatnonzero((places[leaf] >= 0) & (mass > 0))
+        keys = places[leaf[active]].astype(np.min_scalar_type(len(columns)))
+        active, step = active[keys.argsort(kind="stable")], max(_CHUNK_CELLS // columns.shape[1], 1)
         for chunk in (active[start : start + step] for start in range(0, len(active), step)):
             place = places[leaf[chunk]]
             slots = first_bins.take(place, axis=0)
@@ -111,44 +159,67 @@ class Tree:
             np.add.at(histogram, slots.ravel(), both[chunk].repeat(columns.shape[1]))
         return sums
 
+    def unpack(self, sums: np.ndarray) -> Measured:
+        totals = 4 * len(self.nodes)
+        return Measured(*sums[:totals].reshape(4, -1), sums[totals:].view(complex))
+
     def grown(self, sums: np.ndarray, width: int) -> Tree:
-        """The tree with its leaf values renewed and its open leaves split or closed."""
+        """The tree with new values in the leaves that rows reached, and its frontier split or closed."""
         rules, nodes, size = self.growth, self.nodes.copy(), len(self.nodes)
-        pull, curvature, mass, count = sums[: 4 * size].reshape(4, size)
-        is_leaf = nodes["left"] == np.arange(size)
-        nodes["value"][is_leaf] = self._value(pull, curvature)[is_leaf]
-        nodes["mass"][is_leaf] = mass[is_leaf]
+        pull, curvature, mass, count, histogram = self.unpack(sums)
+        reached = np.flatnonzero(count)
+        nodes["value"][reached] = self._value(pull[reached], curvature[reached])
+        nodes["mass"][reached] = mass[reached]
 
-        leaves, columns = np.flatnonzero(nodes["open"]), self._columns(width)
+        leaves, columns = self.frontier, self._columns(width)
         large = count[leaves] >= rules.split_rows
-        histogram = sums[4 * size :].view(complex).reshape(*columns.shape, BINS)
+        histogram = histogram.reshape(*columns.shape, rules.bins)
+        nodes["open"][leaves] = False
         leaves, columns = leaves[large], columns[large]
-        nodes["open"] = False
         if not len(leaves):
             return replace(self, nodes=nodes)
 
-        column, border, gain, sides = self._best_splits(histogram[large])
+        column, border, gain, sides = self._best_splits(histogram if large.all() else histogram[large])
         worthwhile = np.flatnonzero(gain > -np.inf)
-        room = rules.leaves - is_leaf.sum()
         best_first = worthwhile[(-gain[worthwhile]).argsort(kind="stable")]
-        chosen = best_first[: 1 if rules.order == "best" else room]
+        chosen = best_first[self._may_split(nodes["root"][leaves[best_first]])]
         parents = leaves[chosen]
 
         children = np.array([_ROOT], _NODE).repeat(2 * len(chosen)).reshape(-1, 2)
         children["left"] = size + np.arange(children.size).reshape(-1, 2)
+        children["root"] = nodes["root"][parents, None]
         children["depth"] = nodes["depth"][parents, None] + 1
         children["mass"] = sides[chosen].imag
         shares = children["mass"] / mass[parents, None]
         children["value"] = self._value(sides[chosen].real, shares * curvature[parents, None])
-        children["open"] = (children["depth"] < rules.depth) & (len(chosen) < room)
-        children["open"] &= children["mass"] >= 2 * rules.child_mass
+        children["open"] = children["depth"] < rules.depth
+        children["open"] &= (children["mass"] >= 2 * rules.child_mass) & (children["mass"] > 0)
 
-        nodes["open"][leaves[best_first[len(chosen) :]]] = len(chosen) < room
+        nodes["open"][leaves[best_first]] = True
+        nodes["open"][parents] = False
         nodes["feature"][parents] = columns[chosen, column[chosen]]
         nodes["border"][parents] = border[chosen]
         nodes["gain"][parents] = gain[chosen]
         nodes["left"][parents] = children["left"][:, 0]
-        return replace(self, nodes=np.concatenate([nodes, children.ravel()]))
+        grown = replace(self, nodes=np.concatenate([nodes, children.ravel()]))
+        if rules.leaves:
+            grown.nodes["open"] &= grown._room()[grown.nodes["root"]] > 0
+        return grown
+
+    def _splits(self) -> list[np.ndarray]:
+        return [np.ascontiguousarray(self.nodes[name]) for name in ("feature", "border", "left")]
+
+    def _room(self) -> np.ndarray:
+        """How many more leaves each root may get."""
+        return self.growth.leaves - (np.bincount(self.nodes["root"]) + 1) // 2
+
+    def _may_split(self, roots: np.ndarray) -> np.ndarray:
+        """Which leaves, given best first by their roots, split in this step."""
+        if self.growth.order != "best" and not self.growth.leaves:
+            return np.ones(len(roots), bool)
+        by_root, rank = roots.argsort(kind="stable"), np.empty(len(roots), int)
+        rank[by_root] = np.arange(len(roots)) - roots[by_root].searchsorted(roots[by_root])
+        return rank < (1 if self.growth.order == "best" else self._room()[roots])
 
     def _cells(
         self, bins: np.ndarray, rows: np.ndarray, columns: np.ndarray, place: np.ndarray
@@ -166,36 +237,40 @@ class Tree:
         left = histogram.cumsum(axis=2)
         whole = left[:, :1, -1]
         left = left.reshape(len(leaves), -1)
-        right = whole - left
-        unsplit = self._worth(whole)
-        gain = self._worth(left) + self._worth(right) - unsplit
-        lighter = np.minimum(left.imag, right.imag)
-        allowed = lighter >= np.maximum(rules.child_mass, _ROUNDING * whole.imag)
+        unsplit, least = self._worth(whole), np.maximum(rules.child_mass, _ROUNDING * whole.imag)
+        gain, allowed = np.empty(left.shape), np.empty(left.shape, bool)
+        step = max(_CHUNK_CELLS // 2 // left.shape[1], 1)
+        for own in (slice(start, start + step) for start in range(0, len(leaves), step)):
+            right = whole[own] - left[own]
+            gain[own] = self._worth(left[own]) + self._worth(right) - unsplit[own]
+            allowed[own] = np.minimum(left[own].imag, right.imag) >= least[own]
 
         if rules.order == "symmetric":
             gain[~allowed] = 0
             jitter = rules.noise * self._random("level").standard_normal(gain.shape[1])
             merit = np.where(allowed.any(axis=0), gain.sum(axis=0) + jitter, -np.inf)
-            best = np.full(len(leaves), merit.astype("f4").argmax())
+            best = np.full(len(leaves), np.isclose(merit, merit.max(), 1e-12, 0).argmax())
             splits = allowed.any()
         else:
             # Gains are compared in single precision, so that rounding cannot break their ties.
             gain[~allowed] = -np.inf
             best = (gain / whole.imag).astype("f4").argmax(axis=1)
             splits = gain[leaves, best] > rules.least_gain + _ROUNDING * unsplit[:, 0]
-        sides = np.stack([left[leaves, best], right[leaves, best]], axis=1)
+        sides = np.stack([left[leaves, best], whole[:, 0] - left[leaves, best]], axis=1)
         gain = np.where(splits, gain[leaves, best], -np.inf).astype("f4")
-        return best // BINS, best % BINS, gain, sides
+        return best // rules.bins, best % rules.bins, gain, sides
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / np.maximum(sums.imag + self.growth.l2, 1e-150)
 
     def _value(self, pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return self.growth.rate * pull / np.maximum(curvature + self.growth.l2, 1e-150)
+        rules = self.growth
+        value = rules.rate * pull / np.maximum(curvature + rules.l2, 1e-150)
+        return value.clip(-rules.largest_value, rules.largest_value)
 
     def _columns(self, width: int) -> np.ndarray:
-        """The features that each open leaf may split on; every task draws the same."""
-        rules, leaves = self.growth, self.nodes["open"].sum()
+        """The features that each leaf of the frontier may split on; every task draws the same."""
+        rules, leaves = self.growth, len(self.frontier)
         if rules.columns >= width:
             return np.tile(np.arange(width), (leaves, 1))
         draws = leaves if rules.columns_per == "node" else 1
@@ -204,7 +279,8 @@ class Tree:
         return picked if draws == leaves else picked.repeat(leaves, axis=0)
 
     def _random(self, per: str) -> np.random.Generator:
-        return np.random.default_rng([self.seed, 0 if per == "tree" else len(self.nodes)])
+        stage = [0] if per == "tree" else [len(self.nodes), *self.frontier[:1].tolist()]
+        return np.random.default_rng([self.seed, *stage])
 
 
 @dataclass(frozen=True)
@@ -224,16 +300,33 @@ class Ensemble:
         """Given the ``bins``, the ensemble takes feature values; otherwise it takes bin numbers."""
         nodes = np.frombuffer(b"".join(tree.nodes.tobytes() for tree in trees), _NODE)
         sizes = np.array([len(tree.nodes) for tree in trees], np.int32)
-        roots = sizes.cumsum(dtype=np.int32) - sizes
-        feature, border, value = (nodes[name].copy() for name in ("feature", "border", "value"))
-        left = nodes["left"] + roots.repeat(sizes)
+        firsts = (sizes.cumsum(dtype=np.int32) - sizes).repeat(sizes)
+        left = nodes["left"] + firsts
+        if nodes["root"].any():
+            by_tree = (firsts + nodes["root"]).argsort(kind="stable")
+            nodes, left = nodes[by_tree], by_tree.argsort().astype(np.int32)[left[by_tree]]
+        feature, threshold, value = (nodes[name].copy() for name in ("feature", "border", "value"))
         gain = np.where(left == np.arange(len(left)), np.nan, nodes["gain"])
-        threshold = border if bins is None else bins.borders[feature, border]
+        if bins is not None:
+            threshold = bins.borders[feature, np.minimum(threshold, bins.borders.shape[1] - 1)]
+        roots = np.flatnonzero(nodes["depth"] == 0)
         return cls(roots, feature, threshold, left, value, gain, int(nodes["depth"].max(initial=0)))
 
     def __len__(self) -> int:
         return len(self.roots)
 
+    def groups(self, size: int) -> Iterator[Ensemble]:
+        """The trees in groups of about ``size`` bytes, whose totals add up to the ensemble's."""
+        arrays = self.feature, self.threshold, self.left, self.value, self.gain
+        nodes_per_group = max(size // sum(own.itemsize for own in arrays), 1)
+        _, firsts = np.unique(self.roots // nodes_per_group, return_index=True)
+        ends = np.append(self.roots, len(self.left))
+        for first, end in pairwise([*firsts, len(self)]):
+            start = int(ends[first])
+            feature, threshold, left, value, gain = (own[start : ends[end]] for own in arrays)
+            roots = self.roots[first:end] - start
+            yield Ensemble(roots, feature, threshold, left - start, value, gain, self.depth)
+
     def total(self, x: np.ndarray) -> np.ndarray:
         """For each row, the sum of the values of its leaves."""
         totals, step = np.zeros(len(x)), max(_CHUNK_CELLS // max(len(self), 1), 1)

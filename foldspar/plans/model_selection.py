@@ -87,7 +87,8 @@ def _tune(workspace: Workspace, split: Examples) -> list[_Entry]:
         return _Entry(found, found.best.fit(tuning), time.perf_counter() - began)
 
     families = settings.families or CLASSIC_FAMILIES
-    entries = concurrently(workspace.spark, enter, families, settings.at_once)
+    with tuning.sharing():
+        entries = concurrently(workspace.spark, enter, families, settings.at_once)
     workspace.reports.table("search_results", union_all(entry.search.results for entry in entries))
     return entries
 

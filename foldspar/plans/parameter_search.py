@@ -41,8 +41,9 @@ def search_parameters(spark: SparkSession, settings: TrainingSettings) -> Search
     if settings.searches:
         preparation = workspace.fit_preparation()
         run.examples = stratified(workspace.examples(preparation), settings.folds)
-        run.winner, run.results = _search_families(workspace, run.examples)
-        model = run.winner.best.fit(run.examples)
+        with run.examples.sharing():
+            run.winner, run.results = _search_families(workspace, run.examples)
+            model = run.winner.best.fit(run.examples)
         workspace.save(Predictor(run.winner.best, preparation, model))
         run.predictor = workspace.load()
         run.importance = _report_importance(workspace, run.predictor)

@@ -6,8 +6,10 @@ import io
 import pickle
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -24,7 +26,14 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = 256 * 2**20
 
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_DEFAULTS = {
+    **STATE_STORE_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +49,11 @@ SESSION_DEFAULTS = {
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str | None] = {}
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit this library; any other session works too."""
@@ -75,6 +89,26 @@ def checked_broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(value)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends."""
+    with _cleanup_lock:
+        if not _cleanup_users[spark]:
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP, None)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _cleanup_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+                if before := _cleanup_before.pop(spark):
+                    spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

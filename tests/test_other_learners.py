@@ -56,6 +56,24 @@ def test_every_solver_learns_what_no_line_can(spark):
         assert auc(Y[160:], model.probability(X[160:])) > 0.9
 
 
+def test_a_network_trains_until_its_loss_settles(spark):
+    common = {"hidden_layers": "8", "solver": "adam", "batches": 1, "patience": 3}
+    limits = [{"tolerance": 10}, {"steps": 4}, {"tolerance": 0.005}, {"tolerance": 0.005, "epochs": 9999}]
+    models = fit_perceptrons(examples_of(spark, X, Y), [Fit(common | own) for own in limits])
+    impatient, four_steps, settled, unlimited = (model.probability(X) for model in models)
+    assert impatient == approx(four_steps) and settled == approx(unlimited)
+    assert np.abs(settled - Y).mean() < np.abs(impatient - Y).mean() / 2
+
+
+def test_inputs_are_scaled_without_the_held_fold(spark):
+    x = np.vstack([X[:200], 50 + 9 * X[200:]])
+    examples = examples_of(spark, x, Y, fold=F.col("key") >= 200)
+    fit = Fit({"hidden_layers": "4", "solver": "sgd", "steps": 5}, held_fold=1)
+    (beside,), (without,) = (fit_perceptrons(own, [fit]) for own in (examples, examples.only(0)))
+    assert beside.inputs.mean == approx(X[:200].mean(axis=0))
+    assert beside.probability(X) == approx(without.probability(X), abs=1e-4)
+
+
 def test_lbfgs_finds_each_models_minimum():
     steepness = np.array([[1.0, 30.0, 100.0], [5.0, 0.1, 1.0]])
     solver = SOLVERS["lbfgs"](np.zeros((2, 3)))
@@ -82,7 +100,7 @@ def test_row_draws_are_uniform_and_independent_between_seeds():
 def test_a_pass_recovers_from_the_loss_of_all_cached_rows(spark, configure):
     configure(SHARD_BYTES_SETTING, 8_000)
     network = RectifierNetwork(np.eye(3), np.ones((3, 2)))
-    with sharded(examples_of(spark, X, Y), np.asarray, works=1) as shards:
+    with sharded(examples_of(spark, X, Y), np.asarray) as shards:
         (before,) = shards.totals([network])
         spark.catalog.clearCache()
         (after,) = shards.totals([network])

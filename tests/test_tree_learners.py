@@ -1,17 +1,21 @@
 """Forests, boosted trees and AdaBoost against plain versions, and across ways of sharding."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from foldspar.functions.matrices import sigmoid
+from foldspar.learners import scoring, shards
 from foldspar.learners.adaboost import discrete_rounds
 from foldspar.learners.binning import BINS
+from foldspar.learners.examples import Fit
 from foldspar.learners.families import FAMILIES
 from foldspar.learners.search import Candidate
-from foldspar.learners.shards import SHARD_BYTES_SETTING
-from tests.support import auc, examples_of
+from foldspar.learners.shards import SHARD_BYTES_SETTING, SUMS_BYTES_SETTING
+from tests.support import auc, examples_of, f1
 
 RANDOM = np.random.default_rng(3)
 X = RANDOM.integers(0, 12, (400, 6)).astype(float)
@@ -143,6 +147,104 @@ def test_sharding_does_not_change_a_model(examples, configure, family, params, s
     assert spread.probability(X) == approx(together.probability(X), rel=1e-9)
 
 
+def test_only_its_own_parameters_stop_a_tree(spark):
+    random = np.random.default_rng(0)
+    noise = examples_of(spark, random.normal(size=(50_000, 40)), random.integers(0, 2, 50_000))
+    params = {"trees": 1, "depth": 22, "features_per_split": 10}
+    trees = Candidate("forest", params).fit(replace(noise, bin_count=8)).trees
+    assert np.isnan(trees.gain).sum() > 4096 and trees.depth == 22
+
+
+def test_a_level_too_wide_for_one_step_is_grown_in_full(spark):
+    x = (np.arange(2**10)[:, None] >> np.arange(10) & 1).repeat(4, axis=1).astype(float)
+    label = np.random.default_rng(0).integers(0, 2, len(x))
+    wide = replace(examples_of(spark, x, label), bin_count=255)
+    model = Candidate("boosting", {"trees": 1, "depth": 10, "learning_rate": 0.5}).fit(wide)
+    narrow = Candidate("boosting", {"trees": 1, "depth": 10, "learning_rate": 0.5}).fit(replace(wide, bin_count=4))
+    assert np.isnan(model.trees.gain).sum() > 300
+    assert model.probability(x) == approx(narrow.probability(x))
+
+
+@pytest.mark.parametrize(("family", "params"), [("forest", {"trees": 2}), ("levelwise", {"trees": 4})])
+def test_no_task_emits_more_than_its_budget(spark, examples, configure, monkeypatch, tmp_path, family, params):
+    fits, budget = [Fit(params | {"depth": 4}, seed=seed) for seed in range(12)], 30_000
+    unbounded, measure = FAMILIES[family].learner(examples, fits), shards._measure
+
+    def logged(*arguments):
+        batches = list(measure(*arguments))
+        sums = [own for batch in batches for own in batch["sums"].to_pylist()]
+        with open(tmp_path / "sizes", "a") as sizes:
+            sizes.write(f"{sum(map(len, sums))} {sum(shards._unpacked(own).nbytes for own in sums)}\n")
+        return batches
+
+    monkeypatch.setattr(shards, "_measure", logged)
+    monkeypatch.setattr(shards, "_BLOCK_BYTES", 2000)
+    configure(SUMS_BYTES_SETTING, budget)
+    for found, wanted in zip(FAMILIES[family].learner(examples, fits), unbounded):
+        assert found.probability(X) == approx(wanted.probability(X), rel=1e-9)
+    assert budget / 2 < np.loadtxt(tmp_path / "sizes").max() <= budget
+
+
+def test_tree_learners_share_one_set_of_several_shards(examples, monkeypatch):
+    made, make = [], shards.sharded
+    monkeypatch.setattr(shards, "sharded", lambda *own: made.append(own) or make(*own))
+    with examples.sharing():
+        for family in ("forest", "levelwise"):
+            Candidate(family, {"trees": 1, "depth": 1}).fit(examples)
+        with shards.binned(examples) as shared:
+            assert shared.count > 1
+    assert len(made) == 1
+
+
+def test_stored_margins_survive_checkpoints_and_the_loss_of_the_cache(spark, examples, monkeypatch):
+    candidate = Candidate("levelwise", {"trees": 11, "depth": 2})
+    wanted, run = candidate.fit(examples), shards.Shards._run
+    monkeypatch.setattr("foldspar.learners.margins._TREES_PER_COPY", 2)
+    monkeypatch.setattr("foldspar.learners.margins._TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(shards.Shards, "_run", lambda *own: spark.catalog.clearCache() or run(*own))
+    assert candidate.fit(examples).probability(X) == approx(wanted.probability(X), rel=1e-9)
+
+
+def test_a_large_ensemble_is_scored_in_groups_of_trees(spark, examples, monkeypatch):
+    model, sizes = Candidate("voting", {"trees": 40, "depth": 4}).fit(examples), []
+    send = scoring.checked_broadcast
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 16_000)
+    monkeypatch.setattr(scoring, "checked_broadcast", lambda *own: sizes.append(own) or send(*own))
+    scores = examples.frame.select("key", scoring.applied(spark, model.probability)).collect()
+    assert [score for _, score in sorted(scores)] == approx(model.probability(X))
+    assert len(sizes) > 5
+
+
+def test_fine_bins_learn_the_top_percent_of_a_feature(spark):
+    x = np.random.default_rng(1).normal(size=(6000, 3))
+    label = x[:, 1] > np.quantile(x[:, 1], 0.99)
+    examples = replace(examples_of(spark, x, label), bin_count=255)
+    model = Candidate("levelwise", {"trees": 10, "learning_rate": 0.5}).fit(examples)
+    assert f1(label, model.probability(x) > 0.5) > 0.85
+
+
+def test_splits_follow_the_labels_at_the_highest_usual_temperature(spark):
+    params = {"trees": 25, "depth": 1, "bagging_temperature": 100, "split_noise": 0}
+
+    def roots(label):
+        trees = Candidate("symmetric", params).fit(examples_of(spark, X, label)).trees
+        return trees.feature[trees.roots].tolist()
+
+    by_fourth, by_fifth = roots(X[:, 3] > 5), roots(X[:, 4] > 5)
+    assert by_fourth.count(3) > by_fifth.count(3) and by_fifth.count(4) > by_fourth.count(4)
+
+
+@pytest.mark.parametrize("family", ["boosting", "levelwise", "leafwise"])
+def test_a_high_rate_lowers_the_loss_where_a_class_is_rare(spark, family):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(20_000, 3))
+    label = (x[:, 0] > 1.85) & (random.random(len(x)) < 0.3)
+    params = {"trees": 8, "depth": 2, "learning_rate": 0.5}
+    p = Candidate(family, params).fit(examples_of(spark, x, label)).probability(x)
+    losses = [-np.log(np.where(label, own, 1 - own)).mean() for own in (p, label.mean())]
+    assert losses[0] < 0.5 * losses[1]
+
+
 def test_adaboost_ends_after_a_faultless_round(spark):
     (only,) = discrete_rounds(examples_of(spark, X, X[:, 3] <= 4), rounds=50)
     assert only == (3, 4.0, 1, 0, 0.0, 1.0, 1.0)
