@@ -2,29 +2,38 @@
 
 A job lives in one folder, which holds its saved progress and its output. By default it works
 through everything that has arrived and returns; started again on the same folder, it carries on.
-No job uses a watermark, because no row may be dropped for being late.
+No job uses a watermark, because no row may be dropped for being late. So state is never expired, and
+it is kept off the heap, in RocksDB, unless the session names another store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from foldspar import storage
 from foldspar.operators.joins import union_all
-from foldspar.session import ship_package
+from foldspar.session import STATE_STORE_DEFAULTS, ship_package
 
 SNAPSHOT_INTERVAL = 16
 _THINNING_BYTES = 32 * 2**20
+_BLOCK_BITS = 16
 
 
-def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
+) -> None:
     """Run until the input is used up or, given an interval such as ``1 minute``, until stopped."""
+    for name, value in STATE_STORE_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
@@ -38,7 +47,8 @@ def keep_current(
 ) -> DataFrame:
     """Upsert a stream's changed rows into the job's table, and return that table."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", keys, updates.schema)
-    run_stream(updates.writeStream.outputMode("update").foreachBatch(table.upsert), folder, every)
+    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run_stream(updates.sparkSession, writer, folder, every)
     return table.read()
 
 
@@ -52,6 +62,30 @@ def thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(_distinct_in_runs, stream.schema)
 
 
+def first_arrivals(lines: DataFrame, file: str, line: str = "line_no") -> DataFrame:
+    """Each numbered line of each file once, however late it or its copies arrive.
+
+    The lines seen are remembered as one bit each, in a bitmap per block of 65,536 line numbers.
+    """
+    columns = lines.columns
+
+    def unseen(
+        _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        bitmap = state.get[0] if state.exists else bytes(2**_BLOCK_BITS // 8)
+        seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
+        for rows in arrivals:
+            places, first = np.unique(rows[line].to_numpy() % len(seen), return_index=True)
+            yield rows.iloc[first[seen[places] == 0]][columns]
+            seen[places] = 1
+        state.update((np.packbits(seen).tobytes(),))
+
+    blocks = thin_copies(lines).withColumn("block", F.shiftright(line, _BLOCK_BITS))
+    return blocks.groupBy(file, "block").applyInPandasWithState(
+        unseen, lines.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 class BatchFolders:
     """One Parquet folder per micro-batch. A repeated batch replaces its own folder."""
 

@@ -17,5 +17,5 @@ def score_arrivals(
     """
     spark, output = rows.sparkSession, f"{folder}/predictions"
     scores = Predictor.load(spark, model_folder).predict(rows, key).withColumnRenamed("key", key)
-    run_stream(scores.writeStream.format("parquet").option("path", output), folder, every)
+    run_stream(spark, scores.writeStream.format("parquet").option("path", output), folder, every)
     return spark.read.schema(scores.schema).parquet(output)

@@ -15,7 +15,7 @@ from foldspar.operators import csv_files
 from foldspar.operators.load_plan import mark_survivors
 from foldspar.session import concurrently, small_frame
 from foldspar.sources.datasets import table_folder
-from foldspar.streaming.runtime import BatchFolders, run_stream, thin_copies
+from foldspar.streaming.runtime import BatchFolders, first_arrivals, run_stream
 
 _CATALOG = (
     "file_path string, modified_at timestamp, first_line struct<line_no: bigint, content: string>, "
@@ -42,12 +42,9 @@ class StreamedTables:
         """Load the training files of ``upload_folder`` from a stream of their lines."""
         path = F.col("file_path")
         wanted = file_names.is_listed(path, upload_folder) & file_names.is_training_file(path)
-        new_lines = (
-            thin_copies(lines.where(wanted))
-            .dropDuplicates(["file_path", "line_no"])
-            .withColumn("table_name", file_names.target_table(path))
-        )
-        run_stream(new_lines.writeStream.foreachBatch(self.load_batch), self._folder, every)
+        new_lines = first_arrivals(lines.where(wanted), "file_path")
+        writer = new_lines.withColumn("table_name", file_names.target_table(path)).writeStream
+        run_stream(self._spark, writer.foreachBatch(self.load_batch), self._folder, every)
 
     def rows(self) -> DataFrame:
         return self._stored().where("status = 'loaded'").drop("content", "problem", "status")

@@ -42,6 +42,20 @@ def test_upload_load(spark, check_in_instalments):
     check_in_instalments("upload_lines", job, streams.STREAM_UPLOAD_LOAD_SQL)
 
 
+def test_lines_seen_take_one_state_entry_per_block_off_the_heap(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    arrived = []
+    for numbers in (range(0, 3000, 2), [*range(3000), 2**40, -1]):
+        rows = spark.createDataFrame([("f", n) for n in numbers], "file string, line_no long")
+        rows.write.parquet(str(tmp_path / "inbox"), mode="append")
+        lines = runtime.first_arrivals(stream_table(spark, str(tmp_path / "inbox"), rows.schema), "file")
+        writer = lines.writeStream.foreachBatch(lambda batch, _: arrived.extend(batch.collect()))
+        runtime.run_stream(spark, writer, str(tmp_path))
+    assert sorted(row.line_no for row in arrived) == [-1, *range(3000), 2**40]
+    assert spark.read.format("statestore").load(str(tmp_path / "progress")).count() == 3
+    assert list(tmp_path.glob("progress/state/0/*/*.changelog"))
+
+
 def test_scoring(spark, odd_dir, tmp_path, check_in_instalments):
     model = str(tmp_path / "model")
     fit_on_all_rows(spark, odd_dir, "bayes").save(spark, model)
