@@ -7,6 +7,7 @@ intact and it has as many cells as the header.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +49,15 @@ class CsvFiles:
 
 def scan(lines: DataFrame) -> CsvFiles:
     """Find each file's header and split its other lines into cells, all kept as text."""
-    first_lines = lines.groupBy("file_path").agg(first_line().alias("first_line"))
-    headers = materialize(parse_headers(first_lines))
+    headers = find_headers(lines)
     return CsvFiles(headers, parse_lines(lines, headers))
 
 
+def find_headers(lines: DataFrame) -> DataFrame:
+    first_lines = lines.groupBy("file_path").agg(first_line().alias("first_line"))
+    return materialize(parse_headers(first_lines))
+
+
 def first_line() -> Column:
     """Aggregate: number and content of the first line that is not blank."""
     content = line_content(F.col("line_text"))
@@ -68,9 +73,12 @@ def parse_headers(first_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines of the files in ``headers``, each judged by its own file's header."""
-    shapes = headers.select("file_path", "header_line", F.size("header").alias("width"))
+def parse_lines(lines: DataFrame, headers: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    """The data lines of the files in ``headers``, each judged by its own file's header.
+
+    ``facts`` are further columns of ``headers`` that the lines take along in the same join.
+    """
+    shapes = headers.select("file_path", "header_line", F.size("header").alias("width"), *facts)
     cells = F.col("cells")
     problem = F.when(cells.isNull(), "quoting").when(F.size(cells) != F.col("width"), "cell_count")
     return (
@@ -85,6 +93,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
             "content",
             F.when(problem.isNull(), cells).alias("cells"),
             problem.alias("problem"),
+            *facts,
         )
     )
 

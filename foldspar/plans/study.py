@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.functions.scores import label_metric
 from foldspar.learners import spaces
-from foldspar.learners.boosting import STOP_RULES
-from foldspar.learners.examples import Examples, Model
+from foldspar.learners.boosting import STOP_RULES, SymmetricParams, fit_to_watched_length
+from foldspar.learners.examples import Examples, Fit, Model
 from foldspar.learners.search import Candidate, scored
 from foldspar.operators.evaluation import confusion_counts
 from foldspar.plans.workspace import HELD_OUT, Workspace, hold_out
@@ -37,8 +37,15 @@ _LOG = "trial int, params string, tp bigint, fp bigint, fn bigint, tn bigint, lo
 
 
 def fit_with_stop_rule(candidate: Candidate, half: Examples) -> Model:
-    """The stop rule watches a part of the fitting half, never the rows that judge the trial."""
-    return candidate.fit(hold_out(half, _WATCHED_SHARE, candidate.seed, "stopping"), HELD_OUT)
+    """Fit the whole half, with the number of trees that the stop rule finds on a part of it.
+
+    The rows that judge the trial are never watched.
+    """
+    split = hold_out(half, _WATCHED_SHARE, candidate.seed, "stopping")
+    if not candidate.params.get("stop_rule") or not split.class_counts(HELD_OUT).all():
+        return candidate.fit(half)
+    watched = Fit(candidate.params, HELD_OUT, candidate.seed)
+    return fit_to_watched_length(SymmetricParams, split, watched)
 
 
 def run_study(

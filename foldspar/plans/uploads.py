@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from foldspar.functions import file_names
 from foldspar.operators import column_types, csv_files
-from foldspar.operators.joins import attach
 from foldspar.operators.load_plan import mark_survivors, plan_uploads
 from foldspar.settings import UploadSettings
 from foldspar.sources import text_files
@@ -21,20 +20,36 @@ from foldspar.storage import materialize
 
 
 def plan_folder(spark: SparkSession, settings: UploadSettings) -> DataFrame:
-    """Say what ``load_folder`` would do with each file, without writing anything."""
-    return plan_uploads(_uploaded_lines(spark, settings, "*"), settings.upload_folder)
+    """Say what ``load_folder`` would do with each file that has lines, without writing anything."""
+    if settings.lines_table:
+        lines = text_files.distinct_lines(spark.read.parquet(settings.lines_table))
+    else:
+        lines = text_files.read_lines(spark, settings.upload_folder)
+    return plan_uploads(lines, settings.upload_folder)
+
+
+def listed_files(spark: SparkSession, settings: UploadSettings) -> DataFrame:
+    """``file_path`` and ``modified_at`` of the CSV files that lie directly in the upload folder."""
+    if settings.lines_table:
+        lines = spark.read.parquet(settings.lines_table)
+        files = lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
+    else:
+        files = text_files.list_files(spark, settings.upload_folder)
+    return files.where(file_names.is_listed(F.col("file_path"), settings.upload_folder))
 
 
 def listed_lines(spark: SparkSession, settings: UploadSettings) -> DataFrame:
-    """The lines of the CSV files that lie directly in the upload folder."""
-    lines = _uploaded_lines(spark, settings, "*" + file_names.CSV_ENDING)
+    """The lines of the listed files."""
+    if not settings.lines_table:
+        return text_files.read_lines(spark, settings.upload_folder, listed_files(spark, settings))
+    lines = text_files.distinct_lines(spark.read.parquet(settings.lines_table))
     return lines.where(file_names.is_listed(F.col("file_path"), settings.upload_folder))
 
 
 def copy_folder(spark: SparkSession, settings: UploadSettings) -> DataFrame:
     """Copy the listed files to the storage prefix, and list the objects stored there."""
     prefix = settings.require("storage_prefix").rstrip("/")
-    text_files.store_files(listed_lines(spark, settings), prefix)
+    _copy(spark, settings, prefix)
     name = F.concat(F.lit(prefix.rsplit("/", 1)[-1] + "/"), "file_name")
     return text_files.list_stored(spark, prefix).select(
         name.alias("object_name"),
@@ -54,24 +69,21 @@ def load_folder(spark: SparkSession, settings: UploadSettings) -> DataFrame:
     """
     prefix = settings.require("storage_prefix")
     dataset = Dataset(spark, settings.require("dataset"))
-    uploaded, path = listed_lines(spark, settings), F.col("file_path")
-    text_files.store_files(uploaded, prefix)
-
+    path = F.col("file_path")
     training_files = (
-        uploaded.where(file_names.is_training_file(path))
-        .groupBy("file_path")
-        .agg(F.max("modified_at").alias("modified_at"))
-        .withColumn("table_name", file_names.target_table(path))
+        _copy(spark, settings, prefix)
+        .where(file_names.is_training_file(path))
+        .select("file_path", "modified_at", file_names.target_table(path).alias("table_name"))
     )
-    survivors = mark_survivors(materialize(training_files)).where("survives")
-    wanted = file_names.is_training_file(F.col("file_name"))
-    stored = text_files.read_stored(spark, prefix, settings.upload_folder, wanted)
-    files = csv_files.scan(attach(stored, survivors.select("file_path"), ["file_path"]))
+    survivors = materialize(mark_survivors(training_files).where("survives"))
+    pieces = text_files.list_pieces(spark, prefix, settings.upload_folder)
+    stored = text_files.read_lines(spark, prefix, pieces.join(survivors, "file_path", "left_semi"))
 
-    earliest = F.min_by("file_path", F.struct("modified_at", "file_path")).alias("file_path")
-    leaders = survivors.groupBy("table_name").agg(earliest)
-    lines = materialize(_fit_to_tables(files, leaders))
-    return dataset.replace_tables(lines, _table_columns(files, leaders, lines))
+    facts = materialize(_file_facts(survivors, csv_files.find_headers(stored)))
+    misfit = F.when(F.size("cells") != F.col("table_width"), "table_width")
+    lines = csv_files.parse_lines(stored, facts, ["table_name", "table_width", "leads"])
+    lines = lines.withColumn("problem", F.coalesce("problem", misfit)).drop("table_width")
+    return dataset.replace_tables(lines.drop("leads"), _table_columns(facts, lines))
 
 
 def load_each_file(spark: SparkSession, settings: UploadSettings) -> DataFrame:
@@ -111,36 +123,36 @@ def load_declared(
     return spark.read.parquet(table), spark.read.parquet(quarantine)
 
 
-def _uploaded_lines(spark: SparkSession, settings: UploadSettings, pattern: str) -> DataFrame:
+def _copy(spark: SparkSession, settings: UploadSettings, prefix: str) -> DataFrame:
+    """Store the listed files, and return their listing."""
+    files = listed_files(spark, settings)
     if settings.lines_table:
-        return text_files.distinct_lines(spark.read.parquet(settings.lines_table))
-    return text_files.read_lines(spark, settings.upload_folder, pattern)
+        text_files.store_lines(listed_lines(spark, settings), prefix)
+    else:
+        text_files.store_files(files, settings.upload_folder, prefix)
+    return files
 
 
-def _fit_to_tables(files: csv_files.CsvFiles, leaders: DataFrame) -> DataFrame:
-    """Name each line's table, and reject the sound lines of another width than that table's."""
-    widths = leaders.join(files.headers, "file_path", "left").select(
-        "table_name",
-        F.col("file_path").alias("leader"),
-        F.size(F.coalesce("header", F.array())).alias("width"),
-    )
-    lines = files.lines.withColumn("table_name", file_names.target_table(F.col("file_path")))
-    problem = F.coalesce("problem", F.when(F.size("cells") != F.col("width"), "table_width"))
-    return (
-        attach(lines, widths, ["table_name"])
-        .withColumns({"problem": problem, "leads": F.col("file_path") == F.col("leader")})
-        .drop("leader", "width")
-    )
+def _file_facts(survivors: DataFrame, headers: DataFrame) -> DataFrame:
+    """All that a line needs to know of its file: header, table, its width, and whether it ``leads``."""
+    files = survivors.join(headers, "file_path", "left")
+    width = F.size(F.coalesce("header", F.array())).alias("width")
+    leader = F.min(F.struct("modified_at", "file_path", width)).alias("leader")
+    facts = {"table_width": F.col("leader.width"), "leads": F.expr("file_path = leader.file_path")}
+    leaders = materialize(files.groupBy("table_name").agg(leader))
+    return files.join(leaders, "table_name").withColumns(facts).drop("leader")
 
 
-def _table_columns(files: csv_files.CsvFiles, leaders: DataFrame, lines: DataFrame) -> DataFrame:
+def _table_columns(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """Only the lines of a table's leading file keep their number, so only they can come first."""
     loaded = lines.where(F.col("problem").isNull()).withColumn(
         "line_no", F.when(F.col("leads"), F.col("line_no"))
     )
     column_type = column_types.promoted_type(F.col("starts_with_digits"))
     return (
-        leaders.join(files.columns, "file_path")
+        facts.where("leads")
+        .select("table_name", F.posexplode("header").alias("at", "column_name"))
+        .withColumn("ordinal", F.col("at") + 1)
         .join(column_types.cell_census(loaded, "table_name"), ["table_name", "ordinal"], "left")
         .select("table_name", "ordinal", "column_name", column_type.alias("column_type"))
     )

@@ -5,11 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from foldspar import storage
 from foldspar.functions.columns import numeric_columns
@@ -23,7 +22,7 @@ from foldspar.operators.preparation import Preparation, require_columns
 from foldspar.plans.profiling import summarize_table
 from foldspar.settings import SettingsError, TrainingSettings
 from foldspar.sources.outputs import Reports, write_csv
-from foldspar.sources.tables import read_table
+from foldspar.sources.tables import is_csv, non_numbers, read_csv, with_numbers
 
 HELD_OUT = 1
 
@@ -43,17 +42,20 @@ class Workspace:
         self.spark = spark
         self.settings = settings
         self.reports = Reports(spark, settings.reports_location)
+        self._csv = cache(self._scan_csv)
 
     @cached_property
     def inferred_train(self) -> DataFrame:
-        """The whole training table; the types of a CSV file's columns are inferred."""
-        key = self.settings.id_column
-        table = read_table(self.spark, self.settings.training_location, {key: StringType()})
-        require_columns(table, [key, self.settings.target])
+        """The whole training table; a CSV file's columns are numbers where all their cells are."""
+        table = self._read(self.settings.training_location, [], [])
+        require_columns(table, [self.settings.target])
         return table
 
     def fit_preparation(self) -> Preparation:
-        """Unless the settings list the ``numbers``, they are all numeric columns without a role."""
+        """Unless the settings list the ``numbers``, they are all numeric columns without a role.
+
+        The columns that this leaves out are reported, those of a CSV file with a cell that is no number.
+        """
         settings = self.settings
         if settings.describe_input:
             summarize_table(self.inferred_train, settings.id_column, self.reports)
@@ -61,6 +63,10 @@ class Workspace:
         if numbers is None:
             roles = [settings.id_column, settings.target, *categories]
             numbers = numeric_columns(self.inferred_train, without=roles)
+            location = settings.training_location
+            misfits = self._csv(location)[1] if is_csv(location) else {}
+            left_out = [name for name in self.inferred_train.columns if name not in [*roles, *numbers]]
+            self.reports.note("left_out_columns", {name: misfits.get(name) for name in left_out})
         if not numbers and not categories:
             raise SettingsError(f"{settings.training_location} has no feature columns")
         train, both = self._read(settings.training_location, numbers, categories), None
@@ -73,7 +79,7 @@ class Workspace:
         location = self.settings.training_location
         train = self._read(location, preparation.numbers, preparation.categories)
         prepared = preparation.apply(train, keep=[key, target])
-        return Examples.of(prepared, key, target, preparation.features)
+        return Examples.of(prepared, key, target, preparation.features, self.settings.bins)
 
     def save(self, predictor: Predictor) -> None:
         predictor.save(self.spark, self.settings.model_location)
@@ -114,8 +120,17 @@ class Workspace:
 
     def _read(self, location: str, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
         """In CSV files, ids and categories are text, so that both files spell them alike."""
-        declared = dict.fromkeys([self.settings.id_column, *categories], StringType())
-        declared |= dict.fromkeys(numbers, DoubleType())
-        table = read_table(self.spark, location, declared, infer=False)
-        require_columns(table, list(declared))
+        as_text = [self.settings.id_column, *categories]
+        if not is_csv(location):
+            table = self.spark.read.parquet(location)
+        else:
+            texts, misfits = self._csv(location)
+            if wrong := {name: misfits[name] for name in numbers if name in misfits}:
+                raise SettingsError(f"{location} has cells that are no numbers or null_words: {wrong}")
+            table = with_numbers(texts, [own for own in texts.columns if own not in {*misfits, *as_text}])
+        require_columns(table, [*as_text, *numbers])
         return table
+
+    def _scan_csv(self, location: str) -> tuple[DataFrame, dict[str, str]]:
+        texts = read_csv(self.spark, location, self.settings.null_words, self.settings.multiline_cells)
+        return texts, non_numbers(texts, texts.columns)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions import file_names
+from foldspar.jobs import run_job
 from foldspar.operators import column_types, csv_files, ordering
 from foldspar.plans import uploads
 from foldspar.queries.schema import PASSENGER_SCHEMA, READING_SCHEMA, UPLOAD_FOLDER
 from foldspar.settings import UploadSettings
+from foldspar.sources.outputs import write_json
 from foldspar.sources.tables import load, table_path
 from foldspar.storage import run_folder
 
@@ -78,7 +82,7 @@ CASE WHEN count(line_no) = 0 THEN 'STRING' WHEN count(whole) = count(line_no) TH
 
 def upload_load_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every uploaded file: is it copied and loaded, where to, and does it replace or append."""
-    return uploads.plan_folder(spark, _settings(spark, sf_dir))
+    return run_job(spark, "plan", _settings_file(spark, sf_dir))
 
 
 UPLOAD_LOAD_PLAN_SQL = f"""
@@ -90,7 +94,7 @@ FROM planned"""
 
 def upload_folder_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the uploaded CSV files to a storage prefix and list the stored objects."""
-    return uploads.copy_folder(spark, _settings(spark, sf_dir))
+    return run_job(spark, "copy", _settings_file(spark, sf_dir))
 
 
 UPLOAD_FOLDER_COPY_SQL = f"""
@@ -103,7 +107,7 @@ FROM lines JOIN named USING (file_path) WHERE is_listed GROUP BY file_path, stem
 
 def upload_folder_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the uploaded training files into typed tables, and summarise each stored column."""
-    return uploads.load_folder(spark, _settings(spark, sf_dir)).select(
+    return run_job(spark, "load", _settings_file(spark, sf_dir)).select(
         "table_name",
         "ordinal",
         "column_name",
@@ -136,7 +140,7 @@ GROUP BY table_name, ordinal, column_name, is_numeric"""
 
 def direct_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each uploaded CSV file into its own table, with types inferred from all its rows."""
-    return uploads.load_each_file(spark, _settings(spark, sf_dir)).select(
+    return run_job(spark, "load-each", _settings_file(spark, sf_dir)).select(
         "table_name",
         "ordinal",
         "column_name",
@@ -262,15 +266,7 @@ WHERE regexp_full_match(file_path, 'drop/signal_train-[0-9]+\.csv')"""
 
 def bind_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Uploaded guesses, which carry no ids, beside the test passengers in id order."""
-    ids = load(spark, sf_dir, "passenger_test").select("passenger_id")
-    guess = F.when(F.col("content").isin("0", "1"), F.col("content").try_cast("int"))
-    guesses = csv_files.scan(_parts_of(spark, sf_dir, "guesses")).lines.select(
-        "file_path", "line_no", guess.alias("guess")
-    )
-    return ordering.bind_columns(
-        ordering.row_numbers(ids, ["passenger_id"]),
-        ordering.row_numbers(guesses, ["file_path", "line_no"]).select("row_no", "guess"),
-    )
+    return _guesses_beside_ids(spark, sf_dir, "full")
 
 
 BIND_BY_POSITION_SQL = rf"""
@@ -287,6 +283,27 @@ SELECT row_no, passenger_id, CASE content WHEN '0' THEN 0 WHEN '1' THEN 1 END AS
 FROM ids FULL JOIN guesses USING (row_no)"""
 
 
+def match_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Only the positions that have both a test passenger and an uploaded guess."""
+    return _guesses_beside_ids(spark, sf_dir, "inner").drop("in_both")
+
+
+MATCH_BY_POSITION_SQL = f"SELECT * EXCLUDE in_both FROM ({BIND_BY_POSITION_SQL}) WHERE in_both"
+
+
+def _guesses_beside_ids(spark: SparkSession, sf_dir: str, how: str) -> DataFrame:
+    ids = load(spark, sf_dir, "passenger_test").select("passenger_id")
+    guess = F.when(F.col("content").isin("0", "1"), F.col("content").try_cast("int"))
+    guesses = csv_files.scan(_parts_of(spark, sf_dir, "guesses")).lines.select(
+        "file_path", "line_no", guess.alias("guess")
+    )
+    return ordering.bind_columns(
+        ordering.row_numbers(ids, ["passenger_id"]),
+        ordering.row_numbers(guesses, ["file_path", "line_no"]).select("row_no", "guess"),
+        how,
+    )
+
+
 def _settings(spark: SparkSession, sf_dir: str) -> UploadSettings:
     folder = run_folder(spark, "uploads")
     return UploadSettings(
@@ -297,6 +314,12 @@ def _settings(spark: SparkSession, sf_dir: str) -> UploadSettings:
     )
 
 
+def _settings_file(spark: SparkSession, sf_dir: str) -> str:
+    location = run_folder(spark, "settings") + ".json"
+    write_json(spark, location, asdict(_settings(spark, sf_dir)))
+    return location
+
+
 def _all_files(spark: SparkSession, sf_dir: str) -> csv_files.CsvFiles:
     return csv_files.scan(uploads.listed_lines(spark, _settings(spark, sf_dir)))
 

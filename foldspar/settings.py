@@ -14,14 +14,17 @@ from pyspark.sql import SparkSession
 
 from foldspar import storage
 from foldspar.functions.scores import SELECTABLE_METRICS
+from foldspar.learners.binning import BINS, MOST_BINS
 from foldspar.learners.families import FAMILIES
 from foldspar.learners.search import Candidate
 from foldspar.learners.spaces import Space, parse_space
+from foldspar.sources.tables import NULL_WORDS
 
 # Search and predict; search, save and stop; load the saved winner, refit it and predict.
 MODES = ("all", "random_search", "simple_ml")
 OUTPUTS = ("label", "probability")
 MAX_FOLDS = 100
+CHUNK_ROWS = 262_144
 
 
 class SettingsError(ValueError):
@@ -66,6 +69,19 @@ class UploadSettings(Settings):
     lines_table: str | None = None
 
 
+@dataclass(frozen=True)
+class ChunkSettings(Settings):
+    """Settings of the job that loads one long CSV file into a data set of its own."""
+
+    source_file: str
+    dataset: str
+    chunk_rows: int = CHUNK_ROWS
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._check("chunk_rows", self.chunk_rows >= 1, "at least 1")
+
+
 @dataclass(frozen=True)
 class TrainingSettings(Settings):
     """Settings of the jobs that profile, train and score; the README explains each."""
@@ -80,6 +96,8 @@ class TrainingSettings(Settings):
     name: str = "winner"
     run_date: str | int = field(default_factory=lambda: f"{datetime.now(UTC):%Y%m%d}")
 
+    null_words: list = field(default_factory=lambda: list(NULL_WORDS))
+    multiline_cells: bool | None = None
     numbers: list | None = None
     categories: list = field(default_factory=list)
     scaled_copies: bool = False
@@ -93,21 +111,27 @@ class TrainingSettings(Settings):
     spaces: dict = field(default_factory=dict)
     draws: int = 10
     folds: int = 3
+    bins: int = BINS
     report_auc: bool = False
     holdout_share: float = 0.8
     report_share: float | None = None
+    epochs: int = 25
+    rate_decay: float | int = 0.9
     seed: int = 0
 
     def __post_init__(self) -> None:
         super().__post_init__()
         for name, choices in (("mode", MODES), ("metric", SELECTABLE_METRICS), ("output", OUTPUTS)):
             self._check(name, getattr(self, name) in choices, f"one of {choices}")
-        for name, least in (("draws", 1), ("at_once", 1), ("seed", 0)):
+        for name, least in (("draws", 1), ("at_once", 1), ("epochs", 1), ("seed", 0)):
             self._check(name, getattr(self, name) >= least, f"at least {least}")
         for name in ("holdout_share", "report_share"):
             share = getattr(self, name)
             self._check(name, share is None or 0 < share < 1, "between 0 and 1")
         self._check("folds", 2 <= self.folds <= MAX_FOLDS, f"from 2 to {MAX_FOLDS}")
+        self._check("rate_decay", 0 < self.rate_decay <= 1, "above 0 and at most 1")
+        self._check("null_words", all(isinstance(own, str) for own in self.null_words), "quoted text")
+        self._check("bins", 2 <= self.bins <= MOST_BINS, f"from 2 to {MOST_BINS}")
         self._check("run_date", re.fullmatch("[0-9]{8}", str(self.run_date)), "a date as yyyymmdd")
         roles = Counter([self.id_column, self.target, *(self.numbers or ()), *self.categories])
         if repeated := [column for column, count in roles.items() if count > 1]:

@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar import storage
 from foldspar.functions.cells import parse_cell
-from foldspar.functions.columns import distinct_names, quoted
+from foldspar.functions.columns import distinct_names
 from foldspar.operators.csv_files import REJECTED_COLUMNS
-from foldspar.operators.joins import attach, union_all
-from foldspar.session import concurrently, small_frame
-from foldspar.sources.outputs import replacing
+from foldspar.operators.joins import attach
+from foldspar.session import concurrently
+from foldspar.sources.outputs import partition_folder, replacing
+from foldspar.sources.raw_files import Store
 
 # Spark types by warehouse type name.
 SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _REJECTED_LAYOUT = "rejected"
+_PIECES = "table_name string, path string"
+_FACTS = "table_name string, ordinal int, row_count long, filled_count long, total double"
 
 
 def table_folder(parent: str, table: str) -> str:
     """Where a write partitioned by ``table_name`` puts the table."""
-    name = _ESCAPED.sub(lambda found: f"%{ord(found.group()):02X}", table)
-    return f"{parent}/table_name={name or '__HIVE_DEFAULT_PARTITION__'}"
+    return partition_folder(parent, "table_name", table)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Column names and Spark types, with the tables that have exactly those."""
+    """Column names and Spark types that some tables have in common."""
 
     key: str
     columns: dict[str, str]
-    tables: list[str]
-    empty_tables: list[str]
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
+    @classmethod
+    def of(cls, key: str, columns: Sequence[Row]) -> Layout:
+        names = distinct_names((column.column_name for column in columns), ["table_name"])
+        return cls(key, dict(zip(names, (SPARK_TYPES[own.column_type] for own in columns))))
 
 
 class Dataset:
@@ -68,11 +71,11 @@ class Dataset:
         column's ``row_count``, ``filled_count`` and numeric ``total``.
 
         All tables of one layout are written by one job. The lines are first staged by layout, so
-        they are parsed once and each job reads only its own.
+        each job reads only its own. Only layouts are collected, never the names of tables.
         """
         columns = storage.materialize(columns)
         column = F.struct("ordinal", "column_name", "column_type")
-        tables = (
+        tables = storage.materialize(
             columns.groupBy("table_name")
             .agg(F.sort_array(F.collect_list(column)).alias("columns"))
             .withColumn("layout", F.sha1(F.to_json("columns")))
@@ -82,9 +85,19 @@ class Dataset:
             rejected = staged.where(F.col("layout") == _REJECTED_LAYOUT)
             rejected = rejected.select("table_name", *REJECTED_COLUMNS)
             replacing(rejected, self._rejected).parquet(self._rejected)
-            layouts = _list_layouts(tables, staged)
-            concurrently(self._spark, lambda layout: self._write(staged, layout), layouts)
-        found = columns.join(self._read_back(layouts), ["table_name", "ordinal"], "left")
+            loaded = staged.where(F.col("layout") != _REJECTED_LAYOUT).select("table_name").distinct()
+            empty = storage.materialize(tables.drop("columns").join(loaded, "table_name", "left_anti"))
+            rows = staged.unionByName(empty, allowMissingColumns=True)
+            layouts = [Layout.of(*own) for own in tables.select("layout", "columns").distinct().collect()]
+            concurrently(self._spark, lambda layout: self._write(rows, layout), layouts)
+
+        store = Store(self._spark, self._tables)
+        store.each(store.dealt(empty, "table_name"), partial(_hollowed, store.root), "path string").count()
+        pieces = store.each(tables.select("table_name"), partial(_pieces, store.root), _PIECES)
+        facts = store.each(store.dealt(pieces, "path"), _column_facts, _FACTS)
+        sums = (F.sum(name).alias(name) for name in ("row_count", "filled_count", "total"))
+        keys = ["table_name", "ordinal"]
+        found = storage.materialize(columns.join(facts.groupBy(*keys).agg(*sums), keys, "left"))
         return found.fillna(0, ["row_count", "filled_count"])
 
     def _stage(self, lines: DataFrame, tables: DataFrame, folder: str) -> DataFrame:
@@ -110,50 +123,32 @@ class Dataset:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._tables, mode="overwrite", partitionBy="table_name")
         )
-        for table in layout.empty_tables:
-            folder = table_folder(self._tables, table)
-            replacing(small_frame(self._spark, [], layout.schema), folder).parquet(folder)
-
-    def _read_back(self, layouts: Sequence[Layout]) -> DataFrame:
-        def cells(layout: Layout) -> DataFrame:
-            stored = self._spark.read.schema(f"{layout.schema}, table_name string")
-            facts = ", ".join(
-                f"named_struct('ordinal', {ordinal}, 'filled', {quoted(name)} IS NOT NULL, "
-                f"'number', double({quoted(name) if kind in ('bigint', 'double') else 'NULL'}))"
-                for ordinal, (name, kind) in enumerate(layout.columns.items(), 1)
-            )
-            return (
-                stored.parquet(self._tables)
-                .fillna("", ["table_name"])
-                .where(F.col("table_name").isin(layout.tables))
-                .selectExpr("table_name", f"inline(array({facts}))")
-            )
-
-        schema = "table_name string, ordinal int, filled boolean, number double"
-        parts = [small_frame(self._spark, [], schema), *concurrently(self._spark, cells, layouts)]
-        return (
-            union_all(parts)
-            .groupBy("table_name", "ordinal")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if("filled").alias("filled_count"),
-                F.sum("number").alias("total"),
-            )
-        )
 
 
-def _list_layouts(tables: DataFrame, staged: DataFrame) -> list[Layout]:
-    """Collects one name per table, as Spark itself does to commit a partitioned write."""
-    sizes = staged.where(F.col("layout") != _REJECTED_LAYOUT).groupBy("table_name").count()
-    empty = F.when(F.col("count").isNull(), F.col("table_name"))
-    grouped = (
-        tables.join(sizes, "table_name", "left")
-        .groupBy("layout", "columns")
-        .agg(F.collect_list("table_name").alias("tables"), F.collect_list(empty).alias("empty"))
-    )
-    layouts = []
-    for row in grouped.collect():
-        names = distinct_names((column.column_name for column in row.columns), ["table_name"])
-        kinds = [SPARK_TYPES[column.column_type] for column in row.columns]
-        layouts.append(Layout(row.layout, dict(zip(names, kinds)), row.tables, row.empty))
-    return layouts
+def _pieces(root: str, files: FileSystem, table: dict) -> list[list[str]]:
+    found = files.get_file_info(FileSelector(table_folder(root, table["table_name"])))
+    paths = [own.path for own in found if own.base_name.startswith("part-")]
+    return [[table["table_name"]] * len(paths), paths]
+
+
+def _hollowed(root: str, files: FileSystem, table: dict) -> list[list[str]]:
+    """Take the stand-in row out of a table without lines, which Spark would not have written at all."""
+    (path,) = _pieces(root, files, table)[1]
+    pq.write_table(pq.read_schema(path, filesystem=files).empty_table(), path, filesystem=files)
+    folder, name = path.rsplit("/", 1)
+    if files.get_file_info(checksum := f"{folder}/.{name}.crc").is_file:
+        # Hadoop takes an empty checksum file as none.
+        files.open_output_stream(checksum).close()
+    return [[path]]
+
+
+def _column_facts(files: FileSystem, piece: dict) -> Iterable[tuple]:
+    facts = []
+    with pq.ParquetFile(piece["path"], filesystem=files) as file:
+        for batch in file.iter_batches(use_threads=False):
+            for ordinal, cells in enumerate(batch.columns, 1):
+                is_numeric = cells.type in (pa.int64(), pa.float64())
+                total = pc.sum(cells.cast(pa.float64(), safe=False)).as_py() if is_numeric else None
+                counts = len(cells), len(cells) - cells.null_count
+                facts.append((piece["table_name"], ordinal, *counts, total))
+    return zip(*facts)

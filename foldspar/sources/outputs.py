@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,14 @@ log = logging.getLogger(__name__)
 
 # How the names begin that Spark gives to the pieces and markers of an output.
 _OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+# The characters that Spark percent-encodes in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def partition_folder(parent: str, column: str, value: str) -> str:
+    """Where a write partitioned by the column puts the rows with that value."""
+    name = _ESCAPED.sub(lambda found: f"%{ord(found.group()):02X}", value)
+    return f"{parent}/{column}={name or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def replacing(frame: DataFrame, location: str) -> DataFrameWriter:

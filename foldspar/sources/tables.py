@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldspar import storage
+from foldspar.functions.columns import quoted
 
 # Standard CSV: a header, quotes doubled inside quoted cells, and white space kept.
 CSV_OPTIONS = {
@@ -17,6 +18,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The words by which spreadsheets and statistics tools write a missing value.
+NULL_WORDS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,19 +31,42 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_table(
-    spark: SparkSession, location: str, declared: Mapping[str, DataType], infer: bool = True
+def is_csv(location: str) -> bool:
+    return location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
+def read_csv(
+    spark: SparkSession,
+    location: str,
+    null_words: Sequence[str] = NULL_WORDS,
+    multiline_cells: bool | None = None,
 ) -> DataFrame:
-    """A CSV table if the location ends in ``.csv`` or ``.csv.gz``, otherwise a Parquet table.
+    """A CSV table with all cells as text, and null where a cell is empty or a null word.
 
-    CSV columns take their type from ``declared``; the others stay text unless ``infer`` is set,
-    which takes a pass over the file.
+    A file whose quoted cells hold line breaks cannot be split among tasks. Unless
+    ``multiline_cells`` says whether they do, a scan looks for a line with an open quote.
     """
-    if not location.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        return spark.read.parquet(location)
-    fields = spark.read.csv(location, inferSchema=infer, **CSV_OPTIONS).schema
-    schema = [StructField(field.name, declared.get(field.name, field.dataType)) for field in fields]
-    return spark.read.csv(location, schema=StructType(schema), mode="FAILFAST", **CSV_OPTIONS)
+    if multiline_cells is None:
+        quotes = F.regexp_count("value", F.lit('"'))
+        multiline_cells = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+    table = spark.read.csv(location, multiLine=multiline_cells, **CSV_OPTIONS)
+    cells = {name: F.col(quoted(name)) for name in table.columns}
+    return table.withColumns({name: F.when(~own.isin(*null_words), own) for name, own in cells.items()})
+
+
+def non_numbers(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """Those of some text columns that hold anything but numbers, each with such a cell; one scan."""
+    cells = F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell")
+    misfits = texts.select(cells).where(F.col("cell").isNotNull() & _number("cell").isNull())
+    return {names[at]: cell for at, cell in sorted(misfits.groupBy("at").agg(F.min("cell")).collect())}
+
+
+def with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    return texts.withColumns({name: _number(name) for name in names})
+
+
+def _number(name: str) -> Column:
+    return F.col(quoted(name)).try_cast("double")
 
 
 def stream_table(

@@ -6,14 +6,23 @@ give the file's content. Many tasks can therefore write and read one large file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from codecs import BOM_UTF8
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar import storage
 from foldspar.functions.file_names import base_name
+from foldspar.operators.joins import union_all
 from foldspar.operators.ordering import running_aggregates
+from foldspar.sources.outputs import partition_folder
+from foldspar.sources.raw_files import Store, read_range
 
-_STORED_SCHEMA = "value string, file_name string"
+_LINES = "file_path string, line_no long, line_text string, modified_at timestamp"
 
 
 def distinct_lines(table: DataFrame) -> DataFrame:
@@ -21,22 +30,35 @@ def distinct_lines(table: DataFrame) -> DataFrame:
     return table.select("file_path", "line_no", "line_text", "modified_at").distinct()
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path``, ``line_no``, ``line_text`` and ``modified_at`` of all files below a folder.
+def list_files(spark: SparkSession, folder: str, descend: bool = False) -> DataFrame:
+    """Every file in a folder, whatever its name or size: ``file_path``, ``size`` and ``modified_at``."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    store = Store(spark, folder)
+    levels = [storage.materialize(store.entries())]
+    while descend and not (folders := levels[-1].where("NOT is_file")).isEmpty():
+        levels.append(storage.materialize(store.entries(store.dealt(folders, "path"))))
+    below = F.substr("path", F.lit(len(store.root.rstrip("/")) + 1))
+    file_path = F.concat(F.lit(folder.rstrip("/")), below).alias("file_path")
+    files = union_all(levels).where("is_file")
+    return files.select(file_path, F.lit(0).alias("piece"), "path", "size", "modified_at")
+
+
+def read_lines(spark: SparkSession, folder: str, pieces: DataFrame | None = None) -> DataFrame:
+    """``file_path``, ``line_no``, ``line_text`` and ``modified_at`` of files below a folder.
 
-    As everywhere in Spark, empty files and names that begin with ``.`` or ``_`` are passed over,
-    and a byte order mark is dropped.
+    ``pieces`` are rows of ``list_files`` or ``list_pieces``; by default all files are read. Lines are
+    counted per range first, so they are numbered as they are read and never shuffled. A file's byte
+    order mark is not part of its first line.
     """
-    root = storage.absolute_path(spark, folder).rstrip("/")
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    file_path = F.concat(F.lit(folder.rstrip("/")), F.substr(path, F.lit(len(root) + 1)))
-    return _number_lines(text, file_path, piece=F.lit(0))
+    store = Store(spark, folder)
+    ranges = _counted(store, list_files(spark, folder, descend=True) if pieces is None else pieces)
+    placed = running_aggregates(ranges, ["piece", "number"], ["file_path"], sums=["lines"])
+    return store.each(storage.materialize(store.dealt(placed, "path", "number")), _lines, _LINES)
 
 
-def store_files(lines: DataFrame, prefix: str) -> None:
-    """Write each file under the prefix; objects of the same name are replaced, others stay."""
+def store_lines(lines: DataFrame, prefix: str) -> None:
+    """Write each file of a table of lines under the prefix, replacing objects of the same name."""
     (
         lines.select(base_name(F.col("file_path")).alias("file_name"), "line_no", "line_text")
         .orderBy("file_name", "line_no")
@@ -48,45 +70,78 @@ def store_files(lines: DataFrame, prefix: str) -> None:
     )
 
 
-def read_stored(spark: SparkSession, prefix: str, folder: str, wanted: Column) -> DataFrame:
-    """The lines of the objects whose ``file_name`` is ``wanted``, with paths in ``folder``."""
-    text = _stored_text(spark, prefix).where(wanted)
-    file_path = F.concat(F.lit(folder.rstrip("/") + "/"), "file_name")
-    piece = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")
-    return _number_lines(text, file_path, piece)
+def store_files(files: DataFrame, folder: str, prefix: str) -> None:
+    """Copy some of a folder's listed files under the prefix, byte for byte, one piece per range.
+
+    A piece always has the same name and content, so a task may be repeated. An earlier copy is
+    overwritten: those of its pieces that the new one has no use for are left empty.
+    """
+    spark = files.sparkSession
+    storage.make_folder(spark, prefix)
+    source, target = Store(spark, folder), Store(spark, prefix)
+    earlier = list_pieces(spark, prefix, folder).where("size > 0").join(files, "file_path", "left_semi")
+    target.each(earlier, _emptied, "path string").count()
+    copy = partial(_copied, target.files, target.root)
+    source.each(source.ranges(files), copy, "path string").count()
+
+
+def list_pieces(spark: SparkSession, prefix: str, folder: str) -> DataFrame:
+    """The pieces of all stored objects, each with the ``file_path`` of its original in ``folder``."""
+    store = Store(spark, prefix)
+    objects = store.entries().where(F.col("name").startswith("file_name="))
+    pieces = store.entries(store.dealt(objects, "path")).where(F.col("name").startswith("part-"))
+    return pieces.select(
+        F.concat(F.lit(folder.rstrip("/") + "/"), _object_name(F.col("path"))).alias("file_path"),
+        F.regexp_extract("name", "^part-([0-9]+)", 1).cast("int").alias("piece"),
+        "path",
+        "size",
+        "modified_at",
+    )
 
 
 def list_stored(spark: SparkSession, prefix: str) -> DataFrame:
     """``file_name``, ``size_bytes`` and ``line_count`` of every object under the prefix."""
     return (
-        _stored_text(spark, prefix)
-        .groupBy("file_name", "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy("file_name")
-        .agg(F.sum("file_size").alias("size_bytes"), F.sum("count").alias("line_count"))
+        _counted(Store(spark, prefix), list_pieces(spark, prefix, ""))
+        .groupBy(base_name(F.col("file_path")).alias("file_name"))
+        .agg(F.sum("bytes").alias("size_bytes"), F.sum("lines").alias("line_count"))
     )
 
 
-def _stored_text(spark: SparkSession, prefix: str) -> DataFrame:
-    return spark.read.schema(_STORED_SCHEMA).text(prefix, lineSep="\n")
+def _object_name(piece: Column) -> Column:
+    escaped = F.regexp_extract(piece, r"/file_name=([^/]*)/[^/]*\z", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def _number_lines(text: DataFrame, file_path: Column, piece: Column) -> DataFrame:
-    """Lines keep their order within one split of a file; the splits are ordered by position."""
-    split = ["file_path", "piece", "start"]
-    lines = text.select(
-        file_path.alias("file_path"),
-        piece.alias("piece"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
-    starts = running_aggregates(lines.groupBy(*split).count(), split[1:], split[:1], sums=["count"])
-    place = F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    return (
-        lines.withColumn("place", place)
-        .join(starts, split)
-        .withColumn("line_no", F.col("count_before") + F.col("place"))
-        .select("file_path", "line_no", "line_text", "modified_at")
-    )
+def _counted(store: Store, pieces: DataFrame) -> DataFrame:
+    """The pieces' ranges with their ``bytes`` and ``lines``; a last line needs no line feed."""
+
+    def count(files: FileSystem, row: dict) -> list[list]:
+        content = read_range(files, row)
+        lines = content.count(b"\n") + (content[-1:] not in (b"", b"\n"))
+        return [[value] for value in (*row.values(), len(content), lines)]
+
+    ranges = store.ranges(pieces)
+    schema = ", ".join(f"{name} {kind}" for name, kind in ranges.dtypes)
+    return storage.materialize(store.each(ranges, count, f"{schema}, bytes long, lines long"))
+
+
+def _lines(files: FileSystem, row: dict) -> list:
+    content, count = read_range(files, row), row["lines"]
+    text = (content if row["lines_before"] else content.removeprefix(BOM_UTF8)).decode(errors="replace")
+    numbers = row["lines_before"] + 1 + np.arange(count)
+    path, time = (pa.repeat(row[name], count) for name in ("file_path", "modified_at"))
+    return [path, numbers, text.split("\n")[:count], time]
+
+
+def _emptied(files: FileSystem, piece: dict) -> list[list[str]]:
+    files.open_output_stream(piece["path"], compression=None).close()
+    return [[piece["path"]]]
+
+
+def _copied(target: FileSystem, prefix: str, source: FileSystem, row: dict) -> list[list[str]]:
+    folder = partition_folder(prefix, "file_name", row["file_path"].rsplit("/", 1)[-1])
+    target.create_dir(folder)
+    with target.open_output_stream(path := f"{folder}/part-{row['number']:08}") as piece:
+        piece.write(read_range(source, row))
+    return [[path]]

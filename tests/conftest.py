@@ -22,6 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the standard tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the standard tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

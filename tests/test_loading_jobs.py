@@ -9,6 +9,7 @@ import pytest
 from foldspar.jobs import run_job
 from foldspar.plans.chunked_load import chunk_summary, load_in_chunks
 from foldspar.sources.datasets import Dataset
+from foldspar.sources.raw_files import RANGE_BYTES_SETTING
 from tests.support import rows_of
 
 # Made-up files in the order of their last change; one line is damaged on purpose.
@@ -17,6 +18,11 @@ FILES = {
     "sales_train-0.csv": b'id,note\r\n007,"a,b"\r\n\r\n8,broken"\r\n',
     "sales_train-1.csv": b"id,note\n" + b"".join(b"%d,n\n" % n for n in range(100, 400)),
     "sales test+é.csv": "id\n-1\n".encode(),
+    "sales_marked_train.csv": b"\xef\xbb\xbfid,note\n1,no line feed",
+    "sales_empty_train.csv": b"",
+    "sales_bytes%41.csv": b"\xff\xfe\0" * 700 + b"\n\n",
+    "_sales_train.csv": b"id\n2\n",
+    ".sales_train.csv": b"id\n3\n",
     "readme_train.txt": b"id\n1\n",
     "old/sales_train-0.csv": b"id\n1\n",
 }
@@ -24,7 +30,7 @@ FILES = {
 
 @pytest.fixture
 def settings(tmp_path, configure, many_partitions):
-    configure("spark.sql.files.maxPartitionBytes", "512")
+    configure(RANGE_BYTES_SETTING, "512")
     (tmp_path / "drop/old").mkdir(parents=True)
     for second, (name, content) in enumerate(FILES.items()):
         (tmp_path / "drop" / name).write_bytes(content)
@@ -35,15 +41,27 @@ def settings(tmp_path, configure, many_partitions):
     return str(tmp_path / "settings.json")
 
 
+def stored(home, name):
+    pieces = sorted((home / f"landing/file_name={name.replace('%', '%25')}").glob("part-*"))
+    return b"".join(piece.read_bytes() for piece in pieces)
+
+
 def test_copies_are_byte_for_byte(spark, tmp_path, settings):
     listing = run_job(spark, "copy", settings).collect()
-    listed = {name: content for name, content in FILES.items() if name.startswith("sales")}
+    listed = {name: own for name, own in FILES.items() if name.endswith(".csv") and "/" not in name}
     sizes = {f"landing/{name}": len(content) for name, content in listed.items()}
     assert {row.object_name: row.size_bytes for row in listing} == sizes
     assert sorted(run_job(spark, "copy", settings).collect()) == sorted(listing)
     for name, content in listed.items():
-        pieces = sorted((tmp_path / f"landing/file_name={name}").glob("part-*"))
-        assert b"".join(piece.read_bytes() for piece in pieces) == content
+        assert stored(tmp_path, name) == content
+
+
+def test_a_shorter_file_replaces_its_earlier_copy(spark, tmp_path, settings):
+    run_job(spark, "copy", settings)
+    (tmp_path / "drop/sales_train-1.csv").write_bytes(b"id\n5")
+    listing = {row.object_name: row for row in run_job(spark, "copy", settings).collect()}
+    assert stored(tmp_path, "sales_train-1.csv") == b"id\n5"
+    assert listing["landing/sales_train-1.csv"][2:4] == (4, 2)
 
 
 def test_loading_twice_gives_the_same_typed_table(spark, tmp_path, settings):
@@ -55,6 +73,32 @@ def test_loading_twice_gives_the_same_typed_table(spark, tmp_path, settings):
         assert rows_of(table) == [(7, "a,b"), *((n, "n") for n in range(100, 400))]
         rejected = dataset.rejected().select("line_no", "content", "problem")
         assert rows_of(rejected) == [(4, '8,broken"', "quoting")]
+        assert dataset.table("sales_marked_train").toArrow().to_pylist() == [
+            {"id": 1, "note": "no line feed"}
+        ]
+        assert rows_of(dataset.table("_sales_train").union(dataset.table(".sales_train"))) == [(2,), (3,)]
+
+
+def test_a_file_left_with_only_its_header_empties_its_table(spark, tmp_path, settings):
+    run_job(spark, "load-each", settings)
+    (tmp_path / "drop/sales_train-1.csv").write_bytes(b"code,amount\n")
+    run_job(spark, "load-each", settings)
+    table = Dataset(spark, str(tmp_path / "warehouse/raw")).table("sales_train-1")
+    assert table.columns == ["code", "amount"] and table.collect() == []
+
+
+def test_any_csv_file_loads_in_chunks_and_only_once(spark, tmp_path, configure):
+    configure(RANGE_BYTES_SETTING, "100")
+    lines = ["line_no,a.b,ok", *(f'{n},"x, ""{n}""",true' for n in range(25)), "too,few"]
+    (tmp_path / "_long.csv").write_text("\n".join(lines))
+    written = {"source_file": str(tmp_path / "_long.csv"), "dataset": str(tmp_path / "set")}
+    (tmp_path / "job.json").write_text(json.dumps(written | {"chunk_rows": 10}))
+    for _ in range(2):
+        chunks = run_job(spark, "load-chunks", str(tmp_path / "job.json"))
+        assert rows_of(chunks) == [(1, 10), (2, 10), (3, 5)]
+    table = spark.read.parquet(str(tmp_path / "set/table"))
+    assert rows_of(table) == [(n + 2, n, f'x, "{n}"', True, n // 10 + 1) for n in range(25)]
+    assert spark.read.parquet(str(tmp_path / "set/rejected")).first().content == "too,few"
 
 
 def test_a_failed_write_fails_the_job(spark, tmp_path, settings):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldspar.__main__ import main
 from foldspar.jobs import run_job
 from foldspar.operators import training_logs
+from foldspar.plans.study import fit_with_stop_rule, run_study
 from foldspar.settings import SettingsError, TrainingSettings
 from foldspar.sources.outputs import write_csv
 from foldspar.sources.text_files import read_lines
@@ -115,7 +116,7 @@ def test_fit_writes_logs_that_the_log_reader_understands(spark, home, settings,
     fit = run_job(spark, "fit", chosen)
     assert set(report(home, "idle_parameters")[0]["without_effect"]) == {"depth", "stop_wait"}
 
-    lines = read_lines(spark, str(home / "reports"), "*.tsv").withColumns(
+    lines = read_lines(spark, str(home / "reports")).withColumns(
         {"run_id": F.lit(1), "log_file": F.substring_index("file_path", "/", -1)}
     )
     logged = training_logs.iteration_table(lines).orderBy("iteration").toPandas()
@@ -135,6 +136,46 @@ def test_overlapping_trials_give_what_trials_in_turn_give(spark, home, settings)
     assert report(home, "best_params") == best
 
 
+def test_a_trial_fits_its_whole_half(spark, settings):
+    counts = []
+
+    def fit_and_count(candidate, half):
+        model, (zeros, ones) = fit_with_stop_rule(candidate, half), half.class_counts()
+        counts.append(half.size)
+        assert model.start == pytest.approx(np.log(ones / zeros), abs=1e-12)
+        # The first stump parts the classes, so each leaf's value tells how many rows it was fitted on.
+        p = ones / half.size
+        steps = [-0.5 * zeros * p / (zeros * p * (1 - p) + 3), 0.5 * ones * (1 - p) / (ones * p * (1 - p) + 3)]
+        assert sorted(model.trees.value[1:3]) == pytest.approx(steps)
+        return model
+
+    space = QUICK | {"depth": 1, "split_noise": 0, "stop_rule": ["wait", "threshold"], "stop_wait": 2}
+    chosen = TrainingSettings.read(spark, settings(draws=2, at_once=1, spaces={"symmetric": space}))
+    trials = run_study(spark, chosen, fit_and_count).orderBy("trial").collect()
+    assert [120 - (own.tp + own.fp + own.fn + own.tn) for own in trials] == counts
+
+
+def test_null_words_and_quoted_line_breaks_lose_no_feature_and_no_row(home, settings, capsys):
+    rows = pd.read_csv(home / "data/train.csv", dtype=str)
+    rows.loc[3, ["Age", "Name"]] = "null", "Doe,\nPat"
+    rows.to_csv(home / "data/train.csv", index=False, na_rep="NA", encoding="utf-8-sig")
+    assert main(["search", settings(describe_input=True)]) == 0
+    assert "features: Age, Deck_A, upper, Deck_B\n" in (home / "model/winner_20240319/description.txt").read_text()
+    assert report(home, "shape")["rows"] == 120 and list(report(home, "left_out_columns")) == ["Name"]
+
+    assert main(["search", settings(numbers=["Age"], null_words=["null"])]) == 1
+    assert "no numbers or null_words: {'Age': 'NA'}" in capsys.readouterr().err
+
+
+def test_a_network_is_trained_by_epochs_and_can_score_afterwards(spark, home, settings):
+    network = {"hidden_layers": "6,4", "activation": "tanh", "solver": "sgd", "learning_rate": 0.3}
+    chosen = settings(spaces={"mlp": network}, epochs=4, rate_decay=0.8, holdout_share=0.3)
+    phases = run_job(spark, "train", chosen).collect()
+    assert len(phases) == 8 and {own.kept_accuracy for own in phases} == {1}
+    assert "hidden_layers: 6,4" in (home / "model/winner_20240319/description.txt").read_text()
+    assert main(["score", chosen]) == 0 and submitted(home).equals(answers(home))
+
+
 def test_an_output_never_replaces_a_folder_of_other_files(spark, home):
     with pytest.raises(FileExistsError, match="no earlier output"):
         write_csv(spark.range(1), str(home / "data"))
@@ -154,6 +195,7 @@ def test_profile_writes_its_side_reports(home, settings):
         ({"metric": "precision"}, "metric must be one of"),
         ({"mode": "fast"}, "mode must be one of"),
         ({"folds": 1}, "folds must be from 2"),
+        ({"bins": 256}, "bins must be from 2 to 255"),
         ({"folds": "3"}, "folds must be of type"),
         ({"holdout_share": 1.0}, "between 0 and 1"),
         ({"run_date": "today"}, "yyyymmdd"),
