@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -15,17 +13,13 @@ from pyspark.sql import functions as F
 
 from foldspar import storage
 from foldspar.llm.arrays import flat, slices
-from foldspar.session import ship_package
+from foldspar.session import freeing_shuffles, ship_package
 
 Store = Callable[[DataFrame], DataFrame]
 
 BATCH_BYTES = 2**19
 
 _SIEVE_WORDS = 2**21
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
-_cleanup_users: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str | None] = {}
 
 
 def text_of(column: str = "text") -> Column:
@@ -86,26 +80,6 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files as soon as the query ends."""
-    with _cleanup_lock:
-        if not _cleanup_users[spark]:
-            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP, None)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        _cleanup_users[spark] += 1
-    try:
-        yield
-    finally:
-        with _cleanup_lock:
-            _cleanup_users[spark] -= 1
-            if not _cleanup_users[spark]:
-                del _cleanup_users[spark]
-                spark.conf.unset(_SHUFFLE_CLEANUP)
-                if before := _cleanup_before.pop(spark):
-                    spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 class Sieve:
     """A bitmap of hashed keys, which spares most rows without a partner the shuffle of a join.
 

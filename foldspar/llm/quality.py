@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldspar.llm import arrays
-from foldspar.llm.corpus import freeing_shuffles, per_text
+from foldspar.llm.corpus import per_text
 from foldspar.llm.labelled import training_sample
 from foldspar.llm.network import Network
 from foldspar.llm.word_vectors import EMPHASIS, POOLED_WIDTH, WordVectors
-from foldspar.session import checked_broadcast
+from foldspar.session import checked_broadcast, freeing_shuffles
 
 TRAINING_ROWS = 50_000
 
