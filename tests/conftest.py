@@ -7,10 +7,6 @@ from foldspar.session import build_session
 from tests.odd_tables import odd_tables, write_tables
 
 
-def pytest_addoption(parser):
-    parser.addoption("--model-tables", help="run the model queries on this folder of tables")
-
-
 @pytest.fixture(scope="session")
 def spark():
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
