@@ -9,6 +9,7 @@ from functools import cache, lru_cache
 import numpy as np
 import pyarrow as pa
 
+from foldspar.functions.matrices import pack_rows
 from foldspar.llm import arrays
 from foldspar.llm.lexicon import Trie
 from foldspar.llm.words import WordMemo, Words
@@ -64,13 +65,13 @@ class FoldedWords:
         return cls(places, spellings, units)
 
     @staticmethod
-    def decode(spellings: list[bytes]) -> list[str]:
-        return [own.decode("utf-16-le") for own in spellings]
+    def decode(spellings: pa.Array) -> list[str]:
+        return [own.decode("utf-16-le") for own in spellings.to_numpy(zero_copy_only=False)]
 
 
 def fold(term: str) -> str:
     """A single word as the lexicon spells it."""
-    words = FoldedWords.decode(FoldedWords.of([term]).spellings.to_pylist())
+    words = FoldedWords.decode(FoldedWords.of([term]).spellings)
     if len(words) != 1:
         raise ValueError(f"a term must be one word, not {term!r}")
     return words[0]
@@ -122,14 +123,14 @@ def _context(words: FoldedWords, facts: np.ndarray, hits: np.ndarray, row: np.nd
 def _word_facts(lexicon: Lexicon) -> WordMemo:
     trie = Trie(lexicon.terms)
 
-    def look_up(spellings: list[bytes]) -> list[bytes]:
+    def look_up(spellings: pa.Array) -> pa.Array:
         words, facts = FoldedWords.decode(spellings), np.zeros(len(spellings), _FACTS)
         facts["term"], edits = trie.nearest(words)
         hits = [at for at in np.flatnonzero(facts["term"] >= 0) if words[at] not in lexicon.ordinary]
         facts["weight"][hits] = _PER_EDIT ** edits[hits]
         facts["addresses"] = [word in ADDRESSING for word in words]
         facts["reports"] = [word in REPORTING for word in words]
-        return facts.view(f"V{_FACTS.itemsize}").tolist()
+        return pack_rows(facts[:, None].view(np.uint8))
 
     return WordMemo(look_up)
 

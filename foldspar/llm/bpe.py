@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -96,7 +97,8 @@ class _Codec:
         self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._bytes = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
         self._split = regex.compile(pattern).finditer
-        self._chunked = ChunkedEncoder(self._ids) if pattern == SPLIT_PATTERN else None
+        lengths = np.array([len(piece) for piece in pieces])
+        self._chunked = ChunkedEncoder(self._ids, lengths) if pattern == SPLIT_PATTERN else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._chunked:

@@ -115,8 +115,9 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: list[str]) -> Iterator[list[int]]:
+        for text in texts:
+            yield tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     splitter = parts.get("pre_tokenizer") or {}
     is_plain = (
@@ -127,7 +128,8 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
         and all(token["special"] for token in parts.get("added_tokens", []))
     )
     if is_plain:
-        return ChunkedEncoder(encode)
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        return ChunkedEncoder(encode, np.array([len(token or "") for token in tokens]))
     return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
 
 

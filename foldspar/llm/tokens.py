@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,14 @@ from foldspar.llm import arrays
 from foldspar.llm.words import WordMemo
 
 # Larger batches repeat more of their words.
-TOKENIZED_AT_ONCE = 2**22
+TOKENIZED_AT_ONCE = 2**21
+
+_STRUNG_TOGETHER = 256
 
 # The first bytes of all white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_VISIBLE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,23 +35,36 @@ class ChunkedEncoder:
     """Encodes texts for a tokenizer with the usual byte-level split pattern.
 
     Under that pattern a space or line feed in front of a visible character always begins a new
-    pre-token, and cutting there changes no other. So ``encode`` needs to see only distinct chunks.
+    pre-token, as does a comma or full stop after a letter, and cutting there changes no other. So
+    ``encode`` needs to see only distinct chunks. ``token_bytes`` has the length of each token.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]]):
-        def packed(chunks: list[bytes]) -> list[bytes]:
-            return [array("i", ids).tobytes() for ids in encode([own.decode() for own in chunks])]
-
-        self._memo = WordMemo(packed)
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], token_bytes: np.ndarray):
+        self._encode, self._token_bytes = encode, token_bytes
+        self._memo = WordMemo(self._packed_ids)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = arrays.flat(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = _IS_VISIBLE[data[blanks + 1]]
+        is_cut[blanks], is_cut[stops] = _IS_VISIBLE[data[blanks + 1]], _IS_LETTER[data[stops - 1]]
         # A text's last blank has no character after it, whatever the next text begins with.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, id_offsets = arrays.flat(self._memo(arrays.binaries(data, cuts)), np.int32)
         return arrays.lists(ids, id_offsets[cuts.searchsorted(offsets)])
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """Chunks that begin with a blank can be strung together, which saves most calls."""
+        data, offsets = arrays.flat(chunks)
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        follows = ((first == ord(" ")) | (first == ord("\n"))) & _IS_VISIBLE[second]
+        follows[::_STRUNG_TOGETHER] = False
+        strings = arrays.binaries(data, offsets[np.append(~follows, True)]).cast(pa.string())
+        ids = np.fromiter(chain.from_iterable(self._encode(strings.to_pylist())), np.int32)
+        ends = arrays.offsets_of(self._token_bytes[ids])
+        if ends[-1] != len(data):
+            raise ValueError("the tokenizer does not cover all bytes")
+        return arrays.binaries(ids, ends.searchsorted(offsets))

@@ -119,7 +119,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tally = (2 * own["part"].to_numpy() + own["label"].to_numpy())[row]
             texts = np.zeros((len(coded.dictionary), 2 * _FOLDS), np.int64)
             np.add.at(texts.ravel(), 2 * _FOLDS * word + tally, 1)
-            spelled = pa.array(FoldedWords.decode(coded.dictionary.to_pylist()), pa.string())
+            spelled = pa.array(FoldedWords.decode(coded.dictionary), pa.string())
             yield pa.record_batch({"word": spelled, "texts": as_lists(texts)})
 
 

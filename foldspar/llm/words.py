@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from foldspar.llm import arrays
 
@@ -15,8 +15,7 @@ from foldspar.llm import arrays
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)], np.uint8)
 
 _CELL_MASKS = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_WORDS, _BYTES_PER_WORD = 800_000, 24
 
 
 class Words(NamedTuple):
@@ -62,25 +61,56 @@ class Words(NamedTuple):
 
 
 class WordMemo:
-    """Applies a costly function of words only to those that a worker has not met lately.
+    """Applies a costly function, from words to byte strings, only to words not met lately.
 
-    When it is full it keeps its older half, where the frequent words are.
+    It has a fixed size. When it is full it keeps its older half, where the frequent words are.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._results = _Shelf(), _Shelf()
+        self._places, self._count = np.full(4 * _REMEMBERED_WORDS, -1, np.int32), 0
 
     def __call__(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        results = list(map(self._known.get, distinct))
-        missing = [at for at, result in enumerate(results) if result is None]
-        new = distinct[missing].tolist()
-        for at, word, result in zip(missing, new, self._compute(new) if new else [], strict=True):
-            results[at] = result
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = result
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        return pa.array(results, pa.large_binary()).take(encoded.indices)
+        distinct, (data, offsets) = encoded.dictionary, arrays.flat(encoded.dictionary)
+        slot = Words(offsets[:-1], offsets[1:], offsets).hashes(data) % np.uint64(len(self._places))
+        place = self._places[slot]
+        is_known = place >= 0
+        is_known[is_known] = pc.equal(self._words.take(place[is_known]), distinct.filter(is_known))
+
+        new, found = distinct.filter(~is_known), self._results.take(place[is_known])
+        results = self._compute(new) if len(new) else found[:0]
+        is_free = place[~is_known] < 0
+        self._remember(new.filter(is_free), results.filter(is_free), slot[place < 0])
+        at = np.where(is_known, is_known.cumsum(), len(found) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([found, results]).take(at[encoded.indices.to_numpy()])
+
+    def _remember(self, words: pa.Array, results: pa.Array, slots: np.ndarray) -> None:
+        if self._words.put(self._count, words) and self._results.put(self._count, results):
+            self._places[slots] = self._count + np.arange(len(slots))
+            self._count += len(slots)
+        else:
+            self._count //= 2
+            self._places[self._places >= self._count] = -1
+
+
+class _Shelf:
+    """Byte strings in arrays of a fixed size, of which only the used part takes memory."""
+
+    def __init__(self) -> None:
+        self._offsets = np.zeros(_REMEMBERED_WORDS + 1, np.int32)
+        self._data = np.zeros(_REMEMBERED_WORDS * _BYTES_PER_WORD, np.uint8)
+
+    def put(self, place: int, values: pa.Array) -> bool:
+        """Store values from a place on, if there is room."""
+        (data, offsets), start = arrays.flat(values), int(self._offsets[place])
+        if place + len(offsets) > len(self._offsets) or start + len(data) > len(self._data):
+            return False
+        self._offsets[place : place + len(offsets)] = start + offsets
+        self._data[start : start + len(data)] = data
+        return True
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), places.max(initial=-1) + 1, buffers).take(places)

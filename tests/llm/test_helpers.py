@@ -30,10 +30,16 @@ def test_words_and_their_hashes_agree_with_splitting(texts):
 def test_a_memo_stays_right_when_it_has_to_forget(monkeypatch):
     monkeypatch.setattr(words, "_REMEMBERED_WORDS", 4)
     asked = []
-    memo = words.WordMemo(lambda new: asked.extend(new) or [word * 2 for word in new])
-    for batch in (b"a b a", b"b c d e f", b"a b f"):
-        assert memo(pa.array(batch.split())).to_pylist() == [word * 2 for word in batch.split()]
-    assert asked == b"a b c d e f f".split()
+
+    def doubled(new):
+        asked.extend(new.to_pylist())
+        return pa.array([word * 2 for word in new.to_pylist()])
+
+    memo, draw = words.WordMemo(doubled), np.random.default_rng(0)
+    rare = [[b"a", *(b"%d" % n * n for n in draw.integers(40, size=3))] for _ in range(200)]
+    for batch in [[], [b"a", b"a"], [b"a", b""], *rare]:
+        assert memo(pa.array(batch, pa.binary())).to_pylist() == [word * 2 for word in batch]
+    assert asked[:2] == [b"a", b""]
 
 
 def test_even_a_crowded_sieve_misses_no_key_and_loses_no_row(spark, monkeypatch):
