@@ -19,7 +19,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 BATCH_BYTES = 2**19
 
-_SIEVE_WORDS = 2**21
+# Spark's bitmaps have 32,768 bits each, so a sieve takes 16 MB at most.
+_BITMAP_BITS, _SIEVE_BITS = 2**15, 2**27
 
 
 def text_of(column: str = "text") -> Column:
@@ -83,26 +84,26 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 class Sieve:
     """A bitmap of hashed keys, which spares most rows without a partner the shuffle of a join.
 
-    It is broadcast, and has at most 2**21 words however many keys there are. It never misses a
+    It is broadcast, and has a fixed largest size however many keys there are. It never misses a
     key; the fuller it is, the more other rows it lets through to the exact join that follows.
     """
 
     def __init__(self, keys: DataFrame, key: Column):
-        word, bit = self._place(key)
-        words = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        self._words = storage.materialize(words)
+        number, bit = self._place(key)
+        bitmaps = keys.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit))
+        self._bitmaps = storage.materialize(bitmaps)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be among the keys, and those whose key is not."""
-        held, word, bits = map(spare_name, ("key", "word", "bits"))
-        own_word, own_bit = self._place(F.col(held))
-        words = F.broadcast(self._words.toDF(word, bits))
-        marked = rows.withColumn(held, key).join(words, own_word == F.col(word), "left")
-        passes = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bit) != 0
-        return tuple(marked.where(side).drop(held, word, bits) for side in (passes, ~passes))
+        held, number, bitmap = map(spare_name, ("key", "number", "bitmap"))
+        own_number, bit = self._place(F.col(held))
+        bitmaps = F.broadcast(self._bitmaps.toDF(number, bitmap))
+        marked = rows.withColumn(held, key).join(bitmaps, own_number == F.col(number), "left")
+        byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        passes = F.getbit(F.coalesce(byte, F.lit(0)), bit % 8) == 1
+        return tuple(marked.where(side).drop(held, number, bitmap) for side in (passes, ~passes))
 
     @staticmethod
     def _place(key: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(key), F.lit(64 * _SIEVE_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-        return F.shiftright(slot, 6), bit
+        slot = F.pmod(F.xxhash64(key), F.lit(_SIEVE_BITS))
+        return F.floor(slot / _BITMAP_BITS), slot % _BITMAP_BITS
