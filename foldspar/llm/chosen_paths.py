@@ -47,7 +47,7 @@ class PathSearch:
     threshold: float = 0.8
     recall: float = 0.99
     small_bucket: int = 32
-    task_sets: int = 30_000
+    task_sets: int = 16_000
     seed: int = 0
 
     def __post_init__(self) -> None:

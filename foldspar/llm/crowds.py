@@ -8,6 +8,8 @@ distinct texts, as an exact count of its links must.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from foldspar.llm import arrays
 from foldspar.llm.corpus import Store
 
-BLOCK_SETS = 2048
+BLOCK_SETS = 1024
 
 # A set whose difference has so many shingles takes the room of one more set in its block.
-_SHINGLES_PER_PLACE = 1024
+_SHINGLES_PER_PLACE = 512
+_SMALLEST_BLOCK = 128
 _COLUMNS_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
@@ -46,7 +49,11 @@ def crowd_links(
         .drop("shingles", "usual")
     )
     room = F.sum(1 + F.size("difference") / _SHINGLES_PER_PLACE)
-    counts = store(reduced.groupBy("root").agg(F.ceil(room / block_sets).alias("blocks")))
+    # Blocks are made smaller than they have to be where that gives every partition a tile.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.least(F.ceil(room / _SMALLEST_BLOCK), F.lit(math.isqrt(2 * partitions)))
+    blocks = F.greatest(F.ceil(room / block_sets), spread).alias("blocks")
+    counts = store(reduced.groupBy("root").agg(blocks))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold)
