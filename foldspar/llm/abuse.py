@@ -17,10 +17,10 @@ from foldspar.llm.words import WordMemo, Words
 CONTEXT_WORDS = 5
 
 # Words that address someone, and words that report speech or speak of words, without accents.
-ADDRESSING = frozenset("you your youre yourself u ur bist dein deine dich toi vous eres usted".split())
-REPORTING = frozenset(
-    "said says wrote writes called calling quote quoted quotes word term slur insult alleged "
-    "sagte schrieb nannte wort zitat dit ecrit traite mot citation dijo escribio llamo palabra".split()
+ADDRESSING = set("you your youre yourself u ur bist dein deine dich toi vous eres usted".split())
+REPORTING = set(
+    "said says wrote writes called calling quote quoted quotes word term slur insult alleged sagte "
+    "schrieb nannte wort zitat dit ecrit traite mot citation dijo escribio llamo palabra".split()
 )
 # Digits that stand for letters, and signs that hide a letter in the middle of a word.
 DIGITS_AS_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -61,7 +61,8 @@ class FoldedWords:
         folded[inner] = signs[units[inner]]
         is_letter = folded > 0
         places = Words.find(is_letter, arrays.offsets_of([len(own) // 2 for own in encoded]))
-        spellings = arrays.binaries(folded[is_letter], arrays.offsets_of(places.stop - places.start))
+        offsets = arrays.offsets_of(places.stop - places.start)
+        spellings = arrays.binaries(folded[is_letter], offsets)
         return cls(places, spellings, units)
 
     @staticmethod
@@ -97,7 +98,10 @@ def evidence(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
     return np.log1p(np.column_stack([total, 100 * total / (words.places.counts + 20)]))
 
 
-def _context(words: FoldedWords, facts: np.ndarray, hits: np.ndarray, row: np.ndarray) -> np.ndarray:
+def _context(
+    words: FoldedWords, facts: np.ndarray, hits: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    """For each hit, the factor that the window of words around it earns."""
     places, reach = words.places, CONTEXT_WORDS
     wanted = hits[:, None] + np.arange(-reach, reach + 1)
     window = wanted.clip(places.offsets[row, None], places.offsets[row + 1, None] - 1)
@@ -126,7 +130,8 @@ def _word_facts(lexicon: Lexicon) -> WordMemo:
     def look_up(spellings: pa.Array) -> pa.Array:
         words, facts = FoldedWords.decode(spellings), np.zeros(len(spellings), _FACTS)
         facts["term"], edits = trie.nearest(words)
-        hits = [at for at in np.flatnonzero(facts["term"] >= 0) if words[at] not in lexicon.ordinary]
+        matched = np.flatnonzero(facts["term"] >= 0)
+        hits = [at for at in matched if words[at] not in lexicon.ordinary]
         facts["weight"][hits] = _PER_EDIT ** edits[hits]
         facts["addresses"] = [word in ADDRESSING for word in words]
         facts["reports"] = [word in REPORTING for word in words]

@@ -69,7 +69,7 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of keys below 2**36, which sorting plain numbers does several times faster."""
+    """A stable argsort of keys below 2**36; sorting plain numbers is several times faster."""
     bits = len(keys).bit_length()
     packed = keys.astype(np.int64) << bits | np.arange(len(keys))
     packed.sort()

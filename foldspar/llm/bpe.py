@@ -83,7 +83,7 @@ def encode(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN) -> DataF
 
 
 def decoded(spark: SparkSession, model: bytes, token_ids: Column | str) -> Column:
-    """The bytes of a list of ids. A null list gives none; an id that the model lacks is an error."""
+    """The bytes of a list of ids. A null list gives none; an unknown id is an error."""
     shared = checked_broadcast(spark, model)
     ship_package(spark)
     decode = F.arrow_udf(lambda ids: _codec(shared.value, SPLIT_PATTERN).decode(ids), "binary")

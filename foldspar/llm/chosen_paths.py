@@ -2,8 +2,8 @@
 Similarity Join".
 
 A set's tokens are the places of its MinHash sketch with their values. A *run* begins with all sets
-in one bucket. A bucket samples ``1 / threshold`` places on average and is split by the tokens there,
-so a similar pair expects to stay together in at least one child. Splitting goes on until a bucket is
+in one bucket. A bucket samples ``1 / threshold`` places on average and is split by the tokens in
+them, so a similar pair expects to stay together in one child. Splitting goes on until a bucket is
 
 - *small*: all its sketches are compared, and pairs that agree enough are candidates, or
 - *dense*: its sets are so alike that no split would part them. It is passed on as a *crowd*.
@@ -57,8 +57,8 @@ class PathSearch:
     @cached_property
     def _agreements(self) -> np.ndarray:
         """The chance that the sketches of a pair at the threshold agree in 0, 1, 2, ... places."""
-        size, p = SKETCH_SIZE, self.threshold
-        return np.array([math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size + 1)])
+        n, p = SKETCH_SIZE, self.threshold
+        return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
     @cached_property
     def least_agreement(self) -> int:
@@ -106,7 +106,8 @@ def _round(sets: DataFrame, depth: int, search: PathSearch, store: Store) -> Ite
         pivot = F.min_by("node", F.xxhash64("path", "node")).alias("pivot")
         sizes = members.groupBy("path").agg(F.count("*").alias("size"), pivot)
         buckets = store(sizes.where(F.col("size") > 1))
-        rows, has_large = buckets.agg(F.sum(F.when(~is_large, F.col("size"))), F.max(is_large)).first()
+        figures = F.sum(F.when(~is_large, F.col("size"))), F.max(is_large)
+        rows, has_large = buckets.agg(*figures).first()
 
         handy = members.join(buckets.where(~is_large), "path", "left_semi").join(sets, "node")
         yield store(_search_in_tasks(handy, rows, splits_left, unsplit, search))

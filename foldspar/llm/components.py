@@ -13,7 +13,7 @@ from foldspar.llm.corpus import Store
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` that an edge (two columns) joins to another, and its least relative, ``root``."""
+    """Each ``node`` that an edge joins to another, and its least relative, the ``root``."""
     edges = store(_downwards(edges))
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("other", "node"))

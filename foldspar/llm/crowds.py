@@ -28,7 +28,7 @@ _ROUNDING = 1e-9
 
 
 def is_similar(shared, sizes, threshold: float):
-    """Whether two sets with so many shared members, and sizes that add up so, reach the threshold."""
+    """Whether two sets reach the threshold, given their overlap and the sum of their sizes."""
     return shared >= sizes * (threshold / (1 + threshold)) - _ROUNDING
 
 
@@ -69,7 +69,8 @@ def crowd_links(
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    node, copies, size, block = (tile[own].to_numpy() for own in ("node", "copies", "size", "block"))
+    names = "node", "copies", "size", "block"
+    node, copies, size, block = (tile[name].to_numpy() for name in names)
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     shingles, offsets = arrays.unlisted(tile["difference"].combine_chunks())
     # Two sets share what their differences share, plus half of each one's size less its difference.
@@ -80,7 +81,8 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
 
     linked = np.zeros(len(node), np.int64)
     linked[left], linked[right] = is_link @ copies[right], copies[left] @ is_link
-    links = {"node": node, "linked_copies": linked, "other": node[_roots(is_link, left, right, len(node))]}
+    roots = _roots(is_link, left, right, len(node))
+    links = {"node": node, "linked_copies": linked, "other": node[roots]}
     return pa.table(links).filter(linked > 0)
 
 

@@ -13,21 +13,24 @@ import regex
 
 from foldspar.llm import person_names as names
 
+_SECRET_NAME = "(?i:password|passwd|secret|token|api[_-]?key)"
 # Each pattern's named group is the part to replace; a top-level domain or a country code stays.
 _PATTERNS = (
     r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)*)\.\p{L}{2,}",
     r"\b(?:AKIA|ASIA)(?P<secret>[0-9A-Z]{16})\b",
     r"\b(?:gh[opsu]_|sk-|xox[abp]-)(?=[\w-]{0,99}[0-9])(?P<secret>[\w-]{20,}+)",
-    r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"'](?P<secret>[^\s\"']{6,}+)",
-    r"(?i:password|passwd|secret|token|api[_-]?key)(?:=|(?: =|:) ?(?=\S{0,99}[0-9]))(?P<secret>\w\S{5,}+)",
+    _SECRET_NAME + r"[\"']? ?[=:] ?[\"'](?P<secret>[^\s\"']{6,}+)",
+    _SECRET_NAME + r"(?:=|(?: =|:) ?(?=\S{0,99}[0-9]))(?P<secret>\w\S{5,}+)",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
     r"(?<![\w+])\+(?:[0-9]{1,3}[ .-]|[17]|[2-9][0-9])"
-    r"(?P<phone>(?:\([0-9]{1,4}\) ?)?[0-9]{1,12}(?:[ .-][0-9]{2,8}(?![0-9]|(?:\.[0-9]+){3})){0,4})(?!\w)",
+    r"(?P<phone>(?:\([0-9]{1,4}\) ?)?[0-9]{1,12}"
+    r"(?:[ .-][0-9]{2,8}(?![0-9]|(?:\.[0-9]+){3})){0,4})(?!\w)",
     r"(?<![\w-]|[0-9]\.)(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!\w)",
     r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     r"(?<!\w|[0-9]\.)(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])",
     r"(?<![\w:])(?P<ip>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])",
-    r"(?<!\w|[0-9]\.)(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})(?!\w)",
+    r"(?<!\w|[0-9]\.)"
+    r"(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})(?!\w)",
 )
 _STRUCTURED = regex.compile("|".join(_PATTERNS))
 # Every structured entity holds one of these, and none spans lines.
@@ -38,7 +41,8 @@ _WORD = r"(?:O'|Mc)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_WORD}) )?|(?:(?P<given>\L<given>) ){{1,2}})"
     rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<family>{_WORD})\b"
-    rf"|(?P<family>[{names.HAN_FAMILY_NAMES}])(?P<given>\p{{Han}}{{1,2}})?(?P<title>\L<han_titles>)",
+    rf"|(?P<family>[{names.HAN_FAMILY_NAMES}])"
+    r"(?P<given>\p{Han}{1,2})?(?P<title>\L<han_titles>)",
     titles=list(names.TITLES),
     given=list(names.GENDER_OF),
     han_titles=list(names.HAN_TITLES),
@@ -59,7 +63,8 @@ class Mention(NamedTuple):
 
 def find_mentions(texts: pa.Array) -> Iterator[list[Mention]]:
     """The mentions of each text in order; of two that overlap, the earlier or else longer one."""
-    hints = (pc.match_substring_regex(texts, own).to_pylist() for own in (_TELLTALE, _NAME_TELLTALE))
+    telltales = _TELLTALE, _NAME_TELLTALE
+    hints = (pc.match_substring_regex(texts, own).to_pylist() for own in telltales)
     for text, has_data, has_names in zip(texts, *hints):
         found = list(_structured(text.as_py())) if has_data else []
         found += _persons(text.as_py()) if has_names else []
@@ -114,7 +119,7 @@ def _address(written: str) -> str | None:
 
 
 def _persons(text: str) -> list[Mention]:
-    """Names after a title or a common given name, and every other place where a part of one stands."""
+    """Names after a title or a common given name, and every other place where their parts stand."""
     found, parts = [], {}
     for match in _PERSON.finditer(text):
         if match["family"] in match.captures("given"):

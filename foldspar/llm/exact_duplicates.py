@@ -28,7 +28,7 @@ def mark_duplicates(
 
     Texts are equal if they are identical once A to Z are in lower case, so all empty and null texts
     form one group. A null id ranks below all others. Repeated rows count towards the size, and are
-    marked alike. Given a stored ``length``, which equal texts must share, the first step reads no text.
+    marked alike. Given a stored ``length`` that equal texts share, the first step reads no text.
     """
     keep_id, size, digest = map(spare_name, ("keep_id", "size", "digest"))
     compared, unique = _refined(docs, prefix_chars, length, digest, keep_id, size)
@@ -64,7 +64,8 @@ def _refined(
     """The rows compared in full, with three columns of the given names, and the unique rest."""
     length = F.octet_length(text_of()) if length is None else length
     prefix = F.substring(text_of(), 1, prefix_chars)
-    prefix_hash = F.xxhash64(length, F.translate(prefix, string.ascii_uppercase, string.ascii_lowercase))
+    prefix = F.translate(prefix, string.ascii_uppercase, string.ascii_lowercase)
+    prefix_hash = F.xxhash64(length, prefix)
 
     same_length, _ = _shared_keys(docs, length).split(docs, length)
     same_prefix, unique = _shared_keys(same_length, prefix_hash).split(docs, prefix_hash)

@@ -2,8 +2,8 @@
 
 A rolling hash of the last seven bytes ends a chunk about once per *block size*, so an edit moves
 only the borders near it. Each chunk gives one letter of a signature. A fingerprint reads
-``size:signature:signature``, the second being that for twice the size. Two fingerprints are compared
-by the edit distance of their signatures at a block size that both have.
+``size:signature:signature``, the second being that for twice the size. Two fingerprints are
+compared by the edit distance of their signatures at a block size that both have.
 
 The hash functions are this module's own, so fingerprints from other tools are not comparable.
 """

@@ -33,7 +33,7 @@ _QUEUED, _CHAINED, _SEED = range(3)
 
 
 def suffix_array(data: np.ndarray, cap: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of bytes in order, and how much each shares with the one before, up to ``cap``."""
+    """The suffixes in order, and how much each shares with the one before, up to ``cap``."""
     symbols = scratch.zeros(len(data) + _STRIDE, np.uint8)
     symbols[: len(data)] = data
     return _sort(_Text.of(symbols, 256, scratch), cap)
@@ -79,7 +79,7 @@ class _Text:
         return SpillingQueue(self.borders, fields, self.index_type, self.scratch)
 
     def mirrored(self) -> _Text:
-        """The text with its alphabet reversed, which turns a descending scan into an ascending one."""
+        """The text with its alphabet reversed, on which a descending scan is an ascending one."""
         alphabet = int(self.borders[-1])
         symbols = self.scratch.zeros(len(self.symbols), self.symbols.dtype)
         np.subtract(alphabet - 1, self.symbols, out=symbols)
@@ -140,7 +140,7 @@ def _valleys(text: _Text) -> np.ndarray:
 
 
 def _named_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
-    """Rank the stretches from each valley to the next: their names, how many differ, their order."""
+    """Rank the stretches from valley to valley: their names, how many differ, and their order."""
     count = len(valleys) - 1
     number = text.indices(len(text) // 2 + 1)
     for part in text.scratch.parts(count):
@@ -194,7 +194,7 @@ def _induce(
 def _descending(
     text: _Text, valleys: np.ndarray, shared: np.ndarray, cap: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Both scans. The second meets all suffixes from the largest down, seeded by the falling ones."""
+    """Both scans. The second, seeded by the falling suffixes, meets all from the largest down."""
     falling, lengths, count = text.indices(len(text)), text.lengths(len(text) + 1, cap), 0
     for found, with_smaller, is_seed in _Scan(text, cap).run(valleys, shared, from_end=True):
         own = np.flatnonzero(~is_seed)
@@ -243,7 +243,7 @@ class _Scan:
                     yield self._visit(tuples, np.full(tuples.shape[1], _SEED, np.int8), first)
 
     def _visit(self, tuples: np.ndarray, origin: np.ndarray, lowest: int) -> tuple[np.ndarray, ...]:
-        """Take sorted tuples, and queue the suffixes just left of them from symbol ``lowest`` up."""
+        """Take sorted tuples, and queue the suffixes just left of them from ``lowest`` up."""
         (symbol, position, _), is_seed = tuples, origin == _SEED
         before = self._text.symbols.take(position - 1)
         sources = np.flatnonzero((before >= np.maximum(symbol + is_seed, lowest)) & (position > 0))

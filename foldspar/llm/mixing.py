@@ -2,8 +2,8 @@
 
 Tokens are summed for each *cell*, a combination of, say, source, language and topic. Iterative
 proportional fitting then scales the cells' weights to each dimension's targets in turn until all
-hold. A weight is the probability with which the cell's documents are drawn, so it stops at 1 and the
-other cells make up for it. Documents are never shuffled or repeated.
+hold. A weight is the probability with which the cell's documents are drawn, so it stops at 1 and
+the other cells make up for it. Documents are never shuffled or repeated.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def calibrate(
 ) -> DataFrame:
     """One row per cell: its value for each marginal, its ``tokens`` and its ``probability``.
 
-    ``budget`` is the share of all tokens to draw. Where the corpus is too poor in some value for the
-    targets, all of that value is taken and a warning tells how large the gap is.
+    ``budget`` is the share of all tokens to draw. Where the corpus is too poor in some value for
+    the targets, all of that value is taken and a warning tells how large the gap is.
     """
     if not 0 < budget <= 1 or not marginals or {"tokens", "probability"} & set(marginals):
         raise ValueError("give a budget above 0 and up to 1, and marginals with names of their own")

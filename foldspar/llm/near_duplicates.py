@@ -124,8 +124,8 @@ def _pair_links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     """The confirmed pairs, once from either end."""
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     ends = (
-        F.struct(*(F.col(own).alias(name) for own, name in zip(end, ("node", "linked_copies", "other"))))
-        for end in (("node", "other_copies", "other"), ("other", "copies", "node"))
+        F.expr("struct(node, other_copies AS linked_copies, other)"),
+        F.expr("struct(other AS node, copies AS linked_copies, node AS other)"),
     )
     return (
         pairs.join(sets, "node")

@@ -57,7 +57,8 @@ def fit_temperature(logits: np.ndarray, label: np.ndarray) -> float:
     """The divisor with the least log-loss. Platt's softened labels keep it from running to zero."""
     ones = label.sum()
     target = np.where(label, (ones + 1) / (ones + 2), 1 / (len(label) - ones + 2))
-    losses = [np.mean(np.logaddexp(0, logits / own) - target * logits / own) for own in _TEMPERATURES]
+    cooled = (logits / temperature for temperature in _TEMPERATURES)
+    losses = [np.mean(np.logaddexp(0, own) - target * own) for own in cooled]
     return float(_TEMPERATURES[np.argmin(losses)])
 
 

@@ -11,16 +11,18 @@ FEMALE, MALE, UNKNOWN = "f", "m", "-"
 GIVEN_NAMES = {
     ("LATIN", FEMALE): (
         "Alice Anna Barbara Camille Carmen Claire Elizabeth Emily Emma Fatima Hannah Isabel Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie Mary Monika Nathalie "
-        "Olivia Patricia Petra Priya Sabine Sarah Sofía Sophie Susan Ursula"
+        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie Mary Monika "
+        "Nathalie Olivia Patricia Petra Priya Sabine Sarah Sofía Sophie Susan Ursula"
     ).split(),
     ("LATIN", MALE): (
         "Ahmed Andreas Antonio Bob Carlos Charles Daniel David François Hans Jacques James Javier "
-        "John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Mohammed Nicolas Paul "
-        "Peter Philippe Pierre Raj Richard Robert Stefan Thomas William Wolfgang"
+        "John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Mohammed Nicolas "
+        "Paul Peter Philippe Pierre Raj Richard Robert Stefan Thomas William Wolfgang"
     ).split(),
     ("CYRILLIC", FEMALE): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("CYRILLIC", MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    ("CYRILLIC", MALE): (
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей"
+    ).split(),
     ("GREEK", FEMALE): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
     ("GREEK", MALE): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
 }
@@ -51,7 +53,11 @@ _GIVEN_ENDINGS = {
     "CYRILLIC": {FEMALE: "на лия ра", MALE: "н мир слав", UNKNOWN: "ша ня"},
     "GREEK": {FEMALE: "νη λία ρα", MALE: "νος ρης λας", UNKNOWN: "ρι λι"},
 }
-_FAMILY_ENDINGS = {"LATIN": "nson rez ller rd ni", "CYRILLIC": "нов рев кин", "GREEK": "δάκης πούλου"}
+_FAMILY_ENDINGS = {
+    "LATIN": "nson rez ller rd ni",
+    "CYRILLIC": "нов рев кин",
+    "GREEK": "δάκης πούλου",
+}
 # Slavic family names with these endings take a further "а" for a woman.
 SLAVIC_ENDINGS = ("ов", "ев", "ёв", "ин")
 

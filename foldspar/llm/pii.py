@@ -3,7 +3,7 @@
 It finds e-mail addresses, telephone, card, account and social security numbers, IP addresses, keys
 and passwords, and names that follow a title or begin with a common given name.
 
-- **Coreference.** An entity has one surrogate in all documents, however it is spaced or capitalised.
+- **Coreference.** An entity has one surrogate everywhere, however it is spaced or capitalised.
   Given and family names are entities of their own, so "Ms Weber" still is "Anna Weber".
 - **Distinctness.** No two entities get the same surrogate, and none gets the value of a real entity
   of the corpus. An entity whose proposal collides draws again.
@@ -21,16 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.llm import surrogates
-from foldspar.llm.corpus import (
-    Sieve,
-    Store,
-    id_of,
-    per_text,
-    spare_name,
-    text_of,
-    working_tables,
-)
-from foldspar.llm.entities import find_mentions
+from foldspar.llm.corpus import Sieve, Store, id_of, per_text, spare_name, text_of, working_tables
+from foldspar.llm.entities import Mention, find_mentions
 from foldspar.operators.joins import union_all
 from foldspar.storage import materialize
 
@@ -38,6 +30,8 @@ _ENTITY = pa.struct({"tag": pa.string(), "kind": pa.string(), "form": pa.string(
 _PROPOSAL = pa.struct({"surrogate": pa.string(), "claim": pa.string()})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _REWRITTEN = pa.struct({"text": pa.string(), "replaced": pa.list_(_SPAN)})
+_ENTITIES = "array<struct<tag: string, kind: string, form: string>>"
+_PROPOSED = "struct<surrogate: string, claim: string>"
 _SPANS = "array<struct<kind: string, start: int, stop: int>>"
 
 
@@ -51,9 +45,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a secret key")
     spark, row_key = docs.sparkSession, F.xxhash64(id_of(), text_of())
-    found = per_text(spark, partial(_entities, key), "array<struct<tag string, kind string, form string>>")
+    found = per_text(spark, partial(_entities, key), _ENTITIES).alias("found")
     with working_tables(spark) as store:
-        uses = store(docs.select(row_key.alias("row"), found.alias("found")).select("row", F.inline("found")))
+        uses = store(docs.select(row_key.alias("row"), found).select("row", F.inline("found")))
         entities = store(uses.groupBy("tag", "kind").agg(F.max("form").alias("form")))
         needs = materialize(
             uses.join(_assigned(entities, key, store), "tag")
@@ -63,7 +57,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     row, pairs, result = map(spare_name, ("row", "pairs", "result"))
     likely, clean = Sieve(needs, F.col("row")).split(docs, row_key)
-    rewrite = F.arrow_udf(lambda *own: _rewritten(key, *own), f"struct<text: string, replaced: {_SPANS}>")
+    rewrite = F.arrow_udf(partial(_rewritten, key), f"struct<text: string, replaced: {_SPANS}>")
     rewritten = (
         likely.join(needs.toDF(row, pairs), row_key == F.col(row), "left")
         .withColumn(result, rewrite(F.make_valid_utf8(text_of()), pairs))
@@ -77,20 +71,21 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _entities(key: bytes, texts: pa.Array) -> pa.Array:
-    described = (
-        {(surrogates.tag_of(key, own.kind, own.value), own.kind, surrogates.form_of(own)) for own in found}
-        for found in find_mentions(texts)
-    )
-    return pa.array(list(map(sorted, described)), pa.list_(_ENTITY))
+    def described(mention: Mention) -> tuple[str, str, str]:
+        tag = surrogates.tag_of(key, mention.kind, mention.value)
+        return tag, mention.kind, surrogates.form_of(mention)
+
+    found = [sorted(set(map(described, mentions))) for mentions in find_mentions(texts)]
+    return pa.array(found, pa.list_(_ENTITY))
 
 
 def _assigned(entities: DataFrame, key: bytes, store: Store) -> DataFrame:
-    """Each entity's ``surrogate``. A proposal *claims* the tag that it would have as a real value."""
-    pending, settled = entities, []
+    """Each entity's ``surrogate``. A proposal *claims* the tag it would have as a real value."""
+    pending, settled, real = entities, [], entities.select(F.col("tag").alias("claim"))
     for attempt in count():
-        taken = union_all([entities.select(F.col("tag").alias("claim"))] + [own.select("claim") for own in settled])
-        propose = F.arrow_udf(partial(_proposals, key, attempt), "struct<surrogate string, claim string>")
-        proposed = pending.withColumn("proposal", propose.asNondeterministic()("tag", "kind", "form"))
+        taken = union_all([real, *(own.select("claim") for own in settled)])
+        propose = F.arrow_udf(partial(_proposals, key, attempt), _PROPOSED).asNondeterministic()
+        proposed = pending.withColumn("proposal", propose("tag", "kind", "form"))
         winners = store(
             proposed.select("tag", "proposal.*")
             .join(taken, "claim", "left_anti")
@@ -108,7 +103,8 @@ def _proposals(key, attempt, tags, kinds, forms):
         surrogate = surrogates.propose(key, tag, kind, form, attempt)
         return surrogate, surrogates.tag_of(key, kind, surrogate)
 
-    return pa.array(list(map(proposal, *(own.to_pylist() for own in (tags, kinds, forms)))), _PROPOSAL)
+    columns = (own.to_pylist() for own in (tags, kinds, forms))
+    return pa.array(list(map(proposal, *columns)), _PROPOSAL)
 
 
 def _rewritten(key: bytes, texts: pa.Array, pairs: pa.Array) -> pa.Array:

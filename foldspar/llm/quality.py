@@ -30,8 +30,8 @@ class QualityModel:
     def score(self, spark: SparkSession) -> Column:
         """The probability of label 1, from the whole text and nothing else.
 
-        So ids play no part, and repeated rows score alike. Empty and null texts share the score of a
-        text without words.
+        So ids play no part, and repeated rows score alike. Empty and null texts share the score of
+        a text without words.
         """
         shared = checked_broadcast(spark, self)
 

@@ -16,7 +16,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +81,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records, read in sequence and checked: number, ``start``, ``doc_id`` and ``token_ids``."""
+    """All records, read in sequence and checked: number, ``start``, id and ``token_ids``."""
     files, source = _files_for_tasks(spark, folder)
     return files.mapInArrow(lambda own: _fetch(source, _index_entries(source, own)), _RECORDS)
 
@@ -150,7 +149,7 @@ def _write_files(
     frames: Iterator[tuple[bytes, int]], target: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Fill one file after another; their names sort in the order of their records."""
-    files, folder = FileSystem.from_uri(target)
+    files, folder = storage.file_system(target)
     for number, first in enumerate(frames):
         name = f"part-{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex}"
         entries, size = [], 0
@@ -168,7 +167,7 @@ def _write_files(
 
 
 def _index_entries(source: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(source)
+    files, folder = storage.file_system(source)
     for file in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with files.open_input_stream(f"{folder}/{file['file']}.index") as stream:
             content = stream.read()
@@ -187,7 +186,7 @@ def _index_entries(source: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _fetch(source: str, index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(source)
+    files, folder = storage.file_system(source)
     for batch in index:
         for rows in arrays.slices(arrays.offsets_of(batch["size"].to_numpy()), _FRAMED_AT_ONCE):
             entries = batch[rows]

@@ -284,7 +284,7 @@ def _repeated_spans(
 
 
 def _without_later_copies(pieces: DataFrame) -> DataFrame:
-    """A piece that an earlier document has as well is a repeat as a whole, and loses its content."""
+    """A piece that an earlier document has too is a repeat as a whole, and loses its content."""
     keyed = pieces.withColumn("digest", F.unhex(F.sha2("content", 256)))
     earliest = keyed.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
     # Joined to a checkpoint rather than to the aggregate, a frequent digest can be split up.
@@ -391,6 +391,7 @@ def _without(content: Column, spans: Column) -> Column:
     stops = F.concat(spans["start"], F.array(F.octet_length(content).cast("long")))
 
     def kept_parts(whole: Column) -> Column:
-        return F.zip_with(starts, stops, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+        parts = F.zip_with(starts, stops, lambda a, b: F.substring(whole, a + 1, b - a))
+        return parts.cast("array<string>")
 
     return F.array_join(F.transform(F.array(content), kept_parts)[0], "").cast("binary")

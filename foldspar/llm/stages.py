@@ -38,7 +38,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are judged by their text alone, a null one as empty. Without any labels all stay.
     """
-    score, held = fit_quality(docs, training_labels(spark, sf_dir)).score(spark), spare_name("score")
+    score = fit_quality(docs, training_labels(spark, sf_dir)).score(spark)
+    held = spare_name("score")
     return docs.withColumn(held, score).where(F.col(held) >= LEAST_QUALITY).drop(held)
 
 
@@ -64,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with ``token_ids`` in place of its text, ``n_tokens``, and whether it ``round_trips``.
+    """Every row with ``token_ids`` for its text, ``n_tokens``, and whether it ``round_trips``.
 
     A null text gives no tokens, like an empty one. Columns of those three names are replaced.
     """

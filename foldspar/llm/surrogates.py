@@ -1,7 +1,7 @@
 """Made-up values of the same type, script and format as real ones, drawn under a secret key.
 
-An entity is known by its *tag*, a keyed hash, and its *form*, which tells only what a surrogate must
-look like. Neither gives the value away, so they are all that has to leave a task.
+An entity is known by its *tag*, a keyed hash, and its *form*, which tells only what a surrogate
+must look like. Neither gives the value away, so they are all that has to leave a task.
 """
 
 from __future__ import annotations

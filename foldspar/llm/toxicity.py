@@ -1,9 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspellings and tells quotation from abuse.
 
-The lexicon starts from a few common insults. Labels add the words that toxic documents use and clean
-ones hardly do, in any language, and name the innocent neighbours of its terms. A logistic curve turns
-the evidence of a text into a probability. It is fitted on documents whose labels their lexicon has
-not seen, so that it allows for the lexicon's mistakes.
+The lexicon starts from a few common insults. Labels add the words that toxic documents use and
+clean ones hardly do, in any language, and name the innocent neighbours of its terms. A logistic
+curve turns the evidence of a text into a probability. It is fitted on documents whose labels their
+lexicon has not seen, so that it allows for the lexicon's mistakes.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ SEED_TERMS = tuple(
     "asshole bastard bitch cretin dumbass idiot imbecile jackass moron scumbag stupid".split()
 )
 SEED_NEIGHBOURS = frozenset(
-    "batch birch boron botch bustard butch cretan ditch hitch idiom itch mormon morn pitch witch".split()
+    "batch birch boron botch bustard butch cretan ditch hitch idiom itch mormon morn pitch "
+    "witch".split()
 )
 
 # Bounds on the size of a model.
@@ -66,7 +67,11 @@ class ToxicityModel:
         text without a hit.
         """
         shared = checked_broadcast(spark, self)
-        return per_text(spark, lambda own: pa.array(shared.value.probability(own.to_pylist())), "double")
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return pa.array(shared.value.probability(texts.to_pylist()))
+
+        return per_text(spark, compute, "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +106,9 @@ def fit_toxicity(
         def learn(held: int | None) -> Lexicon | pa.Table:
             parts = [part for part in range(_FOLDS) if part != held]
             lexicon = _learn_lexicon(sample, counts, parts, seeds)
-            return lexicon if held is None else _measured(sample.where(F.col("part") == held), lexicon)
+            if held is None:
+                return lexicon
+            return _measured(sample.where(F.col("part") == held), lexicon)
 
         whole, *unseen = concurrently(spark, learn, [None, *range(_FOLDS)])
     return ToxicityModel(whole, _fit_curve(pa.concat_tables(unseen)))
@@ -128,7 +135,8 @@ def _learn_lexicon(
 ) -> Lexicon:
     """Candidates are ranked by the likelihood ratio of their counts in toxic and clean texts."""
     sample = sample.where(F.col("part").isin(parts))
-    clean_texts, toxic_texts = sample.agg(*(F.count_if(F.col("label") == y) for y in (0, 1))).first()
+    sizes = (F.count_if(F.col("label") == y) for y in (0, 1))
+    clean_texts, toxic_texts = sample.agg(*sizes).first()
     clean, toxic = (sum(F.col("texts")[2 * part + y] for part in parts) for y in (0, 1))
     leans_toxic = (toxic > 0) & (toxic * clean_texts >= clean * _LEAST_LIFT * toxic_texts)
 
@@ -139,7 +147,8 @@ def _learn_lexicon(
             own * F.log(F.greatest(own, F.lit(1)) / F.greatest(share * texts, F.lit(1e-9)))
             for own, texts in ((clean, clean_texts), (toxic, toxic_texts))
         )
-        is_candidate = leans_toxic & (toxic >= _LEAST_TOXIC_TEXTS) & (F.length("word") <= LONGEST_TERM)
+        is_candidate = leans_toxic & (toxic >= _LEAST_TOXIC_TEXTS)
+        is_candidate &= F.length("word") <= LONGEST_TERM
         ranked = counts.where(is_candidate).orderBy(-surprise, "word").limit(MOST_TERMS)
         terms += _needed([row.word for row in ranked.collect()], sample.where(F.col("label") == 1))
 
@@ -149,7 +158,8 @@ def _learn_lexicon(
         term, edits = trie.nearest(words.to_pylist())
         return pa.array((term >= 0) & (edits > 0))
 
-    innocent = counts.where((clean > 0) & ~leans_toxic & F.arrow_udf(is_neighbour, "boolean")("word"))
+    is_close = F.arrow_udf(is_neighbour, "boolean")("word")
+    innocent = counts.where((clean > 0) & ~leans_toxic & is_close)
     ordinary = innocent.orderBy(-clean, "word").limit(MOST_ORDINARY_WORDS).collect()
     return Lexicon(terms, SEED_NEIGHBOURS.difference(terms) | {row.word for row in ordinary})
 
@@ -162,8 +172,10 @@ def _needed(candidates: list[str], toxic: DataFrame) -> list[str]:
     spellings = pa.array([own.encode("utf-16-le") for own in candidates], pa.binary())
 
     def present(texts: pa.Array) -> pa.Array:
-        words, has = FoldedWords.of(texts.to_pylist()), np.zeros((len(texts), len(spellings) + 1), bool)
-        has[words.places.rows, pc.index_in(words.spellings, spellings).fill_null(-1).to_numpy()] = True
+        words = FoldedWords.of(texts.to_pylist())
+        numbers = pc.index_in(words.spellings, spellings).fill_null(-1).to_numpy()
+        has = np.zeros((len(texts), len(spellings) + 1), bool)
+        has[words.places.rows, numbers] = True
         return pack_rows(np.packbits(has, axis=1, bitorder="little"))
 
     marks = toxic.select(per_text(toxic.sparkSession, present, "binary")).toArrow()[0]
@@ -183,7 +195,8 @@ def _measured(sample: DataFrame, lexicon: Lexicon) -> pa.Table:
     def measure(texts: pa.Array) -> pa.Array:
         return pack_rows(evidence(shared.value, texts.to_pylist()))
 
-    return sample.select("label", per_text(sample.sparkSession, measure, "binary").alias("x")).toArrow()
+    measured = per_text(sample.sparkSession, measure, "binary")
+    return sample.select("label", measured.alias("x")).toArrow()
 
 
 def _fit_curve(measured: pa.Table) -> tuple[float, ...]:

@@ -1,4 +1,4 @@
-"""Words of a batch of texts: where they lie, their hashes, and work remembered per distinct word."""
+"""Words of a batch of texts: where they lie, their hashes, and work remembered for each."""
 
 from __future__ import annotations
 

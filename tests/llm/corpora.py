@@ -73,7 +73,7 @@ CLASHING = "key count digest node label text_hash start tokens row word size spa
 
 
 def odd_documents(spark, clashing=()):
-    """The odd rows, with nulls in the other columns too, and extra columns that hold their names."""
+    """The odd rows, with nulls in the other columns too, and extra columns holding their names."""
     nulls = {name: F.when(F.col("doc_id") % 2 == 0, F.col(name)) for name in ("lang", "n_chars")}
     nulls["source"] = F.when(F.col("doc_id") > 2, F.col("source"))
     extras = {name: F.lit(name) for name in [*CLASHING, *clashing]}

@@ -85,7 +85,7 @@ def test_an_empty_table(spark, model):
 def test_the_query_on_the_standard_table(spark, sf_dir, rank_file):
     table, encoding = pd.read_parquet(f"{sf_dir}/documents.parquet"), tiktoken_for(rank_file)
     wanted = [
-        (doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, len(ids), *(hashlib.sha256(own).hexdigest() for own in (ids, text.encode())))
         for doc_id, text in zip(table.doc_id, table.text)
         for ids in [np.array(encoding.encode_ordinary(text), "<u4")]
     ]

@@ -3,7 +3,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from foldspar.llm.fingerprints import compare, edit_distance, fingerprint, likeness, with_fingerprints
+from foldspar.llm.fingerprints import (
+    compare,
+    edit_distance,
+    fingerprint,
+    likeness,
+    with_fingerprints,
+)
 from tests.llm.corpora import ODD_ROWS, collected, documents, edited, odd_documents, pairs_of, prose
 
 

@@ -45,7 +45,8 @@ def test_a_memo_stays_right_when_it_has_to_forget(monkeypatch):
 def test_even_a_crowded_sieve_misses_no_key_and_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(corpus, "_SIEVE_BITS", 128)
     sieve = corpus.Sieve(spark.range(0, 1000, 10), F.col("id"))
-    likely, others = (set(side.toPandas().id) for side in sieve.split(spark.range(1000), F.col("id")))
+    sides = sieve.split(spark.range(1000), F.col("id"))
+    likely, others = (set(side.toPandas().id) for side in sides)
     assert set(range(0, 1000, 10)) < likely and others == set(range(1000)) - likely
 
 

@@ -79,7 +79,7 @@ def test_bad_settings_are_refused(skewed, monkeypatch):
 
 
 def test_texts_with_one_keyword_share_a_topic(spark):
-    texts = ["Glacier melts as the glacier warms", "a glacier is a glacier anywhere", "so it is", None]
+    texts = ["Glacier melts as the glacier warms", "a glacier is a glacier here", "so it is", None]
     found = documents(spark, texts, 1).select(size_and_topic(spark, 1000)).collect()
     assert [row[0].n_tokens for row in found] == [6, 6, 3, 0]
     assert found[0][0].topic == found[1][0].topic != found[2][0].topic == found[3][0].topic == 0
@@ -102,7 +102,7 @@ def test_tables_without_tokens(spark, texts):
 
 def test_the_query_meets_its_smoothed_targets(spark, sf_dir):
     table = queries.source_mix(spark, sf_dir).toPandas()
-    assert table.doc_id.is_unique and len(table) == len(pd.read_parquet(f"{sf_dir}/documents.parquet"))
+    assert sorted(table.doc_id) == sorted(pd.read_parquet(f"{sf_dir}/documents.parquet").doc_id)
     for name in ("source", "lang", "topic"):
         roots = np.sqrt(pd.Series(shares(table, name, table.n_tokens)))
         found = shares(table, name, table.n_tokens * table.probability)

@@ -60,7 +60,8 @@ def mixed_corpus():
 def test_classes_and_links_match_brute_force(spark, search, block_sets):
     texts = mixed_corpus()
     result = jaccard_join(documents(spark, texts), search, block_sets=block_sets)
-    assert_matches_brute_force(result.toArrow().to_pylist(), list(enumerate(texts)), search.threshold)
+    rows = list(enumerate(texts))
+    assert_matches_brute_force(result.toArrow().to_pylist(), rows, search.threshold)
 
 
 def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_never_linked(spark):
@@ -68,7 +69,7 @@ def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_never_linke
     for pair in range(600):
         words = [f"w{pair}x{at}" for at in range(104)]
         texts += [" ".join(words), " ".join(words[: 84 if pair < 400 else 83])]
-    linked = [row.doc_id for row in jaccard_join(documents(spark, texts)).where("n_links = 1").collect()]
+    linked = jaccard_join(documents(spark, texts)).where("n_links = 1").toPandas().doc_id
     assert max(linked) < 800 and len(linked) >= 0.99 * 800
 
 

@@ -9,7 +9,7 @@ from tests.llm.test_near_duplicates import brute_force
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sf_dir, tmp_path, rank_file):
     result = corpus_pipeline.run(spark, sf_dir, str(tmp_path)).toPandas().set_index("doc_id")
-    paths = [f"{sf_dir}/documents.parquet", *(tmp_path / name for name, _ in corpus_pipeline.STAGES)]
+    paths = [f"{sf_dir}/documents.parquet", *(tmp_path / own for own, _ in corpus_pipeline.STAGES)]
     tables = [pd.read_parquet(path).set_index("doc_id").sort_index() for path in paths[:-1]]
     for before, after in zip(tables, tables[1:]):
         assert len(after) < len(before)

@@ -81,7 +81,8 @@ def test_without_both_classes_the_score_is_the_smoothed_share(spark, marks, scor
 
 def test_an_empty_table(spark):
     docs = documents(spark, [])
-    assert score_quality(docs, fit_quality(docs, labels(spark, [(1, 1)], "quality"))).collect() == []
+    model = fit_quality(docs, labels(spark, [(1, 1)], "quality"))
+    assert score_quality(docs, model).collect() == []
 
 
 def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sf_dir, tmp_path):
@@ -90,7 +91,8 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sf_dir, tmp_
     truth.assign(quality=truth.quality ^ is_held).to_parquet(tmp_path / "labels.parquet")
     pd.read_parquet(f"{sf_dir}/documents.parquet").to_parquet(tmp_path / "documents.parquet")
 
-    scores, misled = (queries.quality_scores(spark, str(own)).toPandas() for own in (sf_dir, tmp_path))
+    folders = sf_dir, str(tmp_path)
+    scores, misled = (queries.quality_scores(spark, own).toPandas() for own in folders)
     pd.testing.assert_frame_equal(scores, misled)
     assert (scores.predicted == (scores.score >= 0.3)).all()
     held = scores[scores.held_out].merge(truth)

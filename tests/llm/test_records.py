@@ -79,7 +79,8 @@ def test_shuffled_reads_follow_the_seed_and_ignore_stray_files(spark, written):
     folder, _ = written
     # A made-up leftover of a failed attempt.
     (folder / "part-00000000-000000-lost.records").write_bytes(b"half a frame")
-    first, again, other = (records.read_shuffled(spark, str(folder), seed).collect() for seed in (1, 1, 2))
+    orders = (records.read_shuffled(spark, str(folder), seed) for seed in (1, 1, 2))
+    first, again, other = (own.collect() for own in orders)
     assert first == again != other
     assert first != sorted(first) == sorted(records.read_records(spark, str(folder)).collect())
 
@@ -107,7 +108,8 @@ def test_an_existing_folder_is_left_alone(spark, tmp_path, definition_file):
 def test_odd_rows_and_clashing_columns(spark, tmp_path, name, end_id):
     file = tokenizer_file(name)
     records.write_token_records(odd_documents(spark, ["token_ids"]), str(tmp_path), file, end_id)
-    rows, encode = sorted(records.read_records(spark, str(tmp_path)).collect()), encoder(file, end_id)
+    rows = sorted(records.read_records(spark, str(tmp_path)).collect())
+    encode = encoder(file, end_id)
     assert [row.doc_id for row in rows] == [None] * 3 + [-(2**62), 1, 2, 3, 4, 4, 5, 5, 2**62]
     wanted = sorted(((doc_id, encode(text)) for doc_id, text in ODD_ROWS), key=repr)
     assert sorted(((row.doc_id, row.token_ids) for row in rows), key=repr) == wanted
