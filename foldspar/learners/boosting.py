@@ -12,7 +12,7 @@ import logging
 import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
@@ -204,7 +204,9 @@ def fit_boosted_trees(
     return [run.model(examples.bins, run.kept) for run in runs]
 
 
-def fit_to_watched_length(style: type[BoostingParams], examples: Examples, fit: Fit) -> BoostedTrees:
+def fit_to_watched_length(
+    style: type[BoostingParams], examples: Examples, fit: Fit
+) -> BoostedTrees:
     """A model of all examples, with as many trees as the fit's stop rule keeps.
 
     The fit itself, which leaves out the fold that its rule watches, only finds that number. The two
@@ -336,7 +338,7 @@ class _Run:
         return self.best + 1 if self.history else len(self.finished)
 
     def steps(self, margin: Margin, shares: int, budget: int) -> list[_Step]:
-        """Plant the next tree, and cut this pass's work into ``shares``, or more to fit the budget."""
+        """Plant the next tree, and cut the work into ``shares``, or more to fit the budget."""
         position = len(self.finished) + len(self.growing)
         if position < self.objective.params.trees:
             self.growing.append(self.objective.planted(position))
@@ -346,8 +348,9 @@ class _Run:
                 firsts.append(at)
                 load = 0
             load += size
+        losses = self._wants_losses
         return [
-            _Step(self.objective, margin, self.growing[:end], first, self._wants_losses and end == count)
+            _Step(self.objective, margin, self.growing[:end], first, losses and end == count)
             for first, end in pairwise([*firsts, count])
         ]
 

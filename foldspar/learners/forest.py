@@ -81,7 +81,8 @@ class _BaggedTrees(Work):
         which, leaf = self.trees.at_frontier(shard.x, rows, roots)
         rows = rows[which]
         draws = _DRAWS_CDF.searchsorted(chances[roots[which], rows]).astype(float)
-        yield self.trees.measure(shard.x, Targets(rows, leaf, draws * shard.label[rows], draws, draws))
+        targets = Targets(rows, leaf, draws * shard.label[rows], draws, draws)
+        yield self.trees.measure(shard.x, targets)
 
     def conclude(self, part: int, sums: np.ndarray) -> Tree:
         (zero, one), (pull, curvature, mass, _, cells) = self.class_weights, self.trees.unpack(sums)

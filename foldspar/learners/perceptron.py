@@ -85,7 +85,7 @@ class Standardizer:
         return {fold: pooled(parts[parts[:, 0, 0] != fold]) for fold in {NO_FOLD, *held_folds}}
 
     def after(self, other: Standardizer) -> tuple[np.ndarray, np.ndarray]:
-        """The factor and shift that turn inputs scaled over more rows into inputs scaled by this."""
+        """The factor and shift from inputs scaled over more rows to inputs scaled by this."""
         ratio = np.divide(self.factor, other.factor, out=0 * self.factor, where=other.factor > 0)
         return ratio, (other.mean - self.mean) * self.factor
 
@@ -146,7 +146,8 @@ class Perceptron(Model):
 
 
 def fit_perceptrons(examples: Examples, fits: Sequence[Fit]) -> list[Perceptron]:
-    scalings, members = Standardizer.per_fold(examples, (f.held_fold for f in fits)), defaultdict(list)
+    scalings = Standardizer.per_fold(examples, (fit.held_fold for fit in fits))
+    members = defaultdict(list)
     for at, fit in enumerate(fits):
         members[replace(PerceptronParams(**fit.params), alpha=0)].append(at)
     trainers = [_Trainer(examples, [fits[at] for at in own], scalings) for own in members.values()]

@@ -1,6 +1,6 @@
 """Fitted models as column expressions. Scoring is a projection: no join and no shuffle.
 
-Models are measured before they are broadcast. The trees of large ones travel and are scored in groups.
+Models are measured before they are broadcast. Large ones travel and score in groups of trees.
 """
 
 from __future__ import annotations
@@ -101,11 +101,13 @@ def _shared(spark: SparkSession, models: Any) -> _Shared:
     def grouped(part: Any) -> Any:
         match part:
             case Ensemble():
-                groups = [checked_broadcast(spark, own) for own in part.groups(BROADCAST_BYTES // 4)]
+                pieces = part.groups(BROADCAST_BYTES // 4)
+                groups = [checked_broadcast(spark, own) for own in pieces]
                 sent.extend(groups)
                 return _GroupedTrees(groups, len(part))
             case Model():
-                return replace(part, **{own.name: grouped(getattr(part, own.name)) for own in fields(part)})
+                names = (field.name for field in fields(part))
+                return replace(part, **{name: grouped(getattr(part, name)) for name in names})
             case MethodType():
                 return MethodType(part.__func__, grouped(part.__self__))
             case dict():

@@ -5,8 +5,8 @@ or histograms over the blocks of its shard, and the shards' sums are added up by
 always several shards. Rows are dealt to them by a hash of their key, so no class or fold can crowd
 a task, and a lost shard is read again from its checkpoint.
 
-Passes are budgeted in bytes: work that would make a task emit more than ``spark.foldspar.sumsBytes``,
-or overfill the broadcast, waits for a further pass.
+Passes are budgeted in bytes: work that would overfill the broadcast, or make a task emit more than
+``spark.foldspar.sumsBytes``, waits for a further pass.
 """
 
 from __future__ import annotations
@@ -135,9 +135,9 @@ class Shards:
         self._blocks.unpersist()
 
     def _passes(self, works: Sequence[Work]) -> Iterator[_Pass]:
-        """Largest first, each to the emptiest lane; a work beyond the budget has a lane to itself."""
-        plan = None
-        for size, at in sorted(((work.sums_bytes, at) for at, work in enumerate(works)), reverse=True):
+        """Largest first, each to the emptiest lane; a work beyond the budget gets a whole lane."""
+        plan, sizes = None, [(work.sums_bytes, at) for at, work in enumerate(works)]
+        for size, at in sorted(sizes, reverse=True):
             state = pickle.dumps(works[at], pickle.HIGHEST_PROTOCOL)
             if plan and (
                 0 < min(plan.loads) > self.budget - size
@@ -166,7 +166,8 @@ class Shards:
             if math.ceil(tasks / lanes) * sum(plan.loads) <= gathered:
                 parts = ((row.work, row.part, _unpacked(row.sums)) for row in sums.collect())
                 return list(_concluded(plan, _added(parts)))
-            keys = sums.repartitionById(min(self._cores, tasks * _FAN_IN, 2 * len(plan.works)), self._key)
+            mergers = min(self._cores, lanes * _FAN_IN, 2 * len(plan.works))
+            keys = sums.repartitionById(mergers, self._key)
             found = keys.mapInArrow(partial(_conclude, shared), _SUMS).collect()
             return [(row.work, row.part, pickle.loads(row.sums)) for row in found]
         finally:
@@ -242,7 +243,8 @@ def _blocks_in(
     for batch in batches:
         for at in range(len(batch)):
             kinds = {"x": dtype, **_ROW_FACTS, "memo": float}
-            x, *facts, memo = (np.frombuffer(batch[own][at].as_buffer(), kinds[own]) for own in kinds)
+            columns = (np.frombuffer(batch[own][at].as_buffer(), kinds[own]) for own in kinds)
+            x, *facts, memo = columns
             shape = len(facts[0]), -1
             block = Shard(x.reshape(shape), *facts, memo.reshape(shape) if len(memo) else None)
             yield batch.slice(at, 1), block

@@ -77,7 +77,7 @@ class Targets(NamedTuple):
 
 
 class Measured(NamedTuple):
-    """Views of a step's sums: four totals per node, and pull plus ``1j`` times mass in each cell."""
+    """Views of a step's sums: four totals per node, and pull plus ``1j`` times mass per cell."""
 
     pull: np.ndarray
     curvature: np.ndarray
@@ -123,7 +123,7 @@ class Tree:
     def at_frontier(
         self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the rows, each starting at its own root, reach the frontier, and at which leaf."""
+        """Which of the rows, each starting at its own root, reach the frontier, and where."""
         splits, depth = self._splits(), int(self.nodes["depth"].max())
         inner = np.flatnonzero(splits[2] != np.arange(len(self.nodes)))
         leads, left = np.zeros(len(self.nodes), bool), splits[2][inner]
@@ -164,7 +164,7 @@ class Tree:
         return Measured(*sums[:totals].reshape(4, -1), sums[totals:].view(complex))
 
     def grown(self, sums: np.ndarray, width: int) -> Tree:
-        """The tree with new values in the leaves that rows reached, and its frontier split or closed."""
+        """The tree with new values where rows arrived, and its frontier split or closed."""
         rules, nodes, size = self.growth, self.nodes.copy(), len(self.nodes)
         pull, curvature, mass, count, histogram = self.unpack(sums)
         reached = np.flatnonzero(count)
@@ -179,7 +179,8 @@ class Tree:
         if not len(leaves):
             return replace(self, nodes=nodes)
 
-        column, border, gain, sides = self._best_splits(histogram if large.all() else histogram[large])
+        histogram = histogram if large.all() else histogram[large]
+        column, border, gain, sides = self._best_splits(histogram)
         worthwhile = np.flatnonzero(gain > -np.inf)
         best_first = worthwhile[(-gain[worthwhile]).argsort(kind="stable")]
         chosen = best_first[self._may_split(nodes["root"][leaves[best_first]])]

@@ -1,4 +1,4 @@
-"""Load a very long CSV file or signal in numbered chunks, and carry on where an earlier run stopped.
+"""Load a very long CSV file or signal in numbered chunks, and carry on after a stop.
 
 A chunk is one file in a folder of its own, both as a CSV piece and in the table. It is there
 either whole or not at all, so the folders themselves record the progress.
@@ -34,7 +34,8 @@ def load_csv_in_chunks(spark: SparkSession, settings: ChunkSettings) -> DataFram
     folder, _, name = (location if "/" in location else f"./{location}").rpartition("/")
     if not storage.is_file(spark, location):
         raise FileNotFoundError(f"there is no file {location}")
-    file = text_files.list_files(spark, f"{folder}/").where(F.col("file_path") == f"{folder}/{name}")
+    listing = text_files.list_files(spark, f"{folder}/")
+    file = listing.where(F.col("file_path") == f"{folder}/{name}")
     parsed = csv_files.scan(text_files.read_lines(spark, f"{folder}/", file))
     replacing(parsed.rejected, f"{dataset}/rejected").parquet(f"{dataset}/rejected")
 

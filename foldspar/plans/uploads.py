@@ -134,7 +134,7 @@ def _copy(spark: SparkSession, settings: UploadSettings, prefix: str) -> DataFra
 
 
 def _file_facts(survivors: DataFrame, headers: DataFrame) -> DataFrame:
-    """All that a line needs to know of its file: header, table, its width, and whether it ``leads``."""
+    """What a line needs to know of its file: header, table, its width, and whether it ``leads``."""
     files = survivors.join(headers, "file_path", "left")
     width = F.size(F.coalesce("header", F.array())).alias("width")
     leader = F.min(F.struct("modified_at", "file_path", width)).alias("leader")

@@ -54,7 +54,7 @@ class Workspace:
     def fit_preparation(self) -> Preparation:
         """Unless the settings list the ``numbers``, they are all numeric columns without a role.
 
-        The columns that this leaves out are reported, those of a CSV file with a cell that is no number.
+        The columns left out are reported, those of a CSV file with a cell that is no number.
         """
         settings = self.settings
         if settings.describe_input:
@@ -65,7 +65,7 @@ class Workspace:
             numbers = numeric_columns(self.inferred_train, without=roles)
             location = settings.training_location
             misfits = self._csv(location)[1] if is_csv(location) else {}
-            left_out = [name for name in self.inferred_train.columns if name not in [*roles, *numbers]]
+            left_out = self.inferred_train.drop(*roles, *numbers).columns
             self.reports.note("left_out_columns", {name: misfits.get(name) for name in left_out})
         if not numbers and not categories:
             raise SettingsError(f"{settings.training_location} has no feature columns")
@@ -126,11 +126,12 @@ class Workspace:
         else:
             texts, misfits = self._csv(location)
             if wrong := {name: misfits[name] for name in numbers if name in misfits}:
-                raise SettingsError(f"{location} has cells that are no numbers or null_words: {wrong}")
-            table = with_numbers(texts, [own for own in texts.columns if own not in {*misfits, *as_text}])
+                raise SettingsError(f"cells of {location} are no numbers or null_words: {wrong}")
+            table = with_numbers(texts, texts.drop(*misfits, *as_text).columns)
         require_columns(table, [*as_text, *numbers])
         return table
 
     def _scan_csv(self, location: str) -> tuple[DataFrame, dict[str, str]]:
-        texts = read_csv(self.spark, location, self.settings.null_words, self.settings.multiline_cells)
+        dialect = self.settings.null_words, self.settings.multiline_cells
+        texts = read_csv(self.spark, location, *dialect)
         return texts, non_numbers(texts, texts.columns)

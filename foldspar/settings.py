@@ -130,7 +130,7 @@ class TrainingSettings(Settings):
             self._check(name, share is None or 0 < share < 1, "between 0 and 1")
         self._check("folds", 2 <= self.folds <= MAX_FOLDS, f"from 2 to {MAX_FOLDS}")
         self._check("rate_decay", 0 < self.rate_decay <= 1, "above 0 and at most 1")
-        self._check("null_words", all(isinstance(own, str) for own in self.null_words), "quoted text")
+        self._check("null_words", set(map(type, self.null_words)) <= {str}, "quoted text")
         self._check("bins", 2 <= self.bins <= MOST_BINS, f"from 2 to {MOST_BINS}")
         self._check("run_date", re.fullmatch("[0-9]{8}", str(self.run_date)), "a date as yyyymmdd")
         roles = Counter([self.id_column, self.target, *(self.numbers or ()), *self.categories])

@@ -43,7 +43,7 @@ class Layout:
     columns: dict[str, str]
 
     @classmethod
-    def of(cls, key: str, columns: Sequence[Row]) -> Layout:
+    def of(cls, columns: Sequence[Row], key: str) -> Layout:
         names = distinct_names((column.column_name for column in columns), ["table_name"])
         return cls(key, dict(zip(names, (SPARK_TYPES[own.column_type] for own in columns))))
 
@@ -85,14 +85,15 @@ class Dataset:
             rejected = staged.where(F.col("layout") == _REJECTED_LAYOUT)
             rejected = rejected.select("table_name", *REJECTED_COLUMNS)
             replacing(rejected, self._rejected).parquet(self._rejected)
-            loaded = staged.where(F.col("layout") != _REJECTED_LAYOUT).select("table_name").distinct()
-            empty = storage.materialize(tables.drop("columns").join(loaded, "table_name", "left_anti"))
+            loaded = staged.where(F.col("layout") != _REJECTED_LAYOUT).select("table_name")
+            empty = tables.drop("columns").join(loaded.distinct(), "table_name", "left_anti")
+            empty = storage.materialize(empty)
             rows = staged.unionByName(empty, allowMissingColumns=True)
-            layouts = [Layout.of(*own) for own in tables.select("layout", "columns").distinct().collect()]
+            layouts = [Layout.of(*own) for own in tables.drop("table_name").distinct().collect()]
             concurrently(self._spark, lambda layout: self._write(rows, layout), layouts)
 
         store = Store(self._spark, self._tables)
-        store.each(store.dealt(empty, "table_name"), partial(_hollowed, store.root), "path string").count()
+        store.do(store.dealt(empty, "table_name"), partial(_hollow_out, store.root))
         pieces = store.each(tables.select("table_name"), partial(_pieces, store.root), _PIECES)
         facts = store.each(store.dealt(pieces, "path"), _column_facts, _FACTS)
         sums = (F.sum(name).alias(name) for name in ("row_count", "filled_count", "total"))
@@ -131,15 +132,14 @@ def _pieces(root: str, files: FileSystem, table: dict) -> list[list[str]]:
     return [[table["table_name"]] * len(paths), paths]
 
 
-def _hollowed(root: str, files: FileSystem, table: dict) -> list[list[str]]:
-    """Take the stand-in row out of a table without lines, which Spark would not have written at all."""
+def _hollow_out(root: str, files: FileSystem, table: dict) -> None:
+    """A table without lines got a stand-in row, so that Spark would replace it; take that out."""
     (path,) = _pieces(root, files, table)[1]
     pq.write_table(pq.read_schema(path, filesystem=files).empty_table(), path, filesystem=files)
     folder, name = path.rsplit("/", 1)
     if files.get_file_info(checksum := f"{folder}/.{name}.crc").is_file:
         # Hadoop takes an empty checksum file as none.
         files.open_output_stream(checksum).close()
-    return [[path]]
 
 
 def _column_facts(files: FileSystem, piece: dict) -> Iterable[tuple]:

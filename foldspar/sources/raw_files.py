@@ -34,12 +34,12 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         ship_package(spark)
         self._spark = spark
-        self.files, self.root = FileSystem.from_uri(storage.uri(spark, folder))
+        self.files, self.root = storage.file_system(storage.uri(spark, folder))
 
     def each(
         self, rows: DataFrame, work: Callable[[FileSystem, dict], Iterable[Any]], schema: str
     ) -> DataFrame:
-        """Let tasks do some work on files for each row; it gives the columns of any number of rows."""
+        """Let tasks work on files for each row; the work gives the columns of some new rows."""
         files, columns = self.files, to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +50,10 @@ class Store:
 
         return rows.mapInArrow(run, schema)
 
+    def do(self, rows: DataFrame, work: Callable[[FileSystem, dict], None]) -> None:
+        """The same for work that gives nothing, done at once."""
+        self.each(rows, lambda files, row: work(files, row) or [], "nothing int").collect()
+
     def entries(self, folders: DataFrame | None = None) -> DataFrame:
         """What lies directly in the root, or in the folders of some rows' ``path``."""
         if folders is None:

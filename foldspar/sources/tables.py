@@ -50,15 +50,16 @@ def read_csv(
         quotes = F.regexp_count("value", F.lit('"'))
         multiline_cells = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
     table = spark.read.csv(location, multiLine=multiline_cells, **CSV_OPTIONS)
-    cells = {name: F.col(quoted(name)) for name in table.columns}
-    return table.withColumns({name: F.when(~own.isin(*null_words), own) for name, own in cells.items()})
+    cells = ((name, F.col(quoted(name))) for name in table.columns)
+    return table.withColumns({name: F.when(~own.isin(*null_words), own) for name, own in cells})
 
 
 def non_numbers(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Those of some text columns that hold anything but numbers, each with such a cell; one scan."""
+    """Those of some text columns that hold anything but numbers, each with such a cell."""
     cells = F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell")
     misfits = texts.select(cells).where(F.col("cell").isNotNull() & _number("cell").isNull())
-    return {names[at]: cell for at, cell in sorted(misfits.groupBy("at").agg(F.min("cell")).collect())}
+    examples = misfits.groupBy("at").agg(F.min("cell"))
+    return {names[at]: cell for at, cell in sorted(examples.collect())}
 
 
 def with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def distinct_lines(table: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, descend: bool = False) -> DataFrame:
-    """Every file in a folder, whatever its name or size: ``file_path``, ``size`` and ``modified_at``."""
+    """``file_path``, ``size`` and ``modified_at`` of all files, whatever their names and sizes."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     store = Store(spark, folder)
@@ -47,9 +47,9 @@ def list_files(spark: SparkSession, folder: str, descend: bool = False) -> DataF
 def read_lines(spark: SparkSession, folder: str, pieces: DataFrame | None = None) -> DataFrame:
     """``file_path``, ``line_no``, ``line_text`` and ``modified_at`` of files below a folder.
 
-    ``pieces`` are rows of ``list_files`` or ``list_pieces``; by default all files are read. Lines are
-    counted per range first, so they are numbered as they are read and never shuffled. A file's byte
-    order mark is not part of its first line.
+    ``pieces`` are rows of ``list_files`` or ``list_pieces``; by default all files are read. Lines
+    are counted per range first, so they are numbered as they are read and never shuffled. A file's
+    byte order mark is not part of its first line.
     """
     store = Store(spark, folder)
     ranges = _counted(store, list_files(spark, folder, descend=True) if pieces is None else pieces)
@@ -79,14 +79,13 @@ def store_files(files: DataFrame, folder: str, prefix: str) -> None:
     spark = files.sparkSession
     storage.make_folder(spark, prefix)
     source, target = Store(spark, folder), Store(spark, prefix)
-    earlier = list_pieces(spark, prefix, folder).where("size > 0").join(files, "file_path", "left_semi")
-    target.each(earlier, _emptied, "path string").count()
-    copy = partial(_copied, target.files, target.root)
-    source.each(source.ranges(files), copy, "path string").count()
+    earlier = list_pieces(spark, prefix, folder).where("size > 0")
+    target.do(earlier.join(files, "file_path", "left_semi"), _empty_piece)
+    source.do(source.ranges(files), partial(_copy_range, target.files, target.root))
 
 
 def list_pieces(spark: SparkSession, prefix: str, folder: str) -> DataFrame:
-    """The pieces of all stored objects, each with the ``file_path`` of its original in ``folder``."""
+    """The pieces of all stored objects, with the ``file_path`` of their originals in ``folder``."""
     store = Store(spark, prefix)
     objects = store.entries().where(F.col("name").startswith("file_name="))
     pieces = store.entries(store.dealt(objects, "path")).where(F.col("name").startswith("part-"))
@@ -128,20 +127,18 @@ def _counted(store: Store, pieces: DataFrame) -> DataFrame:
 
 def _lines(files: FileSystem, row: dict) -> list:
     content, count = read_range(files, row), row["lines"]
-    text = (content if row["lines_before"] else content.removeprefix(BOM_UTF8)).decode(errors="replace")
+    text = content.removeprefix(b"" if row["lines_before"] else BOM_UTF8).decode(errors="replace")
     numbers = row["lines_before"] + 1 + np.arange(count)
     path, time = (pa.repeat(row[name], count) for name in ("file_path", "modified_at"))
     return [path, numbers, text.split("\n")[:count], time]
 
 
-def _emptied(files: FileSystem, piece: dict) -> list[list[str]]:
+def _empty_piece(files: FileSystem, piece: dict) -> None:
     files.open_output_stream(piece["path"], compression=None).close()
-    return [[piece["path"]]]
 
 
-def _copied(target: FileSystem, prefix: str, source: FileSystem, row: dict) -> list[list[str]]:
+def _copy_range(target: FileSystem, prefix: str, source: FileSystem, row: dict) -> None:
     folder = partition_folder(prefix, "file_name", row["file_path"].rsplit("/", 1)[-1])
     target.create_dir(folder)
-    with target.open_output_stream(path := f"{folder}/part-{row['number']:08}") as piece:
+    with target.open_output_stream(f"{folder}/part-{row['number']:08}") as piece:
         piece.write(read_range(source, row))
-    return [[path]]

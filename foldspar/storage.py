@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,6 +80,11 @@ def uri(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toUri().toASCIIString()
 
 
+def file_system(address: str) -> tuple[FileSystem, str]:
+    """How a task, which has no session, reaches a ``uri``: its file system and its path there."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
 def literal_pattern(location: str) -> str:
     """The location as a pattern that matches nothing else; Spark's readers take patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -2,8 +2,8 @@
 
 A job lives in one folder, which holds its saved progress and its output. By default it works
 through everything that has arrived and returns; started again on the same folder, it carries on.
-No job uses a watermark, because no row may be dropped for being late. So state is never expired, and
-it is kept off the heap, in RocksDB, unless the session names another store.
+No job uses a watermark, because no row may be dropped for being late. So state is never expired,
+and it is kept off the heap, in RocksDB, unless the session names another store.
 """
 
 from __future__ import annotations

@@ -76,7 +76,8 @@ def test_loading_twice_gives_the_same_typed_table(spark, tmp_path, settings):
         assert dataset.table("sales_marked_train").toArrow().to_pylist() == [
             {"id": 1, "note": "no line feed"}
         ]
-        assert rows_of(dataset.table("_sales_train").union(dataset.table(".sales_train"))) == [(2,), (3,)]
+        hidden = dataset.table("_sales_train").union(dataset.table(".sales_train"))
+        assert rows_of(hidden) == [(2,), (3,)]
 
 
 def test_a_file_left_with_only_its_header_empties_its_table(spark, tmp_path, settings):

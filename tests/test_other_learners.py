@@ -58,7 +58,8 @@ def test_every_solver_learns_what_no_line_can(spark):
 
 def test_a_network_trains_until_its_loss_settles(spark):
     common = {"hidden_layers": "8", "solver": "adam", "batches": 1, "patience": 3}
-    limits = [{"tolerance": 10}, {"steps": 4}, {"tolerance": 0.005}, {"tolerance": 0.005, "epochs": 9999}]
+    patient = {"tolerance": 0.005}
+    limits = [{"tolerance": 10}, {"steps": 4}, patient, patient | {"epochs": 9999}]
     models = fit_perceptrons(examples_of(spark, X, Y), [Fit(common | own) for own in limits])
     impatient, four_steps, settled, unlimited = (model.probability(X) for model in models)
     assert impatient == approx(four_steps) and settled == approx(unlimited)

@@ -100,7 +100,8 @@ def test_metrics_of_prediction_files(result, judged):
     for name, rows in judged:
         hits, p = rows.label @ rows.target, rows.score.where(rows.target == 1, 1 - rows.score)
         shares = [hits / max(rows[own].sum(), 1) for own in ("label", "target")]
-        wanted = [len(rows), (rows.label == rows.target).mean(), *shares, f1(rows.target, rows.label)]
+        accuracy = (rows.label == rows.target).mean()
+        wanted = [len(rows), accuracy, *shares, f1(rows.target, rows.label)]
         assert_close(report.loc[name][:5], wanted)
         errors = [-np.log(p.clip(1e-15)).mean(), (p < 1e-15).sum(), 2 * ((1 - p) ** 2).sum()]
         assert_close(losses.loc[name][1:], errors)

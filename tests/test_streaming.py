@@ -48,7 +48,8 @@ def test_lines_seen_take_one_state_entry_per_block_off_the_heap(spark, tmp_path,
     for numbers in (range(0, 3000, 2), [*range(3000), 2**40, -1]):
         rows = spark.createDataFrame([("f", n) for n in numbers], "file string, line_no long")
         rows.write.parquet(str(tmp_path / "inbox"), mode="append")
-        lines = runtime.first_arrivals(stream_table(spark, str(tmp_path / "inbox"), rows.schema), "file")
+        stream = stream_table(spark, str(tmp_path / "inbox"), rows.schema)
+        lines = runtime.first_arrivals(stream, "file")
         writer = lines.writeStream.foreachBatch(lambda batch, _: arrived.extend(batch.collect()))
         runtime.run_stream(spark, writer, str(tmp_path))
     assert sorted(row.line_no for row in arrived) == [-1, *range(3000), 2**40]

@@ -143,13 +143,14 @@ def test_a_trial_fits_its_whole_half(spark, settings):
         model, (zeros, ones) = fit_with_stop_rule(candidate, half), half.class_counts()
         counts.append(half.size)
         assert model.start == pytest.approx(np.log(ones / zeros), abs=1e-12)
-        # The first stump parts the classes, so each leaf's value tells how many rows it was fitted on.
-        p = ones / half.size
-        steps = [-0.5 * zeros * p / (zeros * p * (1 - p) + 3), 0.5 * ones * (1 - p) / (ones * p * (1 - p) + 3)]
+        # The first stump parts the classes, so a leaf's value tells how many rows it was fitted on.
+        p, sizes = ones / half.size, half.class_counts()
+        steps = 0.5 * sizes * [-p, 1 - p] / (sizes * p * (1 - p) + 3)
         assert sorted(model.trees.value[1:3]) == pytest.approx(steps)
         return model
 
-    space = QUICK | {"depth": 1, "split_noise": 0, "stop_rule": ["wait", "threshold"], "stop_wait": 2}
+    stopping = {"stop_rule": ["wait", "threshold"], "stop_wait": 2}
+    space = QUICK | stopping | {"depth": 1, "split_noise": 0}
     chosen = TrainingSettings.read(spark, settings(draws=2, at_once=1, spaces={"symmetric": space}))
     trials = run_study(spark, chosen, fit_and_count).orderBy("trial").collect()
     assert [120 - (own.tp + own.fp + own.fn + own.tn) for own in trials] == counts
@@ -160,8 +161,10 @@ def test_null_words_and_quoted_line_breaks_lose_no_feature_and_no_row(home, sett
     rows.loc[3, ["Age", "Name"]] = "null", "Doe,\nPat"
     rows.to_csv(home / "data/train.csv", index=False, na_rep="NA", encoding="utf-8-sig")
     assert main(["search", settings(describe_input=True)]) == 0
-    assert "features: Age, Deck_A, upper, Deck_B\n" in (home / "model/winner_20240319/description.txt").read_text()
-    assert report(home, "shape")["rows"] == 120 and list(report(home, "left_out_columns")) == ["Name"]
+    description = (home / "model/winner_20240319/description.txt").read_text()
+    assert "features: Age, Deck_A, upper, Deck_B\n" in description
+    assert report(home, "shape")["rows"] == 120
+    assert list(report(home, "left_out_columns")) == ["Name"]
 
     assert main(["search", settings(numbers=["Age"], null_words=["null"])]) == 1
     assert "no numbers or null_words: {'Age': 'NA'}" in capsys.readouterr().err

@@ -159,22 +159,23 @@ def test_a_level_too_wide_for_one_step_is_grown_in_full(spark):
     x = (np.arange(2**10)[:, None] >> np.arange(10) & 1).repeat(4, axis=1).astype(float)
     label = np.random.default_rng(0).integers(0, 2, len(x))
     wide = replace(examples_of(spark, x, label), bin_count=255)
-    model = Candidate("boosting", {"trees": 1, "depth": 10, "learning_rate": 0.5}).fit(wide)
-    narrow = Candidate("boosting", {"trees": 1, "depth": 10, "learning_rate": 0.5}).fit(replace(wide, bin_count=4))
+    candidate = Candidate("boosting", {"trees": 1, "depth": 10, "learning_rate": 0.5})
+    model, narrow = candidate.fit(wide), candidate.fit(replace(wide, bin_count=4))
     assert np.isnan(model.trees.gain).sum() > 300
     assert model.probability(x) == approx(narrow.probability(x))
 
 
-@pytest.mark.parametrize(("family", "params"), [("forest", {"trees": 2}), ("levelwise", {"trees": 4})])
-def test_no_task_emits_more_than_its_budget(spark, examples, configure, monkeypatch, tmp_path, family, params):
-    fits, budget = [Fit(params | {"depth": 4}, seed=seed) for seed in range(12)], 30_000
+@pytest.mark.parametrize(("family", "trees"), [("forest", 2), ("levelwise", 4)])
+def test_no_task_emits_beyond_its_budget(examples, configure, monkeypatch, tmp_path, family, trees):
+    fits, budget = [Fit({"trees": trees, "depth": 4}, seed=seed) for seed in range(12)], 30_000
     unbounded, measure = FAMILIES[family].learner(examples, fits), shards._measure
 
     def logged(*arguments):
         batches = list(measure(*arguments))
         sums = [own for batch in batches for own in batch["sums"].to_pylist()]
         with open(tmp_path / "sizes", "a") as sizes:
-            sizes.write(f"{sum(map(len, sums))} {sum(shards._unpacked(own).nbytes for own in sums)}\n")
+            dense = sum(shards._unpacked(own).nbytes for own in sums)
+            sizes.write(f"{sum(map(len, sums))} {dense}\n")
         return batches
 
     monkeypatch.setattr(shards, "_measure", logged)
