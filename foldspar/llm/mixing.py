@@ -40,8 +40,8 @@ class Marginal:
 
     ``weights`` need not add up to 1. Values that it lacks get nothing, and the share of those that
     the corpus lacks goes to the others. Without it, a value's share is in proportion to its tokens
-    raised to ``smoothing``: 1 keeps the shares as they are, and 0 makes them equal. Null is a value
-    like any other, with the key ``None``.
+    raised to ``smoothing``: 1 keeps the shares as they are, and 0 makes them equal, as far as each
+    value's tokens last. Null is a value like any other, with the key ``None``.
     """
 
     column: Column | str
@@ -56,14 +56,20 @@ class Marginal:
     def value(self) -> Column:
         return (F.col(self.column) if isinstance(self.column, str) else self.column).cast("string")
 
-    def shares(self, values: list[str | None], tokens: np.ndarray) -> np.ndarray:
+    def targets(self, values: list[str | None], tokens: np.ndarray, total: float) -> np.ndarray:
+        """How many of ``total`` tokens each value is to give."""
         if self.weights is None:
             wanted = tokens**self.smoothing * (tokens > 0)
         else:
             wanted = np.array([self.weights.get(value, 0.0) for value in values]) * (tokens > 0)
         if not wanted.any():
             raise ValueError(f"no value of {self.column} that has a target weight has any tokens")
-        return wanted / wanted.sum()
+        wanted = wanted * (total / wanted.sum())
+        while self.weights is None and (wanted > tokens).any():
+            has_more, wanted = wanted < tokens, np.minimum(wanted, tokens)
+            if has_more.any():
+                wanted[has_more] *= (total - wanted[~has_more].sum()) / wanted[has_more].sum()
+        return wanted
 
 
 def calibrate(
@@ -151,8 +157,8 @@ def _rake(cells: pa.Table, marginals: Mapping[str, Marginal], budget: float) ->
     for name, marginal in marginals.items():
         values = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
         codes = values.indices.to_numpy()
-        shares = marginal.shares(values.dictionary.to_pylist(), np.bincount(codes, tokens))
-        margins.append((codes, total * shares))
+        available = np.bincount(codes, tokens)
+        margins.append((codes, marginal.targets(values.dictionary.to_pylist(), available, total)))
 
     for _ in range(_MOST_SWEEPS):
         gap = 0.0

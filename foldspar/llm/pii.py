@@ -33,6 +33,7 @@ _REWRITTEN = pa.struct({"text": pa.string(), "replaced": pa.list_(_SPAN)})
 _ENTITIES = "array<struct<tag: string, kind: string, form: string>>"
 _PROPOSED = "struct<surrogate: string, claim: string>"
 _SPANS = "array<struct<kind: string, start: int, stop: int>>"
+_RESULT = f"struct<text: string, replaced: {_SPANS}>"
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -57,7 +58,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     row, pairs, result = map(spare_name, ("row", "pairs", "result"))
     likely, clean = Sieve(needs, F.col("row")).split(docs, row_key)
-    rewrite = F.arrow_udf(partial(_rewritten, key), f"struct<text: string, replaced: {_SPANS}>")
+    rewrite = F.arrow_udf(lambda texts, chosen: _rewritten(key, texts, chosen), _RESULT)
     rewritten = (
         likely.join(needs.toDF(row, pairs), row_key == F.col(row), "left")
         .withColumn(result, rewrite(F.make_valid_utf8(text_of()), pairs))

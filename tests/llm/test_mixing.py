@@ -66,6 +66,15 @@ def test_missing_unwanted_and_scarce_values(skewed, caplog):
     assert "cannot all be met" in caplog.text
 
 
+def test_smoothed_targets_ask_no_value_for_more_than_it_has(skewed):
+    marginal = {"source": Marginal("source", smoothing=0)}
+    cells = calibrate(skewed, marginal, F.col("n"), 0.5).toPandas().set_index("source")
+    drawn = cells.tokens * cells.probability
+    assert drawn["code"] == pytest.approx(cells.tokens["code"])
+    assert drawn["books"] == pytest.approx(drawn["web"])
+    assert drawn.sum() == pytest.approx(cells.tokens.sum() / 2)
+
+
 def test_bad_settings_are_refused(skewed, monkeypatch):
     with pytest.raises(ValueError, match="not negative"):
         Marginal("source", {"web": -1})
