@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from foldspar import storage
 from foldspar.llm import arrays
-from foldspar.llm.corpus import per_text
+from foldspar.llm.corpus import per_text, prepare_tasks
 from foldspar.llm.tokens import TOKENIZED_AT_ONCE, ChunkedEncoder
-from foldspar.session import checked_broadcast, ship_package
+from foldspar.session import checked_broadcast
 
 # The usual split of a text into pre-tokens for byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN) -> DataF
 def decoded(spark: SparkSession, model: bytes, token_ids: Column | str) -> Column:
     """The bytes of a list of ids. A null list gives none; an unknown id is an error."""
     shared = checked_broadcast(spark, model)
-    ship_package(spark)
+    prepare_tasks(spark)
     decode = F.arrow_udf(lambda ids: _codec(shared.value, SPLIT_PATTERN).decode(ids), "binary")
     return decode(token_ids)
 

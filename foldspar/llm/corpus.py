@@ -19,10 +19,20 @@ Store = Callable[[DataFrame], DataFrame]
 
 BATCH_BYTES = 2**19
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark's bitmaps have 32,768 bits each, so a sieve takes 16 MB at most.
 _BITMAP_BITS, _SIEVE_BITS = 2**15, 2**27
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the package, and let Spark hand texts to Python in small batches unless told otherwise.
+
+    Batches of the usual size would hold tens of megabytes of text, several times over per task.
+    """
+    ship_package(spark)
+    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "4m"))
+
+
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -52,7 +62,7 @@ def per_text(
         parts = slices(flat(texts)[1], batch_bytes)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
-    ship_package(spark)
+    prepare_tasks(spark)
     function = F.arrow_udf(in_batches, returns).asNondeterministic()
     return function(F.make_valid_utf8(text_of(column)))
 
@@ -69,7 +79,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Stored tables survive the loss of executors, so the shuffle files behind them are freed at once.
     A result that outlives the block must be a checkpoint.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     with storage.staging_folder(spark) as folder:
 
         def store(frame: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.llm.corpus import Sieve, id_of, spare_name, text_of
-from foldspar.session import ship_package
+from foldspar.llm.corpus import Sieve, id_of, prepare_tasks, spare_name, text_of
 from foldspar.storage import materialize
 
 PREFIX_CHARS = 128
@@ -50,7 +49,7 @@ def drop_duplicates(
 
 def normalised_sha256(spark: SparkSession) -> Column:
     """The SHA-256 digest of the text with A to Z in lower case, as bytes."""
-    ship_package(spark)
+    prepare_tasks(spark)
     return F.arrow_udf(_digests, "binary").asNondeterministic()(text_of().cast("binary"))
 
 

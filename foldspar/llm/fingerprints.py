@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.llm import arrays
-from foldspar.llm.corpus import per_text
-from foldspar.session import ship_package
+from foldspar.llm.corpus import per_text, prepare_tasks
 
 WINDOW = 7
 SMALLEST_BLOCK = 3
@@ -46,7 +45,7 @@ def likeness(spark: SparkSession, left: Column | str, right: Column | str) -> Co
         pairs = zip(lefts.to_pylist(), rights.to_pylist())
         return pa.array([None if None in pair else compare(*pair) for pair in pairs], pa.float64())
 
-    ship_package(spark)
+    prepare_tasks(spark)
     return F.arrow_udf(compute, "double")(left, right)
 
 

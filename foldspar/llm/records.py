@@ -23,10 +23,17 @@ from tokenizers import Tokenizer
 
 from foldspar import storage
 from foldspar.llm import arrays, record_files
-from foldspar.llm.corpus import BATCH_BYTES, group_count, id_of, text_of, working_tables
+from foldspar.llm.corpus import (
+    BATCH_BYTES,
+    group_count,
+    id_of,
+    prepare_tasks,
+    text_of,
+    working_tables,
+)
 from foldspar.llm.tokens import TOKENIZED_AT_ONCE, ChunkedEncoder
 from foldspar.operators.ordering import running_aggregates
-from foldspar.session import checked_broadcast, ship_package
+from foldspar.session import checked_broadcast
 
 FILE_BYTES = 256 * 2**20
 
@@ -88,7 +95,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of any rows of the index, in their order, reading only their own bytes."""
-    ship_package(index.sparkSession)
+    prepare_tasks(index.sparkSession)
     return index.mapInArrow(partial(_fetch, storage.uri(index.sparkSession, folder)), _RECORDS)
 
 
@@ -99,7 +106,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
 
 
 def _files_for_tasks(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    ship_package(spark)
+    prepare_tasks(spark)
     files = read_manifest(spark, folder)
     tasks = group_count(spark, files.agg(F.sum("n_bytes")).first()[0], _READ_BY_A_TASK)
     return files.repartitionByRange(tasks, "file"), storage.uri(spark, folder)

@@ -18,9 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from foldspar.llm import arrays
-from foldspar.llm.corpus import BATCH_BYTES, text_of
+from foldspar.llm.corpus import BATCH_BYTES, prepare_tasks, text_of
 from foldspar.llm.words import NOT_BLANK, Words
-from foldspar.session import ship_package
 
 SLOTS = 2**15
 DIMENSIONS = 64
@@ -47,7 +46,7 @@ class WordVectors:
 
         The sums are whole numbers, so they do not depend on how the rows are partitioned.
         """
-        ship_package(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         sums = (
             docs.select(text_of().cast("binary").alias("text"))
             .mapInArrow(lambda batches: _context_sums(batches, reach), _SUMS)
