@@ -45,7 +45,9 @@ _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
 _MOST_LANES = 16
 _FAN_IN = 16
 # Once no more than this is left of a pass's sums, they are added up without another shuffle.
-_GATHERED_BYTES = 8 * 2**20
+_GATHERED_BYTES = 32 * 2**20
+# A further task pays off for about so many bytes of sums, or of rows that it goes through.
+_TASK_SUMS_BYTES, _TASK_ROWS_BYTES = 4 * 2**20, 2**20
 
 _KEYS = ("work", "part", "task")
 _SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")
@@ -101,32 +103,33 @@ class _Pass:
 class Shards:
     """The cached rows, in ``count`` shards of one task each.
 
-    Where there are more cores than shards, ``lanes`` tasks read each shard and share out the work.
+    Where there are more cores than shards, up to ``lanes`` tasks read a shard and share the work.
     """
 
-    def __init__(self, blocks: DataFrame, dtype: np.dtype, count: int):
+    def __init__(self, blocks: DataFrame, dtype: np.dtype, count: int, size: int):
         self._blocks, self._dtype, self._spark = blocks.persist(), dtype, blocks.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
-        self.count = count
+        self._size, self.count = size, count
         self.lanes = min(max(self._cores // count, 1), _MOST_LANES)
         self.budget = _setting(blocks, SUMS_BYTES_SETTING)
 
-    def conclusions(self, works: Sequence[Work], gathered: int = _GATHERED_BYTES) -> list[list]:
+    def conclusions(self, works: Sequence[Work]) -> list[list]:
         """What each work concludes from each of its sums, in as many passes as the budget needs."""
         results = [[] for _ in works]
         for plan in self._passes(works):
-            for work, _, conclusion in sorted(self._run(plan, gathered), key=lambda own: own[:2]):
+            for work, _, conclusion in sorted(self._run(plan), key=lambda own: own[:2]):
                 results[work].append(conclusion)
         return results
 
     def totals(self, works: Sequence[Work]) -> list[np.ndarray]:
         """The sums of works that measure one model-sized array each, such as a gradient."""
-        return [sums for (sums,) in self.conclusions(works, gathered=self.budget)]
+        return [sums for (sums,) in self.conclusions(works)]
 
     def remembering(self, addend: Broadcast, durably: bool) -> Shards:
         """The same rows, with a broadcast function of their ``x`` added to their ``memo``."""
         blocks = self._blocks.mapInArrow(partial(_add_to_memo, addend, self._dtype), _BLOCKS)
-        return Shards(materialize(blocks) if durably else blocks, self._dtype, self.count)
+        blocks = materialize(blocks) if durably else blocks
+        return Shards(blocks, self._dtype, self.count, self._size)
 
     def broadcast(self, value: object) -> Broadcast:
         return checked_broadcast(self._spark, value)
@@ -137,6 +140,9 @@ class Shards:
     def _passes(self, works: Sequence[Work]) -> Iterator[_Pass]:
         """Largest first, each to the emptiest lane; a work beyond the budget gets a whole lane."""
         plan, sizes = None, [(work.sums_bytes, at) for at, work in enumerate(works)]
+        effort = sum(own / _TASK_SUMS_BYTES for own, _ in sizes)
+        effort += len(works) * self._size / self.count / _TASK_ROWS_BYTES
+        lanes = min(math.ceil(effort), self.lanes)
         for size, at in sorted(sizes, reverse=True):
             state = pickle.dumps(works[at], pickle.HIGHEST_PROTOCOL)
             if plan and (
@@ -145,7 +151,7 @@ class Shards:
             ):
                 yield plan
                 plan = None
-            plan = plan or _Pass([[] for _ in range(self.lanes)], [0] * self.lanes)
+            plan = plan or _Pass([[] for _ in range(lanes)], [0] * lanes)
             lane = plan.loads.index(min(plan.loads))
             plan.lanes[lane].append(at)
             plan.loads[lane] += size
@@ -154,7 +160,7 @@ class Shards:
         if plan:
             yield plan
 
-    def _run(self, plan: _Pass, gathered: int) -> list[tuple[int, int, Any]]:
+    def _run(self, plan: _Pass) -> list[tuple[int, int, Any]]:
         shared, lanes = self.broadcast(plan), sum(map(bool, plan.lanes))
         try:
             sums = self._in_lanes(lanes).mapInArrow(partial(_measure, shared, self._dtype), _SUMS)
@@ -163,10 +169,11 @@ class Shards:
                 tasks = math.ceil(tasks / _FAN_IN)
                 groups = sums.repartitionById(tasks, F.expr(f"int(task DIV {_FAN_IN})"))
                 sums = groups.mapInArrow(lambda parts: _emitted(_added(_sums_in(parts))), _SUMS)
-            if math.ceil(tasks / lanes) * sum(plan.loads) <= gathered:
+            left = math.ceil(tasks / lanes) * sum(plan.loads)
+            if left <= min(_GATHERED_BYTES, self.budget):
                 parts = ((row.work, row.part, _unpacked(row.sums)) for row in sums.collect())
                 return list(_concluded(plan, _added(parts)))
-            mergers = min(self._cores, lanes * _FAN_IN, 2 * len(plan.works))
+            mergers = min(math.ceil(left / 2 / _TASK_SUMS_BYTES), self._cores)
             keys = sums.repartitionById(mergers, self._key)
             found = keys.mapInArrow(partial(_conclude, shared), _SUMS).collect()
             return [(row.work, row.part, pickle.loads(row.sums)) for row in found]
@@ -205,7 +212,7 @@ def sharded(examples: Examples, encode: Callable[[np.ndarray], np.ndarray]) -> I
     )
     in_blocks = partial(_in_blocks, math.ceil(_BLOCK_BYTES / row_bytes))
     blocks = materialize(rows.repartitionById(count, "shard").mapInArrow(in_blocks, _BLOCKS))
-    shards = Shards(blocks, encoded.dtype, count)
+    shards = Shards(blocks, encoded.dtype, count, examples.size * row_bytes)
     try:
         with freeing_shuffles(spark):
             yield shards
