@@ -63,6 +63,7 @@ def crowd_links(
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .repartition("root", "low", "high")
         .groupBy("root", "low", "high")
         .applyInArrow(compare, "node long, linked_copies long, other long")
     )

@@ -30,7 +30,8 @@ def mark_duplicates(
     marked alike. Given a stored ``length`` that equal texts share, the first step reads no text.
     """
     keep_id, size, digest = map(spare_name, ("keep_id", "size", "digest"))
-    compared, unique = _refined(docs, prefix_chars, length, digest, keep_id, size)
+    hashed, groups, unique = _refined(docs, prefix_chars, length, digest)
+    compared = hashed.join(groups.toDF(digest, keep_id, size), digest)
     unique = unique.withColumns({keep_id: id_of(), size: F.lit(1).cast("long")})
     marks = {"keep_id": F.col(keep_id), "group_size": F.col(size)}
     marks["kept"] = id_of().eqNullSafe(F.col(keep_id))
@@ -41,10 +42,12 @@ def drop_duplicates(
     docs: DataFrame, prefix_chars: int = PREFIX_CHARS, length: Column | None = None
 ) -> DataFrame:
     """The rows that ``mark_duplicates`` keeps, unchanged; of repeated rows only one."""
-    keep_id, size, digest = map(spare_name, ("keep_id", "size", "digest"))
-    compared, unique = _refined(docs, prefix_chars, length, digest, keep_id, size)
-    kept = compared.where(id_of().eqNullSafe(F.col(keep_id))).dropDuplicates([digest])
-    return kept.drop(digest, keep_id, size).union(unique)
+    digest, keep_id = spare_name("digest"), spare_name("keep_id")
+    hashed, groups, unique = _refined(docs, prefix_chars, length, digest)
+    # With the id in the join key, the rows of one large group spread over all tasks.
+    keepers = groups.select(digest, F.array("keep_id").alias(keep_id))
+    kept = hashed.withColumn(keep_id, F.array(id_of())).join(keepers, [digest, keep_id], "semi")
+    return kept.dropDuplicates([digest, keep_id]).drop(digest, keep_id).union(unique)
 
 
 def normalised_sha256(spark: SparkSession) -> Column:
@@ -58,9 +61,9 @@ def _digests(texts):
 
 
 def _refined(
-    docs: DataFrame, prefix_chars: int, length: Column | None, digest: str, keep_id: str, size: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows compared in full, with three columns of the given names, and the unique rest."""
+    docs: DataFrame, prefix_chars: int, length: Column | None, digest: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The last survivors with their ``digest``, the groups that they form, and the unique rest."""
     length = F.octet_length(text_of()) if length is None else length
     prefix = F.substring(text_of(), 1, prefix_chars)
     prefix = F.translate(prefix, string.ascii_uppercase, string.ascii_lowercase)
@@ -69,8 +72,8 @@ def _refined(
     same_length, _ = _shared_keys(docs, length).split(docs, length)
     same_prefix, unique = _shared_keys(same_length, prefix_hash).split(docs, prefix_hash)
     hashed = same_prefix.withColumn(digest, normalised_sha256(docs.sparkSession))
-    groups = hashed.groupBy(digest).agg(F.max(id_of()).alias(keep_id), F.count("*").alias(size))
-    return hashed.join(materialize(groups), digest), unique
+    groups = hashed.groupBy(digest).agg(F.max(id_of()).alias("keep_id"), F.count("*"))
+    return hashed, materialize(groups), unique
 
 
 def _shared_keys(docs: DataFrame, key: Column) -> Sieve:

@@ -56,7 +56,9 @@ def drop_near_duplicates(
     linked, alone, names = _attached(docs, classes)
     leads = F.col(names["leads"]) & id_of().eqNullSafe(F.col(names["class_id"]))
     kept = linked.where(F.col(names["leads"]).isNull() | leads)
-    kept = kept.withColumn(names["digest"], _digest()).dropDuplicates([names["digest"]])
+    # Grouping by the join's own key would keep Spark from splitting up a frequent text.
+    text_key = F.coalesce(names["digest"], _digest())
+    kept = kept.withColumn(names["digest"], text_key).dropDuplicates([names["digest"]])
     return kept.drop(*names.values()).union(alone)
 
 
