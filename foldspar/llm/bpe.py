@@ -90,11 +90,24 @@ def decoded(spark: SparkSession, model: bytes, token_ids: Column | str) -> Colum
     return decode(token_ids)
 
 
+def round_trip(spark: SparkSession, model: bytes) -> Column:
+    """The text's ``token_ids`` and those ids ``decoded``, from one worker rather than two."""
+    shared = checked_broadcast(spark, model)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value, SPLIT_PATTERN)
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    returns = "struct<token_ids: array<int>, decoded: binary>"
+    return per_text(spark, compute, returns, batch_bytes=TOKENIZED_AT_ONCE)
+
+
 class _Codec:
     def __init__(self, model: bytes, pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
+        self._whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
         self._bytes = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
         self._split = regex.compile(pattern).finditer
         lengths = np.array([len(piece) for piece in pieces])

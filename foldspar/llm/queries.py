@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.llm import bpe, mixing, records, stages
@@ -29,6 +28,7 @@ SURROGATE_KEY_SETTING = "spark.foldspar.surrogates.secret"
 
 # A made-up key, which protects nothing; real data needs one of its own in the setting above.
 _SAMPLE_KEY = "sample key"
+_ROUND_TRIP = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "start",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        F.arrow_udf(_id_checksums, "long")("token_ids").alias("ids_crc32"),
     )
 
 
@@ -99,12 +99,8 @@ WINDOW equal AS (PARTITION BY plain)
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and one of the ids decoded."""
     model = bpe.load_model(spark, tokenizer_file(stages.RANK_FILE))
-    return bpe.encode(_texts(spark, sf_dir), model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, model, "token_ids"), 256).alias("decoded_sha256"),
-    )
+    described = F.arrow_udf(_described_round_trips, _ROUND_TRIP)(bpe.round_trip(spark, model))
+    return _texts(spark, sf_dir).select("doc_id", described.alias("own")).select("doc_id", "own.*")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,11 +149,19 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def _of_ids(digest: Callable[[np.ndarray], int | str], returns: str) -> Column:
-    """A digest of each row's ``token_ids`` as little-endian unsigned 32-bit integers."""
+def _id_bytes(id_lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = unlisted(id_lists)
+    return np.split(ids.astype("<u4"), offsets[1:-1])
+
+
+def _id_checksums(id_lists):
+    return pa.array(map(zlib.crc32, _id_bytes(id_lists)), pa.int64())
 
-    def compute(id_lists):
-        ids, offsets = unlisted(id_lists)
-        return pa.array([digest(own.astype("<u4")) for own in np.split(ids, offsets[1:-1])])
 
-    return F.arrow_udf(compute, returns)("token_ids")
+def _described_round_trips(coded):
+    ids, decoded = coded.flatten()
+    contents = _id_bytes(ids), decoded.to_pylist()
+    digests = (pa.array([hashlib.sha256(own).hexdigest() for own in part]) for part in contents)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([ids.value_lengths().cast("int64"), *digests], names)

@@ -70,6 +70,12 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text gives no tokens, like an empty one. Columns of those three names are replaced.
     """
     model = bpe.load_model(spark, tokenizer_file(RANK_FILE))
-    restored = bpe.decoded(spark, model, "token_ids") == text_of().cast("binary")
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": restored}
-    return bpe.encode(docs, model).withColumns(checks).drop("text")
+    held = spare_name("coded")
+    ids, decoded = F.col(held)["token_ids"], F.col(held)["decoded"]
+    results = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("long"),
+        "round_trips": decoded == text_of().cast("binary"),
+    }
+    coded = docs.withColumn(held, bpe.round_trip(spark, model))
+    return coded.withColumns(results).drop("text", held)

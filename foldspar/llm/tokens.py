@@ -13,7 +13,7 @@ from foldspar.llm import arrays
 from foldspar.llm.words import WordMemo
 
 # Larger batches repeat more of their words.
-TOKENIZED_AT_ONCE = 2**21
+TOKENIZED_AT_ONCE = 2**20
 
 _STRUNG_TOGETHER = 256
 
