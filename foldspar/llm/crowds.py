@@ -55,6 +55,10 @@ def crowd_links(
     blocks = F.greatest(F.ceil(room / block_sets), spread).alias("blocks")
     counts = store(reduced.groupBy("root").agg(blocks))
 
+    # A crowd's tiles go to the tasks in turn.
+    turn = F.expr("high * (high + 1) DIV 2 + low")
+    task = F.pmod(F.hash("root") + turn, F.lit(partitions))
+
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold)
 
@@ -63,8 +67,9 @@ def crowd_links(
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .repartition("root", "low", "high")
-        .groupBy("root", "low", "high")
+        .withColumn("task", task.cast("int"))
+        .repartitionById(partitions, "task")
+        .groupBy("task", "root", "low", "high")
         .applyInArrow(compare, "node long, linked_copies long, other long")
     )
 

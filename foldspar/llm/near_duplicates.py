@@ -97,11 +97,8 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int, block_sets
         involved = pairs.select(F.explode(F.array("node", "other"))).union(crowds.select("node"))
         wanted = store(texts.drop("sketch").join(involved.toDF("node"), "node", "left_semi"))
         sets = store(_shingled(docs, wanted, shingle_words))
-        links = store(
-            _pair_links(pairs, sets, search.threshold).unionByName(
-                crowd_links(crowds, sets, search.threshold, block_sets, store)
-            )
-        )
+        in_crowds = store(crowd_links(crowds, sets, search.threshold, block_sets, store))
+        links = store(_pair_links(pairs, sets, search.threshold)).unionByName(in_crowds)
         return materialize(_summary(texts, links, store))
 
 
