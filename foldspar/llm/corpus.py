@@ -21,7 +21,7 @@ BATCH_BYTES = 2**19
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark's bitmaps have 32,768 bits each, so a sieve takes 16 MB at most.
-_BITMAP_BITS, _SIEVE_BITS = 2**15, 2**27
+_BITMAP_BITS, _SIEVE_BITS = 2**15, 4000 * 2**15
 
 
 def prepare_tasks(spark: SparkSession) -> None:
