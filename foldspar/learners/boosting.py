@@ -145,7 +145,6 @@ class SymmetricParams(BoostingParams):
             _column_count(self.column_share, width),
             columns_per="level",
             order="symmetric",
-            split_rows=1,
             l2=self.l2,
             rate=self.learning_rate,
             noise=self.split_noise * math.exp(-position * self.learning_rate),

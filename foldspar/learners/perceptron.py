@@ -37,7 +37,7 @@ _CHUNK_ROWS = 1024
 class PerceptronParams:
     """``alpha`` is the L2 penalty. Stochastic solvers cycle through ``batches`` mini-batches.
 
-    A network has settled once ``patience`` epochs in a row have each failed to lower its loss by
+    A network has settled once ``patience`` epochs in a row have together not lowered its loss by
     ``tolerance``. It stops then, or after ``epochs``, or after ``steps`` updates if that is set.
     """
 
@@ -46,10 +46,10 @@ class PerceptronParams:
     alpha: float = 0.0001
     solver: str = "adam"
     learning_rate: float | None = None
-    batches: int = 4
-    tolerance: float = 0.0001
+    batches: int = 2
+    tolerance: float = 0.001
     patience: int = 10
-    epochs: int = 200
+    epochs: int = 100
     steps: int | None = None
 
     def __post_init__(self) -> None:
@@ -311,8 +311,10 @@ class _Trainer:
         if self._steps % self.batches:
             return
         loss = self._epoch[:, 1] / np.maximum(self._epoch[:, 0], 1)
-        self._idle = np.where(loss < self._lowest - self.params.tolerance, 0, self._idle + 1)
-        self._lowest, self._epoch = np.fmin(self._lowest, loss), np.zeros_like(self._epoch)
+        has_fallen = loss < self._lowest - self.params.tolerance
+        self._idle = np.where(has_fallen, 0, self._idle + 1)
+        self._lowest = np.where(has_fallen, loss, self._lowest)
+        self._epoch = np.zeros_like(self._epoch)
         for row in np.flatnonzero(self._idle == self.params.patience).tolist():
             self._settled[row] = self.model(row)
 

@@ -45,9 +45,9 @@ _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
 _MOST_LANES = 16
 _FAN_IN = 16
 # Once no more than this is left of a pass's sums, they are added up without another shuffle.
-_GATHERED_BYTES = 32 * 2**20
+_GATHERED_BYTES = 12 * 2**20
 # A further task pays off for about so many bytes of sums, or of rows that it goes through.
-_TASK_SUMS_BYTES, _TASK_ROWS_BYTES = 4 * 2**20, 2**20
+_TASK_SUMS_BYTES, _TASK_ROWS_BYTES = 6 * 2**20, 4 * 2**20
 
 _KEYS = ("work", "part", "task")
 _SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import pickle
+import sys
 import threading
 import zipfile
 from collections import Counter
@@ -46,6 +47,7 @@ SESSION_DEFAULTS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_TIME_SLICE = 0.0002
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -120,6 +122,9 @@ def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = 12
 ) -> list[Result]:
     """Run independent Spark jobs side by side; the first failure is raised."""
+    # A job makes hundreds of short calls to the JVM. After each, it would wait out a whole time
+    # slice of any thread that is computing.
+    sys.setswitchinterval(min(sys.getswitchinterval(), _TIME_SLICE))
     with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

@@ -7,6 +7,11 @@ from foldspar.session import build_session
 from tests.odd_tables import odd_tables, write_tables
 
 
+def pytest_addoption(parser):
+    text = "run the model queries on built tables instead of the standard ones"
+    parser.addoption("--built-tables", action="store_true", help=text)
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
