@@ -40,6 +40,16 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def join_cells(cells: Column) -> Column:
+    """The line that ``split_cells`` takes apart into these cells."""
+    return F.array_join(F.transform(cells, _quote), ",", "")
+
+
+def _quote(cell: Column) -> Column:
+    wrapped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike('[",\r\n]'), wrapped).otherwise(cell)
+
+
 def is_digits(cell: Column) -> Column:
     """Whether the cell is one or more ASCII digits; false for an empty cell."""
     return F.coalesce(matches(cell, "[0-9]++"), F.lit(False))

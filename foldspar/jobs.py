@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.plans import profiling, single_model, study, uploads
-from foldspar.plans.chunked_load import load_csv_in_chunks
+from foldspar.plans.chunked_uploads import load_folder_in_chunks
 from foldspar.plans.epoch_training import train_network
 from foldspar.plans.model_selection import select_model
 from foldspar.plans.parameter_search import search_parameters
@@ -35,7 +35,7 @@ JOBS = {
     "copy": Job("copy CSV files to a storage prefix", UploadSettings, uploads.copy_folder),
     "load": Job("copy, then load the training files", UploadSettings, uploads.load_folder),
     "load-each": Job("load each file as its own table", UploadSettings, uploads.load_each_file),
-    "load-chunks": Job("load one long file in chunks", ChunkSettings, load_csv_in_chunks),
+    "load-chunks": Job("load each file in resumable chunks", ChunkSettings, load_folder_in_chunks),
     "profile": Job("describe the training table", TrainingSettings, _profile),
     "select": Job("choose a family on a hold-out", TrainingSettings, select_model),
     "search": Job("choose by cross-validation", TrainingSettings, search_parameters),

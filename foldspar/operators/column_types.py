@@ -31,9 +31,9 @@ def cell_census(lines: DataFrame, group: str = "file_path") -> DataFrame:
 
 
 def infer_from_all_rows(files: CsvFiles) -> DataFrame:
-    """Each column with the narrowest ``column_type`` that holds all its cells."""
+    """Each column with its number of ``cells`` and the narrowest ``column_type`` for them all."""
     return _census(files, files.sound).select(
-        *_COLUMN, "column_name", _narrowest_type().alias("column_type")
+        *_COLUMN, "column_name", _narrowest_type().alias("column_type"), "cells"
     )
 
 

@@ -104,15 +104,23 @@ def typed_by_name(files: CsvFiles, schema: str) -> DataFrame:
     A column that a header lacks, or a cell that does not fit its type, is null.
     """
     fields = StructType.fromDDL(schema).fields
-    places = F.array(*(F.array_position("header", field.name).cast("int") - 1 for field in fields))
-    layouts = files.headers.select("file_path", places.alias("places"))
     values = [
-        parse_cell(F.get("cells", F.col("places")[at]), field.dataType.simpleString())
+        parse_cell(F.col("cells")[at], field.dataType.simpleString()).alias(field.name)
         for at, field in enumerate(fields)
     ]
-    return attach(files.sound, layouts, ["file_path"]).select(
-        "file_path", *(value.alias(field.name) for value, field in zip(values, fields))
-    )
+    lines = cells_by_name(files, [field.name for field in fields])
+    return lines.where(F.col("problem").isNull()).select("file_path", *values)
+
+
+def cells_by_name(files: CsvFiles, names: Sequence[str]) -> DataFrame:
+    """Every data line, its ``cells`` being those under the first header cell of each name.
+
+    A cell is null if the header lacks its name or the line is unsound.
+    """
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
+    layouts = files.headers.select("file_path", places.alias("places"))
+    cells = F.array(*(F.get("cells", F.col("places")[at]) for at in range(len(names))))
+    return attach(files.lines, layouts, ["file_path"]).withColumn("cells", cells).drop("places")
 
 
 def typed_by_position(files: CsvFiles, schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load a very long CSV file or signal in numbered chunks, and carry on after a stop.
+"""Load a very long signal in numbered chunks, and carry on after a stop.
 
 A chunk is one file in a folder of its own, both as a CSV piece and in the table. It is there
 either whole or not at all, so the folders themselves record the progress.
@@ -6,79 +6,31 @@ either whole or not at all, so the folders themselves record the progress.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from foldspar import storage
-from foldspar.functions.cells import parse_cell
-from foldspar.functions.columns import distinct_names
-from foldspar.operators import column_types, csv_files
-from foldspar.operators.ordering import row_numbers
 from foldspar.operators.signal import numbered
-from foldspar.settings import CHUNK_ROWS, ChunkSettings
-from foldspar.sources import text_files
-from foldspar.sources.datasets import SPARK_TYPES
-from foldspar.sources.outputs import replacing
+from foldspar.settings import CHUNK_ROWS
+from foldspar.sources.outputs import by_partition
 from foldspar.sources.tables import CSV_OPTIONS
 
 
-def load_csv_in_chunks(spark: SparkSession, settings: ChunkSettings) -> DataFrame:
-    """Load any CSV file, typed by all its rows, and return the ``row_count`` of each chunk.
-
-    The data set gets the folders ``pieces``, ``table`` and, for malformed lines, ``rejected``. Rows
-    keep their ``line_no``.
-    """
-    location, dataset = settings.source_file, settings.dataset.rstrip("/")
-    folder, _, name = (location if "/" in location else f"./{location}").rpartition("/")
-    if not storage.is_file(spark, location):
-        raise FileNotFoundError(f"there is no file {location}")
-    listing = text_files.list_files(spark, f"{folder}/")
-    file = listing.where(F.col("file_path") == f"{folder}/{name}")
-    parsed = csv_files.scan(text_files.read_lines(spark, f"{folder}/", file))
-    replacing(parsed.rejected, f"{dataset}/rejected").parquet(f"{dataset}/rejected")
-
-    columns = column_types.infer_from_all_rows(parsed).orderBy("ordinal").collect()
-    names = distinct_names((own.column_name for own in columns), ["line_no", "row_no", "chunk_no"])
-    values = [
-        parse_cell(F.col("cells")[own.ordinal - 1], SPARK_TYPES[own.column_type]).alias(name)
-        for own, name in zip(columns, names)
-    ]
-    rows = row_numbers(parsed.sound.select("line_no", *values), ["line_no"])
-    places = f"{dataset}/pieces", f"{dataset}/table"
-    table = _append_chunks(rows, ["line_no"], *places, settings.chunk_rows)
-    return table.groupBy("chunk_no").agg(F.count("*").alias("row_count"))
-
-
 def load_in_chunks(
     signal: DataFrame, pieces: str, table: str, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Load a signal, each sample once, and return the table."""
-    return _append_chunks(numbered(signal), ["file_id", "line_no"], pieces, table, chunk_rows)
-
-
-def _append_chunks(
-    rows: DataFrame, order: Sequence[str], pieces: str, table: str, chunk_rows: int
-) -> DataFrame:
-    """Store rows with a ``row_no`` as CSV chunks under ``pieces``, and append those to ``table``.
+    """Store each sample once in CSV chunks under ``pieces``, and append those to ``table``.
 
-    Chunks that an earlier run on the same rows has stored or loaded are left alone.
+    Chunks that an earlier run on the same signal has stored or loaded are left alone.
     """
-    spark = rows.sparkSession
-    chunks = rows.withColumn("chunk_no", F.expr(f"row_no DIV {chunk_rows} + 1")).drop("row_no")
-
-    def stored_pieces() -> DataFrame:
-        return spark.read.csv(pieces, chunks.schema, mode="FAILFAST", **CSV_OPTIONS)
-
-    def loaded() -> DataFrame:
-        return spark.read.schema(chunks.schema).parquet(table)
-
+    spark, chunk_no = signal.sparkSession, F.expr(f"row_no DIV {chunk_rows} + 1")
+    chunks = numbered(signal).withColumn("chunk_no", chunk_no).drop("row_no")
     for folder in (pieces, table):
         storage.make_folder(spark, folder)
-    _missing_chunks(chunks, order, pieces).csv(pieces, **CSV_OPTIONS)
-    _missing_chunks(stored_pieces(), order, table).parquet(table)
-    return loaded()
+    _missing_chunks(chunks, pieces).csv(pieces, **CSV_OPTIONS)
+    stored = spark.read.csv(pieces, chunks.schema, mode="FAILFAST", **CSV_OPTIONS)
+    _missing_chunks(stored, table).parquet(table)
+    return spark.read.schema(chunks.schema).parquet(table)
 
 
 def chunk_summary(table: DataFrame) -> DataFrame:
@@ -103,15 +55,10 @@ def chunk_summary(table: DataFrame) -> DataFrame:
     )
 
 
-def _missing_chunks(chunks: DataFrame, order: Sequence[str], folder: str) -> DataFrameWriter:
+def _missing_chunks(chunks: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that appends the chunks not yet in the folder, which is listed but not read."""
     files = chunks.sparkSession.read.format("binaryFile").load(folder).drop("content")
     if "chunk_no" in files.columns:
         chunks = chunks.join(files.select("chunk_no"), "chunk_no", "left_anti")
-    return (
-        chunks.repartition("chunk_no")
-        .sortWithinPartitions("chunk_no", *order)
-        .write.option("maxRecordsPerFile", 0)
-        .mode("append")
-        .partitionBy("chunk_no")
-    )
+    ordered = chunks.repartition("chunk_no").sortWithinPartitions("chunk_no", "file_id", "line_no")
+    return by_partition(ordered, "chunk_no")

@@ -93,7 +93,7 @@ def load_each_file(spark: SparkSession, settings: UploadSettings) -> DataFrame:
     table = file_names.csv_stem(F.col("file_path"))
     columns = column_types.infer_from_all_rows(files).withColumn("table_name", table)
     return dataset.replace_tables(
-        files.lines.withColumn("table_name", table), columns.drop("file_path")
+        files.lines.withColumn("table_name", table), columns.drop("file_path", "cells")
     )
 
 

@@ -8,15 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions import file_names
+from foldspar.functions.columns import value_array
 from foldspar.jobs import run_job
 from foldspar.operators import column_types, csv_files, ordering
+from foldspar.operators.joins import stack
 from foldspar.plans import uploads
-from foldspar.queries.schema import PASSENGER_SCHEMA, READING_SCHEMA, UPLOAD_FOLDER
-from foldspar.settings import UploadSettings
+from foldspar.plans.feature_blocks import Block, write_with_blocks
+from foldspar.queries.schema import (
+    PASSENGER_SCHEMA,
+    READING_SCHEMA,
+    UPLOAD_FOLDER,
+    WIDE_CELLS_SQL,
+    WIDE_FEATURES,
+    WIDE_KEY,
+    WIDE_LABEL,
+)
+from foldspar.settings import CHUNK_ROWS, UploadSettings
 from foldspar.sources.outputs import write_json
 from foldspar.sources.tables import load, table_path
 from foldspar.storage import run_folder
 
+# The numeric columns that the uploaded files NAME_train-N.csv add to the wide tables.
+FEATURE_BLOCKS = {"ledger": WIDE_FEATURES[:6], "signal": ("acoustic_data", "time_to_failure")}
+
 # Common table expressions: the upload plan, and the listed files as lines and typed cells.
 CSV_FILES_SQL = r"""
 lines AS (SELECT DISTINCT * FROM upload_lines),
@@ -158,6 +172,26 @@ FROM header_cells JOIN named USING (file_path) LEFT JOIN typed_cells USING (file
 GROUP BY stem, ordinal, column_name"""
 
 
+def chunked_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each uploaded CSV file in resumable chunks, and summarise each chunk's columns."""
+    return run_job(spark, "load-chunks", _settings_file(spark, sf_dir, chunk_rows=CHUNK_ROWS))
+
+
+CHUNKED_CSV_LOAD_SQL = f"""
+WITH {CSV_FILES_SQL},
+kinds AS (
+    SELECT file_path, ordinal, {NARROWEST_TYPE_SQL} AS column_type
+    FROM typed_cells GROUP BY file_path, ordinal
+)
+SELECT stem AS table_name, (place - 1) // {CHUNK_ROWS} + 1 AS chunk_no, ordinal, column_name,
+       column_type, count(*) AS row_count, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no, count(*) - count(cell) AS null_count,
+       sum(number) FILTER (column_type IN ('INTEGER', 'FLOAT')) AS total
+FROM header_cells JOIN named USING (file_path) JOIN kinds USING (file_path, ordinal)
+JOIN typed_cells USING (file_path, ordinal)
+GROUP BY ALL"""
+
+
 def csv_text_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every data line of the uploaded CSV files as text cells, or with what is wrong with it."""
     return _all_files(spark, sf_dir).lines.drop("content")
@@ -291,6 +325,46 @@ def match_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
 MATCH_BY_POSITION_SQL = f"SELECT * EXCLUDE in_both FROM ({BIND_BY_POSITION_SQL}) WHERE in_both"
 
 
+def attach_feature_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the wide tables with uploaded blocks attached by position; return them as arrays."""
+    blocks = [
+        Block(name, _parts_of(spark, sf_dir, f"{name}_train"), columns)
+        for name, columns in FEATURE_BLOCKS.items()
+    ]
+    train, test = load(spark, sf_dir, "wide_train"), load(spark, sf_dir, "wide_test")
+    folder = run_folder(spark, "feature-blocks")
+    return stack(*write_with_blocks(train, test, WIDE_KEY, WIDE_LABEL, blocks, folder)).select(
+        "row_no",
+        "source",
+        WIDE_KEY,
+        WIDE_LABEL,
+        value_array(WIDE_FEATURES).alias("features"),
+        *(value_array(block.attached_names).alias(block.name) for block in blocks),
+    )
+
+
+ATTACH_FEATURE_BLOCKS_SQL = rf"""
+WITH {CSV_FILES_SQL}, {WIDE_CELLS_SQL},
+base AS (
+    SELECT row_number() OVER (ORDER BY source = 'test', id_code) - 1 AS row_no, * FROM wide_rows
+),
+line_values AS (
+    SELECT file_path, line_no, list(number ORDER BY ordinal) AS numbers
+    FROM typed_cells GROUP BY file_path, line_no
+),
+blocks AS (
+    SELECT *, row_number() OVER (PARTITION BY block ORDER BY file_path, line_no) - 1 AS row_no
+    FROM (SELECT *, regexp_extract(file_path, '^drop/(.*)_train-[0-9]+\.csv$', 1) AS block
+          FROM data_lines LEFT JOIN line_values USING (file_path, line_no))
+)
+SELECT row_no, source, id_code, target, xs AS features,
+       [l.numbers[list_position(l.header, c)] FOR c IN {list(FEATURE_BLOCKS["ledger"])}] AS ledger,
+       [s.numbers[list_position(s.header, c)] FOR c IN {list(FEATURE_BLOCKS["signal"])}] AS signal
+FROM base
+JOIN (SELECT * FROM blocks WHERE block = 'ledger') l USING (row_no)
+JOIN (SELECT * FROM blocks WHERE block = 'signal') s USING (row_no)"""
+
+
 def _guesses_beside_ids(spark: SparkSession, sf_dir: str, how: str) -> DataFrame:
     ids = load(spark, sf_dir, "passenger_test").select("passenger_id")
     guess = F.when(F.col("content").isin("0", "1"), F.col("content").try_cast("int"))
@@ -314,9 +388,9 @@ def _settings(spark: SparkSession, sf_dir: str) -> UploadSettings:
     )
 
 
-def _settings_file(spark: SparkSession, sf_dir: str) -> str:
+def _settings_file(spark: SparkSession, sf_dir: str, **further: int) -> str:
     location = run_folder(spark, "settings") + ".json"
-    write_json(spark, location, asdict(_settings(spark, sf_dir)))
+    write_json(spark, location, asdict(_settings(spark, sf_dir)) | further)
     return location
 
 

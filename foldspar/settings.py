@@ -70,11 +70,9 @@ class UploadSettings(Settings):
 
 
 @dataclass(frozen=True)
-class ChunkSettings(Settings):
-    """Settings of the job that loads one long CSV file into a data set of its own."""
+class ChunkSettings(UploadSettings):
+    """Settings of the job that loads each file in chunks of ``chunk_rows`` rows."""
 
-    source_file: str
-    dataset: str
     chunk_rows: int = CHUNK_ROWS
 
     def __post_init__(self) -> None:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar import storage
@@ -43,9 +43,37 @@ class Layout:
     columns: dict[str, str]
 
     @classmethod
-    def of(cls, columns: Sequence[Row], key: str) -> Layout:
-        names = distinct_names((column.column_name for column in columns), ["table_name"])
-        return cls(key, dict(zip(names, (SPARK_TYPES[own.column_type] for own in columns))))
+    def all_of(cls, tables: DataFrame, reserved: Sequence[str]) -> list[Layout]:
+        """The distinct layouts in ``table_layouts``; no column gets a ``reserved`` name."""
+        layouts = []
+        for key, columns in tables.select("layout", "columns").distinct().collect():
+            names = distinct_names((own.column_name for own in columns), reserved)
+            kinds = (SPARK_TYPES[own.column_type] for own in columns)
+            layouts.append(cls(key, dict(zip(names, kinds))))
+        return layouts
+
+    def values(self) -> list[Column]:
+        """The typed columns, from an array of text ``cells``."""
+        return [
+            parse_cell(F.col("cells")[at], kind).alias(name)
+            for at, (name, kind) in enumerate(self.columns.items())
+        ]
+
+
+def table_layouts(columns: DataFrame) -> DataFrame:
+    """Each ``table_name`` with its ``columns`` and their digest, the ``layout``."""
+    column = F.struct("ordinal", "column_name", "column_type")
+    return storage.materialize(
+        columns.groupBy("table_name")
+        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
+        .withColumn("layout", F.sha1(F.to_json("columns")))
+    )
+
+
+def numeric_total(cells: pa.Array) -> float | None:
+    """The sum of a stored column; none if it is not numeric or has no value."""
+    is_numeric = cells.type in (pa.int64(), pa.float64())
+    return pc.sum(cells.cast(pa.float64(), safe=False)).as_py() if is_numeric else None
 
 
 class Dataset:
@@ -53,16 +81,21 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._tables = f"{location.rstrip('/')}/tables"
+        self.tables_folder = f"{location.rstrip('/')}/tables"
         self._rejected = f"{location.rstrip('/')}/rejected"
-        storage.make_folder(spark, self._tables)
+        storage.make_folder(spark, self.tables_folder)
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(table_folder(self._tables, name))
+        return self._spark.read.parquet(table_folder(self.tables_folder, name))
 
     def rejected(self) -> DataFrame:
         return self._spark.read.parquet(self._rejected)
 
+    def set_aside(self, lines: DataFrame) -> None:
+        """Keep unsound lines, which carry a ``table_name``, in place of those of the last load."""
+        rejected = lines.select("table_name", *REJECTED_COLUMNS)
+        replacing(rejected, self._rejected).parquet(self._rejected)
+
     def replace_tables(self, lines: DataFrame, columns: DataFrame) -> DataFrame:
         """Load parsed CSV lines into their tables and report on what can be read back.
 
@@ -74,25 +107,18 @@ class Dataset:
         each job reads only its own. Only layouts are collected, never the names of tables.
         """
         columns = storage.materialize(columns)
-        column = F.struct("ordinal", "column_name", "column_type")
-        tables = storage.materialize(
-            columns.groupBy("table_name")
-            .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-            .withColumn("layout", F.sha1(F.to_json("columns")))
-        )
+        tables = table_layouts(columns)
         with storage.staging_folder(self._spark) as staging:
             staged = self._stage(lines, tables, f"{staging}/lines")
-            rejected = staged.where(F.col("layout") == _REJECTED_LAYOUT)
-            rejected = rejected.select("table_name", *REJECTED_COLUMNS)
-            replacing(rejected, self._rejected).parquet(self._rejected)
+            self.set_aside(staged.where(F.col("layout") == _REJECTED_LAYOUT))
             loaded = staged.where(F.col("layout") != _REJECTED_LAYOUT).select("table_name")
             empty = tables.drop("columns").join(loaded.distinct(), "table_name", "left_anti")
             empty = storage.materialize(empty)
             rows = staged.unionByName(empty, allowMissingColumns=True)
-            layouts = [Layout.of(*own) for own in tables.drop("table_name").distinct().collect()]
+            layouts = Layout.all_of(tables, reserved=["table_name"])
             concurrently(self._spark, lambda layout: self._write(rows, layout), layouts)
 
-        store = Store(self._spark, self._tables)
+        store = Store(self._spark, self.tables_folder)
         store.do(store.dealt(empty, "table_name"), partial(_hollow_out, store.root))
         pieces = store.each(tables.select("table_name"), partial(_pieces, store.root), _PIECES)
         facts = store.each(store.dealt(pieces, "path"), _column_facts, _FACTS)
@@ -114,15 +140,11 @@ class Dataset:
         return self._spark.read.schema(routed.schema).parquet(folder)
 
     def _write(self, staged: DataFrame, layout: Layout) -> None:
-        values = [
-            parse_cell(F.col("cells")[at], kind).alias(name)
-            for at, (name, kind) in enumerate(layout.columns.items())
-        ]
         (
             staged.where(F.col("layout") == layout.key)
-            .select(*values, "table_name")
+            .select(*layout.values(), "table_name")
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._tables, mode="overwrite", partitionBy="table_name")
+            .parquet(self.tables_folder, mode="overwrite", partitionBy="table_name")
         )
 
 
@@ -147,8 +169,6 @@ def _column_facts(files: FileSystem, piece: dict) -> Iterable[tuple]:
     with pq.ParquetFile(piece["path"], filesystem=files) as file:
         for batch in file.iter_batches(use_threads=False):
             for ordinal, cells in enumerate(batch.columns, 1):
-                is_numeric = cells.type in (pa.int64(), pa.float64())
-                total = pc.sum(cells.cast(pa.float64(), safe=False)).as_py() if is_numeric else None
                 counts = len(cells), len(cells) - cells.null_count
-                facts.append((piece["table_name"], ordinal, *counts, total))
+                facts.append((piece["table_name"], ordinal, *counts, numeric_total(cells)))
     return zip(*facts)

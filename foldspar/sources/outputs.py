@@ -34,6 +34,16 @@ def replacing(frame: DataFrame, location: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
+def by_partition(frame: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that adds or replaces just the partitions of the rows, one file from each task.
+
+    Unlike an append, it stages under a name of its own, so it never commits the files that a
+    killed write has left behind.
+    """
+    options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": 0}
+    return frame.write.options(**options).mode("overwrite").partitionBy(*columns)
+
+
 def write_csv(frame: DataFrame, location: str) -> None:
     """Replace the output at a location by a folder of CSV pieces, each with the header."""
     replacing(frame, location).csv(location, **CSV_OPTIONS)

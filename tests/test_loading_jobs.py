@@ -8,6 +8,7 @@ import pytest
 
 from foldspar.jobs import run_job
 from foldspar.plans.chunked_load import chunk_summary, load_in_chunks
+from foldspar.settings import SettingsError
 from foldspar.sources.datasets import Dataset
 from foldspar.sources.raw_files import RANGE_BYTES_SETTING
 from tests.support import rows_of
@@ -88,18 +89,36 @@ def test_a_file_left_with_only_its_header_empties_its_table(spark, tmp_path, set
     assert table.columns == ["code", "amount"] and table.collect() == []
 
 
-def test_any_csv_file_loads_in_chunks_and_only_once(spark, tmp_path, configure):
+def chunk_sizes(summary, table):
+    return rows_of(summary.where(summary.table_name == table).select("chunk_no", "row_count"))
+
+
+def test_any_csv_file_loads_in_chunks_and_only_once(spark, tmp_path, settings, configure):
     configure(RANGE_BYTES_SETTING, "100")
-    lines = ["line_no,a.b,ok", *(f'{n},"x, ""{n}""",true' for n in range(25)), "too,few"]
-    (tmp_path / "_long.csv").write_text("\n".join(lines))
-    written = {"source_file": str(tmp_path / "_long.csv"), "dataset": str(tmp_path / "set")}
-    (tmp_path / "job.json").write_text(json.dumps(written | {"chunk_rows": 10}))
+    lines = ['line_no,"a.b,c",ok', *(f'{n},"x, ""{n}""",true' for n in range(25)), "too,few"]
+    (tmp_path / "drop/_long.csv").write_text("\n".join(lines))
     for _ in range(2):
-        chunks = run_job(spark, "load-chunks", str(tmp_path / "job.json"))
-        assert rows_of(chunks) == [(1, 10), (2, 10), (3, 5)]
-    table = spark.read.parquet(str(tmp_path / "set/table"))
+        summary = run_job(spark, "load-chunks", settings, chunk_rows=10).where("ordinal = 1")
+        assert chunk_sizes(summary, "_long") == [(1, 10), (2, 10), (3, 5)]
+    dataset = Dataset(spark, str(tmp_path / "warehouse/raw"))
+    table = dataset.table("_long")
+    assert table.columns == ["line_no", "line_no_2", "a.b,c", "ok", "chunk_no"]
     assert rows_of(table) == [(n + 2, n, f'x, "{n}"', True, n // 10 + 1) for n in range(25)]
-    assert spark.read.parquet(str(tmp_path / "set/rejected")).first().content == "too,few"
+    assert dataset.rejected().where("table_name = '_long'").first().content == "too,few"
+    (piece,) = tmp_path.glob("landing/table_name=_long/chunk_no=3/part-*")
+    numbered = [f"{at + 1},{lines[at]}" for at in range(21, 26)]
+    assert piece.read_text().splitlines() == [f"line_no,{lines[0]}", *numbered]
+
+
+def test_a_stopped_folder_load_adds_only_the_missing_chunks(spark, tmp_path, settings):
+    complete = rows_of(run_job(spark, "load-chunks", settings, chunk_rows=100))
+    for place, number in (("landing", 3), ("warehouse/raw/tables", 2), ("warehouse/raw/tables", 3)):
+        shutil.rmtree(tmp_path / place / f"table_name=sales_train-1/chunk_no={number}")
+    kept = set(tmp_path.rglob("chunk_no=*/part-*"))
+    assert rows_of(run_job(spark, "load-chunks", settings, chunk_rows=100)) == complete
+    assert kept < set(tmp_path.rglob("chunk_no=*/part-*"))
+    with pytest.raises(SettingsError, match="holds chunks of 100 rows"):
+        run_job(spark, "load-chunks", settings, chunk_rows=7)
 
 
 def test_a_failed_write_fails_the_job(spark, tmp_path, settings):
@@ -123,3 +142,13 @@ def test_a_stopped_chunk_load_adds_only_what_is_missing(spark, tmp_path):
     kept = sorted(tmp_path.glob("*/chunk_no=1/part-*"))
     assert rows_of(chunk_summary(load_in_chunks(signal, *places, chunk_rows=10))) == complete
     assert sorted(tmp_path.glob("*/chunk_no=1/part-*")) == kept
+
+
+def test_files_left_by_a_killed_chunk_load_are_not_loaded(spark, tmp_path):
+    schema = "file_id bigint, line_no bigint, acoustic_data smallint, time_to_failure double"
+    signal = spark.createDataFrame([(1, n, n, None) for n in range(5)], schema)
+    # What a finished task leaves when the application dies before the job is committed.
+    left = tmp_path / "table/_temporary/0/task_202403190000_0001_m_000000/chunk_no=1"
+    signal.coalesce(1).write.parquet(str(left))
+    table = load_in_chunks(signal, str(tmp_path / "pieces"), str(tmp_path / "table"))
+    assert rows_of(table.drop("chunk_no")) == rows_of(signal)
