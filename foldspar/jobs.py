@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.plans import profiling, single_model, study, uploads
 from foldspar.plans.chunked_uploads import load_folder_in_chunks
-from foldspar.plans.epoch_training import train_network
+from foldspar.plans.epoch_training import train_network, train_until_settled
 from foldspar.plans.model_selection import select_model
 from foldspar.plans.parameter_search import search_parameters
 from foldspar.plans.workspace import Workspace
-from foldspar.settings import ChunkSettings, Settings, TrainingSettings, UploadSettings
+from foldspar.settings import (
+    ChunkSettings,
+    Settings,
+    SettlingSettings,
+    TrainingSettings,
+    UploadSettings,
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,7 @@ JOBS = {
     "study": Job("run boosted-tree trials", TrainingSettings, study.run_study),
     "fit": Job("fit and save one fixed model", TrainingSettings, single_model.fit_beside_holdout),
     "train": Job("train a network by epochs", TrainingSettings, train_network),
+    "settle": Job("train a network until its loss settles", SettlingSettings, train_until_settled),
     "score": Job("apply a saved model", TrainingSettings, single_model.score_with_saved_model),
 }
 

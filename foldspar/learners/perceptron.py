@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import sigmoid
 from foldspar.learners.examples import NO_FOLD, Examples, Fit, Model, require_positive
-from foldspar.learners.shards import Shard, Work, sharded
+from foldspar.learners.shards import Shard, Shards, Work, sharded
 from foldspar.learners.solvers import SOLVERS
 from foldspar.operators.profile import moments
 
@@ -181,22 +182,54 @@ def train_by_epochs(
     The learning rate is multiplied by ``decay`` after each epoch. Returns the network as it was in
     the first epoch with the best validation accuracy, all phases, and that epoch's validation.
     """
-    scalings = Standardizer.per_fold(examples, [fit.held_fold])
-    trainer, history, best, kept = _Trainer(examples, [fit], scalings), [], None, None
-    with sharded(examples, scalings[NO_FOLD].encode) as shards:
-        for epoch in range(epochs):
-            trained = sum(
-                trainer.advance(*shards.totals([trainer.work()])) for _ in range(trainer.batches)
-            )
-            trainer.solver.rate *= decay
-            bank = trainer.for_shards(trainer.solver.weights)
-            (validated,) = shards.totals([_Validation(bank, fit.held_fold)])
-            for phase, figures in (("train", trained), ("val", validated)):
-                rows, loss, correct = figures.ravel().tolist()
-                history.append(Phase(epoch, phase, int(rows), loss / max(rows, 1), int(correct)))
-            if best is None or history[-1].correct_count > best.correct_count:
-                best, kept = history[-1], trainer.model(0)
-    return kept, history, best
+    history = []
+    with epoch_run(examples, fit, decay) as run:
+        for _ in range(epochs):
+            history += [run.train(), run.validate()]
+    return run.kept, history, run.best
+
+
+class EpochRun:
+    """One network in training. ``best`` is the first validation with the most right answers."""
+
+    def __init__(self, trainer: _Trainer, shards: Shards, held_fold: int, decay: float):
+        self._trainer, self._shards, self._held_fold = trainer, shards, held_fold
+        self._decay, self._epoch = decay, -1
+        self._best_model: Perceptron | None = None
+        self.best: Phase | None = None
+
+    @property
+    def kept(self) -> Perceptron:
+        """The network as it was at its best validation, or as it is now if there was none."""
+        return self._best_model or self._trainer.model(0)
+
+    def train(self) -> Phase:
+        """Go once through all rows outside the held fold, then let the learning rate decay."""
+        trainer, totals = self._trainer, self._shards.totals
+        figures = sum(trainer.advance(*totals([trainer.work()])) for _ in range(trainer.batches))
+        trainer.solver.rate *= self._decay
+        self._epoch += 1
+        return self._phase("train", figures)
+
+    def validate(self) -> Phase:
+        bank = self._trainer.for_shards(self._trainer.solver.weights)
+        phase = self._phase("val", *self._shards.totals([_Validation(bank, self._held_fold)]))
+        if self.best is None or phase.correct_count > self.best.correct_count:
+            self.best, self._best_model = phase, self._trainer.model(0)
+        return phase
+
+    def _phase(self, name: str, figures: np.ndarray) -> Phase:
+        rows, loss, correct = figures.ravel().tolist()
+        return Phase(self._epoch, name, int(rows), loss / max(rows, 1), int(correct))
+
+
+@contextmanager
+def epoch_run(examples: Examples, fit: Fit, decay: float) -> Iterator[EpochRun]:
+    """An untrained network and its cached rows, which are scaled without the held fold."""
+    scaling = Standardizer.per_fold(examples, [fit.held_fold])[fit.held_fold]
+    trainer = _Trainer(examples, [fit], {NO_FOLD: scaling, fit.held_fold: scaling})
+    with sharded(examples, scaling.encode) as shards:
+        yield EpochRun(trainer, shards, fit.held_fold, decay)
 
 
 @dataclass(frozen=True)

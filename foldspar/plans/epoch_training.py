@@ -1,19 +1,24 @@
-"""Train one network epoch by epoch beside a validation share, and keep its best epoch."""
+"""Train one network epoch by epoch: for a fixed number of them, or until its loss settles.
+
+Layers, activation, solver and learning rate are the one candidate of the space ``mlp``.
+"""
 
 from __future__ import annotations
 
+import math
 import time
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldspar.learners.examples import Fit
-from foldspar.learners.perceptron import train_by_epochs
+from foldspar.learners.examples import NO_FOLD, Examples, Fit
+from foldspar.learners.perceptron import Phase, epoch_run, train_by_epochs
 from foldspar.learners.predictor import Predictor
 from foldspar.learners.search import Candidate, scored
 from foldspar.operators import evaluation
 from foldspar.plans.workspace import HELD_OUT, Workspace, hold_out
 from foldspar.session import small_frame
-from foldspar.settings import SettingsError, TrainingSettings
+from foldspar.settings import SettingsError, SettlingSettings, TrainingSettings
 
 FAMILY = "mlp"
 
@@ -21,23 +26,16 @@ _PHASES = (
     "epoch int, phase string, row_count bigint, loss double, correct_count bigint, "
     "accuracy double, is_best boolean, kept_accuracy double"
 )
+_EPOCHS = (
+    "epoch int, row_count bigint, loss double, stalled int, stop_reason string, holdout_auc double"
+)
 
 
 def train_network(spark: SparkSession, settings: TrainingSettings) -> DataFrame:
-    """One row per epoch and phase; ``kept_accuracy`` is that of the saved network, measured again.
-
-    Layers, activation, solver and learning rate are the one candidate of the space ``mlp``.
-    """
-    candidates = [Candidate(FAMILY, {}, settings.seed)]
-    if FAMILY in settings.spaces:
-        candidates = settings.candidates(FAMILY)
-    if len(candidates) != 1:
-        raise SettingsError(f"this job needs one value for each parameter of {FAMILY}")
-    began, workspace, candidate = time.perf_counter(), Workspace(spark, settings), candidates[0]
-    preparation = workspace.fit_preparation()
-    split = hold_out(workspace.examples(preparation), settings.holdout_share, settings.seed)
-    if split.folds != [0, HELD_OUT]:
-        raise SettingsError(f"{split.size} rows are too few to hold out {settings.holdout_share}")
+    """One row per epoch and phase; ``kept_accuracy`` is the saved network's, measured again."""
+    began, workspace = time.perf_counter(), Workspace(spark, settings)
+    candidate, preparation = _only_candidate(settings), workspace.fit_preparation()
+    split = _split(workspace.examples(preparation), settings.holdout_share, settings.seed)
 
     fit = Fit(candidate.params, HELD_OUT, candidate.seed)
     model, phases, best = train_by_epochs(split, fit, settings.epochs, settings.rate_decay)
@@ -49,3 +47,64 @@ def train_network(spark: SparkSession, settings: TrainingSettings) -> DataFrame:
     kept = evaluation.label_report(counts).first().accuracy
     rows = [(*own, own.correct_count / own.row_count, own is best, kept) for own in phases]
     return small_frame(spark, rows, _PHASES)
+
+
+def train_until_settled(spark: SparkSession, settings: SettlingSettings) -> DataFrame:
+    """One row per epoch; ``holdout_auc`` is the saved network's ROC-AUC on rows it never saw.
+
+    The hold-out is put aside before anything is scaled, and is not used for validation either.
+    """
+    began, workspace = time.perf_counter(), Workspace(spark, settings)
+    candidate, preparation = _only_candidate(settings), workspace.fit_preparation()
+    split = hold_out(workspace.examples(preparation), settings.holdout_share, settings.seed)
+    fitting, watched = split.only(0), NO_FOLD
+    if not fitting.size:
+        raise SettingsError(f"{split.size} rows are too few to hold out {settings.holdout_share}")
+    if share := settings.validation_share:
+        fitting, watched = _split(fitting, share, settings.seed, "validation"), HELD_OUT
+
+    fit, epochs = Fit(candidate.params, watched, candidate.seed), []
+    with epoch_run(fitting, fit, settings.rate_decay) as run:
+        phases = (run.train() for _ in range(settings.epochs))
+        for phase, stalled, reason in until_settled(phases, settings):
+            epochs.append((phase.epoch, phase.row_count, phase.loss, stalled, reason))
+            if settings.validation_share:
+                run.validate()
+    seconds, kept_epoch = round(time.perf_counter() - began, 2), (run.best or phase).epoch
+    workspace.reports.note("training", {"seconds": seconds, "kept_epoch": kept_epoch})
+    workspace.save(Predictor(candidate, preparation, run.kept))
+
+    auc = evaluation.exact_auc(scored(run.kept, split.only(HELD_OUT))).first().auc
+    return small_frame(spark, [(*epoch, auc) for epoch in epochs], _EPOCHS)
+
+
+def until_settled(
+    phases: Iterable[Phase], settings: SettlingSettings
+) -> Iterator[tuple[Phase, int, str | None]]:
+    """Each phase up to the stop, with the stalled epochs in a row so far and any reason to stop."""
+    lowest, stalled = math.inf, 0
+    for phase in phases:
+        if not math.isfinite(phase.loss):
+            raise SettingsError(f"training diverged in epoch {phase.epoch}; lower learning_rate")
+        stalled = 0 if phase.loss <= lowest - settings.stop_tolerance else stalled + 1
+        lowest = min(lowest, phase.loss)
+        if stalled > settings.stop_patience:
+            yield phase, stalled, "settled"
+            return
+        yield phase, stalled, "limit" if phase.epoch == settings.epochs - 1 else None
+
+
+def _only_candidate(settings: TrainingSettings) -> Candidate:
+    if FAMILY not in settings.spaces:
+        return Candidate(FAMILY, {}, settings.seed)
+    candidates = settings.candidates(FAMILY)
+    if len(candidates) != 1:
+        raise SettingsError(f"this job needs one value for each parameter of {FAMILY}")
+    return candidates[0]
+
+
+def _split(examples: Examples, share: float, seed: int, purpose: str = "holdout") -> Examples:
+    split = hold_out(examples, share, seed, purpose)
+    if split.folds != [0, HELD_OUT]:
+        raise SettingsError(f"{split.size} rows are too few to hold out {share}")
+    return split

@@ -195,6 +195,30 @@ class TrainingSettings(Settings):
             raise SettingsError(f"in the space of {family}: {problem}") from problem
 
 
+@dataclass(frozen=True)
+class SettlingSettings(TrainingSettings):
+    """Settings of the job that trains a network until its loss settles, or for ``epochs`` at most.
+
+    An epoch stalls unless its loss lies ``stop_tolerance`` below all earlier ones, and training
+    bears ``stop_patience`` of those in a row. A ``validation_share`` of the fitting rows is, if
+    set, judged after each epoch, and the weights with its best accuracy are kept.
+    """
+
+    holdout_share: float = 0.5
+    epochs: int = 200
+    rate_decay: float | int = 1
+    stop_tolerance: float = 0.0001
+    stop_patience: int = 10
+    validation_share: float | None = None
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        for name in ("stop_tolerance", "stop_patience"):
+            self._check(name, getattr(self, name) >= 0, "at least 0")
+        share = self.validation_share
+        self._check("validation_share", share is None or 0 < share < 1, "between 0 and 1")
+
+
 def _parse(location: str, text: str) -> dict:
     if location.endswith(".json"):
         parse, malformed = json.loads, json.JSONDecodeError

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from foldspar.__main__ import main
 from foldspar.jobs import run_job
+from foldspar.learners.perceptron import Phase
 from foldspar.operators import training_logs
+from foldspar.plans.epoch_training import until_settled
 from foldspar.plans.study import fit_with_stop_rule, run_study
-from foldspar.settings import SettingsError, TrainingSettings
+from foldspar.settings import SettingsError, SettlingSettings, TrainingSettings
 from foldspar.sources.outputs import write_csv
 from foldspar.sources.text_files import read_lines
 
@@ -179,6 +181,24 @@ def test_a_network_is_trained_by_epochs_and_can_score_afterwards(spark, home, se
     assert main(["score", chosen]) == 0 and submitted(home).equals(answers(home))
 
 
+def test_a_settling_network_can_keep_its_best_validated_epoch(spark, home, settings):
+    network = {"hidden_layers": "6", "learning_rate": 0.2}
+    chosen = settings(spaces={"mlp": network}, epochs=5, holdout_share=0.3, validation_share=0.3)
+    epochs = run_job(spark, "settle", chosen).collect()
+    assert [own.stop_reason for own in epochs] == [None] * 4 + ["limit"]
+    assert epochs[0].row_count < 75 and epochs[0].holdout_auc == 1
+    assert report(home, "training")["kept_epoch"] < 4
+    assert (home / "model/winner_20240319/model.npz").exists()
+
+
+def test_small_gains_do_not_add_up_to_end_a_stall():
+    rule = SettlingSettings("home", "id", "y", stop_tolerance=0.25, stop_patience=2)
+    losses = [2, 3, 1.75, 1.6, 1.45, 1.3, 0]
+    phases = (Phase(epoch, "train", 1, loss, 0) for epoch, loss in enumerate(losses))
+    found = [(stalled, reason) for _, stalled, reason in until_settled(phases, rule)]
+    assert found == [(0, None), (1, None), (0, None), (1, None), (2, None), (3, "settled")]
+
+
 def test_an_output_never_replaces_a_folder_of_other_files(spark, home):
     with pytest.raises(FileExistsError, match="no earlier output"):
         write_csv(spark.range(1), str(home / "data"))
