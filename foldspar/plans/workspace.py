@@ -22,7 +22,7 @@ from foldspar.operators.preparation import Preparation, require_columns
 from foldspar.plans.profiling import summarize_table
 from foldspar.settings import SettingsError, TrainingSettings
 from foldspar.sources.outputs import Reports, write_csv
-from foldspar.sources.tables import is_csv, non_numbers, read_csv, with_numbers
+from foldspar.sources.tables import CsvTable, is_csv, read_csv
 
 HELD_OUT = 1
 
@@ -64,7 +64,7 @@ class Workspace:
             roles = [settings.id_column, settings.target, *categories]
             numbers = numeric_columns(self.inferred_train, without=roles)
             location = settings.training_location
-            misfits = self._csv(location)[1] if is_csv(location) else {}
+            misfits = self._csv(location).misfits if is_csv(location) else {}
             left_out = self.inferred_train.drop(*roles, *numbers).columns
             self.reports.note("left_out_columns", {name: misfits.get(name) for name in left_out})
         if not numbers and not categories:
@@ -124,14 +124,13 @@ class Workspace:
         if not is_csv(location):
             table = self.spark.read.parquet(location)
         else:
-            texts, misfits = self._csv(location)
-            if wrong := {name: misfits[name] for name in numbers if name in misfits}:
+            csv = self._csv(location)
+            if wrong := {name: csv.misfits[name] for name in numbers if name in csv.misfits}:
                 raise SettingsError(f"cells of {location} are no numbers or null_words: {wrong}")
-            table = with_numbers(texts, texts.drop(*misfits, *as_text).columns)
+            table = csv.typed(as_text)
         require_columns(table, [*as_text, *numbers])
         return table
 
-    def _scan_csv(self, location: str) -> tuple[DataFrame, dict[str, str]]:
+    def _scan_csv(self, location: str) -> CsvTable:
         dialect = self.settings.null_words, self.settings.multiline_cells
-        texts = read_csv(self.spark, location, *dialect)
-        return texts, non_numbers(texts, texts.columns)
+        return CsvTable.infer(read_csv(self.spark, location, *dialect))

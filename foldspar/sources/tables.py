@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar import storage
+from foldspar.functions.cells import parse_cell
 from foldspar.functions.columns import quoted
+from foldspar.sources.csv_records import read_records
 
 # Standard CSV: a header, quotes doubled inside quoted cells, and white space kept.
 CSV_OPTIONS = {
@@ -21,6 +24,9 @@ CSV_OPTIONS = {
 # The words by which spreadsheets and statistics tools write a missing value.
 NULL_WORDS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
 
+# So many characters of a cell are shown in reports and messages.
+_EXCERPT = 200
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -43,31 +49,46 @@ def read_csv(
 ) -> DataFrame:
     """A CSV table with all cells as text, and null where a cell is empty or a null word.
 
-    A file whose quoted cells hold line breaks cannot be split among tasks. Unless
-    ``multiline_cells`` says whether they do, a scan looks for a line with an open quote.
+    Unless ``multiline_cells`` says whether quoted cells hold line breaks, a scan looks for a line
+    with an open quote. If they do, a file that is compressed or has stray quotes takes one task.
     """
     if multiline_cells is None:
         quotes = F.regexp_count("value", F.lit('"'))
         multiline_cells = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
     table = spark.read.csv(location, multiLine=multiline_cells, **CSV_OPTIONS)
+    if multiline_cells and (records := read_records(spark, location)) is not None:
+        table = records.select(*(F.get("cells", at).alias(n) for at, n in enumerate(table.columns)))
     cells = ((name, F.col(quoted(name))) for name in table.columns)
     return table.withColumns({name: F.when(~own.isin(*null_words), own) for name, own in cells})
 
 
-def non_numbers(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Those of some text columns that hold anything but numbers, each with such a cell."""
-    cells = F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell")
-    misfits = texts.select(cells).where(F.col("cell").isNotNull() & _number("cell").isNull())
-    examples = misfits.groupBy("at").agg(F.min("cell"))
-    return {names[at]: cell for at, cell in sorted(examples.collect())}
-
-
-def with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
-    return texts.withColumns({name: _number(name) for name in names})
+@dataclass(frozen=True)
+class CsvTable:
+    """A table of ``texts``, and what one scan of all its records says of its columns.
 
+    ``number_types`` has, in header order, the type of each column whose filled cells are all
+    numbers. ``misfits`` has each other column with a cell that is none.
+    """
 
-def _number(name: str) -> Column:
-    return F.col(quoted(name)).try_cast("double")
+    texts: DataFrame
+    number_types: dict[str, str]
+    misfits: dict[str, str]
+
+    @classmethod
+    def infer(cls, texts: DataFrame) -> CsvTable:
+        names, cell = texts.columns, F.col("cell")
+        cells = F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell")
+        misfit = F.min(F.when(parse_cell(cell, "double").isNull(), F.left(cell, F.lit(_EXCERPT))))
+        others = texts.select(cells).where(cell.isNotNull() & parse_cell(cell, "bigint").isNull())
+        found = {names[at]: own for at, own in sorted(others.groupBy("at").agg(misfit).collect())}
+        misfits = {name: own for name, own in found.items() if own is not None}
+        kinds = {own: "double" if own in found else "bigint" for own in names if own not in misfits}
+        return cls(texts, kinds, misfits)
+
+    def typed(self, as_text: Collection[str] = ()) -> DataFrame:
+        """The table with its numeric columns as numbers, except for those wanted ``as_text``."""
+        kinds = ((name, kind) for name, kind in self.number_types.items() if name not in as_text)
+        return self.texts.withColumns({own: F.col(quoted(own)).cast(kind) for own, kind in kinds})
 
 
 def stream_table(
