@@ -13,19 +13,25 @@ import regex
 
 from foldspar.llm import person_names as names
 
-_SECRET_NAME = "(?i:password|passwd|secret|token|api[_-]?key)"
+_SECRET_NAME = "(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)"
 # Each pattern's named group is the part to replace; a top-level domain or a country code stays.
 _PATTERNS = (
     r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)*)\.\p{L}{2,}",
     r"\b(?:AKIA|ASIA)(?P<secret>[0-9A-Z]{16})\b",
     r"\b(?:gh[opsu]_|sk-|xox[abp]-)(?=[\w-]{0,99}[0-9])(?P<secret>[\w-]{20,}+)",
+    r"(?<![\w-])eyJ(?P<secret>[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)",
+    r"://[\w.%-]*+:(?P<secret>[^\s/@]++)(?=@)",
     _SECRET_NAME + r"[\"']? ?[=:] ?[\"'](?P<secret>[^\s\"']{6,}+)",
     _SECRET_NAME + r"(?:=|(?: =|:) ?(?=\S{0,99}[0-9]))(?P<secret>\w\S{5,}+)",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
     r"(?<![\w+])\+(?:[0-9]{1,3}[ .-]|[17]|[2-9][0-9])"
     r"(?P<phone>(?:\([0-9]{1,4}\) ?)?[0-9]{1,12}"
     r"(?:[ .-][0-9]{2,8}(?![0-9]|(?:\.[0-9]+){3})){0,4})(?!\w)",
-    r"(?<![\w-]|[0-9]\.)(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!\w)",
+    r"(?<![\w-]|[0-9]\.)(?:1-)?"
+    r"(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!\w)",
+    r"(?<![\w-]|[0-9][ .])(?P<phone>[0-9]{3} [0-9]{3} [0-9]{4})(?!\w| [0-9])",
+    r"\b(?i:t[eé]l|telefon|phone|fax)\.?:? "
+    r"0(?P<phone>[0-9]{1,4}[ /-]?[0-9]{6,8}|[0-9](?:[ .][0-9]{2}){4})(?!\w)",
     r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     r"(?<!\w|[0-9]\.)(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])",
     r"(?<![\w:])(?P<ip>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])",
@@ -33,18 +39,21 @@ _PATTERNS = (
     r"(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})(?!\w)",
 )
 _STRUCTURED = regex.compile("|".join(_PATTERNS))
-# Every structured entity holds one of these, and none spans lines.
+_PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]++)-----END")
+# Every structured entity holds one of these, and none but a private key spans lines.
 _TELLTALE = "[0-9@=:]"
 _FROM_TELLTALE = re.compile(f"{_TELLTALE}.*")
 
 _WORD = r"(?:O'|Mc)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_WORD}) )?|(?:(?P<given>\L<given>) ){{1,2}})"
-    rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<family>{_WORD})\b"
+    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_WORD}) (?:(?P<given>\L<given>) )?)?"
+    r"|(?:(?P<given>\L<given>) ){1,2})"
+    rf"(?:\p{{Lu}}\. )?(?:\L<particles> ){{0,2}}(?!\L<titles>\b)(?P<family>{_WORD})\b"
     rf"|(?P<family>[{names.HAN_FAMILY_NAMES}])"
     r"(?P<given>\p{Han}{1,2})?(?P<title>\L<han_titles>)",
     titles=list(names.TITLES),
     given=list(names.GENDER_OF),
+    particles=names.PARTICLES,
     han_titles=list(names.HAN_TITLES),
 )
 _NAME_TELLTALE = "|".join([*names.GENDER_OF, *names.TITLES, *names.HAN_TITLES])
@@ -87,6 +96,9 @@ def iban_remainder(account: str) -> int:
 
 
 def _structured(text: str) -> Iterator[Mention]:
+    for key in _PRIVATE_KEY.finditer(text):
+        if value := _value("secret", key[1]):
+            yield Mention(*key.span(1), "secret", value)
     for rest in _FROM_TELLTALE.finditer(text):
         for match in _STRUCTURED.finditer(text, text.rfind("\n", 0, rest.start()) + 1, rest.end()):
             kind = next(kind for kind, part in match.groupdict().items() if part)

@@ -35,6 +35,9 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), UNKNOWN),
 }
 
+# Words that may stand in front of a family name; they are left as they are.
+PARTICLES = "da de del den der di du la van von".split()
+
 # Common Chinese family names, the titles that follow a name, and characters of given names.
 HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高"
 HAN_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
