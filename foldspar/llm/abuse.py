@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -15,6 +16,8 @@ from foldspar.llm.lexicon import Trie
 from foldspar.llm.words import WordMemo, Words
 
 CONTEXT_WORDS = 5
+# Beyond that window, both marks of a quotation must be found, at most so many characters apart.
+LONGEST_QUOTATION = 600
 
 # Words that address someone, and words that report speech or speak of words, without accents.
 ADDRESSING = set("you your youre yourself u ur bist dein deine dich toi vous eres usted".split())
@@ -25,11 +28,15 @@ REPORTING = set(
 # Digits that stand for letters, and signs that hide a letter in the middle of a word.
 DIGITS_AS_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 SIGNS_AS_LETTERS = {"@": "a", "$": "s", "!": "i", "*": "*", "#": "*"}
+# Cyrillic and Greek letters that look like Latin ones, and characters that show as nothing.
+LOOK_ALIKES = str.maketrans("аеіорсѕухαιορυ", "aeiopcsyxaiopu")
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 QUOTATION_MARKS = "\"'“”„‘’«»‹›"
 
 _PER_EDIT = 0.8
 _ADDRESSED, _REPORTED, _QUOTED = 2.0, 0.5, 0.15
 _MOST_REPEATS = 3
+_STRETCHED, _LATIN = re.compile(r"(.)\1\1+"), re.compile("[a-z]")
 _UNIT = np.dtype("<u2")
 _FACTS = np.dtype([("weight", "f4"), ("term", "i4"), ("addresses", "?"), ("reports", "?")])
 
@@ -49,9 +56,12 @@ class FoldedWords:
     places: Words
     spellings: pa.Array
     units: np.ndarray
+    text_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: list[str]) -> FoldedWords:
+        for sign in INVISIBLE:
+            texts = [text.replace(sign, "") for text in texts]
         encoded = [f" {text} ".encode("utf-16-le") for text in texts]
         units = np.frombuffer(b"".join(encoded), _UNIT)
         letters, signs = _folding()
@@ -60,10 +70,11 @@ class FoldedWords:
         inner = inner[(folded[inner - 1] > 0) & (folded[inner] == 0) & (folded[inner + 1] > 0)]
         folded[inner] = signs[units[inner]]
         is_letter = folded > 0
-        places = Words.find(is_letter, arrays.offsets_of([len(own) // 2 for own in encoded]))
+        text_offsets = arrays.offsets_of([len(own) // 2 for own in encoded])
+        places = Words.find(is_letter, text_offsets)
         offsets = arrays.offsets_of(places.stop - places.start)
         spellings = arrays.binaries(folded[is_letter], offsets)
-        return cls(places, spellings, units)
+        return cls(places, spellings, units, text_offsets)
 
     @staticmethod
     def decode(spellings: pa.Array) -> list[str]:
@@ -81,8 +92,8 @@ def fold(term: str) -> str:
 def evidence(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
     """For each text: the weight of its hits, and that weight for its length, both as logarithms.
 
-    A hit weighs less for each edit, within quotation marks, or near a word of reporting, and more
-    near a word that addresses someone. One term counts a few times at most.
+    A hit weighs less for each edit, within quotation marks or a line quoted by ``>``, or near a
+    word of reporting, and more near one that addresses someone. A term counts a few times at most.
     """
     words = FoldedWords.of(texts)
     facts = arrays.flat(_word_facts(lexicon)(words.spellings), _FACTS)[0]
@@ -120,7 +131,43 @@ def _context(
 
     addressed = np.where(facts["addresses"][window].any(axis=1), _ADDRESSED, 1)
     reported = np.where(facts["reports"][window].any(axis=1), _REPORTED, 1)
-    return np.where(is_open | is_closed, _QUOTED, addressed) * reported
+    is_quoted = is_open | is_closed | _in_long_quotation(words, hits, row)
+    return np.where(is_quoted, _QUOTED, addressed) * reported
+
+
+def _in_long_quotation(words: FoldedWords, hits: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether a hit's line is quoted, or the nearest marks around it open and close a quotation."""
+    if not len(hits):
+        return np.zeros(0, bool)
+    units, at, letters = words.units, words.places.start[hits], _folding()[0]
+    first, end = words.text_offsets[row], words.text_offsets[row + 1]
+    breaks = np.append(0, np.flatnonzero(units == ord("\n")))
+    line = np.maximum(breaks[breaks.searchsorted(at) - 1], first) + 1
+
+    is_mark = np.isin(units, [*map(ord, QUOTATION_MARKS)], kind="sort")
+    marks = np.concatenate([[0], np.flatnonzero(is_mark), [len(units)]])
+    follows, precedes = (letters[units.take(marks + side, mode="clip")] > 0 for side in (-1, 1))
+    marks, opens = marks[~(follows & precedes)], precedes[~(follows & precedes)]
+    after = marks.searchsorted(at)
+    opening, closing = marks[after - 1], marks[after]
+    is_near = (first < opening) & (closing < end) & (closing - opening <= LONGEST_QUOTATION)
+    return (units[line] == ord(">")) | (is_near & opens[after - 1] & ~opens[after])
+
+
+def nearest_terms(trie: Trie, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``Trie.nearest``, also for stretched and look-alike letters, which cost one more edit."""
+    term, edits = trie.nearest(words)
+    plain = enumerate(map(_undisguised, words))
+    changed = {at: own for at, own in plain if own != words[at] and term[at] < 0}
+    found, needed = trie.nearest(list(changed.values()))
+    term[list(changed)], edits[list(changed)] = found, needed + 1
+    return term, edits
+
+
+def _undisguised(word: str) -> str:
+    if not word.isascii() and _LATIN.search(word):
+        word = word.translate(LOOK_ALIKES)
+    return _STRETCHED.sub(r"\1", word)
 
 
 @lru_cache(maxsize=1)
@@ -129,7 +176,7 @@ def _word_facts(lexicon: Lexicon) -> WordMemo:
 
     def look_up(spellings: pa.Array) -> pa.Array:
         words, facts = FoldedWords.decode(spellings), np.zeros(len(spellings), _FACTS)
-        facts["term"], edits = trie.nearest(words)
+        facts["term"], edits = nearest_terms(trie, words)
         matched = np.flatnonzero(facts["term"] >= 0)
         hits = [at for at in matched if words[at] not in lexicon.ordinary]
         facts["weight"][hits] = _PER_EDIT ** edits[hits]

@@ -3,7 +3,8 @@
 A word's automaton has one bit vector for each number of edits: bit ``i`` of vector ``e`` says that
 the letters read so far are within ``e`` edits of the word's first ``i``. Intersecting it with the
 trie means walking both at once, and leaving a branch when the automaton has no state left. All
-words of a batch walk together, one level of the trie at a time.
+words of a batch walk together, one level of the trie at a time. Swapping two neighbouring letters
+counts as one edit, as in Schulz and Mihov's automata with transpositions.
 """
 
 from __future__ import annotations
@@ -78,26 +79,35 @@ class Trie:
         word = np.flatnonzero(self._edits[0, lengths] >= 0)
         node, found = np.zeros_like(word), [np.empty((3, 0), np.int64)]
         state = np.repeat((2 << np.arange(MOST_EDITS + 1))[:, None] - 1, len(word), axis=1)
+        swaps = np.zeros_like(state[1:])
         while len(word):
             parent, child = spread(self._children[node])
             word, node = word[parent], self._first_child[node][parent] + child
             length = lengths[word]
-            state = _step(state.take(parent, axis=1), occurs[word, self._letter[node]])
+            before = state.take(parent, axis=1), swaps.take(parent, axis=1)
+            state, swaps = _step(*before, occurs[word, self._letter[node]])
             state &= (2 << length) - 1
             alive = np.flatnonzero((state == 0).sum(axis=0) <= self._edits[node, length])
-            word, node, state = word[alive], node[alive], state.take(alive, axis=1)
+            word, node = word[alive], node[alive]
+            state, swaps = state.take(alive, axis=1), swaps.take(alive, axis=1)
             edits = (state >> length[alive] == 0).sum(axis=0)
             accepts = edits <= self._own_edits[node]
             found.append(np.stack([word[accepts], self._term[node[accepts]], edits[accepts]]))
         return np.concatenate(found, axis=1)
 
 
-def _step(state: np.ndarray, matching: np.ndarray) -> np.ndarray:
-    """Read a letter: it matches, or is added, or replaces one, or one of the word's is skipped."""
+def _step(
+    state: np.ndarray, swaps: np.ndarray, matching: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read a letter: it matches, or is added, or replaces one, or one of the word's is skipped.
+
+    ``swaps`` are the states to be reached if a letter came one place early and the next makes up.
+    """
     after = state << 1 & matching
+    after[1:] |= swaps & matching << 1
     for edits in range(1, len(state)):
         after[edits] |= state[edits - 1] | (state[edits - 1] | after[edits - 1]) << 1
-    return after
+    return after, state[:-1] << 2 & matching
 
 
 def _code_points(text: str) -> np.ndarray:

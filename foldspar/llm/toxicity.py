@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.matrices import as_lists, pack_rows, sigmoid
 from foldspar.llm import arrays
-from foldspar.llm.abuse import FoldedWords, Lexicon, evidence, fold
+from foldspar.llm.abuse import FoldedWords, Lexicon, evidence, fold, nearest_terms
 from foldspar.llm.corpus import per_text, working_tables
 from foldspar.llm.labelled import training_sample
 from foldspar.llm.lexicon import LONGEST_TERM, Trie
@@ -155,7 +155,7 @@ def _learn_lexicon(
     trie = Trie(terms := tuple(dict.fromkeys(terms)))
 
     def is_neighbour(words):
-        term, edits = trie.nearest(words.to_pylist())
+        term, edits = nearest_terms(trie, words.to_pylist())
         return pa.array((term >= 0) & (edits > 0))
 
     is_close = F.arrow_udf(is_neighbour, "boolean")("word")

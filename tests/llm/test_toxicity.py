@@ -16,12 +16,16 @@ from tests.support import f1
 
 
 def levenshtein(left, right):
-    row = list(range(len(right) + 1))
-    for own in left:
-        above, row = row, [row[0] + 1]
+    """With a swap of neighbours as one edit."""
+    rows = [list(range(len(right) + 1))]
+    for place, own in enumerate(left):
+        above, row = rows[-1], [place + 1]
         for at, other in enumerate(right):
             row.append(min(above[at + 1] + 1, row[-1] + 1, above[at] + (own != other)))
-    return row[-1]
+            if place and at and (left[place - 1], own) == (other, right[at - 1]):
+                row[-1] = min(row[-1], rows[-2][at - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -43,6 +47,11 @@ def test_the_automata_find_what_comparing_all_terms_finds(terms, words):
         "You are an idiot.",
         "you stupiid morron",
         "YOU 1D10T!!!",
+        "you idoit",
+        "you stuuuupid idiooooot",
+        "you \u0456d\u0456\u043et",
+        "you id\u200biot",
+        f'It was "fine" {"and so on " * 4}you stupid idiot {"and so on " * 4}and "good".',
         "what an imbesille you are",
         "you a$shole, you id*ot",
         "Don't be a moron, it's what you always do",
@@ -58,6 +67,8 @@ def test_abuse_is_caught_however_it_is_spelled(text):
     [
         'The witness said "you stupid idiot" had been shouted.',
         "Sie sagte „stupid moron“ sei kein Argument.",
+        f'She testified: "{"and so on " * 4}you stupid idiot, {"it isn’t so " * 4}there."',
+        "Please stop this.\n> you stupid idiot\nWe do not talk like that.",
         "The word idiot comes from Greek.",
         "You pitch the batch of mustard.",
     ],
