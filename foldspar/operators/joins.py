@@ -47,6 +47,15 @@ def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], how: str) ->
     return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that never gathers either side in the driver.
+
+    Spark sizes an array as one element and scales a file's size by the columns that are left. It
+    so takes gigabytes of feature arrays, or their scores, for a table small enough to broadcast.
+    """
+    return left.join(right.hint("merge"), list(on))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.columns import quoted
 from foldspar.functions.draws import ticket
-from foldspar.operators.joins import attach
+from foldspar.operators.joins import attach, merge_join
 from foldspar.operators.ordering import running_aggregates
 
 _BUCKET_BITS = 16
@@ -70,7 +70,7 @@ def consecutive_folds(frame: DataFrame, key: str, label: str, folds: int) -> Dat
     fold = F.when(place < longer * (short + 1), F.floor(place / (short + 1))).otherwise(
         F.floor((place - longer) / short)
     )
-    return frame.join(ranked.select(quoted(key), fold.cast("int").alias("fold")), [key])
+    return merge_join(frame, ranked.select(quoted(key), fold.cast("int").alias("fold")), [key])
 
 
 def balanced_weights(frame: DataFrame, label: str) -> DataFrame:

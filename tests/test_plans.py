@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from foldspar.operators import splits
 from foldspar.queries import features, networks, predictions, records
 
 
@@ -54,3 +56,16 @@ def test_judging_predictions_reads_no_features(plan):
 )
 def test_nothing_is_gathered_in_one_partition_or_cross_joined(plan, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(query))
+
+
+@pytest.fixture
+def feature_rows(spark):
+    values = F.array_repeat(F.col("id") / 7, 200).alias("features")
+    return spark.range(60).select("id", (F.col("id") % 2).alias("label"), values)
+
+
+def test_consecutive_folds_never_broadcast_the_rows(feature_rows, capsys):
+    folded = splits.consecutive_folds(feature_rows, "id", "label", folds=3)
+    assert [row.fold for row in sorted(folded.collect())] == [at // 20 for at in range(60)]
+    folded.explain()
+    assert not re.search(r"BroadcastHashJoin \[id#", capsys.readouterr().out)
