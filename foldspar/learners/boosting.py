@@ -287,7 +287,7 @@ class _Step(Work):
         rows = np.flatnonzero(~held)
         margin, label = settled[rows], shard.label[rows]
         for at, tree in enumerate(self.growing):
-            leaf = tree.leaf_of(shard.x, rows)
+            leaf = tree.leaf_of(shard.x).take(rows)
             if at >= self.first:
                 sampling = params.sampling(shard, tree.seed) if tree.is_open else 1.0
                 weight, p = np.broadcast_to(sampling, held.shape)[rows], sigmoid(margin)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark import Broadcast
 
 from foldspar.learners.shards import Shard, Shards
-from foldspar.learners.trees import Ensemble, Tree
+from foldspar.learners.trees import Tree
 from foldspar.session import BROADCAST_BYTES
 
 _TREES_PER_COPY, _TREES_PER_CHECKPOINT = 16, 64
@@ -26,11 +26,11 @@ class Margin:
     """How a task finds the sum of one model's finished trees."""
 
     model: int
-    recent: Ensemble
+    recent: Sequence[Tree]
 
     def on(self, shard: Shard) -> np.ndarray:
         remembered = 0 if shard.memo is None else shard.memo[:, self.model]
-        return remembered + self.recent.total(shard.x)
+        return remembered + _total(self.recent, shard.x)
 
 
 class Margins:
@@ -53,7 +53,7 @@ class Margins:
         if durably or max(map(len, self._since(self._in_copy))) >= _TREES_PER_COPY:
             self._remember(unsaved, durably)
         recent = self._since(self._in_copy)
-        return [Margin(model, Ensemble.of(recent[model])) for model in models]
+        return [Margin(model, recent[model]) for model in models]
 
     def close(self) -> None:
         self._release(keep=self._plain)
@@ -62,7 +62,7 @@ class Margins:
         return [trees[count:] for trees, count in zip(self._finished, counts)]
 
     def _remember(self, unsaved: list[list[Tree]], durably: bool) -> None:
-        addend = self._plain.broadcast(partial(_totals, [Ensemble.of(own) for own in unsaved]))
+        addend = self._plain.broadcast(partial(_totals, unsaved))
         shards = self._durable.remembering(addend, durably)
         self._release(keep=self._plain if durably else self._durable)
         self.shards, self._addend, self._in_copy = shards, addend, list(map(len, self._finished))
@@ -76,5 +76,12 @@ class Margins:
             self._addend.destroy()
 
 
-def _totals(ensembles: Sequence[Ensemble], bins: np.ndarray) -> np.ndarray:
-    return np.column_stack([ensemble.total(bins) for ensemble in ensembles])
+def _totals(models: Sequence[Sequence[Tree]], bins: np.ndarray) -> np.ndarray:
+    return np.column_stack([_total(trees, bins) for trees in models])
+
+
+def _total(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(bins))
+    for tree in trees:
+        total += tree.nodes["value"].take(tree.leaf_of(bins))
+    return total

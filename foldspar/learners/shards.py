@@ -59,6 +59,7 @@ _TASK_SUMS_BYTES, _TASK_ROWS_BYTES = 6 * 2**20, 4 * 2**20
 
 _KEYS = ("work", "part", "task")
 _SUMS = T.StructType([T.StructField(key, T.IntegerType()) for key in _KEYS]).add("sums", "binary")
+_BIN_TYPE = np.uint8
 _ROW_FACTS = {"label": np.int32, "fold": np.int32, "ticket": np.int64}
 _ARRAYS = ("x", *_ROW_FACTS, "memo")
 _BLOCKS = ", ".join([*(f"{name} binary" for name in _ARRAYS), "ends_block boolean"])
@@ -66,7 +67,10 @@ _BLOCKS = ", ".join([*(f"{name} binary" for name in _ARRAYS), "ends_block boolea
 
 @dataclass(frozen=True)
 class Shard:
-    """A block of a shard's rows. ``memo`` is what ``Shards.remembering`` has added up for them."""
+    """A block of a shard's rows. ``memo`` is what ``Shards.remembering`` has added up for them.
+
+    Bin numbers lie column by column, with the rows of each fold together.
+    """
 
     x: np.ndarray
     label: np.ndarray
@@ -221,7 +225,8 @@ def sharded(
         ticket(F.col("key"), 0, "learning").alias("ticket"),
         F.pmod(ticket(F.col("key"), 0, "shard"), F.lit(count)).cast("int").alias("shard"),
     )
-    in_blocks = partial(_in_blocks, block_rows or math.ceil(_BLOCK_BYTES / row_bytes))
+    block_rows = block_rows or math.ceil(_BLOCK_BYTES / row_bytes)
+    in_blocks = partial(_in_blocks, block_rows, encoded.dtype)
     blocks = materialize(rows.repartitionById(count, "shard").mapInArrow(in_blocks, _BLOCKS))
     shards = Shards(blocks, encoded.dtype, count, examples.size * row_bytes)
     try:
@@ -242,10 +247,22 @@ def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _in_blocks(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_blocks(
+    block_rows: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _recut(block_rows, batches):
         facts = (rows[name].to_numpy().astype(kind) for name, kind in _ROW_FACTS.items())
-        yield from _in_pieces(Shard(unpack_rows(rows["x"], np.uint8), *facts, None))
+        block = Shard(unpack_rows(rows["x"], dtype), *facts, None)
+        yield from _in_pieces(_arranged(block) if dtype == _BIN_TYPE else block)
+
+
+def _arranged(block: Shard) -> Shard:
+    order = block.fold.argsort(kind="stable")
+    return Shard(block.x[order], block.label[order], block.fold[order], block.ticket[order], None)
+
+
+def _layout(array: np.ndarray) -> str:
+    return "F" if array.dtype == _BIN_TYPE else "C"
 
 
 def _recut(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +281,7 @@ def _recut(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _in_pieces(block: Shard) -> Iterator[pa.RecordBatch]:
     """Consecutive rows, each with an equal share of the bytes of all the block's arrays."""
     arrays = (getattr(block, name) for name in _ARRAYS)
-    contents = [b"" if own is None else own.tobytes() for own in arrays]
+    contents = [b"" if own is None else own.tobytes(_layout(own)) for own in arrays]
     count = math.ceil(sum(map(len, contents)) / _PIECE_BYTES)
     for at in range(count):
         piece = ([own[len(own) * at // count : len(own) * (at + 1) // count]] for own in contents)
@@ -289,7 +306,7 @@ def _blocks_in(
 def _shaped(flat: Shard) -> Shard:
     shape = len(flat.label), -1
     memo = flat.memo.reshape(shape) if len(flat.memo) else None
-    return replace(flat, x=flat.x.reshape(shape), memo=memo)
+    return replace(flat, x=flat.x.reshape(shape, order=_layout(flat.x)), memo=memo)
 
 
 def _add_to_memo(

@@ -40,6 +40,14 @@ _ROOT = (0.0, 0.0, 0.0, 0, 0, 0, 0, MOST_BINS, True)
 _CHUNK_CELLS = 2**15
 _ROUNDING = 1e-10
 
+# From so many rows on, comparing whole columns beats looking up each row's cell. That holds for a
+# tree with so few distinct splits that their outcomes fit a table, or else for its first splits.
+_MANY_ROWS, _TABLED_SPLITS, _COMPARED_SPLITS = 4096, 10, 63
+# Two columns share a histogram while it has at least so many rows per cell.
+_ROWS_PER_PAIR_CELL = 3
+# Rows that bring nothing are added as zeros while the others are at least this share.
+_DENSE_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -116,9 +124,31 @@ class Tree:
         cells = len(self.frontier) * self.growth.columns * self.growth.bins
         return 8 * (4 * len(self.nodes) + 2 * cells)
 
-    def leaf_of(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        at = np.zeros(len(rows), np.intp)
-        return _descend(bins, rows, at, *self._splits(), self.nodes["depth"].max())
+    def leaf_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of every row."""
+        splits = feature, border, left = self._splits()
+        inner, depths = np.flatnonzero(left != np.arange(len(left))), self.nodes["depth"]
+        if len(bins) < _MANY_ROWS or not len(inner):
+            return _descend_all(bins, np.zeros(len(bins), np.intp), *splits, depths.max())
+
+        tests = list(zip(feature[inner].tolist(), border[inner].tolist()))
+        bits = {test: bit for bit, test in enumerate(dict.fromkeys(tests))}
+        if len(bits) <= _TABLED_SPLITS:
+            outcome = np.zeros(len(bins), np.uint16)
+            for (column, most), bit in bits.items():
+                outcome += (bins[:, column] > most) * np.uint16(1 << bit)
+            outcomes = np.arange(1 << len(bits))[:, None] >> np.arange(len(bits)) & 1
+            bit_of, roots = np.zeros_like(feature), np.zeros(len(outcomes), np.intp)
+            bit_of[inner] = [bits[test] for test in tests]
+            is_leaf = left == np.arange(len(left))
+            return _descend_all(outcomes, roots, bit_of, is_leaf, left, depths.max()).take(outcome)
+
+        compared, others = inner[:_COMPARED_SPLITS], inner[_COMPARED_SPLITS:]
+        at = np.zeros(len(bins), np.min_scalar_type(left[compared].max() + 1))
+        for node, (column, most) in zip(compared.tolist(), tests):
+            at += (at == node) * ((bins[:, column] > most) + at.dtype.type(left[node] - node))
+        remaining = depths.max() - depths[others].min(initial=depths.max())
+        return _descend_all(bins, at.astype(np.intp), *splits, remaining)
 
     def at_frontier(
         self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
@@ -145,18 +175,16 @@ class Tree:
         for total, values in zip(totals, (pull, curvature, mass, mass > 0)):
             total[:] = np.bincount(leaf, values, len(total))
 
-        # Pull and mass are added as one complex number, leaf by leaf to stay in the CPU cache.
-        places, both = np.full(len(self.nodes), -1), pull + 1j * mass
+        # Pull and mass are added as one complex number.
+        places, both = np.full(len(self.nodes), -1), np.empty(len(rows), complex)
         places[self.frontier] = np.arange(len(columns))
-        first_bins = np.arange(columns.size).reshape(columns.shape) * self.growth.bins
-        active = np.flatnonzero((places[leaf] >= 0) & (mass > 0))
-        keys = places[leaf[active]].astype(np.min_scalar_type(len(columns)))
-        active, step = active[keys.argsort(kind="stable")], max(_CHUNK_CELLS // columns.shape[1], 1)
-        for chunk in (active[start : start + step] for start in range(0, len(active), step)):
-            place = places[leaf[chunk]]
-            slots = first_bins.take(place, axis=0)
-            slots += self._cells(bins, rows[chunk], columns, place)
-            np.add.at(histogram, slots.ravel(), both[chunk].repeat(columns.shape[1]))
+        place, both.real, both.imag = places.take(leaf), pull, mass
+        active = np.flatnonzero((place >= 0) & (mass > 0))
+        if len(active) < len(rows):
+            rows, place, both = rows.take(active), place.take(active), both.take(active)
+        if len(active):
+            fill = _fill_by_row if self.growth.columns_per == "node" else _fill_by_column
+            fill(histogram.reshape(*columns.shape, -1), bins, columns, rows, place, both)
         return sums
 
     def unpack(self, sums: np.ndarray) -> Measured:
@@ -222,16 +250,6 @@ class Tree:
         rank[by_root] = np.arange(len(roots)) - roots[by_root].searchsorted(roots[by_root])
         return rank < (1 if self.growth.order == "best" else self._room()[roots])
 
-    def _cells(
-        self, bins: np.ndarray, rows: np.ndarray, columns: np.ndarray, place: np.ndarray
-    ) -> np.ndarray:
-        """Each row's bins in the columns of its leaf."""
-        width = bins.shape[1]
-        if self.growth.columns_per == "node":
-            return bins.take(columns.take(place, axis=0) + width * rows[:, None])
-        cells = bins.take(rows, axis=0)
-        return cells if columns.shape[1] == width else cells[:, columns[0]]
-
     def _best_splits(self, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
         """Column, border, gain (minus infinity for no split) and both sides' sums, per leaf."""
         rules, leaves = self.growth, np.arange(len(histogram))
@@ -345,6 +363,76 @@ def tree_seed(seed: int, position: int) -> int:
     return (seed << 32) + position
 
 
+def _fill_by_row(
+    histogram: np.ndarray,
+    bins: np.ndarray,
+    columns: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    values: np.ndarray,
+) -> None:
+    """Add each row's value to its bins in the columns of the leaf at its ``place``."""
+    cells, row_step, column_step = _flat(bins)
+    first_bins = np.arange(columns.size).reshape(columns.shape) * histogram.shape[2]
+    starts, step = columns * column_step, max(_CHUNK_CELLS // columns.shape[1], 1)
+    for chunk in (slice(start, start + step) for start in range(0, len(rows), step)):
+        slots = first_bins.take(place[chunk], axis=0)
+        slots += cells.take(starts.take(place[chunk], axis=0) + row_step * rows[chunk, None])
+        np.add.at(histogram.ravel(), slots.ravel(), values[chunk].repeat(columns.shape[1]))
+
+
+def _fill_by_column(
+    histogram: np.ndarray,
+    bins: np.ndarray,
+    columns: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    values: np.ndarray,
+) -> None:
+    """The same for ascending rows, where all leaves have the same columns.
+
+    Given many rows, two columns share a joint histogram, whose margins are their own histograms.
+    That halves the additions.
+    """
+    leaves, count, size = histogram.shape
+    span = bins.T[:, rows[0] : rows[-1] + 1]
+    rows, length = rows - rows[0], span.shape[1]
+    if _DENSE_SHARE * length <= len(rows) < length:
+        padded = np.zeros(length, np.intp), np.zeros(length, complex)
+        padded[0][rows], padded[1][rows] = place, values
+        place, values = padded
+
+    is_paired = len(place) >= _ROWS_PER_PAIR_CELL * leaves * size**2
+    groups, cells = ((count + 1) // 2, size**2) if is_paired else (count, size)
+    step = min(max(_CHUNK_CELLS // max(len(place), leaves * cells), 1), groups)
+    firsts = (np.arange(step)[:, None] * leaves + place) * cells
+    firsts, values = firsts.astype(np.min_scalar_type(step * leaves * cells)), np.tile(values, step)
+    slots = np.empty(firsts.shape, np.intp)
+    for start in range(0, groups, step):
+        own = np.arange(start, min(start + step, groups))
+        codes, partners = span[columns[0, own]], count - 1 - own
+        if is_paired:
+            codes = codes * np.uint16(size) + span[columns[0, partners]]
+        if len(place) < length:
+            codes = codes.take(rows, axis=1)
+        slots[: len(own)] = firsts[: len(own)] + codes
+        sums = np.zeros((len(own), leaves, cells), complex)
+        np.add.at(sums.ravel(), slots[: len(own)].ravel(), values[: codes.size])
+        if is_paired:
+            joint = sums.reshape(len(own), leaves, size, size)
+            histogram[:, partners], sums = joint.sum(axis=2).swapaxes(0, 1), joint.sum(axis=3)
+        histogram[:, start : start + len(own)] = sums.swapaxes(0, 1)
+
+
+def _flat(x: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """A matrix's cells as they are stored, and the steps from row to row and column to column."""
+    return (x.T.ravel(), 1, len(x)) if x.flags.f_contiguous else (x.ravel(), x.shape[1], 1)
+
+
+def _descend_all(x: np.ndarray, at: np.ndarray, *splits_and_depth) -> np.ndarray:
+    return _descend(x, np.arange(len(x)), at, *splits_and_depth)
+
+
 def _descend(
     x: np.ndarray,
     rows: np.ndarray,
@@ -354,8 +442,10 @@ def _descend(
     left: np.ndarray,
     depth: int,
 ) -> np.ndarray:
-    starts = rows * x.shape[1]
+    cells, row_step, column_step = _flat(x)
+    starts = rows * row_step
+    offset = feature if column_step == 1 else feature * np.intp(column_step)
     for _ in range(depth):
-        goes_right = x.take(starts + feature.take(at)) > threshold.take(at)
+        goes_right = cells.take(starts + offset.take(at)) > threshold.take(at)
         at = np.add(left.take(at), goes_right, dtype=np.intp)
     return at

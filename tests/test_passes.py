@@ -1,11 +1,13 @@
 """What a pass over the cached rows reads, shuffles and sends to the driver."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from foldspar.learners import shards
 from foldspar.learners.rectifier import RectifierNetwork
+from foldspar.learners.trees import Ensemble, Growth, Targets, Tree
 from tests.support import examples_of
 
 
@@ -18,3 +20,21 @@ def test_wide_rows_reach_python_whole_but_in_small_pieces(spark):
         (found,) = cached.totals([network])
     assert found == approx(*network.measure(shards.Shard(x, label, None, None, None)))
     assert spark.conf.get(option) == before
+
+
+@pytest.mark.parametrize("share", [1, 0.9, 0.4])
+@pytest.mark.parametrize(("order", "leaves"), [("level", None), ("symmetric", None), ("best", 14)])
+def test_whole_columns_give_the_sums_and_leaves_of_single_rows(order, leaves, share):
+    random = np.random.default_rng(1)
+    bins = np.asfortranarray(random.integers(0, 8, (6000, 7), np.uint8))
+    rows = np.flatnonzero(random.random(len(bins)) < share)[50:]
+    pull, mass = np.sin(bins[rows] @ np.arange(7) / 30) - 0.5, 1 + random.random(len(rows)) / 9
+    tree = Tree.planted(Growth(depth=9, columns=7, order=order, leaves=leaves, bins=8), seed=0)
+    while tree.is_open:
+        leaf = tree.leaf_of(bins)
+        assert (tree.nodes["value"][leaf] == Ensemble.of([tree]).total(bins)).all()
+        sums = tree.measure(bins, Targets(rows, leaf[rows], pull, mass, mass))
+        wanted = np.zeros((len(tree.nodes), 7, 8), complex)
+        np.add.at(wanted, (leaf[rows, None], np.arange(7), bins[rows]), (pull + 1j * mass)[:, None])
+        np.testing.assert_allclose(tree.unpack(sums).histogram, wanted[tree.frontier].ravel())
+        tree = tree.grown(sums, 7)
