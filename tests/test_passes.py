@@ -1,5 +1,7 @@
 """What a pass over the cached rows reads, shuffles and sends to the driver."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pytest import approx
 
 from foldspar.learners import shards
 from foldspar.learners.rectifier import RectifierNetwork
+from foldspar.learners.search import Candidate
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree
 from tests.support import examples_of
 
@@ -38,3 +41,21 @@ def test_whole_columns_give_the_sums_and_leaves_of_single_rows(order, leaves, sh
         np.add.at(wanted, (leaf[rows, None], np.arange(7), bins[rows]), (pull + 1j * mass)[:, None])
         np.testing.assert_allclose(tree.unpack(sums).histogram, wanted[tree.frontier].ravel())
         tree = tree.grown(sums, 7)
+
+
+def test_a_deep_forest_sends_the_driver_only_its_new_nodes(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(1500, 4))
+    examples = examples_of(spark, x, random.integers(0, 2, len(x)))
+    params, results, run = {"trees": 3, "depth": 16}, [], shards.Shards._run
+
+    def logged(*arguments):
+        results.append(run(*arguments))
+        return results[-1]
+
+    with examples.sharing():
+        uncut = Candidate("forest", params | {"leaves": len(x)}).fit(examples)
+        monkeypatch.setattr(shards.Shards, "_run", logged)
+        model = Candidate("forest", params).fit(examples)
+    assert (model.probability(x) == uncut.probability(x)).all()
+    assert len(pickle.dumps(results)) < 80 * len(model.trees.left)
