@@ -1,13 +1,16 @@
 """What a pass over the cached rows reads, shuffles and sends to the driver."""
 
 import pickle
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from foldspar.learners import shards
+from foldspar.learners import scoring, shards
+from foldspar.learners.forest import Forest
 from foldspar.learners.rectifier import RectifierNetwork
 from foldspar.learners.search import Candidate
 from foldspar.learners.trees import Ensemble, Growth, Targets, Tree
@@ -59,3 +62,16 @@ def test_a_deep_forest_sends_the_driver_only_its_new_nodes(spark, monkeypatch):
         model = Candidate("forest", params).fit(examples)
     assert (model.probability(x) == uncut.probability(x)).all()
     assert len(pickle.dumps(results)) < 80 * len(model.trees.left)
+
+
+def test_a_large_forest_is_broadcast_without_a_copy_in_the_driver(spark, monkeypatch):
+    trees = Ensemble.of([Tree.planted(Growth(depth=1, columns=1), 0, 10_000)] * 100)
+    forest = Forest(replace(trees, roots=trees.roots[::10_000].copy()))
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 2**23)
+    tracemalloc.start()
+    try:
+        scoring.applied(spark, forest.probability)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * len(forest.trees.left)
