@@ -75,3 +75,47 @@ def test_a_large_forest_is_broadcast_without_a_copy_in_the_driver(spark, monkeyp
     finally:
         tracemalloc.stop()
     assert peak < 14 * len(forest.trees.left)
+
+
+@pytest.mark.parametrize(
+    ("family", "params"),
+    [
+        ("forest", {"trees": 3, "depth": 4, "min_split_rows": 150}),
+        ("boosting", {"trees": 2, "min_leaf_rows": 120}),
+        ("levelwise", {"trees": 2, "row_share": 0.5, "stop_rule": "wait"}),
+        ("symmetric", {"trees": 2, "depth": 2}),
+        ("adaboost", {"variant": "real", "rounds": 3}),
+    ],
+)
+def test_equal_binned_rows_are_held_once_and_give_the_same_model(
+    spark, monkeypatch, family, params
+):
+    random = np.random.default_rng(3)
+    x = random.integers(0, 3, (2000, 3)).astype(float)
+    label = x @ [1, 0.7, 0.4] + random.normal(size=len(x)) > 2
+    examples = examples_of(spark, x, label, fold=F.col("key") % 3 == 0)
+    with shards.binned(examples) as cached:
+        assert cached._blocks.agg(F.sum(F.length("x"))).first()[0] < x.size / 5
+        merged = Candidate(family, params).fit(examples, held_fold=1)
+
+    def unmerged(block_rows, dtype, batches):
+        for rows in batches:
+            facts = (rows[name].to_numpy() for name in ("label", "fold", "ticket"))
+            block = shards.Shard(shards.unpack_rows(rows["x"], dtype), *facts, None)
+            yield from shards._in_pieces(block)
+
+    monkeypatch.setattr(shards, "_in_blocks", unmerged)
+    plain = Candidate(family, params).fit(examples, held_fold=1)
+    assert merged.probability(x) == approx(plain.probability(x), rel=1e-9)
+    if "stop_rule" in params:
+        assert merged.history[:, :2] == approx(plain.history[:, :2], rel=1e-9)
+
+
+@pytest.mark.parametrize("values", [2, 30])
+def test_a_forest_learns_nothing_from_its_held_fold(spark, values):
+    x = np.random.default_rng(6).integers(0, values, (600, 3)).astype(float)
+    x[:, 0] %= 2
+    label = (x[:, 0] == 1) ^ (np.arange(len(x)) >= 200)
+    examples = examples_of(spark, x, label, fold=F.col("key") >= 200)
+    params = {"trees": 2, "depth": 1, "features_per_split": 3}
+    assert Candidate("forest", params).fit(examples, held_fold=1).probability(x) == approx(x[:, 0])
