@@ -119,3 +119,12 @@ def test_a_forest_learns_nothing_from_its_held_fold(spark, values):
     examples = examples_of(spark, x, label, fold=F.col("key") >= 200)
     params = {"trees": 2, "depth": 1, "features_per_split": 3}
     assert Candidate("forest", params).fit(examples, held_fold=1).probability(x) == approx(x[:, 0])
+
+
+def test_large_sums_travel_in_small_pieces_without_loss():
+    random = np.random.default_rng(4)
+    shape = (3, 70_001)
+    both = random.normal(size=shape).round(1), random.poisson(0.2, shape).astype(float)
+    pieces = [pickle.dumps(piece) for sums in both for piece in shards._packed(sums)]
+    assert max(map(len, pieces)) < 300_000
+    assert (shards._merged((0, 0, piece) for piece in pieces)[0, 0] == sum(both)).all()
