@@ -227,7 +227,10 @@ def _boost(examples: Examples, runs: Sequence[_Run], active: Callable[[], list[i
     finished = [run.finished for run in runs]
     with binned(examples) as shards, closing(Margins(shards, finished)) as margins:
         while going := active():
-            shares = math.ceil(shards.lanes / len(going))
+            sizes = [sum(tree.sums_bytes for tree in runs[at].growing) for at in going]
+            # Shares that fill all lanes equally; many models do so without being cut up.
+            lanes = shards.lanes(sizes)
+            shares = min(lanes // math.gcd(lanes, len(going)), math.ceil(2 * lanes / len(going)))
             steps = [
                 runs[at].steps(margin, shares, shards.budget)
                 for at, margin in zip(going, margins.of(going))
@@ -281,6 +284,11 @@ class _Step(Work):
     def sums_bytes(self) -> int:
         return sum(tree.sums_bytes + 8 for tree in self.growing[self.first :]) + 32
 
+    @property
+    def cells(self) -> float:
+        own = self.growing[self.first :]
+        return self.objective.rows * sum(tree.growth.columns for tree in own if tree.is_open)
+
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
         params, held = self.objective.params, shard.fold == self.objective.held_fold
         settled = self.objective.start + self.margin.on(shard)

@@ -6,7 +6,8 @@ always several shards. Rows are dealt to them by a hash of their key, so no clas
 a task, and a lost shard is read again from its checkpoint.
 
 Passes are budgeted in bytes: work that would overfill the broadcast, or make a task emit more than
-``spark.foldspar.sumsBytes``, waits for a further pass.
+``spark.foldspar.sumsBytes``, waits for a further pass. Where sums are large, a task adds up several
+shards for a share of the works, so that fewer copies of each sum are shuffled.
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ _WORKING_BYTES_PER_ROW = 64
 _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
 _MOST_LANES = 16
 _FAN_IN = 16
+# A task adds up so many shards once a work has more than so many bytes of sums.
+_POOLED_SHARDS, _POOLING_BYTES = 4, 8 * 2**20
+# Handing on a byte of sums takes about as long as adding up so many cells of rows.
+_CELLS_PER_SUMS_BYTE = 3
 # Once no more than this is left of a pass's sums, they are added up without another shuffle.
 _GATHERED_BYTES = 12 * 2**20
 # A further task pays off for about so many bytes of sums, or of rows that it goes through.
@@ -106,6 +111,11 @@ class Work(ABC):
     def sums_bytes(self) -> int:
         """The size of all that ``measure`` gives."""
 
+    @property
+    def cells(self) -> float:
+        """About how many cells it adds up over all rows, if that differs much between works."""
+        return 0
+
     @abstractmethod
     def measure(self, shard: Shard) -> Iterable[np.ndarray]:
         """Arrays of sums over some rows, the same in number and shape for any rows."""
@@ -119,25 +129,34 @@ class Work(ABC):
 class _Pass:
     """Pickled works by their number, and which of them each lane does."""
 
+    pools: int
     lanes: list[list[int]]
     loads: list[int]
+    efforts: list[float]
     works: dict[int, bytes] = field(default_factory=dict)
     state_bytes: int = 0
 
+    def lanes_within(self, load: int) -> list[int]:
+        """The lanes that are empty or hold at most so many bytes of sums."""
+        return [lane for lane, own in enumerate(self.loads) if own <= max(load, 0)]
+
 
 class Shards:
-    """The cached rows, in ``count`` shards of one task each.
+    """The cached rows, in ``count`` shards. A task reads a pool of one or a few of them.
 
-    Where there are more cores than shards, up to ``lanes`` tasks read a shard and share the work.
+    Where there are more cores than pools, up to ``lanes`` tasks read a pool and share the work.
     """
 
     def __init__(self, blocks: DataFrame, dtype: np.dtype, count: int, size: int):
         self._blocks, self._dtype, self._spark = blocks.persist(), dtype, blocks.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
         self._size, self.count = size, count
-        self.lanes = min(max(self._cores // count, 1), _MOST_LANES)
         self.budget = _setting(blocks, SUMS_BYTES_SETTING)
 
+    def lanes(self, sizes: Sequence[int]) -> int:
+        """How many tasks can share works whose sums have these sizes, once they are cut up."""
+        return self._lanes(self._pools(sizes, _MOST_LANES))
+
     def conclusions(self, works: Sequence[Work]) -> list[list]:
         """What each work concludes from each of its sums, in as many passes as the budget needs."""
         results = [[] for _ in works]
@@ -162,24 +181,36 @@ class Shards:
     def release(self) -> None:
         self._blocks.unpersist()
 
+    def _pools(self, sizes: Sequence[int], works: int) -> int:
+        """Shards are pooled only as far as there are works to keep the cores busy."""
+        if max(sizes, default=0) <= _POOLING_BYTES and sum(sizes) <= self.budget:
+            return self.count
+        needed = max(self.count / _POOLED_SHARDS, self._cores / min(works, _MOST_LANES))
+        return min(max(math.ceil(needed), _FEWEST_SHARDS), self.count)
+
+    def _lanes(self, pools: int) -> int:
+        return min(max(self._cores // pools, 1), _MOST_LANES)
+
     def _passes(self, works: Sequence[Work]) -> Iterator[_Pass]:
-        """Largest first, each to the emptiest lane; a work beyond the budget gets a whole lane."""
-        plan, sizes = None, [(work.sums_bytes, at) for at, work in enumerate(works)]
-        effort = sum(own / _TASK_SUMS_BYTES for own, _ in sizes)
-        effort += len(works) * self._size / self.count / _TASK_ROWS_BYTES
-        lanes = min(math.ceil(effort), self.lanes)
-        for size, at in sorted(sizes, reverse=True):
+        """Longest first, each to the idlest lane with room; one beyond the budget gets a lane."""
+        plan, sizes = None, [work.sums_bytes for work in works]
+        pools = self._pools(sizes, len(works))
+        tasks = sum(sizes) / _TASK_SUMS_BYTES + len(works) * self._size / pools / _TASK_ROWS_BYTES
+        lanes = min(math.ceil(tasks), self._lanes(pools))
+        efforts = [_CELLS_PER_SUMS_BYTE * n + work.cells / pools for n, work in zip(sizes, works)]
+        for effort, size, at in sorted(zip(efforts, sizes, range(len(works))), reverse=True):
             state = pickle.dumps(works[at], pickle.HIGHEST_PROTOCOL)
             if plan and (
-                0 < min(plan.loads) > self.budget - size
+                not plan.lanes_within(self.budget - size)
                 or plan.state_bytes + len(state) > BROADCAST_BYTES // 4
             ):
                 yield plan
                 plan = None
-            plan = plan or _Pass([[] for _ in range(lanes)], [0] * lanes)
-            lane = plan.loads.index(min(plan.loads))
+            plan = plan or _Pass(pools, [[] for _ in range(lanes)], [0] * lanes, [0.0] * lanes)
+            lane = min(plan.lanes_within(self.budget - size), key=plan.efforts.__getitem__)
             plan.lanes[lane].append(at)
             plan.loads[lane] += size
+            plan.efforts[lane] += effort
             plan.works[at] = state
             plan.state_bytes += len(state)
         if plan:
@@ -188,8 +219,9 @@ class Shards:
     def _run(self, plan: _Pass) -> list[tuple[int, int, Any]]:
         shared, lanes = self.broadcast(plan), sum(map(bool, plan.lanes))
         try:
-            sums = self._in_lanes(lanes).mapInArrow(partial(_measure, shared, self._dtype), _SUMS)
-            tasks = self.count * lanes
+            rows = self._in_lanes(plan.pools, lanes)
+            sums = rows.mapInArrow(partial(_measure, shared, self._dtype), _SUMS)
+            tasks = plan.pools * lanes
             while tasks > _FAN_IN * lanes:
                 tasks = math.ceil(tasks / _FAN_IN)
                 groups = sums.repartitionById(tasks, F.expr(f"int(task DIV {_FAN_IN})"))
@@ -210,9 +242,15 @@ class Shards:
         return F.col("work") + F.col("part")
 
     @cached_property
-    def _in_lanes(self) -> Callable[[int], DataFrame]:
-        blocks = self._blocks
-        return cache(lambda n: union_all(blocks.withColumn("lane", F.lit(at)) for at in range(n)))
+    def _in_lanes(self) -> Callable[[int, int], DataFrame]:
+        blocks, count = self._blocks, self.count
+
+        @cache
+        def in_lanes(pools: int, lanes: int) -> DataFrame:
+            pooled = blocks.coalesce(pools) if pools < count else blocks
+            return union_all(pooled.withColumn("lane", F.lit(at)) for at in range(lanes))
+
+        return in_lanes
 
 
 @contextmanager

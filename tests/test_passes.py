@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -128,3 +129,28 @@ def test_large_sums_travel_in_small_pieces_without_loss():
     pieces = [pickle.dumps(piece) for sums in both for piece in shards._packed(sums)]
     assert max(map(len, pieces)) < 300_000
     assert (shards._merged((0, 0, piece) for piece in pieces)[0, 0] == sum(both)).all()
+
+
+def test_large_sums_leave_fewer_tasks_than_there_are_shards(spark, configure):
+    class RowsByTask(shards.Work):
+        sums_bytes = 9 * 2**20
+
+        def measure(self, shard):
+            yield np.bincount([TaskContext.get().partitionId()], [len(shard.x)], 64)
+
+    x = np.random.default_rng(5).normal(size=(800, 2))
+    configure(shards.SHARD_BYTES_SETTING, 8000)
+    with shards.sharded(examples_of(spark, x, x[:, 0] > 0), np.asarray) as cached:
+        cached._cores = 8
+        for rows in cached.totals([_ByValue(RowsByTask())] * 4):
+            assert (cached.count, np.count_nonzero(rows), rows.sum()) == (8, 2, len(x))
+
+
+class _ByValue:
+    """Sends a work to the tasks together with its class, which they cannot import."""
+
+    def __init__(self, work):
+        self.work, self.sums_bytes, self.cells = work, work.sums_bytes, 0
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.work),)
