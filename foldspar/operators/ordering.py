@@ -9,15 +9,19 @@ Group columns must not be null, and the order must be total within a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from foldspar.operators.joins import attach
 from foldspar.storage import materialize
 
 _WORD_BITS = 6
 _BLOCK_BITS = 16
+# So many rows are sorted by a task without spilling.
+_TASK_ROWS = 2**19
 
 
 def row_numbers(
@@ -77,10 +81,8 @@ def line_positions(lines: DataFrame, file: str, line: str = "line_no") -> DataFr
     nor a checkpoint. The blocks are counted from 64-line bit masks, which shuffles few rows and
     counts a repeated line once.
     """
-    bit = F.expr(f"shiftleft(1L, CAST({line} & {2**_WORD_BITS - 1} AS INT))")
     sizes = (
-        lines.groupBy(file, F.shiftright(line, _WORD_BITS).alias("_word"))
-        .agg(F.bit_count(F.bit_or(bit)).alias("_lines"))
+        _line_masks(lines, file, line)
         .groupBy(file, F.shiftright("_word", _BLOCK_BITS - _WORD_BITS).alias("_block"))
         .agg(F.sum("_lines").alias("_lines"))
     )
@@ -95,6 +97,41 @@ def line_positions(lines: DataFrame, file: str, line: str = "line_no") -> DataFr
     )
 
 
+def line_chunks(lines: DataFrame, file: str, chunk_rows: int, line: str = "line_no") -> DataFrame:
+    """One row per distinct (file, line), with the ``chunk_no`` from 1 of its run of ``chunk_rows``.
+
+    The first line of every chunk is found in the bit masks alone. The rows are then shuffled just
+    once, which leaves each chunk in one partition.
+    """
+    bits = min(max(chunk_rows.bit_length() - 1, _WORD_BITS), _BLOCK_BITS)
+    present = f"filter(sequence(0, {2**_WORD_BITS - 1}), _bit -> getbit(_mask, _bit) = 1)"
+    opening = f"filter({present}, (_bit, _at) -> (_lines_before + _at) % {chunk_rows} = 0)"
+    firsts = F.when(
+        F.pmod(-F.col("_lines_before"), F.lit(chunk_rows)) < F.col("_lines"),
+        F.expr(f"transform({opening}, _bit -> shiftleft(_word, {_WORD_BITS}) + _bit)"),
+    )
+    blocks = materialize(
+        running_aggregates(_line_masks(lines, file, line), [file, "_word"], sums=["_lines"])
+        .groupBy(file, F.shiftright("_word", bits - _WORD_BITS).alias("_block"))
+        .agg(
+            F.expr(f"(min(_lines_before) + {chunk_rows - 1}) DIV {chunk_rows}").alias("_begun"),
+            F.flatten(F.collect_list(firsts)).alias("_firsts"),
+            F.sum("_rows").alias("_rows"),
+        )
+    )
+    rows, fullest = blocks.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    if fullest > _TASK_ROWS:
+        # So many copies would crowd their chunk's task; this drops them where they are read.
+        lines = lines.dropDuplicates([file, line])
+    begun_here = F.size(F.filter("_firsts", lambda first: first <= F.col(line)))
+    return (
+        attach(lines.withColumn("_block", F.shiftright(line, bits)), blocks, [file, "_block"])
+        .select(*lines.columns, (F.col("_begun") + begun_here).alias("chunk_no"))
+        .repartition(max(math.ceil(rows / _TASK_ROWS), 2), "chunk_no")
+        .dropDuplicates(["chunk_no", file, line])
+    )
+
+
 def bind_columns(left: DataFrame, right: DataFrame, how: str = "full") -> DataFrame:
     """Put two numbered tables side by side on ``row_no``; ``in_both`` marks the matched rows."""
     return (
@@ -105,6 +142,14 @@ def bind_columns(left: DataFrame, right: DataFrame, how: str = "full") -> DataFr
     )
 
 
+def _line_masks(lines: DataFrame, file: str, line: str) -> DataFrame:
+    """Per ``_word`` of 64 line numbers: the ``_mask`` of its ``_lines``, and its ``_rows``."""
+    mask = F.bit_or(F.expr(f"shiftleft(1L, CAST({line} & {2**_WORD_BITS - 1} AS INT))"))
+    return lines.groupBy(file, F.shiftright(line, _WORD_BITS).alias("_word")).agg(
+        mask.alias("_mask"), F.bit_count(mask).alias("_lines"), F.count("*").alias("_rows")
+    )
+
+
 def _sliced(frame: DataFrame, order: Sequence[str | Column], within: Sequence[str]) -> DataFrame:
     """Slice borders come from a sample, so they are fixed by a checkpoint before anyone counts."""
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from foldspar import storage
-from foldspar.operators.signal import numbered
+from foldspar.operators.ordering import line_chunks
 from foldspar.settings import CHUNK_ROWS
 from foldspar.sources.outputs import by_partition
 from foldspar.sources.tables import CSV_OPTIONS
@@ -23,12 +23,12 @@ def load_in_chunks(
 
     Chunks that an earlier run on the same signal has stored or loaded are left alone.
     """
-    spark, chunk_no = signal.sparkSession, F.expr(f"row_no DIV {chunk_rows} + 1")
-    chunks = numbered(signal).withColumn("chunk_no", chunk_no).drop("row_no")
+    spark, chunks = signal.sparkSession, line_chunks(signal, "file_id", chunk_rows)
     for folder in (pieces, table):
         storage.make_folder(spark, folder)
     _missing_chunks(chunks, pieces).csv(pieces, **CSV_OPTIONS)
-    stored = spark.read.csv(pieces, chunks.schema, mode="FAILFAST", **CSV_OPTIONS)
+    # Spark never splits a multi-line file, so a piece reaches one task without a shuffle.
+    stored = spark.read.csv(pieces, chunks.schema, mode="FAILFAST", multiLine=True, **CSV_OPTIONS)
     _missing_chunks(stored, table).parquet(table)
     return spark.read.schema(chunks.schema).parquet(table)
 
@@ -56,9 +56,12 @@ def chunk_summary(table: DataFrame) -> DataFrame:
 
 
 def _missing_chunks(chunks: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that appends the chunks not yet in the folder, which is listed but not read."""
+    """A writer that appends the chunks not yet in the folder, which is listed but not read.
+
+    Each chunk must lie in one partition.
+    """
     files = chunks.sparkSession.read.format("binaryFile").load(folder).drop("content")
     if "chunk_no" in files.columns:
-        chunks = chunks.join(files.select("chunk_no"), "chunk_no", "left_anti")
-    ordered = chunks.repartition("chunk_no").sortWithinPartitions("chunk_no", "file_id", "line_no")
+        chunks = chunks.join(F.broadcast(files.select("chunk_no")), "chunk_no", "left_anti")
+    ordered = chunks.sortWithinPartitions("chunk_no", "file_id", "line_no")
     return by_partition(ordered, "chunk_no")

@@ -7,6 +7,7 @@ import shutil
 import pytest
 
 from foldspar.jobs import run_job
+from foldspar.plans import chunked_load
 from foldspar.plans.chunked_load import chunk_summary, load_in_chunks
 from foldspar.settings import SettingsError
 from foldspar.sources.datasets import Dataset
@@ -152,3 +153,21 @@ def test_files_left_by_a_killed_chunk_load_are_not_loaded(spark, tmp_path):
     signal.coalesce(1).write.parquet(str(left))
     table = load_in_chunks(signal, str(tmp_path / "pieces"), str(tmp_path / "table"))
     assert rows_of(table.drop("chunk_no")) == rows_of(signal)
+
+
+@pytest.mark.parametrize(("chunk_rows", "task_rows"), [(7, 2**19), (64, 50), (100, 2**19)])
+def test_a_chunk_load_shuffles_its_samples_once(
+    spark, tmp_path, configure, monkeypatch, capsys, chunk_rows, task_rows
+):
+    lines = [*range(-3, 70), *range(65_500, 65_700, 3), 2**40]
+    rows = [(file, line, line % 9, 0.5) for file in (2, 5) for line in lines]
+    schema = "file_id bigint, line_no bigint, acoustic_data smallint, time_to_failure double"
+    signal, write = spark.createDataFrame(rows[::-1] + rows[::4], schema), chunked_load.by_partition
+    monkeypatch.setattr(chunked_load, "by_partition", lambda *own: own[0].explain() or write(*own))
+    monkeypatch.setattr("foldspar.operators.ordering._TASK_ROWS", task_rows, raising=False)
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    table = load_in_chunks(signal, str(tmp_path / "pieces"), str(tmp_path / "table"), chunk_rows)
+    assert rows_of(table) == [(*row, at // chunk_rows + 1) for at, row in enumerate(rows)]
+    assert len(list(tmp_path.glob("table/*/part-*"))) == -(-len(rows) // chunk_rows)
+    drops_copies_first = task_rows < len(lines)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 + drops_copies_first
