@@ -58,8 +58,9 @@ _FAN_IN = 16
 _POOLED_SHARDS, _POOLING_BYTES = 4, 8 * 2**20
 # Handing on a byte of sums takes about as long as adding up so many cells of rows.
 _CELLS_PER_SUMS_BYTE = 3
-# Once no more than this is left of a pass's sums, they are added up without another shuffle.
-_GATHERED_BYTES = 12 * 2**20
+# Once no more than this is left of a pass's sums, they are added up without another shuffle. The
+# larger figure is for tables with the fewest shards, so the driver gets no more as a table grows.
+_GATHERED_BYTES, _SMALL_TABLE_GATHERED_BYTES = 2**17, 12 * 2**20
 # A further task pays off for about so many bytes of sums, or of rows that it goes through.
 _TASK_SUMS_BYTES, _TASK_ROWS_BYTES = 6 * 2**20, 4 * 2**20
 
@@ -227,7 +228,8 @@ class Shards:
                 groups = sums.repartitionById(tasks, F.expr(f"int(task DIV {_FAN_IN})"))
                 sums = groups.mapInArrow(lambda parts: _emitted(_merged(_sums_in(parts))), _SUMS)
             left = math.ceil(tasks / lanes) * sum(plan.loads)
-            if left <= min(_GATHERED_BYTES, self.budget):
+            most = _GATHERED_BYTES if self.count > _FEWEST_SHARDS else _SMALL_TABLE_GATHERED_BYTES
+            if left <= min(most, self.budget):
                 parts = ((row.work, row.part, row.sums) for row in sums.collect())
                 return list(_concluded(plan, _merged(parts)))
             mergers = min(math.ceil(left / 2 / _TASK_SUMS_BYTES), self._cores)

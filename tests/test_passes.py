@@ -154,3 +154,21 @@ class _ByValue:
 
     def __reduce__(self):
         return pickle.loads, (cloudpickle.dumps(self.work),)
+
+
+def test_the_histograms_of_many_shards_never_reach_the_driver(spark, configure, monkeypatch):
+    x = np.random.default_rng(7).normal(size=(900, 120))
+    examples, sizes = examples_of(spark, x, x[:, 0] > x[:, 1]), []
+    collect = type(examples.frame).collect
+
+    def logged(frame):
+        rows = collect(frame)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    configure(shards.SHARD_BYTES_SETTING, 50_000)
+    with shards.binned(examples):
+        monkeypatch.setattr(type(examples.frame), "collect", logged)
+        model = Candidate("adaboost", {"rounds": 2}).fit(examples)
+    assert set(model.stumps.feature[model.stumps.roots]) == {0, 1}
+    assert max(sizes) < 5000
