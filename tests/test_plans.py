@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldspar.operators import splits
-from foldspar.queries import features, networks, predictions, records
+from foldspar.queries import boosters, features, networks, predictions, records
 
 
 @pytest.fixture
@@ -69,3 +69,7 @@ def test_consecutive_folds_never_broadcast_the_rows(feature_rows, capsys):
     assert [row.fold for row in sorted(folded.collect())] == [at // 20 for at in range(60)]
     folded.explain()
     assert not re.search(r"BroadcastHashJoin \[id#", capsys.readouterr().out)
+
+
+def test_scores_before_and_after_saving_are_joined_without_a_broadcast(plan):
+    assert "Broadcast" not in plan(boosters.saved_model_scoring)
