@@ -46,7 +46,11 @@ def exact_holdout(frame: DataFrame, key: str, share: float, seed: int) -> Column
 
 
 def shuffled_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
-    """Add ``fold``: each class is shuffled and dealt out, so fold sizes differ by at most one."""
+    """Add ``fold``: each class is shuffled and dealt out, so fold sizes differ by at most one.
+
+    The bucket counts are measured before they are joined. Left to its estimates, Spark can take a
+    table of feature arrays for the smaller side, and gather all of it in the driver.
+    """
     group = ["_class", "_bucket"]
     draw = ticket(F.col(quoted(key)), seed, "folds")
     drawn = frame.withColumns({"_class": F.col(quoted(label)), "_bucket": _bucket(draw)})
@@ -54,8 +58,7 @@ def shuffled_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int
     starts = drawn.groupBy(*group).count().select(*group, dealt.alias("_dealt"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy(draw, quoted(key))) - 1
     return (
-        drawn.withColumn("_place", place)
-        .join(starts, group)
+        attach(drawn.withColumn("_place", place), starts, group)
         .withColumn("fold", ((F.col("_dealt") + F.col("_place")) % folds).cast("int"))
         .drop(*group, "_dealt", "_place")
     )

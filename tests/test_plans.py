@@ -71,5 +71,16 @@ def test_consecutive_folds_never_broadcast_the_rows(feature_rows, capsys):
     assert not re.search(r"BroadcastHashJoin \[id#", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_shuffled_folds_broadcast_their_counts_whatever_spark_estimates(
+    feature_rows, configure, capsys, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    folded = splits.shuffled_folds(feature_rows, "id", "label", folds=3, seed=0)
+    assert sorted(row.fold for row in folded.collect()) == [at // 20 for at in range(60)]
+    folded.explain()
+    assert set(re.findall("Build(Left|Right)", capsys.readouterr().out)) == {"Right"}
+
+
 def test_scores_before_and_after_saving_are_joined_without_a_broadcast(plan):
     assert "Broadcast" not in plan(boosters.saved_model_scoring)
