@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 
+from foldspar.functions.matrices import pick
 from foldspar.learners.shards import Shard, Shards
 from foldspar.learners.trees import Tree
 from foldspar.session import BROADCAST_BYTES
@@ -83,5 +84,5 @@ def _totals(models: Sequence[Sequence[Tree]], bins: np.ndarray) -> np.ndarray:
 def _total(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     total = np.zeros(len(bins))
     for tree in trees:
-        total += tree.nodes["value"].take(tree.leaf_of(bins))
+        total += pick(tree.nodes["value"], tree.leaf_of(bins))
     return total

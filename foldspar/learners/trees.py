@@ -47,7 +47,7 @@ _ROUNDING = 1e-10
 # tree with so few distinct splits that their outcomes fit a table, or else for its first splits.
 _MANY_ROWS, _TABLED_SPLITS, _COMPARED_SPLITS = 4096, 10, 63
 # Two columns share a histogram while it has at least so many rows per cell.
-_ROWS_PER_PAIR_CELL = 3
+_ROWS_PER_PAIR_CELL = 1.5
 # Rows that bring nothing are added as zeros while the others are at least this share.
 _DENSE_SHARE = 0.8
 
@@ -467,33 +467,67 @@ def _fill_by_column(
     That halves the additions.
     """
     leaves, count, size = histogram.shape
-    span = bins.T[:, rows[0] : rows[-1] + 1]
-    rows, length = rows - rows[0], span.shape[1]
+    spans, rows = _around_gap(bins, rows)
+    length = rows[-1] + 1
     if _DENSE_SHARE * length <= len(rows) < length:
         padded = np.zeros(length, np.intp), np.zeros(length, complex)
         padded[0][rows], padded[1][rows] = place, values
         place, values = padded
-
-    is_paired = len(place) >= _ROWS_PER_PAIR_CELL * leaves * size**2
-    groups, cells = ((count + 1) // 2, size**2) if is_paired else (count, size)
-    step = min(max(_CHUNK_CELLS // max(len(place), leaves * cells), 1), groups)
-    firsts = (np.arange(step)[:, None] * leaves + place) * cells
-    firsts, values = firsts.astype(np.min_scalar_type(step * leaves * cells)), np.tile(values, step)
+    rows = rows if len(place) < length else None
+    if len(place) >= max(_ROWS_PER_PAIR_CELL * leaves * size**2, _MANY_ROWS):
+        _add_pairs(histogram, spans, columns[0], rows, place, values)
+        return
+
+    step = min(max(_CHUNK_CELLS // max(len(place), leaves * size), 1), count)
+    firsts = (np.arange(step)[:, None] * leaves + place) * size
+    firsts, values = firsts.astype(np.min_scalar_type(step * leaves * size)), np.tile(values, step)
     slots = np.empty(firsts.shape, np.intp)
-    for start in range(0, groups, step):
-        own = np.arange(start, min(start + step, groups))
-        codes, partners = span[columns[0, own]], count - 1 - own
-        if is_paired:
-            codes = codes * np.uint16(size) + span[columns[0, partners]]
-        if len(place) < length:
-            codes = codes.take(rows, axis=1)
-        slots[: len(own)] = firsts[: len(own)] + codes
-        sums = np.zeros((len(own), leaves, cells), complex)
-        np.add.at(sums.ravel(), slots[: len(own)].ravel(), values[: codes.size])
-        if is_paired:
-            joint = sums.reshape(len(own), leaves, size, size)
-            histogram[:, partners], sums = joint.sum(axis=2).swapaxes(0, 1), joint.sum(axis=3)
-        histogram[:, start : start + len(own)] = sums.swapaxes(0, 1)
+    for start in range(0, count, step):
+        codes = np.hstack([span[columns[0, start : start + step]] for span in spans])
+        codes = codes if rows is None else pick(codes, rows)
+        slots[: len(codes)] = firsts[: len(codes)] + codes
+        sums = np.zeros((len(codes), leaves, size), complex)
+        np.add.at(sums.ravel(), slots[: len(codes)].ravel(), values[: codes.size])
+        histogram[:, start : start + step] = sums.swapaxes(0, 1)
+
+
+def _around_gap(bins: np.ndarray, rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns on either side of a long gap, such as a held fold, and the rows within them."""
+    steps, places = np.diff(rows, prepend=rows[0]), rows - rows[0]
+    if steps[gap := steps.argmax()] < _MANY_ROWS:
+        return [bins.T[:, rows[0] : rows[-1] + 1]], places
+    places[gap:] -= steps[gap] - 1
+    return [bins.T[:, side[0] : side[-1] + 1] for side in np.split(rows, [gap])], places
+
+
+def _add_pairs(
+    histogram: np.ndarray,
+    spans: Sequence[np.ndarray],
+    columns: np.ndarray,
+    rows: np.ndarray | None,
+    place: np.ndarray,
+    values: np.ndarray,
+) -> None:
+    """The margins of a pair's joint histogram are the histograms of its two columns."""
+    leaves, count, size = histogram.shape
+    kind, slots = np.min_scalar_type(leaves * size**2), np.empty(len(place), np.intp)
+    firsts, joint = (place * size).astype(kind), np.empty(leaves * size**2, complex)
+    by_first = joint.view(float).reshape(size, -1)
+    by_second = by_first.reshape(-1, 2 * size)
+    over_first, over_second = np.ones(size), np.tile(np.eye(2), (size, 1))
+    sums, stride = np.empty((count, leaves, size), complex), kind.type(leaves * size)
+    for first, second in zip(range((count + 1) // 2), reversed(range(count))):
+        codes = np.concatenate([span[columns[first]] for span in spans], dtype=kind)
+        codes *= stride
+        codes += np.concatenate([span[columns[second]] for span in spans], dtype=kind)
+        codes = codes if rows is None else pick(codes, rows)
+        codes += firsts
+        slots[:] = codes
+        by_first.fill(0)
+        np.add.at(joint, slots, values)
+        sums[second] = (over_first @ by_first).view(complex).reshape(leaves, size)
+        sums[first] = (by_second @ over_second).view(complex).reshape(size, leaves).T
+    histogram[:] = sums.swapaxes(0, 1)
 
 
 def _flat(x: np.ndarray) -> tuple[np.ndarray, int, int]:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from foldspar.learners import boosting, shards
+from foldspar.learners import boosting, shards, trees
 from foldspar.learners.margins import Margin
 
 
@@ -26,3 +26,17 @@ def test_all_folds_share_one_draw_of_the_rows_while_there_is_room(monkeypatch, r
         assert (tree.unpack(sums[:-1]).histogram == wanted.ravel()).all()
         assert sums[-1] == used.sum()
     assert len(seeds) == draws
+
+
+def test_a_held_fold_between_others_is_not_added_as_zeros(monkeypatch):
+    random = np.random.default_rng(1)
+    bins = np.asfortranarray(random.integers(0, 32, (40_000, 5), np.uint8))
+    rows, added, add = np.r_[3:10_000, 15_000:40_000], [], trees._add_pairs
+    pull, mass = random.normal(size=len(rows)), 1 + random.random(len(rows))
+    monkeypatch.setattr(trees, "_add_pairs", lambda *own: added.append(len(own[-1])) or add(*own))
+    tree = trees.Tree.planted(trees.Growth(depth=1, columns=5), seed=0)
+    sums = tree.measure(bins, trees.Targets(rows, np.zeros_like(rows), pull, mass, mass))
+    wanted = np.zeros((5, 32), complex)
+    np.add.at(wanted, (np.arange(5), bins[rows]), (pull + 1j * mass)[:, None])
+    np.testing.assert_allclose(tree.unpack(sums).histogram, wanted.ravel())
+    assert added == [len(rows)]
