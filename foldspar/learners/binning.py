@@ -40,6 +40,11 @@ class Bins:
                 borders[feature, : len(distinct)] = distinct
         return cls(borders)
 
+    @property
+    def row_bits(self) -> float:
+        """How many bits it takes at most to tell one binned row from another."""
+        return float(np.log2(np.isfinite(self.borders).sum(axis=1) + 1).sum())
+
     def encode(self, x: np.ndarray) -> np.ndarray:
         bins = np.empty(x.shape, np.uint8)
         for feature, borders in enumerate(self.borders):

@@ -3,7 +3,8 @@
 A pass is one Spark query. The current state of the models is broadcast, every task sums gradients
 or histograms over the blocks of its shard, and the shards' sums are added up by key. There are
 always several shards. Rows are dealt to them by a hash of their key, so no class or fold can crowd
-a task, and a lost shard is read again from its checkpoint.
+a task, and a lost shard is read again from its checkpoint. Binned rows that are likely to repeat
+are instead cut into even ranges in which equal rows meet, so that they can be held once.
 
 Passes are budgeted in bytes: work that would overfill the broadcast, or make a task emit more than
 ``spark.foldspar.sumsBytes``, waits for a further pass. Where sums are large, a task adds up several
@@ -54,6 +55,8 @@ _BLOCK_BYTES, _DERIVED_BYTES = 32 * 2**20, 192 * 2**20
 _PIECE_BYTES, _PIECES_PER_BATCH = 2**18, 8
 _WORKING_BYTES_PER_ROW = 64
 _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
+# Binned rows that hold no more bits than this are likely to repeat in a large table.
+_COARSE_ROW_BITS = 128
 _MOST_LANES = 16
 _FAN_IN = 16
 # A task adds up so many shards once a work has more than so many bytes of sums.
@@ -299,7 +302,14 @@ def sharded(
     )
     block_rows = block_rows or math.ceil(_BLOCK_BYTES / row_bytes)
     in_blocks = partial(_in_blocks, block_rows, encoded.dtype)
-    blocks = materialize(rows.repartitionById(count, "shard").mapInArrow(in_blocks, _BLOCKS))
+    is_coarse = encoded.dtype == _BIN_TYPE and examples.bins.row_bits <= _COARSE_ROW_BITS
+    if is_coarse and count > _FEWEST_SHARDS:
+        # The ticket comes last, so that a very frequent row is spread over several shards.
+        order = F.xxhash64("x", "label", "fold"), "ticket"
+        dealt = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    else:
+        dealt = rows.repartitionById(count, "shard")
+    blocks = materialize(dealt.mapInArrow(in_blocks, _BLOCKS))
     shards = Shards(blocks, encoded.dtype, count, examples.size * row_bytes)
     try:
         with freeing_shuffles(spark), small_batches(spark):

@@ -172,3 +172,19 @@ def test_the_histograms_of_many_shards_never_reach_the_driver(spark, configure,
         model = Candidate("adaboost", {"rounds": 2}).fit(examples)
     assert set(model.stumps.feature[model.stumps.roots]) == {0, 1}
     assert max(sizes) < 5000
+
+
+def test_equal_rows_of_many_shards_meet_and_a_frequent_one_crowds_none(spark, configure):
+    x = np.random.default_rng(8).integers(0, 10, (12_000, 3)).astype(float)
+    x[::2] = 0
+    examples = examples_of(spark, x, x[:, 0] > x[:, 1])
+    candidate = Candidate("levelwise", {"trees": 2, "row_share": 0.5})
+    wanted = candidate.fit(examples)
+    configure(shards.SHARD_BYTES_SETTING, 140_000)
+    with shards.binned(examples) as cached:
+        sizes = np.array(cached._blocks.select(F.length("x") / 3, F.length("ticket") / 8).collect())
+        found = candidate.fit(examples)
+    held_rows, tickets = sizes.T
+    assert cached.count == 6 and tickets.sum() == len(x) and tickets.max() < len(x) / 4
+    assert held_rows.sum() <= len(np.unique(x, axis=0)) + cached.count
+    assert found.probability(x) == approx(wanted.probability(x), rel=1e-9)
