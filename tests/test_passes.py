@@ -188,3 +188,40 @@ def test_equal_rows_of_many_shards_meet_and_a_frequent_one_crowds_none(spark, co
     assert cached.count == 6 and tickets.sum() == len(x) and tickets.max() < len(x) / 4
     assert held_rows.sum() <= len(np.unique(x, axis=0)) + cached.count
     assert found.probability(x) == approx(wanted.probability(x), rel=1e-9)
+
+
+def test_a_task_measures_the_short_blocks_of_its_shards_as_one(spark, configure):
+    class BlocksAndRows(shards.Work):
+        sums_bytes = 9 * 2**20
+
+        def measure(self, shard):
+            yield np.array([1.0, len(shard.x), np.count_nonzero(np.diff(shard.fold))])
+
+    x = np.random.default_rng(9).normal(size=(800, 36))
+    configure(shards.SHARD_BYTES_SETTING, 10_000)
+    with shards.binned(examples_of(spark, x, x[:, 0] > 0, fold=F.col("key") % 3 == 0)) as cached:
+        cached._cores = 8
+        for blocks, rows, fold_changes in cached.totals([_ByValue(BlocksAndRows())] * 4):
+            assert (cached.count, blocks, rows, fold_changes) == (8, 2, len(x), 2)
+
+
+@pytest.mark.parametrize(("room", "count"), [(2**20, 1), (30_000, 2), (100, 4)])
+def test_joined_blocks_keep_each_ticket_with_its_row(monkeypatch, room, count):
+    random, blocks = np.random.default_rng(10), []
+    for at, values in enumerate([2, 30, 2, 30]):
+        bins = random.integers(0, values, (300, 3), np.uint8)
+        label, fold = random.integers(0, [[2], [3]], (2, 300), np.int32)
+        block = shards._arranged(shards.Shard(bins, label, fold, np.arange(300) + 300 * at, None))
+        blocks.append(replace(block, memo=random.normal(size=(len(block.x), 2))))
+
+    def by_ticket(some):
+        rows = [
+            np.column_stack([own.x, own.label, own.fold, own.memo]).repeat(own.per_row(1), axis=0)
+            for own in some
+        ]
+        return np.vstack(rows)[np.concatenate([own.ticket for own in some]).argsort()]
+
+    monkeypatch.setattr(shards, "_BLOCK_BYTES", room)
+    joined = list(shards._full_blocks(blocks))
+    assert len(joined) == count
+    assert np.array_equal(by_ticket(joined), by_ticket(blocks))
