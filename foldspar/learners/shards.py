@@ -53,6 +53,8 @@ _DEFAULTS = {SHARD_BYTES_SETTING: 2**30, SUMS_BYTES_SETTING: 64 * 2**20}
 _BLOCK_BYTES, _DERIVED_BYTES = 32 * 2**20, 192 * 2**20
 # Spark copies a value many times on its way to Python; pieces of this size stay in the CPU cache.
 _PIECE_BYTES, _PIECES_PER_BATCH = 2**18, 8
+# Sums keep their zeros while at least this share of a piece is filled.
+_FULL_SHARE = 0.85
 _WORKING_BYTES_PER_ROW = 64
 _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
 # Binned rows that hold no more bits than this are likely to repeat in a large table.
@@ -521,22 +523,26 @@ def _batched(rows: Iterable[tuple[int, int, Any]]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(sums: np.ndarray) -> Iterator[tuple]:
-    """Sums in pieces, without their zeros, and as 16-bit counts if that loses nothing."""
+    """Sums in pieces, without their zeros if many, and as 16-bit counts if that loses nothing."""
     cells, step = sums.ravel(), _PIECE_BYTES // sums.itemsize
     for start in range(0, max(len(cells), 1), step):
         piece = cells[start : start + step]
         is_filled = piece != 0
-        values = piece.take(np.flatnonzero(is_filled))
+        is_full = np.count_nonzero(is_filled) >= _FULL_SHARE * step
+        values = piece if is_full else piece.take(np.flatnonzero(is_filled))
         if 0 <= values.min(initial=0) and values.max(initial=0) < 2**16:
             counts = values.astype(np.uint16)
             values = counts if np.array_equal(counts, values) else values
-        yield sums.shape, start, np.packbits(is_filled), values
+        yield sums.shape, start, None if is_full else np.packbits(is_filled), values
 
 
 def _unpacked(piece: bytes, sums: np.ndarray | None = None) -> np.ndarray:
     """Add a piece to the ``sums`` so far, or to zeros."""
     shape, start, is_filled, values = pickle.loads(piece)
     sums = np.zeros(shape) if sums is None else sums
-    filled = np.flatnonzero(np.unpackbits(is_filled).view(bool))
-    sums.ravel()[start:][filled] += values
+    if is_filled is None:
+        sums.ravel()[start : start + len(values)] += values
+    else:
+        filled = np.flatnonzero(np.unpackbits(is_filled).view(bool))
+        sums.ravel()[start:][filled] += values
     return sums

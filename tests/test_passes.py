@@ -225,3 +225,13 @@ def test_joined_blocks_keep_each_ticket_with_its_row(monkeypatch, room, count):
     joined = list(shards._full_blocks(blocks))
     assert len(joined) == count
     assert np.array_equal(by_ticket(joined), by_ticket(blocks))
+
+
+def test_nearly_full_sums_travel_without_a_list_of_their_cells():
+    random = np.random.default_rng(11)
+    shares = np.repeat([0.95, 0.3], 2**15)
+    reals = random.normal(size=len(shares)) * (random.random(len(shares)) < shares)
+    both = reals, np.ceil(np.abs(reals))
+    pieces = [piece for sums in both for piece in shards._packed(sums)]
+    assert [is_filled is None for _, _, is_filled, _ in pieces] == [True, False, True, False]
+    assert (shards._merged((0, 0, pickle.dumps(own)) for own in pieces)[0, 0] == sum(both)).all()
