@@ -46,3 +46,19 @@ def test_a_settled_network_is_no_longer_measured(spark, monkeypatch):
     _, beside = perceptron.fit_perceptrons(examples, fits)
     assert (networks[0], networks[-1]) == (2, 1)
     assert beside.probability(x) == approx(alone.probability(x), abs=1e-4)
+
+
+def test_networks_with_one_scaling_scale_the_rows_that_they_score_once(monkeypatch):
+    x, params = np.random.default_rng(2).normal(size=(50, 3)), perceptron.PerceptronParams()
+    scalings = [perceptron.Standardizer(np.full(3, mean), np.ones(3)) for mean in (0.0, 1.0)]
+    models = [
+        perceptron.Perceptron(scalings[seed % 2], perceptron.Bank.untrained(params, 3, [seed]))
+        for seed in range(6)
+    ]
+    wanted, prepared = [model.probability(x) for model in models], {}
+    calls, encode = [], perceptron.Standardizer.encode
+    monkeypatch.setattr(
+        perceptron.Standardizer, "encode", lambda *own: calls.append(own) or encode(*own)
+    )
+    assert np.array_equal([model.probability_beside(x, prepared) for model in models], wanted)
+    assert len(calls) == 2
