@@ -40,3 +40,32 @@ def test_a_held_fold_between_others_is_not_added_as_zeros(monkeypatch):
     np.add.at(wanted, (np.arange(5), bins[rows]), (pull + 1j * mass)[:, None])
     np.testing.assert_allclose(tree.unpack(sums).histogram, wanted.ravel())
     assert added == [len(rows)]
+
+
+@pytest.mark.parametrize("column_share", [1.0, 0.7])
+def test_near_copies_of_a_column_get_exact_sums_without_being_added_up(monkeypatch, column_share):
+    random, rows = np.random.default_rng(2), 30_000
+    bins = np.asfortranarray(np.tile(random.integers(0, 32, (rows, 4), np.uint8), 3))
+    bins[:, 5:][random.random((rows, 7)) < 0.02] = 7
+    bins[random.random(rows) < 0.2, 11] = 9
+    label, fold = (bins[:, 0] > bins[:, 5]).astype(int), np.arange(rows) * 3 // rows
+    whole = shards._arranged(shards.Shard(bins, *np.int32([label, fold]), np.arange(rows), None))
+    pieces, used = list(shards._in_pieces(whole)), fold != 1
+    ((_, block),) = shards._blocks_in(pieces, bins.dtype)
+    assert sum(len(piece["x"][0].as_py()) for piece in pieces) == 5 * rows
+    assert np.array_equal(block.x, whole.x) and block.x.flags.f_contiguous
+
+    added, fill = [], trees._fill_by_column
+    monkeypatch.setattr(trees, "_fill_by_column", lambda *own: added.append(own[2]) or fill(*own))
+    params = boosting.LevelwiseParams(column_share=column_share)
+    objective = boosting._Objective(params, 1, seed=0, width=12, bins=32, rows=rows, start=0)
+    tree = objective.planted(0)
+    while tree.is_open:
+        step = boosting._Step(objective, Margin(0, []), [tree], 0, False)
+        (sums,), wanted = step.measure(block), np.zeros((len(tree.nodes), 12, 32), complex)
+        cells = tree.leaf_of(bins)[used, None], np.arange(12), bins[used]
+        np.add.at(wanted, cells, label[used, None] - 0.5 + 0.25j)
+        wanted = wanted[tree.frontier[:, None], tree._columns(12)]
+        assert (tree.unpack(sums[:-1]).histogram == wanted.ravel()).all()
+        tree = step.conclude(0, sums)
+    assert len(added) == 3 and max(len(own[0]) for own in added) <= 5
