@@ -25,7 +25,7 @@ from foldspar.learners.binning import Bins
 from foldspar.learners.examples import Examples, Fit, Model, require_positive
 from foldspar.learners.margins import Margin, Margins
 from foldspar.learners.shards import Shard, Work, binned
-from foldspar.learners.trees import Ensemble, Growth, Targets, Tree, tree_seed
+from foldspar.learners.trees import ALL_ROWS, Ensemble, Growth, Targets, Tree, tree_seed
 
 log = logging.getLogger(__name__)
 
@@ -293,7 +293,7 @@ class _Drawn(NamedTuple):
     @classmethod
     def of(cls, shard: Shard, sampling: Sampling = Sampling(), seed: int = 0) -> _Drawn:
         weights = sampling.weights(shard, seed)
-        count = shard.per_row(weights > 0)
+        count = shard.per_row(np.asarray(weights, bool))
         if sampling.share >= 1:
             weight, count = map(np.ascontiguousarray, (shard.per_row(weights), count))
             return cls(np.arange(len(count)), shard.x, shard.fold, weight, count)
@@ -325,11 +325,12 @@ class _Step(Work):
         return self.objective.rows * sum(tree.growth.columns for tree in own if tree.is_open)
 
     def measure(self, shard: Shard) -> Iterator[np.ndarray]:
-        margin = settled = self.objective.start + self.margin.on(shard)
+        span = self._span(shard)
+        margin = settled = self.objective.start + self.margin.on(shard, span)
         for at, tree in enumerate(self.growing):
-            leaf = tree.leaf_of(shard.x)
+            leaf = tree.leaf_of(shard.x, span)
             if at >= self.first:
-                yield self._sums(shard, tree, leaf, margin)
+                yield self._sums(shard, span, tree, leaf, margin)
             margin = margin + pick(tree.nodes["value"], leaf)
         if self.wants_losses:
             held = shard.fold == self.objective.held_fold
@@ -347,17 +348,25 @@ class _Step(Work):
                 weighted /= weight / self.objective.rows
         return tree.grown(sums, self.objective.width)
 
-    def _sums(self, shard: Shard, tree: Tree, leaf: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    def _span(self, shard: Shard) -> slice:
+        """The rows to be scored: all but a held fold at either end, unless its loss is wanted."""
+        used = np.flatnonzero(shard.fold != self.objective.held_fold)
+        return ALL_ROWS if self.wants_losses or not len(used) else slice(used[0], used[-1] + 1)
+
+    def _sums(
+        self, shard: Shard, span: slice, tree: Tree, leaf: np.ndarray, margin: np.ndarray
+    ) -> np.ndarray:
         params = self.objective.params
         is_sampled = tree.is_open and params.sampling() != Sampling()
         drawn = shard.derived(_Drawn.of, *((params.sampling(), tree.seed) if is_sampled else ()))
         used = np.flatnonzero(drawn.fold != self.objective.held_fold)
         rows, weight, count = (pick(own, used) for own in (drawn.rows, drawn.weight, drawn.count))
-        p = sigmoid(pick(margin, rows))
+        in_span = rows - span.start
+        p = sigmoid(pick(margin, in_span))
         pull = weight * (pick(shard.label, rows) - p)
         curvature = weight * np.maximum(p * (1 - p), _LEAST_CURVATURE)
         mass = curvature if params.second_order else weight
-        targets = Targets(used, pick(leaf, rows), pull, curvature, mass, count)
+        targets = Targets(used, pick(leaf, in_span), pull, curvature, mass, count)
         copies = shard.copies if drawn.x is shard.x else None
         return np.append(tree.measure(drawn.x, targets, copies), weight.sum())
 

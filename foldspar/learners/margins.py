@@ -16,7 +16,7 @@ from pyspark import Broadcast
 
 from foldspar.functions.matrices import pick
 from foldspar.learners.shards import Shard, Shards
-from foldspar.learners.trees import Tree
+from foldspar.learners.trees import ALL_ROWS, Tree
 from foldspar.session import BROADCAST_BYTES
 
 _TREES_PER_COPY, _TREES_PER_CHECKPOINT = 16, 64
@@ -29,9 +29,9 @@ class Margin:
     model: int
     recent: Sequence[Tree]
 
-    def on(self, shard: Shard) -> np.ndarray:
-        remembered = 0 if shard.memo is None else shard.memo[:, self.model]
-        return remembered + _total(self.recent, shard.x)
+    def on(self, shard: Shard, span: slice = ALL_ROWS) -> np.ndarray:
+        remembered = 0 if shard.memo is None else shard.memo[span, self.model]
+        return remembered + _total(self.recent, shard.x, span)
 
 
 class Margins:
@@ -81,8 +81,8 @@ def _totals(models: Sequence[Sequence[Tree]], bins: np.ndarray) -> np.ndarray:
     return np.column_stack([_total(trees, bins) for trees in models])
 
 
-def _total(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(bins))
+def _total(trees: Sequence[Tree], bins: np.ndarray, span: slice = ALL_ROWS) -> np.ndarray:
+    total = np.zeros(len(bins[span]))
     for tree in trees:
-        total += pick(tree.nodes["value"], tree.leaf_of(bins))
+        total += pick(tree.nodes["value"], tree.leaf_of(bins, span))
     return total

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldspar.functions.draws import ticket
-from foldspar.functions.matrices import as_matrix, pack_rows, unpack_rows
+from foldspar.functions.matrices import as_matrix, pack_rows, pick, unpack_rows
 from foldspar.learners.examples import Examples
 from foldspar.learners.near_copies import NearCopies
 from foldspar.operators.joins import union_all
@@ -57,6 +57,8 @@ _PIECE_BYTES, _PIECES_PER_BATCH = 2**18, 8
 # Sums keep their zeros while at least this share of a piece is filled.
 _FULL_SHARE = 0.85
 _WORKING_BYTES_PER_ROW = 64
+# So many draws stay in the CPU cache while they are mixed.
+_DRAWS_AT_ONCE = 2**15
 _FEWEST_SHARDS, _AMPLE_ROWS = 2, 20_000
 # Binned rows that hold no more bits than this are likely to repeat in a large table.
 _COARSE_ROW_BITS = 128
@@ -113,6 +115,8 @@ class Shard:
         """Each row's sum of one value per ticket, or of the same value for all tickets."""
         if self.first_ticket is None:
             return np.broadcast_to(values, self.label.shape)
+        if np.ndim(values) and values.dtype == bool:
+            return np.diff(_set_before(values, self.first_ticket), append=np.count_nonzero(values))
         if np.ndim(values):
             return np.add.reduceat(values.astype(float, copy=False), self.first_ticket)
         return values * np.diff(self.first_ticket, append=len(self.ticket))
@@ -120,15 +124,16 @@ class Shard:
     def uniform(self, seed: int) -> np.ndarray:
         """A draw from (0, 1) for each ticket, which depends only on the row's key and the seed."""
         mask, first, second = np.random.SeedSequence(seed).generate_state(3, np.uint64) | 1
-        mixed = self.ticket.view(np.uint64) ^ mask
-        mixed *= first
-        mixed ^= mixed >> 32
-        mixed *= second
-        # The leading 52 bits become the fraction of a number from 1 to 2.
-        mixed >>= 12
-        mixed |= np.float64(1).view(np.uint64)
-        draws = mixed.view(np.float64)
-        draws -= 1 - 2**-53
+        tickets, draws = self.ticket.view(np.uint64), np.empty(len(self.ticket))
+        for run in (slice(at, at + _DRAWS_AT_ONCE) for at in range(0, len(draws), _DRAWS_AT_ONCE)):
+            mixed = np.bitwise_xor(tickets[run], mask, out=draws[run].view(np.uint64))
+            mixed *= first
+            mixed ^= mixed >> 32
+            mixed *= second
+            # The leading 52 bits become the fraction of a number from 1 to 2.
+            mixed >>= 12
+            mixed |= np.float64(1).view(np.uint64)
+            draws[run] -= 1 - 2**-53
         return draws
 
 
@@ -334,6 +339,15 @@ def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _set_before(flags: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """How many flags are set before each of the positions, counted 64 at a time."""
+    packed = np.packbits(flags, bitorder="little")
+    words = np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view("<u8")
+    word, bit = positions >> 6, (positions & 63).astype(np.uint64)
+    through = np.bitwise_count(words).cumsum(dtype=float)
+    return pick(through, word) - np.bitwise_count(pick(words, word) >> bit)
+
+
 def _in_blocks(
     block_rows: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

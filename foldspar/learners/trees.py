@@ -24,6 +24,8 @@ from foldspar.learners.near_copies import NearCopies
 # A level with more histogram cells than this grows in several steps. No leaf is ever given up.
 CELLS_PER_STEP = 2**20
 
+ALL_ROWS = slice(0, None)
+
 # A row goes to ``left`` if its bin is at most ``border``, else to the node after that one. A leaf
 # is its own ``left``. A leaf is ``open`` while it may still be split.
 _NODE = np.dtype(
@@ -138,31 +140,33 @@ class Tree:
         cells = len(self.frontier) * self.growth.columns * self.growth.bins
         return 8 * (4 * len(self.nodes) + 2 * cells)
 
-    def leaf_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of every row."""
+    def leaf_of(self, bins: np.ndarray, span: slice = ALL_ROWS) -> np.ndarray:
+        """The leaf of every row in the span."""
         splits = feature, border, left = self._splits()
         inner, depths = np.flatnonzero(left != np.arange(len(left))), self.nodes["depth"]
-        if len(bins) < _MANY_ROWS or not len(inner):
-            return _descend_all(bins, np.zeros(len(bins), np.intp), *splits, depths.max())
-
-        tests = list(zip(feature[inner].tolist(), border[inner].tolist()))
-        bits = {test: bit for bit, test in enumerate(dict.fromkeys(tests))}
-        if len(bits) <= _TABLED_SPLITS:
-            outcome = np.zeros(len(bins), np.uint16)
-            for (column, most), bit in bits.items():
-                outcome += (bins[:, column] > most) * np.uint16(1 << bit)
-            outcomes = np.arange(1 << len(bits))[:, None] >> np.arange(len(bits)) & 1
+        rows = np.arange(*span.indices(len(bins)))
+        if len(rows) < _MANY_ROWS or not len(inner):
+            return _descend_far(bins, rows, np.zeros_like(rows), *splits, depths.max())
+
+        tests, bits = np.unique(feature[inner] << 8 | border[inner], return_inverse=True)
+        if len(tests) <= _TABLED_SPLITS:
+            outcome = np.zeros(len(rows), np.min_scalar_type((1 << len(tests)) - 1))
+            for column, most in (divmod(test, 1 << 8) for test in reversed(tests.tolist())):
+                outcome += outcome
+                outcome += (bins[span, column] > most).view(np.uint8)
+            outcomes = np.arange(1 << len(tests))[:, None] >> np.arange(len(tests)) & 1
             bit_of, roots = np.zeros_like(feature), np.zeros(len(outcomes), np.intp)
-            bit_of[inner] = [bits[test] for test in tests]
+            bit_of[inner] = bits
             is_leaf = left == np.arange(len(left))
             return pick(_descend_all(outcomes, roots, bit_of, is_leaf, left, depths.max()), outcome)
 
         compared, others = inner[:_COMPARED_SPLITS], inner[_COMPARED_SPLITS:]
-        at = np.zeros(len(bins), np.min_scalar_type(left[compared].max() + 1))
-        for node, (column, most) in zip(compared.tolist(), tests):
-            at += (at == node) * ((bins[:, column] > most) + at.dtype.type(left[node] - node))
+        at = np.zeros(len(rows), np.min_scalar_type(left[compared].max() + 1))
+        for node in compared.tolist():
+            goes_right = (bins[span, feature[node]] > border[node]).view(np.uint8)
+            at += (at == node).view(np.uint8) * (goes_right + at.dtype.type(left[node] - node))
         remaining = depths.max() - depths[others].min(initial=depths.max())
-        return _descend_all(bins, at.astype(np.intp), *splits, remaining)
+        return _descend_far(bins, rows, at.astype(np.intp), *splits, remaining)
 
     def at_frontier(
         self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray

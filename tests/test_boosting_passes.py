@@ -1,5 +1,7 @@
 """What the boosted models of one task share, and how their histograms are filled."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,43 @@ def test_near_copies_of_a_column_get_exact_sums_without_being_added_up(monkeypat
         assert (tree.unpack(sums[:-1]).histogram == wanted.ravel()).all()
         tree = step.conclude(0, sums)
     assert len(added) == 3 and max(len(own[0]) for own in added) <= 5
+
+
+@pytest.mark.parametrize("size", [2**19, 2**19 + 37])
+def test_the_draws_of_equal_rows_are_counted_without_further_copies(size):
+    random = np.random.default_rng(3)
+    firsts = np.unique(np.r_[0, 63, 64, 65, size - 1, random.integers(0, size, 500)])
+    zeros, tickets = np.zeros(len(firsts), int), random.integers(-(2**63), 2**63 - 1, size)
+    block = shards.Shard(np.zeros((len(firsts), 2), np.uint8), zeros, zeros, tickets, None, firsts)
+    tracemalloc.start()
+    try:
+        drawn = boosting._Drawn.of(block, boosting.Sampling(share=0.3), seed=5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    alone = (shards.Shard(None, None, None, own, None) for own in np.split(tickets, firsts[1:]))
+    wanted = np.array([(own.uniform(5) < 0.3).sum() for own in alone])
+    assert drawn.rows.tolist() == np.flatnonzero(wanted).tolist()
+    assert drawn.count.tolist() == wanted[wanted > 0].tolist()
+    assert peak < 11 * size
+
+
+@pytest.mark.parametrize("held", [0, 1])
+def test_a_held_fold_is_not_sent_down_the_growing_trees(monkeypatch, held):
+    random, rows = np.random.default_rng(4), 12_000
+    bins = np.asfortranarray(random.integers(0, 32, (rows, 4), np.uint8))
+    label, fold = random.integers(0, 2, rows), np.arange(rows) * 2 // rows
+    arrays = bins, label, fold, random.integers(2**62, size=rows), random.normal(size=(rows, 1))
+    block, alone = shards.Shard(*arrays), shards.Shard(*(own[fold != held] for own in arrays))
+    params = boosting.LevelwiseParams(trees=4, depth=9, row_share=0.8)
+    run = boosting._Run(boosting._Objective(params, held, 0, width=4, bins=32, rows=rows, start=0))
+    leaves, leaf_of = [], trees.Tree.leaf_of
+    monkeypatch.setattr(
+        trees.Tree, "leaf_of", lambda *own: leaves.append(leaf_of(*own)) or leaves[-1]
+    )
+    while not run.is_done:
+        (step,) = run.steps(Margin(0, run.finished), shares=1, budget=2**30)
+        sums = list(step.measure(block))
+        assert all(map(np.array_equal, sums, step.measure(alone)))
+        run.advance([step.conclude(*own) for own in enumerate(sums)])
+    assert set(map(len, leaves)) == {rows // 2}
