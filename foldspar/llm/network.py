@@ -72,7 +72,6 @@ def _train(x: np.ndarray, label: np.ndarray, emphasis: np.ndarray | float, seed:
     """Adam on random batches, at a rate that falls to zero."""
     random, (rows, width) = np.random.default_rng(seed), x.shape
     center, scale = x.mean(axis=0), (x.std(axis=0) + 1e-4) / emphasis
-    x = (x - center) / scale
     layers = (
         random.normal(0, 1 / math.sqrt(width), (width, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
@@ -83,7 +82,7 @@ def _train(x: np.ndarray, label: np.ndarray, emphasis: np.ndarray | float, seed:
     steps, penalty = max(_EPOCHS * rows // _BATCH_ROWS, _LEAST_STEPS), _PENALTY_ROWS / rows
     for step in range(1, steps + 1):
         batch = random.integers(rows, size=_BATCH_ROWS)
-        inputs = x[batch].astype(float)
+        inputs = ((x[batch] - center) / scale).astype(float)
         hidden, logits = _forward(layers, inputs)
         error = (sigmoid(logits) - label[batch]) / _BATCH_ROWS
         back = np.outer(error, layers[2]) * (hidden > 0)

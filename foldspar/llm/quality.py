@@ -64,12 +64,21 @@ def fit_quality(
 
     sample = training_sample(docs, labels, label, training_rows)
     rows = sample.select("ticket", "label", per_text(spark, pool, "binary").alias("pooled"))
-    rows = rows.toArrow().sort_by("ticket")
+    x, marks = _in_ticket_order(rows.toArrow())
     shared.destroy()
-    x = arrays.flat(rows["pooled"], np.float32)[0].reshape(-1, POOLED_WIDTH)
-    return QualityModel(vectors, Network.fit(x, rows["label"].to_numpy(), EMPHASIS, seed))
+    return QualityModel(vectors, Network.fit(x, marks, EMPHASIS, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, as ``QualityModel.score`` defines it."""
     return docs.withColumn("score", model.score(docs.sparkSession))
+
+
+def _in_ticket_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and their labels; each vector is copied once, straight to its place."""
+    order = rows["ticket"].to_numpy().argsort(kind="stable")
+    places, x = order.argsort(), np.empty((len(rows), POOLED_WIDTH), np.float32)
+    for chunk in rows["pooled"].chunks:
+        own, places = np.split(places, [len(chunk)])
+        x[own] = arrays.flat(chunk, np.float32)[0].reshape(-1, POOLED_WIDTH)
+    return x, rows["label"].to_numpy()[order]

@@ -8,7 +8,7 @@ Runs of punctuation count as words, and case is kept: both say much about a text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,6 +29,7 @@ EMPHASIS = np.repeat([1.0, 4.0], [DIMENSIONS, 4])
 
 _SIGNS = 4
 _STRIPES, _TASKS_PER_SUM = 32, 512
+_STRIPE_SLOTS = SLOTS // _STRIPES
 _POOLED_AT_ONCE = 4096
 _SUMS = "stripe int, tasks int, sums binary"
 _CLASSES = NOT_BLANK * np.array([1 + (b > 127 or chr(b).isalnum()) for b in range(256)], np.uint8)
@@ -44,7 +45,8 @@ class WordVectors:
     def learn(cls, docs: DataFrame, reach: int = 1) -> WordVectors:
         """Sum contexts of ``reach`` words to either side over all texts, in one scan.
 
-        The sums are whole numbers, so they do not depend on how the rows are partitioned.
+        The sums are whole numbers, so they do not depend on how the rows are partitioned. Most are
+        small, so they travel compressed.
         """
         prepare_tasks(docs.sparkSession)
         sums = (
@@ -54,21 +56,28 @@ class WordVectors:
             .applyInArrow(_added, _SUMS)
             .groupBy("stripe")
             .applyInArrow(_added, _SUMS)
+            .toArrow()
         )
-        contexts = np.zeros((_STRIPES, SLOTS * DIMENSIONS // _STRIPES))
-        for row in sums.collect():
-            contexts[row.stripe] = np.frombuffer(row.sums, np.int64)
-        return cls.of(contexts.reshape(SLOTS, DIMENSIONS))
+        return cls.of(dict(zip(sums["stripe"].to_pylist(), sums["sums"].to_pylist())))
 
     @classmethod
-    def of(cls, contexts: np.ndarray) -> WordVectors:
-        """What all contexts share is taken out; a word's own index vector keeps it distinct."""
-        common, contexts = _unit(contexts.sum(axis=0)), _unit(contexts)
-        own = np.zeros((SLOTS, DIMENSIONS))
-        for dimension, sign in _index_vectors(arrays.scramble(np.arange(SLOTS))):
-            own[np.arange(SLOTS), dimension] += sign
-        distinctive = contexts - np.outer(contexts @ common, common)
-        return cls(_unit(distinctive + _unit(own) / 2).astype(np.float32))
+    def of(cls, stripes: Mapping[int, bytes]) -> WordVectors:
+        """The vectors for compressed context sums, of which one stripe is unpacked at a time.
+
+        What all contexts share is taken out; a word's own index vector keeps it distinct.
+        """
+        totals = (_unpacked(sums).sum(axis=0) for sums in stripes.values())
+        common = _unit(sum(totals, np.zeros(DIMENSIONS)))
+        table = np.empty((SLOTS, DIMENSIONS), np.float32)
+        for stripe, slots in enumerate(np.arange(SLOTS).reshape(_STRIPES, -1)):
+            contexts, own = np.zeros((2, _STRIPE_SLOTS, DIMENSIONS))
+            if stripe in stripes:
+                contexts = _unit(_unpacked(stripes[stripe]).astype(float))
+            for dimension, sign in _index_vectors(arrays.scramble(slots)):
+                own[np.arange(_STRIPE_SLOTS), dimension] += sign
+            distinctive = contexts - np.outer(contexts @ common, common)
+            table[slots] = _unit(distinctive + _unit(own) / 2)
+        return cls(table)
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """One row per text, which is all zeros for a text without words.
@@ -127,13 +136,18 @@ def _context_sums(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        total += sum(np.frombuffer(own.as_buffer(), np.int64) for own in batch["sums"])
+        total += sum(_unpacked(own.as_buffer()) for own in batch["sums"])
     yield _row(batch["stripe"][0].as_py(), batch["tasks"][0].as_py(), total)
 
 
 def _row(stripe: int, tasks: int, sums: np.ndarray) -> pa.RecordBatch:
     keys = {"stripe": np.array([stripe], np.int32), "tasks": np.array([tasks], np.int32)}
-    return pa.record_batch(keys | {"sums": [sums.tobytes()]})
+    return pa.record_batch(keys | {"sums": [pa.compress(sums.tobytes(), "zstd", asbytes=True)]})
+
+
+def _unpacked(sums: bytes | pa.Buffer) -> np.ndarray:
+    content = pa.decompress(sums, 8 * _STRIPE_SLOTS * DIMENSIONS, "zstd", asbytes=True)
+    return np.frombuffer(content, np.int64).reshape(_STRIPE_SLOTS, DIMENSIONS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -50,6 +50,13 @@ def test_even_a_crowded_sieve_misses_no_key_and_loses_no_row(spark, monkeypatch)
     assert set(range(0, 1000, 10)) < likely and others == set(range(1000)) - likely
 
 
+def test_a_sieve_of_few_keys_is_small_and_still_keeps_most_other_rows_out(spark):
+    sieve = corpus.Sieve(spark.range(5000), F.col("id"))
+    assert sieve._bitmaps.toArrow().nbytes < 2**18
+    likely = set(sieve.split(spark.range(105_000), F.col("id"))[0].toPandas().id)
+    assert set(range(5000)) <= likely and len(likely) < 5500
+
+
 def test_working_tables_leave_no_files_and_no_changed_settings(spark):
     with corpus.working_tables(spark):
         settings = spark.conf.getAll

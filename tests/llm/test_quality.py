@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,11 +12,19 @@ from foldspar.llm import queries
 from foldspar.llm.labelled import training_sample
 from foldspar.llm.network import Network, fit_temperature
 from foldspar.llm.quality import fit_quality, score_quality
-from foldspar.llm.word_vectors import DIMENSIONS, WordVectors
+from foldspar.llm.word_vectors import DIMENSIONS, EMPHASIS, POOLED_WIDTH, WordVectors
 from tests.llm.corpora import ODD_ROWS, collected, documents, labels, odd_documents, pairs_of, prose
 from tests.support import auc
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_used_alike_get_similar_vectors_on_any_partitioning(spark):
     draw = random.Random(0)
     texts = [f"furry {draw.choice(['cat', 'dog'])} sleeps" for _ in range(100)]
@@ -27,6 +36,18 @@ def test_words_used_alike_get_similar_vectors_on_any_partitioning(spark):
     assert np.array_equal(again.table, vectors.table)
 
 
+def test_learning_vectors_takes_little_more_memory_than_their_table(spark):
+    docs = documents(spark, [prose(seed, 2000) for seed in range(6)])
+    vectors, peak = with_peak_bytes(lambda: WordVectors.learn(docs))
+    assert peak < 2 * vectors.table.nbytes
+
+
+def test_fitting_the_network_holds_no_scaled_copy_of_the_sample():
+    x = np.random.default_rng(0).normal(size=(12_000, POOLED_WIDTH)).astype(np.float32)
+    _, peak = with_peak_bytes(lambda: Network.fit(x, (x[:, 0] > 0).astype(int), EMPHASIS))
+    assert peak < 2 * x.nbytes
+
+
 def test_pooling_covers_every_word_of_a_long_text(spark):
     words = prose(1, 10_000).replace(".", "").split()
     vectors = WordVectors.learn(documents(spark, [" ".join(words)]))
